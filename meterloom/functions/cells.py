@@ -13,13 +13,15 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# How values are written in an export: ten significant digits, without separators.
-NUMBER_FORMAT = "%.10g"
+# Exports write values as C's %.10g does: ten significant digits without separators or trailing
+# zeros, and with an exponent only outside this range.
+_PLAIN_FROM, _PLAIN_BELOW = 1e-4, 1e10
+_SCIENTIFIC = "0.#########E00"
+_PLAIN = "0.#############"
 _DIGITS_AND_POINT = 11
 
 # Spark's cast alone would also accept Java literals such as 68F and 0x1p3.
 _NUMBER = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity)) *\z"
-_TRAILING_ZEROS = r"(?:(\.\d*[1-9])|\.)0*(?=e|\z)"
 
 
 def null_if_missing(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
@@ -39,12 +41,30 @@ def is_finite(value: Column) -> Column:
 
 
 def format_number(value: Column) -> Column:
-    """A double as C writes it with ``NUMBER_FORMAT``, except that ties round up; null for NaN."""
-    shortest = value.cast("string")
-    needs_no_rounding = (F.length(shortest) <= _DIGITS_AND_POINT) & ~shortest.contains("E")
-    padded = F.when(needs_no_rounding, shortest).otherwise(F.format_string(NUMBER_FORMAT, value))
+    """A double exactly as C's ``%.10g`` writes it; null for NaN.
+
+    ``format_string`` would round the shortest decimal form a second time, and ties upwards. A
+    decimal pattern rounds the binary value itself, provided that whole numbers come as integers.
+    """
+
+    def written(number: Column, pattern: str) -> Column:
+        return F.call_function("format_number", number, F.lit(pattern))
+
+    shortest, whole = value.cast("string"), value.try_cast("long")
+    scientific = F.when(whole == value, written(whole, _SCIENTIFIC)).otherwise(
+        written(value, _SCIENTIFIC)
+    )
+    rounded = scientific.cast("double")
+    exponent_mark = F.when(F.abs(value) < 1, "e").otherwise("e+")
     return (
-        F.when(is_finite(value), F.regexp_replace(padded, _TRAILING_ZEROS, "$1"))
-        .when(value == INFINITY, "inf")
-        .when(value == -INFINITY, "-inf")
+        F.when(~is_finite(value), F.when(value == INFINITY, "inf").when(value < 0, "-inf"))
+        .when(
+            (F.length(shortest) <= _DIGITS_AND_POINT) & ~shortest.contains("E"),
+            F.rtrim(F.rtrim(shortest, F.lit("0")), F.lit(".")),
+        )
+        .when(
+            (F.abs(rounded) >= _PLAIN_FROM) & (F.abs(rounded) < _PLAIN_BELOW),
+            written(rounded, _PLAIN),
+        )
+        .otherwise(F.replace(scientific, F.lit("E"), exponent_mark))
     )

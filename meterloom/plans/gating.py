@@ -28,12 +28,13 @@ QUARANTINED_ROWS = Table("quarantined_rows", f"{SCHEMAS['staged_rows']}, reason
 
 
 def check_directory(
-    directory: str | os.PathLike, store: Store, label: str | None = None, options: Options = DEFAULTS
-) -> None:
-    """Record in ``FILE_STATUS`` whether each input file is sound, and why each other one fails."""
+    directory: str | os.PathLike, store: Store, options: Options = DEFAULTS
+) -> DataFrame:
+    """Add each input file's status to ``FILE_STATUS``, and return the rows that were added."""
     manifest = input_files(list_directory(store.spark, directory))
     with scratch_folder(store.spark) as scratch:
-        store.commit({FILE_STATUS: validate(read_uploads(manifest, options, scratch), options)}, label)
+        status = validate(read_uploads(manifest, options, scratch), options)
+        return store.read(FILE_STATUS, store.commit({FILE_STATUS: status}))
 
 
 def gate_files(

@@ -44,14 +44,14 @@ class Store:
         """Whether the commit with this label has happened."""
         return label in self._commits()
 
-    def commit(self, changes: Mapping[Table, DataFrame], label: str | None = None) -> None:
-        """Add rows to one or more tables at once, unless ``label`` has been committed before."""
+    def commit(self, changes: Mapping[Table, DataFrame], label: str | None = None) -> str:
+        """Add rows to several tables at once, unless ``label`` is taken; returns the label."""
         label = label or uuid.uuid4().hex
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
         earlier = self._commits()
         if label in earlier:
-            return
+            return label
         number = len(earlier)
         commit_id = f"{number:08d}-{uuid.uuid4().hex[:12]}-{label}"
 
@@ -66,6 +66,7 @@ class Store:
         run_together(self.spark, write, changes)
         storage.make_folder(f"{self.path}/{_MARKERS}")
         storage.open_writer(f"{self.path}/{_MARKERS}/{commit_id}").close()
+        return label
 
     def read(self, table: Table, label: str | None = None) -> DataFrame:
         """The table as it stands, or only the rows that one commit wrote."""

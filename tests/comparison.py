@@ -1,11 +1,11 @@
 """Comparing a Spark result with expected rows, or with a DuckDB statement."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from meterloom.sources.tables import SCHEMAS
 
@@ -15,6 +15,14 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string"
+) -> list:
+    """A column function's result for each of the values, in their order."""
+    table = spark.createDataFrame([(value,) for value in values], f"value {kind}")
+    return [result for (result,) in rows_of(table.select(function(table.value)))]
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact columns decide the order, so that rounding errors cannot pair up the wrong rows."""
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
