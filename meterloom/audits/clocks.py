@@ -9,6 +9,7 @@ from meterloom.operators.cleaning import complete_rows
 from meterloom.operators.columns import with_computed
 from meterloom.operators.ordering import with_previous
 from meterloom.operators.samples import usable_text_rows
+from meterloom.operators.skew import skew_tolerant
 from meterloom.operators.timestamps import with_corrected_time, with_wall_time
 from meterloom.options import DEFAULTS, Options
 from meterloom.workspace import materialize
@@ -57,7 +58,7 @@ def resolve_ambiguous_times(rows: DataFrame, options: Options = DEFAULTS) -> Dat
     second_pass = F.col("row_no") >= F.col("switch_row")
     day_of_that_offset = epoch_seconds(wall_time) + F.when(second_pass, DAY).otherwise(-DAY)
     offset = utc_offset(day_of_that_offset, options.clock.zone)
-    return ambiguous.join(switches, hour, "left").select(
+    return ambiguous.join(skew_tolerant(switches), hour, "left").select(
         "file_id",
         "row_no",
         F.when(second_pass, 2).otherwise(1).alias("hour_pass"),

@@ -7,6 +7,7 @@ from meterloom.functions.clock import MINUTE, add_seconds
 from meterloom.model import DEVICE, FILE_DEVICE, SERIES
 from meterloom.operators.intervals import count_overlaps, with_stretch_start
 from meterloom.operators.ordering import with_previous_in_time
+from meterloom.operators.skew import skew_tolerant
 
 _DATES = ["start_date", "end_date"]
 
@@ -14,7 +15,7 @@ _DATES = ["start_date", "end_date"]
 def find_overlaps(exports: DataFrame) -> DataFrame:
     """The exports that share dates with another export of their device, and by how much."""
     overlaps = count_overlaps(exports, DEVICE).where(F.col("overlapping") > 0)
-    return exports.join(overlaps, [*DEVICE, *_DATES]).select(
+    return exports.join(skew_tolerant(overlaps), [*DEVICE, *_DATES]).select(
         *FILE_DEVICE, *_DATES, "overlapping", "identical", "shared_days"
     )
 

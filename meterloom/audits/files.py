@@ -9,6 +9,7 @@ from meterloom.operators.cleaning import complete_rows
 from meterloom.operators.graphs import connected_components, link_to_least
 from meterloom.operators.ordering import with_previous
 from meterloom.operators.samples import keep_timed, usable_text_rows
+from meterloom.operators.skew import with_group_values
 from meterloom.options import DEFAULTS, Options
 from meterloom.workspace import materialize
 
@@ -50,13 +51,14 @@ def find_copies(rows: DataFrame) -> DataFrame:
     files = rows.groupBy("file_id").agg(
         F.count("*").alias("source_rows"), F.array(*words).alias("fingerprint")
     )
-    groups = (
-        files.groupBy("source_rows", "fingerprint")
-        .agg(F.min("file_id").alias("original_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
+    grouped = with_group_values(
+        files,
+        ["source_rows", "fingerprint"],
+        spread_by="file_id",
+        original_id=(F.min, "file_id"),
+        copies=(F.sum, F.lit(1)),
     )
-    copies = files.join(groups, ["source_rows", "fingerprint"])
-    return copies.select("file_id", "original_id", "copies", "source_rows")
+    return grouped.where(F.col("copies") > 1).select("file_id", "original_id", "copies", "source_rows")
 
 
 def track_point_sets(rows: DataFrame, options: Options = DEFAULTS) -> DataFrame:
@@ -92,10 +94,9 @@ def group_linked_files(rows: DataFrame, options: Options = DEFAULTS) -> DataFram
         .join(components.withColumnRenamed("node", "file_id"), "file_id", "left")
         .withColumn("group_id", F.coalesce("component", "file_id"))
     )
-    groups = files.groupBy("group_id").agg(
-        F.count("*").alias("group_files"), F.sum("file_rows").alias("group_rows")
-    )
-    return files.join(groups, "group_id").select("file_id", *groups.columns)
+    totals = {"group_files": (F.sum, F.lit(1)), "group_rows": (F.sum, "file_rows")}
+    grouped = with_group_values(files, ["group_id"], spread_by="file_id", **totals)
+    return grouped.select("file_id", "group_id", *totals)
 
 
 def draw_sample(rows: DataFrame, per_file: int = 20, seed: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ from meterloom.functions.naming import fold_name
 from meterloom.functions.units import STANDARD_UNITS, is_unknown, standard_units_map
 from meterloom.model import DEVICE
 from meterloom.operators.graphs import connected_components, link_to_least
+from meterloom.operators.skew import with_group_values
 from meterloom.workspace import materialize
 
 
@@ -49,7 +50,7 @@ def cluster_names(readings: DataFrame) -> DataFrame:
     )
     folded, hole = F.col("folded"), F.col("hole")
     without_one = F.concat(F.left(folded, hole), F.substr(folded, hole + 2))
-    patterns = (
+    patterns = materialize(
         names.select("name_id", fold_name(F.col("point_name")).alias("folded"))
         .withColumn("hole", F.explode(F.sequence(F.lit(0), F.length(folded))))
         .select("name_id", hole, F.explode(F.array(folded, without_one)).alias("text"))
@@ -59,8 +60,11 @@ def cluster_names(readings: DataFrame) -> DataFrame:
     members = names.join(components.withColumnRenamed("node", "name_id"), "name_id", "left").select(
         "point_name", "source_rows", F.coalesce("component", "name_id").alias("family")
     )
-    families = members.groupBy("family").agg(
-        F.min_by("point_name", F.struct(-F.col("source_rows"), "point_name")).alias("family_name"),
-        F.count("*").alias("family_size"),
+    families = with_group_values(
+        members,
+        ["family"],
+        spread_by="point_name",
+        head=(F.min, F.struct(-F.col("source_rows"), "point_name")),
+        family_size=(F.sum, F.lit(1)),
     )
-    return members.join(families, "family").select("point_name", "family_name", "family_size")
+    return families.select("point_name", F.col("head.point_name").alias("family_name"), "family_size")

@@ -73,8 +73,8 @@ def elapsed_seconds(start: Column, end: Column) -> Column:
 
 
 def floor_time(time: Column, step: int) -> Column:
-    """Round a time down to a multiple of ``step`` seconds."""
-    return from_epoch_seconds(F.floor(epoch_seconds(time) / step) * step)
+    """Round a time down to a multiple of ``step`` seconds. Rows with a null time drop out."""
+    return F.window(time, f"{step} seconds").start
 
 
 def utc_offset(seconds: Column, zone: Column | str) -> Column:

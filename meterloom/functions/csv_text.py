@@ -6,8 +6,11 @@ A quote is special only at the start of a field, and a backslash never is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EMPTY_FIELDS = ('""', "")
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}")?+[^,]*+)'
+_COMMA_IN_QUOTES = r'"(?<![^,]")(?:[^",]++|"")*+,'
 _QUOTED_THEN_REST = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 
 
@@ -24,9 +27,9 @@ def csv_line(texts: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of a record, still quoted as they were."""
-    return F.when(~record.contains('"'), F.split(record, ",")).otherwise(
-        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    )
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
+    hides_commas = record.contains('"') & record.rlike(_COMMA_IN_QUOTES)
+    return F.when(hides_commas, matched).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:
@@ -38,3 +41,8 @@ def unquote(field: Column) -> Column:
         .when(~between_ends.contains('"'), between_ends)
         .otherwise(F.concat(inside, F.regexp_extract(field, _QUOTED_THEN_REST, 2)))
     )
+
+
+def field_text(field: Column) -> Column:
+    """Like ``unquote``, but null for an empty field, quoted or not."""
+    return F.when(~field.isin(*EMPTY_FIELDS), unquote(field))

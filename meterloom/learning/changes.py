@@ -1,6 +1,6 @@
 """Finding the moments at which a series changes scale or level for good.
 
-The search runs on the logarithm of hourly medians, where a change of scale is a step. Whole days
+The search runs on hourly trimmed means of the logarithm, where a change of scale is a step. Whole days
 on either side cancel the daily cycle, and the weeks on either side tell a lasting change from a
 passing fault. Zeros are left out, since a dead or idle meter says nothing about its scale. Windows
 over a series see one row per hour, however densely it reports.
@@ -8,7 +8,7 @@ over a series see one row per hour, however densely it reports.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import HOUR, epoch_seconds
@@ -39,7 +39,9 @@ def find_lasting_changes(
             F.log(F.abs("reading")).alias("size"),
         )
     )
-    hours = sized.groupBy(*SERIES, "hour").agg(F.percentile_approx("size", 0.5, 100).alias("size"))
+    without_extremes = (F.sum("size") - F.min("size") - F.max("size")) / (F.count("*") - 2)
+    typical = F.when(F.count("*") > 2, without_extremes).otherwise(F.avg("size"))
+    hours = sized.groupBy(*SERIES, "hour").agg(typical.alias("size"))
     steps = materialize(_lasting_steps(_compare_sides(hours), math.log(min_factor), min_deviations))
 
     before, after, size = F.col("before"), F.col("after"), F.col("size")
@@ -61,67 +63,70 @@ def find_lasting_changes(
     )
 
 
-def _in_order() -> WindowSpec:
-    return Window.partitionBy(*SERIES).orderBy("hour")
-
-
-def _mean(name: str, first: int, last: int) -> Column:
-    """The mean over a frame of rows, from running sums, which cost the same for any width."""
-
-    def running(column: str, offset: int) -> Column:
-        beyond = F.last(column).over(_in_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return F.coalesce(F.lead(column, offset).over(_in_order()), beyond if offset > 0 else F.lit(0))
-
-    def within(column: str) -> Column:
-        return running(column, last) - running(column, first - 1)
-
-    return F.try_divide(within(f"sum_{name}"), within(f"count_{name}"))
-
-
 def _compare_sides(hours: DataFrame) -> DataFrame:
-    """Describe the day and the week before each hour, and those from that hour on."""
-    size, old_size = F.col("size"), F.col("old_size")
-    same_hour = Window.partitionBy(*SERIES, F.col("hour") % _DAY_HOURS).orderBy("hour")
+    """Describe the day and the week before each hour, and those from that hour on.
+
+    Every mean is a difference of two running sums, which costs the same for any width.
+    """
+    size, old_size, daily = F.col("size"), F.col("old_size"), F.col("daily")
+    in_order = Window.partitionBy(*SERIES).orderBy("hour")
+    same_hour = Window.partitionBy(*SERIES, F.pmod("hour", _DAY_HOURS)).orderBy("hour")
     measures = {
+        "hours": F.lit(1),
         "size": size,
-        "square": size * size,
-        "daily": F.col("daily"),
-        "daily_square": F.col("daily") ** 2,
-        "movement": F.log(F.abs(F.exp(size) - F.exp(old_size))),
+        "size_squared": size * size,
+        "daily": daily,
+        "daily_squared": daily * daily,
+        "movement": F.sqrt(F.abs(F.exp(size) - F.exp(old_size))),
         "rises": (size >= old_size).cast("int"),
     }
-    so_far = _in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    day_before, day_after = (-_DAY_HOURS, -1), (0, _DAY_HOURS - 1)
+    running = F.array(*[F.sum(F.zeroifnull(value)).over(in_order) for value in measures.values()])
+    # Where the running sums are read, in rows from the last hour before the supposed change.
+    marks = {
+        "week_ago": -_WEEK_HOURS,
+        "day_ago": -_DAY_HOURS,
+        "now": 0,
+        "hour_on": 1,
+        "day_on": _DAY_HOURS,
+        "week_on": _WEEK_HOURS,
+    }
+
+    def mean(name: str, start: str, end: str) -> Column:
+        index = list(measures).index(name)
+        return F.expr(f"({end}[{index}] - {start}[{index}]) / ({end}[0] - {start}[0])")
 
-    def variance(name: str, square: str, frame: tuple[int, int]) -> Column:
-        return F.greatest(_mean(square, *frame) - _mean(name, *frame) ** 2, F.lit(0.0))
+    def variance(name: str, *span: str) -> Column:
+        return F.greatest(mean(f"{name}_squared", *span) - mean(name, *span) ** 2, F.lit(0.0))
 
-    within_days = (variance("size", "square", day_before) + variance("size", "square", day_after)) / 2
+    before, after = ("day_ago", "now"), ("now", "day_on")
+    within_days = (variance("size", *before) + variance("size", *after)) / 2
+    movement_ratio = F.try_divide(mean("movement", "hour_on", "day_on"), mean("movement", *before))
     return (
         hours.repartition(*SERIES)
         .withColumn("daily", size - F.lag(size).over(same_hour))
-        .withColumns({"old_size": F.lag(size).over(_in_order()), "previous_hour": F.lag("hour").over(_in_order())})
+        .withColumn("old_size", F.lag(size).over(in_order))
+        .withColumns({"sums": running, "previous_hour": F.lag("hour").over(in_order)})
+        .withColumns({name: F.lead("sums", at - 1).over(in_order) for name, at in marks.items()})
         .withColumns(
-            {f"sum_{name}": F.sum(value).over(so_far) for name, value in measures.items()}
-            | {f"count_{name}": F.count(value).over(so_far) for name, value in measures.items()}
+            {
+                "week_ago": F.coalesce("week_ago", F.array_repeat(F.lit(0.0), len(measures))),
+                "week_on": F.coalesce("week_on", F.max("sums").over(Window.partitionBy(*SERIES))),
+            }
         )
+        .dropna(subset=["day_ago", "day_on"])
         .select(
             *SERIES,
             "hour",
             "previous_hour",
             old_size,
             size.alias("new_size"),
-            _mean("size", *day_before).alias("before"),
-            _mean("size", *day_after).alias("after"),
-            (_mean("size", 0, _WEEK_HOURS - 1) - _mean("size", -_WEEK_HOURS, -1)).alias("weekly_step"),
-            F.sqrt(F.least(within_days, variance("daily", "daily_square", day_after))).alias("scatter"),
-            (_mean("movement", 1, _DAY_HOURS) - _mean("movement", *day_before)).alias("movement_step"),
-            (_mean("rises", *day_before) >= _COUNTER_SHARE).alias("is_counter"),
-            (F.lag(size, _DAY_HOURS).over(_in_order()) + F.lead(size, _DAY_HOURS - 1).over(_in_order()))
-            .isNotNull()
-            .alias("has_both_days"),
+            mean("size", *before).alias("before"),
+            mean("size", *after).alias("after"),
+            (mean("size", "now", "week_on") - mean("size", "week_ago", "now")).alias("weekly_step"),
+            F.sqrt(F.least(within_days, variance("daily", *after))).alias("scatter"),
+            (2 * F.log(movement_ratio)).alias("movement_step"),
+            (mean("rises", *before) >= _COUNTER_SHARE).alias("is_counter"),
         )
-        .where("has_both_days")
     )
 
 
@@ -134,7 +139,7 @@ def _lasting_steps(sides: DataFrame, min_step: float, min_deviations: float) ->
         .when(F.col("is_counter") & (step < 0), "counter_reset")
         .otherwise("level")
     )
-    nearby = _in_order().rangeBetween(-_DAY_HOURS, _DAY_HOURS)
+    nearby = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(-_DAY_HOURS, _DAY_HOURS)
     return (
         sides.where(F.abs(step) >= F.greatest(F.lit(min_step), min_deviations * F.col("scatter")))
         .where((F.try_divide(jump, step) > 0.5) & (F.try_divide("weekly_step", step) > 0.5))

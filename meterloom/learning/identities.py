@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import HOUR, add_seconds, epoch_seconds
-from meterloom.model import DEVICE, SERIES
+from meterloom.model import DEVICE
 from meterloom.operators.graphs import climb_trees
+from meterloom.operators.skew import skew_tolerant
 from meterloom.workspace import materialize
 
 _LEADING_FOLDERS = r"\A.*[/\\]"
@@ -33,13 +34,9 @@ def match_identities(
     renames, with that one's ``device_id`` if it is registered. ``evidence`` lists what supports the
     device's own link, and ``score`` is the strongest of it.
     """
-    readings = materialize(
-        feed_rows.withColumn("in_feed", F.lit(True))
-        .unionByName(file_rows.withColumn("in_feed", F.lit(False)), allowMissingColumns=True)
-        .groupBy(*SERIES, "wall_time")
-        .agg(F.max("reading").alias("reading"), F.bool_or("in_feed").alias("in_feed"))
-        .select(_name(), "point_name", "wall_time", "reading", "in_feed")
-    )
+    columns = [_name(), "point_name", "wall_time", "reading"]
+    live = feed_rows.select(*columns, F.lit(True).alias("in_feed"))
+    readings = live.union(materialize(file_rows.select(*columns, F.lit(False).alias("in_feed"))))
     series = materialize(_series_ends(readings))
     names = materialize(_rank_names(series, register))
     kinds = {
@@ -47,9 +44,9 @@ def match_identities(
         "same_readings": _by_shared_readings(readings, names, min_shared),
         "succession": _by_succession(series, names, max_pause_hours * HOUR),
     }
-    first, *others = (links.withColumn("evidence", F.lit(kind)) for kind, links in kinds.items())
+    labelled = [links.withColumn("evidence", F.lit(kind)) for kind, links in kinds.items()]
     supported = (
-        reduce(DataFrame.unionByName, others, first)
+        reduce(DataFrame.unionByName, labelled)
         .where(F.col("score") >= min_score)
         .groupBy("alias", "earlier")
         .agg(F.sort_array(F.collect_set("evidence")).alias("evidence"), F.max("score").alias("score"))
@@ -144,26 +141,39 @@ def _by_shared_readings(readings: DataFrame, names: DataFrame, min_shared: int)
     share of equal readings among all the times that the alias and its favourite have in common.
     """
     moment, value = ["point_name", "wall_time"], F.col("reading")
-    ranked = readings.where(value != 0).join(names.select("name", "seniority"), "name")
-    suspects = ranked.where("seniority.unregistered").withColumnRenamed("name", "alias")
+    telling = readings.where(value != 0).drop("in_feed")
+    ranks = names.select("name", "seniority")
+    suspects = materialize(
+        telling.join(ranks.where("seniority.unregistered"), "name")
+        .distinct()
+        .withColumnRenamed("name", "alias")
+    )
     owners = (
-        ranked.join(suspects, [*moment, "reading"], "left_semi")
+        telling.join(suspects, [*moment, "reading"], "left_semi")
+        .join(ranks, "name")
         .groupBy(*moment, value)
         .agg(F.min("seniority").alias("owner"))
     )
     votes = (
-        suspects.join(owners, [*moment, "reading"])
+        suspects.join(skew_tolerant(owners), [*moment, "reading"])
         .where(F.col("owner") < F.col("seniority"))
         .groupBy("alias", F.col("owner.name").alias("earlier"))
         .agg(F.count_distinct(value).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
-    theirs = readings.select(F.col("name").alias("earlier"), *moment, value.alias("theirs"))
+    favourites = materialize(_best(votes, "alias", F.struct("shared", "earlier")))
+    theirs = (
+        readings.withColumnRenamed("name", "earlier")
+        .join(favourites, "earlier", "left_semi")
+        .groupBy("earlier", *moment)
+        .agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
+    )
+    agrees = value.between(F.col("least"), F.col("greatest"))
     return (
-        suspects.join(materialize(_best(votes, "alias", F.struct("shared", "earlier"))), "alias")
+        suspects.join(favourites, "alias")
         .join(theirs, ["earlier", *moment])
         .groupBy("alias", "earlier")
-        .agg(F.avg((value == F.col("theirs")).cast("int")).alias("score"))
+        .agg(F.avg(agrees.cast("int")).alias("score"))
     )
 
 

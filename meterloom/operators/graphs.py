@@ -9,15 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.operators.skew import skew_tolerant, with_group_values
 from meterloom.workspace import materialize
 
 
 def link_to_least(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
     """Connect the nodes that share ``keys`` by one link each, from ``node`` to the least ``peer``."""
-    least = members.groupBy(*keys).agg(F.min(node).alias("peer"), F.max(node).alias("_greatest"))
-    shared = least.where(F.col("peer") != F.col("_greatest"))
-    links = members.join(shared, list(keys)).select(F.col(node).alias("node"), "peer")
-    return links.where(F.col("node") != F.col("peer"))
+    links = with_group_values(members.withColumnRenamed(node, "node"), keys, "node", peer=(F.min, "node"))
+    return links.select("node", "peer").where(F.col("node") != F.col("peer"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its peer on to that peer's own least peer."""
     least = links.groupBy("node").agg(F.min("peer").alias("least")).withColumnRenamed("node", "peer")
-    moved = links.join(least, "peer", "left")
+    moved = links.join(skew_tolerant(least), "peer", "left")
     return moved.select("node", F.coalesce("least", "peer").alias("peer"))
 
 
@@ -50,7 +49,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all of its smaller peers, to the least of them."""
     least = links.groupBy("node").agg(F.min("peer").alias("least"))
     member = F.when(F.col("peer") == F.col("least"), F.col("node")).otherwise(F.col("peer"))
-    return links.join(least, "node").select(member.alias("node"), F.col("least").alias("peer")).distinct()
+    relinked = links.join(skew_tolerant(least), "node")
+    return relinked.select(member.alias("node"), F.col("least").alias("peer")).distinct()
 
 
 def climb_trees(nodes: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:

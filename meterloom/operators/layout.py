@@ -7,6 +7,7 @@ from meterloom.functions.clock import PACIFIC, Clock, local_date
 from meterloom.functions.naming import export_folder, export_stem
 from meterloom.model import CELLS, DEVICE, FILE_DEVICE, FILE_SERIES, SERIES
 from meterloom.operators.cleaning import all_present, drop_null_keys, normalize_nulls
+from meterloom.operators.skew import skew_tolerant, with_group_values
 from meterloom.operators.validation import merge_profiles, row_profiles, sound_files
 from meterloom.options import DEFAULTS, Options
 from meterloom.workspace import materialize
@@ -66,8 +67,8 @@ def with_folder(devices: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
 def list_exports(rows: DataFrame, *extras: Column, options: Options = DEFAULTS) -> DataFrame:
     """The profile, dates and folder of every export in text rows, with any ``extras`` aggregates."""
     devices = materialize(merge_profiles(row_profiles(rows, options), FILE_DEVICE, *extras))
-    exports = drop_null_keys(devices).join(sound_files(devices), "file_id", "left_semi")
-    return with_folder(exports, options.clock)
+    sound = skew_tolerant(sound_files(devices))
+    return with_folder(drop_null_keys(devices).join(sound, "file_id", "left_semi"), options.clock)
 
 
 def latest_exports(exports: DataFrame) -> DataFrame:
@@ -80,9 +81,8 @@ def latest_exports(exports: DataFrame) -> DataFrame:
 def with_survival(exports: DataFrame) -> DataFrame:
     """Add ``survives``: whether the export wins its folder."""
     claim = F.struct(*_PRECEDENCE)
-    winners = exports.groupBy("folder").agg(F.max(claim).alias("_winner"))
-    judged = exports.join(winners, "folder").withColumn("survives", claim == F.col("_winner"))
-    return judged.drop("_winner")
+    contested = with_group_values(exports, ["folder"], spread_by="file_id", _winner=(F.max, claim))
+    return contested.withColumn("survives", claim == F.col("_winner")).drop("_winner")
 
 
 def colliding_devices(rows: DataFrame, options: Options = DEFAULTS) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.workspace import materialize
+
 _ACCURACY = 10_000
 
 
@@ -19,7 +21,7 @@ def exact_medians(
     twice.
     """
     margin = 3 / accuracy
-    brackets = (
+    brackets = materialize(
         rows.groupBy(*keys)
         .agg(
             F.count("*").alias("size"),

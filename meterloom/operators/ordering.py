@@ -44,26 +44,19 @@ def with_previous_in_time(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_previous(rows, keys, "utc_time", F.col("utc_time").cast("date"))
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, within: str | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which counts all rows from 1 in the given order.
 
     Each range of the order is numbered by its own task, and then shifted by the sizes of the
-    ranges before it; only those sizes are collected. The ranges are stored in ``within``, or else
-    in the shared folder, so that a retry cannot draw other boundaries.
+    ranges before it; only those sizes are collected. The ranges are stored first, so that a retry
+    cannot draw other boundaries.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}),
-        within,
-    )
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(places))
     sizes = ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
     shifts, numbered = [], 0
     for index, first_serial, size in sorted(sizes):
-        shifts.append(f"{index}:{numbered + 1 - first_serial}")
+        shifts += [F.lit(index), F.lit(numbered + 1 - first_serial)]
         numbered += size
-    shift_by_range = F.str_to_map(F.lit(",".join(shifts) or "0:0")).cast("map<int,bigint>")
-    number = F.col("_serial") + shift_by_range[F.col("_range")]
-    return ranges.withColumn(name, number).drop("_range", "_serial")
+    shift = F.create_map(*shifts).cast("map<int,bigint>")[F.col("_range")]
+    return ranges.withColumn(name, F.col("_serial") + shift).drop(*places)

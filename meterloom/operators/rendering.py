@@ -5,7 +5,7 @@ position in its own export's header, and a line is assembled from the positions
 The functions that return a column apply to the rows of an export plan.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.cells import format_number
@@ -13,6 +13,7 @@ from meterloom.functions.clock import Clock, time_label
 from meterloom.functions.csv_text import csv_line, quote
 from meterloom.functions.naming import DATA_SUFFIX, UNITS_SUFFIX
 from meterloom.model import FILE_DEVICE, FILE_SERIES
+from meterloom.operators.columns import with_computed
 from meterloom.operators.timestamps import with_corrected_time, with_wall_time
 
 # Header names and log messages that the consumers of an export expect.
@@ -83,6 +84,22 @@ def log_text() -> Column:
     return F.array_join(lines, "")
 
 
+def folder_heads(plan: DataFrame, parts: Column | None = None) -> DataFrame:
+    """Each export's ``head``: its names and all of its text except the data lines.
+
+    ``parts`` lists the files that hold those lines, if they have been written already.
+    """
+    head = F.struct(
+        "folder",
+        "stem",
+        header_line().alias("header"),
+        units_text().alias("units"),
+        log_text().alias("log"),
+        (F.array().cast("array<string>") if parts is None else parts).alias("parts"),
+    )
+    return plan.select("export_id", head.alias("head"))
+
+
 def place_readings(readings: DataFrame, plan: DataFrame, line_key: str) -> DataFrame:
     """Keep the readings that ``plan`` exports, each with its export and its column there."""
     columns = plan.withColumn("header", exported_points()).select(
@@ -96,37 +113,42 @@ def place_readings(readings: DataFrame, plan: DataFrame, line_key: str) -> DataF
     )
 
 
-def average_fields(placed: DataFrame, line_key: str) -> DataFrame:
+def average_fields(placed: DataFrame) -> DataFrame:
     """Reduce placed readings to one per field of a data file."""
-    return placed.groupBy("export_id", line_key, "width", "position").agg(
-        F.avg("reading").alias("reading")
-    )
+    field = [name for name in placed.columns if name != "reading"]
+    return placed.groupBy(*field).agg(F.avg("reading").alias("reading"))
 
 
-def data_lines(fields: DataFrame, line_key: str, clock: Clock) -> DataFrame:
-    """One ``line`` per ``export_id`` and ``line_key``, which is ``time_text`` or ``wall_time``.
+def render_fields(fields: DataFrame, line_key: str, clock: Clock) -> DataFrame:
+    """Give each field its ``text``, and sort each partition so that the texts add up to the lines.
 
-    Lines are keyed by the time as it was delivered. So two spellings of one instant stay two
-    lines, and so do different times in the repeated autumn hour, though their labels are empty.
+    A field brings along the blanks before it, the first of a line also the time label, and the last
+    the rest of the line. ``line_key`` is ``time_text`` or ``wall_time``, the time as delivered. So
+    two spellings of one instant stay two lines, and so do different times in the repeated autumn
+    hour, though their labels are empty.
     """
-    filled = F.struct("position", quote(format_number(F.col("reading"))).alias("text"))
-    lines = fields.groupBy("export_id", line_key, "width").agg(
-        F.sort_array(F.collect_list(filled)).alias("filled")
+    position, previous, blank = F.col("position"), F.col("previous"), F.lit(_EMPTY_FIELD)
+    line = Window.partitionBy("export_id", line_key).orderBy(position)
+    neighboured = fields.withColumns(
+        {
+            "line_key": F.col(line_key),
+            "previous": F.lag(position, default=-1).over(line),
+            "ends_line": F.isnull(F.lead(position).over(line)),
+        }
     )
-
-    def blanks_between(previous: Column, position: Column) -> Column:
-        return F.repeat(F.lit(_EMPTY_FIELD), position - F.coalesce(previous.position + 1, F.lit(0)))
-
-    def with_blanks_before(field: Column, index: Column) -> Column:
-        blanks = blanks_between(F.get("filled", index - 1), field.position)
-        return F.concat(blanks, F.lit(","), field.text)
-
-    line = F.concat(
-        quote(time_label(F.col("utc_time"), clock.zone)),
-        F.array_join(F.transform("filled", with_blanks_before), ""),
-        blanks_between(F.element_at("filled", -1), F.col("width")),
-        F.lit("\n"),
+    # With the time blanked in all other fields, it is parsed and corrected only once per line.
+    openers = neighboured.withColumn(line_key, F.when(previous < 0, F.col(line_key)))
+    timed = with_corrected_time(with_wall_time(openers), clock)
+    rest_of_line = F.concat(F.repeat(blank, F.col("width") - position - 1), F.lit("\n"))
+    text = F.concat(
+        F.when(previous < 0, quote(F.col("label"))).otherwise(""),
+        F.repeat(blank, position - previous - 1),
+        F.lit(","),
+        quote(format_number(F.col("reading"))),
+        F.when(F.col("ends_line"), rest_of_line).otherwise(""),
     )
-    return with_corrected_time(with_wall_time(lines), clock).select(
-        "export_id", F.col(line_key).alias("line_key"), line.alias("line")
+    return (
+        with_computed(timed, "label", time_label(F.col("utc_time"), clock.zone))
+        .withColumn("text", text)
+        .sortWithinPartitions("export_id", "line_key", position)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.units import standard_units, standard_units_map
 from meterloom.model import FILE_DEVICE
+from meterloom.operators.skew import skew_tolerant
 
 
 def _latest_edits(overrides: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def with_units(points: DataFrame, overrides: DataFrame | None = None) -> DataFra
     standard = standard_units(F.col("point_name"))
     if overrides is None:
         return points.withColumn("units", standard)
-    return points.join(_latest_edits(overrides), "point_name", "left").select(
+    return points.join(skew_tolerant(_latest_edits(overrides)), "point_name", "left").select(
         *points.columns, F.coalesce("edited_units", standard).alias("units")
     )
 

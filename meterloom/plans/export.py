@@ -7,7 +7,7 @@ a log. Every job returns its ``ExportRun``, which reports what happened. A job t
 
 import os
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterloom import storage
 from meterloom.functions.cells import parse_number
 from meterloom.functions.clock import parse_wall_time
-from meterloom.model import CELLS, FILE_DEVICE, FILE_SERIES, Delivery, InputError
+from meterloom.model import FILE_DEVICE, FILE_SERIES, Delivery, InputError
 from meterloom.operators import validation
 from meterloom.operators.cleaning import complete_rows
 from meterloom.operators.columns import with_computed
@@ -226,7 +226,7 @@ def _without_outdated(exports: DataFrame, earlier_plans: DataFrame) -> DataFrame
 
 
 def _typed_rows(table: DataFrame, columns: TableColumns, order_column: str | None) -> DataFrame:
-    """The table as one file of text rows that also have ``wall_time`` and ``reading``."""
+    """The table as the typed rows of one file, which also keep the time and value as given."""
     types = dict(table.dtypes)
     absent = [name for name in (*columns, order_column) if name is not None and name not in types]
     if absent:
@@ -237,15 +237,18 @@ def _typed_rows(table: DataFrame, columns: TableColumns, order_column: str | Non
     def column(name: str) -> Column:
         return F.col("`" + name.replace("`", "``") + "`")
 
-    rows = table.select(
+    def parsed(name: str, parse: Callable[[Column], Column], kind: str) -> Column:
+        return parse(column(name)) if types[name] == "string" else column(name).cast(kind)
+
+    rows = with_computed(table, "_time", parsed(columns.time, parse_wall_time, "timestamp_ntz"))
+    return with_computed(rows, "_value", parsed(columns.value, parse_number, "double")).select(
         F.lit(0).cast("long").alias("file_id"),
         (column(order_column) if order_column else F.lit(None)).cast("long").alias("row_no"),
-        *[column(name).cast("string").alias(cell) for name, cell in zip(columns, CELLS)],
-        column(columns.time).try_cast("timestamp_ntz").alias("wall_time"),
-        column(columns.value).try_cast("double").alias("reading"),
+        column(columns.building).cast("string").alias("building"),
+        column(columns.device).cast("string").alias("device"),
+        column(columns.point).cast("string").alias("point_name"),
+        column(columns.time).alias("given_time"),
+        column(columns.value).alias("given_value"),
+        F.col("_time").alias("wall_time"),
+        F.col("_value").alias("reading"),
     )
-    if types[columns.time] == "string":
-        rows = with_computed(rows, "wall_time", parse_wall_time(F.col("time_text")))
-    if types[columns.value] == "string":
-        rows = with_computed(rows, "reading", parse_number(F.col("value_text")))
-    return rows

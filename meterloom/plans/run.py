@@ -16,15 +16,19 @@ from meterloom import storage
 from meterloom.model import FILE_DEVICE
 from meterloom.operators import layout, rendering
 from meterloom.operators.cleaning import drop_null_keys
+from meterloom.operators.skew import skew_tolerant
 from meterloom.operators.units import with_units
 from meterloom.operators.validation import STATUS_SCHEMA, summarize_run
 from meterloom.options import DEFAULTS, Options
 from meterloom.sinks.folders import read_receipts, write_folders, write_parts
 from meterloom.sinks.store import Store, Table
 from meterloom.sources.exports import ExportTree
-from meterloom.workspace import scratch_folder
+from meterloom.workspace import materialize, scratch_folder
 
 RECORDS_FOLDER = "run_records"
+# Tasks are sized by rows, because readings compress too well for shuffle bytes to tell the work.
+_ROWS_PER_TASK = 500_000
+_ROWS_PER_FOLDER = 500
 
 STATUS = Table("status", STATUS_SCHEMA)
 PLAN = Table(
@@ -38,8 +42,8 @@ AUDIT = Table("audit", "run_name string, folder string, seq int, severity string
 REFUSED = Table("refused", "request_id bigint, file_path string, verdict string")
 SET_ASIDE = Table(
     "set_aside",
-    "row_no bigint, building string, device string, time_text string, point_name string, "
-    "value_text string, reason string",
+    "row_no bigint, building string, device string, point_name string, given_time string, "
+    "given_value string, reason string",
 )
 
 
@@ -59,7 +63,7 @@ def plan_exports(series: DataFrame, sources: DataFrame, options: Options = DEFAU
             layout.point_list(),
         )
         .where(F.isnotnull("first_time"))
-        .join(sources.select("file_id", "file_name", "modified_at"), "file_id")
+        .join(skew_tolerant(sources.select("file_id", "file_name", "modified_at")), "file_id")
     )
     return layout.latest_exports(layout.with_folder(devices, options.clock))
 
@@ -151,50 +155,39 @@ class ExportRun:
         if pauses:
             pending = pending.orderBy("export_id").limit(stop_after)
         is_large = rendering.data_bytes_bound() > self.options.large_export_bytes
-        small, large = pending.agg(F.count_if(~is_large), F.count_if(is_large)).first()
+        workloads = pending.groupBy(is_large).agg(F.count("*"), F.sum("complete_rows")).collect()
         with scratch_folder(self.spark, self.records.path) as staging:
-            if small:
-                self._write_small(readings, pending.where(~is_large), line_key, staging)
-            if large:
-                self._write_large(readings, pending.where(is_large), line_key, staging, large)
+            for large, exports, rows in sorted(workloads):
+                work = rows + exports * _ROWS_PER_FOLDER
+                tasks = max(self.spark.sparkContext.defaultParallelism, work // _ROWS_PER_TASK)
+                plan = pending.where(is_large == large)
+                placed = rendering.place_readings(readings, plan, line_key)
+                if large:
+                    pieces = self._render_in_ranges(placed, plan, line_key, tasks, staging)
+                else:
+                    pieces = self._render_whole(placed, plan, line_key, tasks)
+                write_folders(pieces, self.destination, staging, self._receipts)
         if not pauses:
             audit = self.plan().select("run_name", "folder", F.inline(rendering.log_messages()))
             self.records.commit({AUDIT: audit}, self._finished_label)
 
-    def _write_small(self, readings: DataFrame, plan: DataFrame, line_key: str, staging: str) -> None:
+    def _render_whole(
+        self, placed: DataFrame, plan: DataFrame, line_key: str, tasks: int
+    ) -> DataFrame:
         """Exports of checked size need one shuffle: each is averaged and rendered where it lands."""
-        placed = rendering.place_readings(readings, plan, line_key).repartition("export_id")
-        fields = rendering.average_fields(placed, line_key)
-        bodies = (
-            rendering.data_lines(fields, line_key, self.options.clock)
-            .groupBy("export_id")
-            .agg(F.expr("listagg(line) WITHIN GROUP (ORDER BY line_key)").alias("body"))
-            .withColumn("parts", F.array().cast("array<string>"))
-        )
-        self._write(bodies.hint("merge").join(plan, "export_id"), staging)
+        together = placed.unionByName(rendering.folder_heads(plan), allowMissingColumns=True)
+        fields = rendering.average_fields(together.repartition(tasks, "export_id"))
+        return rendering.render_fields(fields, line_key, self.options.clock)
 
-    def _write_large(
-        self, readings: DataFrame, plan: DataFrame, line_key: str, staging: str, exports: int
-    ) -> None:
-        """Other exports are averaged, sorted and rendered in ranges of lines by many tasks.
+    def _render_in_ranges(
+        self, placed: DataFrame, plan: DataFrame, line_key: str, tasks: int, staging: str
+    ) -> DataFrame:
+        """Larger exports are averaged, sorted and rendered in ranges of lines by many tasks.
 
         Since an export is one file, its finished parts are then streamed into it end to end.
         """
-        placed = rendering.place_readings(readings, plan, line_key)
-        fields = rendering.average_fields(placed, line_key).repartitionByRange("export_id", line_key)
-        parts = write_parts(rendering.data_lines(fields, line_key, self.options.clock), staging)
-        contents = plan.join(parts.hint("merge"), "export_id").withColumn("body", F.lit(""))
-        tasks = min(exports, 4 * self.spark.sparkContext.defaultParallelism)
-        self._write(contents.repartition(tasks, "folder"), staging)
-
-    def _write(self, exports: DataFrame, staging: str) -> None:
-        contents = exports.select(
-            "export_id",
-            "folder",
-            "stem",
-            F.concat(rendering.header_line(), "body").alias("data"),
-            "parts",
-            rendering.units_text().alias("units"),
-            rendering.log_text().alias("log"),
-        )
-        write_folders(contents, self.destination, staging, self._receipts)
+        fields = rendering.average_fields(placed).repartitionByRange(tasks, "export_id", line_key)
+        parts = write_parts(rendering.render_fields(fields, line_key, self.options.clock), staging)
+        exports = plan.join(materialize(parts, staging), "export_id")
+        heads = rendering.folder_heads(exports, F.col("parts")).withColumn("text", F.lit(""))
+        return heads.repartition(self.spark.sparkContext.defaultParallelism)

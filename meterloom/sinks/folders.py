@@ -7,9 +7,8 @@ each batch of folders a task leaves a receipt, from which a stopped run can tell
 
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +21,26 @@ from meterloom.functions.naming import DATA_SUFFIX, LOG_NAME, UNITS_SUFFIX
 from meterloom.options import MEBIBYTE
 
 _COPY_BUFFER = 8 * MEBIBYTE
+_FOLDERS_PER_RECEIPT = 500
 
 
-def write_folders(contents: DataFrame, destination: str, staging: str, receipts: str) -> None:
-    """Write one folder per row, replacing the three files of an equal folder and nothing else.
+def write_folders(pieces: DataFrame, destination: str, staging: str, receipts: str) -> None:
+    """Write one folder per export, replacing the three files of an equal folder and nothing else.
 
-    A row has ``export_id``, ``folder``, ``stem`` and the texts ``data``, ``units`` and ``log``.
-    The files in its ``parts`` are appended to the data.
+    The rows of an ``export_id`` must follow each other: first the one with its ``head``, then any
+    with the ``text`` of its data lines.
     """
     storage.make_folder(receipts)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for export in batch.to_pylist():
-                _write_folder(export, destination, staging)
-            receipt = "".join(f"{number}\n" for number in batch["export_id"].to_pylist())
-            storage.move(_stage(staging, receipt), f"{receipts}/{uuid.uuid4().hex}.txt")
-            yield batch.select(["export_id"])
+        finished = (_write_folder(rows, destination, staging) for rows in _by_export(batches))
+        while export_ids := list(islice(finished, _FOLDERS_PER_RECEIPT)):
+            receipt = "".join(f"{export_id}\n" for export_id in export_ids)
+            storage.move(_stage(staging, [receipt.encode()]), f"{receipts}/{uuid.uuid4().hex}.txt")
+            yield pa.record_batch({"export_id": export_ids})
 
-    contents.mapInArrow(write, "export_id bigint").write.format("noop").mode("append").save()
+    written = pieces.select("export_id", "head", "text").mapInArrow(write, "export_id bigint")
+    written.write.format("noop").mode("append").save()
 
 
 def read_receipts(spark: SparkSession, receipts: str) -> DataFrame | None:
@@ -50,52 +50,60 @@ def read_receipts(spark: SparkSession, receipts: str) -> DataFrame | None:
     return spark.read.schema("export_id bigint").csv(storage.literal_path(receipts))
 
 
-def write_parts(lines: DataFrame, staging: str) -> DataFrame:
-    """Write range-partitioned ``data_lines`` in pieces; returns each export's ``parts`` in order."""
+def write_parts(pieces: DataFrame, staging: str) -> DataFrame:
+    """Write range-partitioned ``text`` as it lies, and return each export's ``parts`` in order."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for export_id, runs in groupby(_export_runs(batches), key=itemgetter(0)):
-            uri = f"{staging}/{uuid.uuid4().hex}"
-            with storage.open_writer(uri) as part:
-                for _, position, text in runs:
-                    part.write(text)
-            yield pa.record_batch({"export_id": [export_id], "position": [position], "uri": [uri]})
+        for rows in _by_export(batches):
+            first = next(rows)
+            uri = _stage(staging, map(_joined_text, chain([first], rows)))
+            yield first.select(["export_id", "range"])[:1].append_column("uri", pa.array([uri]))
 
     return (
-        lines.sortWithinPartitions("export_id", "line_key")
-        .select("export_id", F.spark_partition_id().alias("position"), "line")
-        .mapInArrow(write, "export_id bigint, position bigint, uri string")
+        pieces.select("export_id", F.spark_partition_id().alias("range"), "text")
+        .mapInArrow(write, "export_id bigint, range int, uri string")
         .groupBy("export_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "uri"))).uri.alias("parts"))
+        .agg(F.sort_array(F.collect_list(F.struct("range", "uri"))).uri.alias("parts"))
     )
 
 
-def _export_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.Buffer]]:
-    """Join each batch's consecutive lines of one export, without making Python strings of them."""
-    for batch in batches:
-        export_ids, starts = np.unique(batch["export_id"].to_numpy(), return_index=True)
-        runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["line"])
-        texts = pc.binary_join(runs, pa.scalar("", batch["line"].type))
-        for export_id, text in zip(export_ids.tolist(), texts):
-            yield export_id, batch["position"][0].as_py(), text.as_buffer()
+def _by_export(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Cut a stream of batches into one stream per export, holding no more than a batch at a time."""
 
+    def cut(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        changes = np.flatnonzero(np.diff(batch["export_id"].to_numpy())) + 1
+        return [batch[start:end] for start, end in pairwise([0, *changes, len(batch)])]
 
-def _write_folder(export: dict, destination: str, staging: str) -> None:
+    slices = chain.from_iterable(map(cut, batches))
+    return (rows for _, rows in groupby(slices, key=lambda rows: rows["export_id"][0].as_py()))
+
+
+def _joined_text(rows: pa.RecordBatch) -> pa.Buffer:
+    texts = rows["text"].drop_null()
+    as_one_list = pa.ListArray.from_arrays([0, len(texts)], texts)
+    return pc.binary_join(as_one_list, pa.scalar("", texts.type))[0].as_buffer()
+
+
+def _write_folder(rows: Iterator[pa.RecordBatch], destination: str, staging: str) -> int:
+    first = next(rows)
+    head = first["head"][0].as_py()
+    data = chain([head["header"].encode()], map(_joined_text, chain([first], rows)))
     staged = {
-        export["stem"] + UNITS_SUFFIX: _stage(staging, export["units"]),
-        export["stem"] + DATA_SUFFIX: _stage(staging, export["data"], export["parts"]),
-        LOG_NAME: _stage(staging, export["log"]),
+        head["stem"] + UNITS_SUFFIX: _stage(staging, [head["units"].encode()]),
+        head["stem"] + DATA_SUFFIX: _stage(staging, data, head["parts"]),
+        LOG_NAME: _stage(staging, [head["log"].encode()]),
     }
-    folder = f"{destination}/{export['folder']}"
+    folder = f"{destination}/{head['folder']}"
     storage.make_folder(folder)
     for name, uri in staged.items():
         storage.move(uri, f"{folder}/{name}")
+    return first["export_id"][0].as_py()
 
 
-def _stage(staging: str, text: str, parts: Sequence[str] = ()) -> str:
+def _stage(staging: str, chunks: Iterable[bytes | pa.Buffer], parts: Sequence[str] = ()) -> str:
     uri = f"{staging}/{uuid.uuid4().hex}"
     with storage.open_writer(uri) as file:
-        file.write(text.encode())
+        file.writelines(chunks)
         for part in parts:
             with storage.open_reader(part) as piece:
                 shutil.copyfileobj(piece, file, _COPY_BUFFER)

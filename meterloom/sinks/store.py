@@ -21,6 +21,7 @@ from meterloom.concurrency import run_together
 
 _LABEL = re.compile(r"[A-Za-z0-9._-]+")
 _MARKERS = "_commits"
+_SNAPSHOT = ".snapshot"
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,11 @@ class Table:
     partition_by: str | None = None
     key: tuple[str, ...] = ()
 
+    @property
+    def full_key(self) -> list[str]:
+        """The key with the partition column that it implies, so a filter on that prunes folders."""
+        return [*self.key, self.partition_by] if self.partition_by else list(self.key)
+
 
 class Store:
     """A folder of tables with a single writer at a time."""
@@ -71,13 +77,20 @@ class Store:
     def read(self, table: Table, label: str | None = None) -> DataFrame:
         """The table as it stands, or only the rows that one commit wrote."""
         folders = self._folders(table, label)
-        rows = self._scan(table, folders)
         if not table.key or len(folders) < 2:
-            return rows.drop("commit_no")
-        return newest_versions(rows, table)
+            return self._scan(table, folders).drop("commit_no")
+        # The first commit is usually the bulk of the table; small changes spare it any shuffle.
+        later = self._scan(table, folders[1:])
+        changed = newest_versions(later, table) if len(folders) > 2 else later.drop("commit_no")
+        unchanged = self._scan(table, folders[:1]).join(later, table.full_key, "left_anti")
+        return changed.unionByName(unchanged.drop("commit_no"))
+
+    def compact(self, table: Table) -> None:
+        """Commit the table as it stands. From then on, its earlier folders are no longer read."""
+        self.commit({table: self.read(table)}, f"{uuid.uuid4().hex}{_SNAPSHOT}")
 
     def versions(self, table: Table) -> DataFrame:
-        """Every row ever committed to the table, with its ``commit_no``."""
+        """Every row committed since the table was last compacted, with its ``commit_no``."""
         return self._scan(table, self._folders(table))
 
     def _commits(self) -> dict[str, str]:
@@ -91,7 +104,9 @@ class Store:
             if label in (None, commit_label)
         }
         present = {folder.base_name for folder in storage.children(f"{self.path}/{table.name}")}
-        return [f"{self.path}/{table.name}/{name}" for name in sorted(committed & present)]
+        names = sorted(committed & present)
+        since = max((name for name in names if name.endswith(_SNAPSHOT)), default="")
+        return [f"{self.path}/{table.name}/{name}" for name in names if name >= since]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, commit_no int")
@@ -104,7 +119,6 @@ class Store:
 def newest_versions(versions: DataFrame, table: Table) -> DataFrame:
     """Reduce ``Store.versions`` of a keyed table to the newest row of each key."""
     columns = [name for name in versions.columns if name != "commit_no"]
-    # Grouping by the partition column too lets a filter on it prune folders.
-    key = [name for name in columns if name in (*table.key, table.partition_by)]
-    newest = [F.max_by(name, "commit_no").alias(name) for name in columns if name not in key]
-    return versions.groupBy(*key).agg(*newest).select(*columns)
+    values = [name for name in columns if name not in table.full_key]
+    newest = [F.max_by(name, "commit_no").alias(name) for name in values]
+    return versions.groupBy(*table.full_key).agg(*newest).select(*columns)

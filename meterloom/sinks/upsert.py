@@ -28,7 +28,7 @@ def with_stored(changes: DataFrame, store: Store, table: Table) -> DataFrame:
     ``changes`` is read twice, so it should be cached or stored.
     """
     nearby = store.versions(table).where(touched_partitions(changes, table.partition_by))
-    current = newest_versions(nearby, table)
-    values = [name for name in current.columns if name not in table.key]
-    stored = current.select(*table.key, F.struct(*values).alias("stored"))
-    return changes.join(stored, list(table.key), "left")
+    current = newest_versions(nearby.join(changes, table.full_key, "left_semi"), table)
+    values = [name for name in current.columns if name not in table.full_key]
+    stored = current.select(*table.full_key, F.struct(*values).alias("stored"))
+    return changes.join(stored, table.full_key, "left")

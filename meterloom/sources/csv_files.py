@@ -9,27 +9,19 @@ record depends on all the quotes before it, so each block is first probed under
 and a window over the probes then settles which one holds.
 """
 
-import codecs
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom import storage
-from meterloom.functions.csv_text import split_fields, unquote
-from meterloom.options import MEBIBYTE
+from meterloom.functions.csv_text import field_text, split_fields, unquote
+from meterloom.operators.columns import with_computed
+from meterloom.sources.csv_spans import LONGEST_RECORD, Unreadable, probe_block, read_span
 from meterloom.sources.listing import measure_files
 
-# A record is plain text, lone carriage returns, quoted fields and quotes in mid-field. A quoted
-# field that is never closed runs to the end of the text.
-_RECORD = re.compile(r'(?:[^"\r\n]++|\r(?!\n)|(?<![^,\n])"(?:[^"]++|"")*+"?|")++')
-_LOOKAHEAD = 64 * 1024
-_RECORDS_PER_ROW = 4096
-# A record beyond this size fails its file, rather than the executor that would have to hold it.
-_LONGEST_RECORD = 256 * MEBIBYTE
+_RECORDS_PER_CHUNK = 4096
 _OUTCOME = "struct<start: bigint, records: bigint, ends_quoted: boolean>"
 _OUTCOME_TYPE = pa.struct({"start": pa.int64(), "records": pa.int64(), "ends_quoted": pa.bool_()})
 
@@ -50,40 +42,43 @@ def read_records(files: DataFrame, key: str, block_bytes: int) -> DataFrame:
     if largest > block_bytes:
         spans = spans.union(_split(files.where(size > block_bytes), key, block_bytes, tasks))
 
-    chunks = spans.repartition(tasks, "uri", "start").mapInArrow(
-        partial(_read_spans, key=key, longest_span=block_bytes + _LONGEST_RECORD),
+    chunks = spans.repartition(tasks).mapInArrow(
+        partial(_read_spans, key=key, block_bytes=block_bytes),
         f"{key} {dict(files.dtypes)[key]}, first_row bigint, header string, "
         "records array<string>, read_error string",
     )
+    records = chunks.withColumn("header_names", F.transform(split_fields(F.col("header")), unquote))
+    records = records.select("*", F.posexplode_outer("records").alias("index", "record"))
     row_no = F.col("first_row") + F.col("index")
     overlong = F.when(
         F.size("fields") > F.size("header_names"),
         F.format_string("Row %d has more fields than the header", row_no),
     )
-    return (
-        chunks.withColumn("header_names", F.transform(split_fields(F.col("header")), unquote))
-        .select("*", F.posexplode_outer("records").alias("index", "record"))
-        .withColumn("fields", split_fields(F.col("record")))
-        .select(
-            key,
-            row_no.alias("row_no"),
-            "record",
-            "fields",
-            "header_names",
-            F.coalesce("read_error", overlong).alias("read_error"),
-        )
+    return with_computed(records, "fields", split_fields(F.col("record"))).select(
+        key,
+        row_no.alias("row_no"),
+        "record",
+        "fields",
+        "header_names",
+        F.coalesce("read_error", overlong).alias("read_error"),
     )
 
 
-def field_named(name: str) -> Column:
-    """In ``read_records``: the text under the first header of that name; null if empty or absent."""
-    index = F.array_position("header_names", name).cast("int") - 1
-    return F.nullif(unquote(F.get("fields", index)), F.lit(""))
+def with_named_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add to ``read_records`` the field under each header name, as the column that it maps to.
+
+    Of equal header names the first counts. Empty and absent fields are null.
+    """
+    found = {
+        column: F.get("fields", F.array_position("header_names", name).cast("int") - 1)
+        for name, column in columns.items()
+    }
+    return records.withColumns(found).withColumns({name: field_text(F.col(name)) for name in found})
 
 
 def _split(files: DataFrame, key: str, block_bytes: int, tasks: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))
-    blocks = files.withColumn("block", F.explode(starts)).repartition(tasks, "uri", "block")
+    blocks = files.withColumn("block", F.explode(starts)).repartition(tasks)
     probes = blocks.mapInArrow(
         partial(_probe_blocks, block_bytes=block_bytes),
         f"{blocks.schema.toDDL()}, if_plain {_OUTCOME}, if_quoted {_OUTCOME}",
@@ -92,13 +87,13 @@ def _split(files: DataFrame, key: str, block_bytes: int, tasks: int) -> DataFram
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def so_far(aggregate: Column) -> Column:
-        return F.coalesce(aggregate.over(earlier), F.lit(0))
+        return F.zeroifnull(aggregate.over(earlier))
 
     # A block either ends the same way however it starts, or it keeps or toggles the quoting.
-    toggle = F.col("if_plain.ends_quoted")
+    toggle, toggles = F.col("if_plain.ends_quoted"), F.col("toggles")
     settles = toggle == F.col("if_quoted.ends_quoted")
-    toggles_since_settled = F.col("toggles") - so_far(F.max(F.when(settles, F.col("toggles"))))
-    outcome = F.when(toggles_since_settled % 2 == 1, F.col("if_quoted")).otherwise(F.col("if_plain"))
+    starts_quoted = (toggles - so_far(F.max(F.when(settles, toggles)))) % 2 == 1
+    outcome = F.when(starts_quoted, F.col("if_quoted")).otherwise(F.col("if_plain"))
     return (
         probes.withColumn("toggles", so_far(F.count_if(toggle)))
         .withColumn("outcome", outcome)
@@ -109,107 +104,36 @@ def _split(files: DataFrame, key: str, block_bytes: int, tasks: int) -> DataFram
     )
 
 
-def _frame(text: str) -> tuple[list[str], bool]:
-    """The records of a text that starts between records, and whether it ends inside quotes."""
-    records = _RECORD.findall(text + "\n")
-    return records, bool(records) and records[-1].endswith("\n")
-
-
-def _read_range(file: pa.NativeFile, start: int, end: int) -> bytes:
-    data = file.read_at(end - start, start)
-    return data.removeprefix(codecs.BOM_UTF8) if start == 0 else data
-
-
-def _line_start(file: pa.NativeFile, position: int, limit: int) -> int:
-    """The first start of a line from ``position`` on, or ``limit`` if there is none before it."""
-    if position == 0:
-        return 0
-    for offset in range(position - 1, limit, _LOOKAHEAD):
-        found = file.read_at(min(_LOOKAHEAD, limit - offset), offset).find(b"\n")
-        if found >= 0:
-            return offset + found + 1
-    return limit
-
-
-def _probe(uri: str, start: int, end: int, size: int) -> tuple[tuple, tuple]:
-    """What the lines that start in a block hold, if it starts outside quotes and if inside."""
-    # Left to the span's reader, which reports the problem.
-    undecided = (start, 1, True), (start, 0, True)
-    try:
-        file = storage.open_reader(uri)
-    except storage.UNAVAILABLE:
-        return undecided
-    with file:
-        first = _line_start(file, start, end)
-        last = _line_start(file, end, size) if first < end else first
-        if last - end > _LONGEST_RECORD:
-            return undecided
-        # One character per byte keeps text positions equal to file positions.
-        text = _read_range(file, first, last).decode("latin-1")
-    records, ends_quoted = _frame(text)
-    (continued, *following), still_quoted = _frame('"' + text)
-    return (
-        (first, len(records), ends_quoted),
-        (first + len(continued) - 1, len(following), still_quoted),
-    )
-
-
 def _probe_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = zip(*(batch[name].to_pylist() for name in ("uri", "block", "size_bytes")))
-        if_plain, if_quoted = zip(
-            *(_probe(uri, start, min(start + block_bytes, size), size) for uri, start, size in blocks)
-        )
-        probed = batch.append_column("if_plain", pa.array(if_plain, _OUTCOME_TYPE))
-        yield probed.append_column("if_quoted", pa.array(if_quoted, _OUTCOME_TYPE))
-
-
-def _header(file: pa.NativeFile, limit: int) -> str | None:
-    """The first record within the first ``limit`` bytes, reading little more than that record."""
-    length = _LOOKAHEAD
-    while True:
-        records, _ = _frame(_read_range(file, 0, min(length, limit)).decode(errors="replace"))
-        if len(records) > 1 or length >= min(limit, _LONGEST_RECORD):
-            return records[0] if records else None
-        length *= 2
-
-
-def _read_span(span: dict, longest_span: int) -> list[dict]:
-    if span["end"] - span["start"] > longest_span:
-        return [{"read_error": f"A quote or line after byte {span['start']} never ends"}]
-    try:
-        with storage.open_reader(span["uri"]) as file:
-            records, unclosed = _frame(_read_range(file, span["start"], span["end"]).decode())
-            header = _header(file, span["end"]) if span["first_row"] else next(iter(records), None)
-    except UnicodeDecodeError as error:
-        return [{"read_error": f"Invalid UTF-8 near byte {span['start'] + error.start}"}]
-    except storage.UNAVAILABLE as error:
-        return [{"read_error": str(error)}]
-    if unclosed:
-        return [{"read_error": f"Row {span['first_row'] + len(records) - 1} has an unclosed quote"}]
-    return [
-        {
-            "first_row": span["first_row"] + offset,
-            "header": header,
-            "records": records[offset : offset + _RECORDS_PER_ROW],
-        }
-        for offset in range(0, len(records), _RECORDS_PER_ROW)
-    ]
+        outcomes = [
+            probe_block(uri, start, min(start + block_bytes, size), size)
+            for uri, start, size in blocks
+        ]
+        if_plain, if_quoted = (pa.array(column, _OUTCOME_TYPE) for column in zip(*outcomes))
+        yield batch.append_column("if_plain", if_plain).append_column("if_quoted", if_quoted)
 
 
 def _read_spans(
-    batches: Iterator[pa.RecordBatch], key: str, longest_span: int
+    batches: Iterator[pa.RecordBatch], key: str, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        schema = pa.schema(
+    """Records travel in chunks, so that a file's header is sent and split once per chunk."""
+    for span in (span for batch in batches for span in batch.to_pylist()):
+        header, records, error = None, pa.array([], pa.string()), None
+        try:
+            if span["end"] - span["start"] > block_bytes + LONGEST_RECORD:
+                raise Unreadable(f"A quote or a line after byte {span['start']} never ends")
+            header, records = read_span(span["uri"], span["start"], span["end"])
+        except Unreadable as problem:
+            error = str(problem)
+        offsets = range(0, len(records) or 1, _RECORDS_PER_CHUNK)
+        yield pa.record_batch(
             {
-                key: batch[key].type,
-                "first_row": pa.int64(),
-                "header": pa.string(),
-                "records": pa.list_(pa.string()),
-                "read_error": pa.string(),
+                key: [span[key]] * len(offsets),
+                "first_row": [span["first_row"] + offset for offset in offsets],
+                "header": pa.array([header] * len(offsets), pa.string()),
+                "records": pa.ListArray.from_arrays([*offsets, len(records)], records),
+                "read_error": pa.array([error] * len(offsets), pa.string()),
             }
         )
-        for span in batch.to_pylist():
-            chunks = [chunk | {key: span[key]} for chunk in _read_span(span, longest_span)]
-            yield pa.RecordBatch.from_pylist(chunks, schema)

@@ -6,19 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import parse_time_label
-from meterloom.functions.csv_text import unquote
+from meterloom.functions.csv_text import EMPTY_FIELDS, field_text, unquote
 from meterloom.functions.naming import DATA_SUFFIX, UNITS_SUFFIX, stem_of_folder
 from meterloom.operators.rendering import UNITS_HEADER
 from meterloom.options import DEFAULTS, Options
-from meterloom.sources.csv_files import field_named, read_records
+from meterloom.sources.csv_files import read_records, with_named_fields
 from meterloom.sources.listing import describe_paths, list_directory
 
-_EMPTY_FIELDS = ('""', "")
-
 
 def _filled_values() -> Column:
     values = F.slice("fields", 2, F.size("fields"))
-    for empty in _EMPTY_FIELDS:
+    for empty in EMPTY_FIELDS:
         values = F.array_remove(values, empty)
     return F.size(values).cast("long")
 
@@ -47,11 +45,10 @@ class ExportTree:
 
     def line_profiles(self) -> DataFrame:
         """Each data line's ``time_label``, and how many of its values are ``filled`` and ``blank``."""
-        label = F.nullif(unquote(F.get("fields", 0)), F.lit(""))
         return self._data_records().select(
             "folder",
             "line_no",
-            label.alias("time_label"),
+            field_text(F.get("fields", 0)).alias("time_label"),
             _filled_values().alias("filled"),
             (F.size("header_names") - 1 - _filled_values()).alias("blank"),
         )
@@ -70,9 +67,9 @@ class ExportTree:
         field, position = F.col("field"), F.col("position")
         return (
             self._data_records()
-            .withColumn("utc_time", parse_time_label(unquote(F.get("fields", 0))))
+            .withColumn("utc_time", parse_time_label(field_text(F.get("fields", 0))))
             .select("*", F.posexplode("fields").alias("position", "field"))
-            .where((position > 0) & ~field.isin(*_EMPTY_FIELDS))
+            .where((position > 0) & ~field.isin(*EMPTY_FIELDS))
             .select(
                 "folder",
                 "line_no",
@@ -84,11 +81,9 @@ class ExportTree:
 
     def units(self) -> DataFrame:
         """The rows of the units files; ``units`` is null for an unknown field."""
-        columns = zip(UNITS_HEADER, ("device", "field_name", "units"))
+        columns = dict(zip(UNITS_HEADER, ("device", "field_name", "units")))
         rows = self._records(UNITS_SUFFIX).where(F.col("line_no") > 0)
-        return rows.select(
-            "folder", "line_no", *[field_named(header).alias(name) for header, name in columns]
-        )
+        return with_named_fields(rows, columns).select("folder", "line_no", *columns.values())
 
     def _data_records(self) -> DataFrame:
         return self._records(DATA_SUFFIX).where(F.col("line_no") > 0)

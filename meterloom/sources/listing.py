@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterloom import storage
 from meterloom.functions.naming import input_format
 from meterloom.model import InputError
+from meterloom.operators.skew import skew_tolerant
 from meterloom.options import MEBIBYTE
 
 _FACTS_SCHEMA = "is_directory boolean, size_bytes bigint, modified_at timestamp_ntz"
@@ -110,7 +111,7 @@ def judge_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
         .when(F.col("request_id") > F.col("first_request"), "REPEATED")
         .otherwise("ACCEPTED")
     )
-    found = stripped.join(requested.join(entries, "file_path"), "file_path", "left")
+    found = stripped.join(skew_tolerant(requested.join(entries, "file_path")), "file_path", "left")
     return found.withColumn("verdict", verdict).drop("first_request")
 
 

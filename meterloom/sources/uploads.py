@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterloom.model import CELLS, REQUIRED_COLUMNS, Delivery
 from meterloom.options import DEFAULTS, Options
-from meterloom.sources.csv_files import field_named, read_records
+from meterloom.sources.csv_files import read_records, with_named_fields
 from meterloom.sources.workbooks import read_workbooks
 from meterloom.workspace import materialize
 
@@ -20,10 +20,11 @@ def read_uploads(
     it gets a ``read_error``, and whatever rows it gave must be disregarded.
     """
     is_csv = F.col("file_format") == "csv"
-    from_csv = read_records(manifest.where(is_csv), "file_id", options.block_bytes).select(
+    records = read_records(manifest.where(is_csv), "file_id", options.block_bytes)
+    from_csv = with_named_fields(records, REQUIRED_COLUMNS).select(
         "file_id",
         "row_no",
-        *[field_named(header).alias(column) for header, column in REQUIRED_COLUMNS.items()],
+        *CELLS,
         F.when(F.col("row_no") == 0, F.col("header_names")).alias("header_names"),
         "read_error",
     )

@@ -13,13 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterloom import storage
 from meterloom.functions.naming import input_format
-from meterloom.operators.ordering import number_rows
 from meterloom.options import DEFAULTS, Options
 from meterloom.plans.export import export_manifest
 from meterloom.plans.run import RECORDS_FOLDER, ExportRun
 from meterloom.sources.listing import input_files, list_directory
 from meterloom.streaming.runner import PROGRESS_FOLDER, for_each_batch
-from meterloom.workspace import scratch_folder
+from meterloom.workspace import materialize, scratch_folder
 
 NOTICE_SCHEMA = "file_path string, modified_at timestamp_ntz, size_bytes bigint"
 _NOTICE = ["file_path", "modified_at", "size_bytes"]
@@ -66,8 +65,8 @@ def start_exports(
             F.max(F.struct("modified_at", "size_bytes")).alias("latest")
         )
         with scratch_folder(spark) as scratch:
-            files = latest.select("*", "latest.*").drop("latest")
-            manifest = number_rows(files, ["modified_at", "file_path"], "file_id", scratch)
-            export_manifest(manifest, run, keep_newer=True)
+            by_age = latest.select("*", "latest.*").orderBy("modified_at", "file_path")
+            manifest = by_age.withColumn("file_id", F.monotonically_increasing_id())
+            export_manifest(materialize(manifest, scratch), run, keep_newer=True)
 
     return for_each_batch(uploads, export, f"{target}/{RECORDS_FOLDER}/{PROGRESS_FOLDER}", every)
