@@ -69,3 +69,24 @@ def measure_fills(gaps: DataFrame, timed_rows: DataFrame) -> DataFrame:
     return filled.agg(
         F.count_distinct(time).alias("fill_times"), F.count_distinct("file_id").alias("fill_files")
     )
+
+
+def find_missing_days(completeness: DataFrame, min_completeness: float = 0.9) -> DataFrame:
+    """Each device's unbroken stretches of days on which one of its series is too incomplete.
+
+    ``completeness`` has one row per series and day. A series' first and last day are not held
+    against it, since it may have started or stopped at any hour.
+    """
+    date, series = F.col("local_date"), Window.partitionBy(*SERIES)
+    is_inner = (date > F.min(date).over(series)) & (date < F.max(date).over(series))
+    days = (
+        completeness.withColumn("is_inner", is_inner)
+        .where(F.col("is_inner") & (F.col("completeness") < min_completeness))
+        .groupBy(*DEVICE, date)
+        .agg(F.sum(F.col("hours_expected") - F.col("hours_present")).alias("missing_hours"))
+    )
+    return (
+        with_stretch_start(days, DEVICE, "local_date", "local_date", reach=F.lit(1))
+        .groupBy(*DEVICE, F.col("stretch_start").alias("start_date"))
+        .agg(F.max(date).alias("end_date"), F.sum("missing_hours").alias("missing_hours"))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import PACIFIC, Clock
+from meterloom.functions.clock import DAY, HOUR, PACIFIC, Clock, elapsed_seconds
 from meterloom.functions.units import is_unknown
 from meterloom.model import DEVICE
 from meterloom.operators.cleaning import drop_null_keys
@@ -67,6 +67,25 @@ def estimate_export_sizes(usable: DataFrame) -> DataFrame:
     )
 
 
+def measure_arrival_delays(timed_rows: DataFrame) -> DataFrame:
+    """How many of each device's rows arrive how long after their corrected time.
+
+    Rows that arrive ``early`` show a clock that is ahead, or a zone or shift that does not apply.
+    """
+    delay = F.col("delay")
+    return (
+        timed_rows.withColumn("delay", elapsed_seconds(F.col("utc_time"), F.col("received_at")))
+        .groupBy(*DEVICE)
+        .agg(
+            F.count_if(delay < 0).alias("early"),
+            F.count_if(delay.between(0, HOUR)).alias("within_hour"),
+            F.count_if((delay > HOUR) & (delay <= DAY)).alias("within_day"),
+            F.count_if(delay > DAY).alias("later"),
+            (F.max(delay) / HOUR).alias("max_delay_hours"),
+        )
+    )
+
+
 def find_heavy_devices(feed: DataFrame, percent: float = 1) -> DataFrame:
     """The devices that hold at least ``percent`` of all rows.
 

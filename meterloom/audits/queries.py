@@ -11,6 +11,7 @@ from meterloom.operators.samples import (
     usable_feed_rows,
     usable_text_rows,
 )
+from meterloom.series.cadence import measure_completeness
 from meterloom.sources.tables import read_table
 
 
@@ -56,6 +57,14 @@ def fillable_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.measure_fills(gaps, offered)
 
 
+def missing_day_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges to ask a vendor for, as neither the feed nor any staged file covers them."""
+    live = usable_feed_rows(read_table(spark, data_dir, "meter_feed"))
+    staged = usable_text_rows(read_table(spark, data_dir, "staged_rows"))
+    known = keep_timed(live.unionByName(staged, allowMissingColumns=True))
+    return coverage.find_missing_days(measure_completeness(known))
+
+
 def clock_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged files and devices that lose timestamps, or fail, when the clocks change."""
     return clocks.measure_clock_changes(read_table(spark, data_dir, "staged_rows"))
@@ -106,6 +115,12 @@ def campus_quality_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each device's readings arrive, to tell when a day is ready to be exported."""
+    usable = usable_feed_rows(read_table(spark, data_dir, "meter_feed"))
+    return fleet.measure_arrival_delays(keep_timed(usable))
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated low, middle and high values of each point name, as plausibility limits."""
     usable = usable_feed_rows(read_table(spark, data_dir, "meter_feed"))

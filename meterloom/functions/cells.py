@@ -29,10 +29,14 @@ def null_if_missing(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column
     return F.when(~text.isin(*tokens), text)
 
 
+def is_number(text: Column) -> Column:
+    """Whether a text is a decimal or an infinity once all commas are removed."""
+    return F.replace(text, F.lit(",")).rlike(_NUMBER)
+
+
 def parse_number(text: Column) -> Column:
-    """The double that a text stands for once all commas are removed; null if it is no number."""
-    bare = F.replace(text, F.lit(","))
-    return F.when(bare.rlike(_NUMBER), bare.try_cast("double"))
+    """The double that a text stands for, so ``1,5`` is 15; null if it is no number."""
+    return F.when(is_number(text), F.replace(text, F.lit(",")).try_cast("double"))
 
 
 def is_finite(value: Column) -> Column:

@@ -22,22 +22,20 @@ _COUNTER_SHARE = 0.95
 
 
 def find_lasting_changes(
-    samples: DataFrame, min_factor: float = 1.5, min_deviations: float = 4
+    timed_rows: DataFrame, min_factor: float = 1.5, min_deviations: float = 4
 ) -> DataFrame:
-    """One row per abrupt, lasting change, with its first sample as ``change_time``.
+    """One row per abrupt, lasting change, with its first reading as ``change_time``.
 
     ``level_before`` and ``level_after`` are the typical magnitudes of the day on either side and
     ``factor`` their ratio, which must be ``min_factor`` or more either way. ``deviations`` is the
     step in units of the series' own scatter. ``kind`` is ``scale`` if the series' movements grew or
     shrank along with it, ``counter_reset`` if a counter fell back, and else ``level``.
     """
-    sized = materialize(
-        samples.where(F.col("reading") != 0).select(
-            *SERIES,
-            "utc_time",
-            F.floor(epoch_seconds(F.col("utc_time")) / HOUR).alias("hour"),
-            F.log(F.abs("reading")).alias("size"),
-        )
+    sized = timed_rows.where(F.col("reading") != 0).select(
+        *SERIES,
+        "utc_time",
+        F.floor(epoch_seconds(F.col("utc_time")) / HOUR).alias("hour"),
+        F.log(F.abs("reading")).alias("size"),
     )
     without_extremes = (F.sum("size") - F.min("size") - F.max("size")) / (F.count("*") - 2)
     typical = F.when(F.count("*") > 2, without_extremes).otherwise(F.avg("size"))
@@ -132,18 +130,21 @@ def _compare_sides(hours: DataFrame) -> DataFrame:
 
 def _lasting_steps(sides: DataFrame, min_step: float, min_deviations: float) -> DataFrame:
     """Keep the hours at which a clear step happens at once and holds, one per day at most."""
-    step, jump = F.col("after") - F.col("before"), F.col("new_size") - F.col("old_size")
-    movement, strength = F.col("movement_step"), F.struct(F.abs(step), "hour")
+    step, movement = F.col("after") - F.col("before"), F.col("movement_step")
+    is_clear = F.abs(step) >= F.greatest(F.lit(min_step), min_deviations * F.col("scatter"))
+    is_abrupt = F.try_divide(F.col("new_size") - F.col("old_size"), step) > 0.5
+    holds = F.col("weekly_step") * F.signum(step) >= F.greatest(F.lit(min_step), F.abs(step) / 2)
     kind = (
         F.when(F.abs(movement - step) < F.abs(movement), "scale")
         .when(F.col("is_counter") & (step < 0), "counter_reset")
-        .otherwise("level")
+        # A counter goes on counting through an outage, so a rise after one is no change.
+        .when(~F.col("is_counter") | (F.col("hour") - F.col("previous_hour") <= _DAY_HOURS), "level")
     )
     nearby = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(-_DAY_HOURS, _DAY_HOURS)
+    strength = F.struct(F.abs(step), "hour")
     return (
-        sides.where(F.abs(step) >= F.greatest(F.lit(min_step), min_deviations * F.col("scatter")))
-        .where((F.try_divide(jump, step) > 0.5) & (F.try_divide("weekly_step", step) > 0.5))
+        sides.withColumns({"kind": kind, "deviations": F.try_divide(F.abs(step), "scatter")})
+        .where(is_clear & is_abrupt & holds & F.isnotnull("kind"))
         .withColumn("is_strongest", strength == F.max(strength).over(nearby))
         .where("is_strongest")
-        .withColumns({"kind": kind, "deviations": F.try_divide(F.abs(step), "scatter")})
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.learning import baselines, changes, faulty_days, identities, load_shapes, point_units
-from meterloom.operators.samples import feed_samples, usable_feed_rows, usable_text_rows
+from meterloom.operators.samples import feed_samples, keep_timed, usable_feed_rows, usable_text_rows
 from meterloom.sources.tables import read_table
 
 
@@ -40,7 +40,8 @@ def learn_outage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_meter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments at which a series changes scale or level for good, as after a meter swap."""
-    return changes.find_lasting_changes(feed_samples(read_table(spark, data_dir, "meter_feed")))
+    usable = usable_feed_rows(read_table(spark, data_dir, "meter_feed"))
+    return changes.find_lasting_changes(keep_timed(usable))
 
 
 def match_renamed_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.cells import NULL_TOKENS, null_if_missing, parse_number
+from meterloom.functions.cells import NULL_TOKENS, is_number, null_if_missing, parse_number
 from meterloom.model import CELLS, DEVICE
 from meterloom.operators.columns import with_computed
 from meterloom.operators.timestamps import with_corrected_time, with_wall_time
@@ -71,20 +71,22 @@ def profile_numeric_columns(
     """
 
     def tally(name: str) -> Column:
-        text, number = F.col(name), F.col(f"_number_{name}")
-        offending_row = F.when(text.isNotNull() & number.isNull(), F.col("row_no"))
+        text, offending_row = F.col(name), F.col(f"_offending_{name}")
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(text).alias("present"),
-            F.count(number).alias("numbers"),
-            (F.count(text) == F.count(number)).alias("is_numeric"),
+            (F.count(text) - F.count(offending_row)).alias("numbers"),
+            (F.count(offending_row) == 0).alias("is_numeric"),
             F.min(offending_row).alias("first_bad_row"),
             F.min_by(text, offending_row).alias("first_bad_text"),
         )
 
+    offences = {
+        f"_offending_{name}": F.when(~is_number(F.col(name)), F.col("row_no")) for name in columns
+    }
     return (
         normalize_nulls(rows, columns, tokens)
-        .withColumns({f"_number_{name}": parse_number(F.col(name)) for name in columns})
+        .withColumns(offences)
         .groupBy("file_id")
         .agg(F.array(*map(tally, columns)).alias("tallies"))
         .select("file_id", F.inline("tallies"))

@@ -87,7 +87,8 @@ def log_text() -> Column:
 def folder_heads(plan: DataFrame, parts: Column | None = None) -> DataFrame:
     """Each export's ``head``: its names and all of its text except the data lines.
 
-    ``parts`` lists the files that hold those lines, if they have been written already.
+    ``parts`` lists the files that hold those lines, if they have been written already. The head is
+    JSON because it travels among the fields, and a mostly null struct is slow to convert to Arrow.
     """
     head = F.struct(
         "folder",
@@ -97,7 +98,7 @@ def folder_heads(plan: DataFrame, parts: Column | None = None) -> DataFrame:
         log_text().alias("log"),
         (F.array().cast("array<string>") if parts is None else parts).alias("parts"),
     )
-    return plan.select("export_id", head.alias("head"))
+    return plan.select("export_id", F.to_json(head).alias("head"))
 
 
 def place_readings(readings: DataFrame, plan: DataFrame, line_key: str) -> DataFrame:

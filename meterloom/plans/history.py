@@ -1,4 +1,8 @@
-"""The stored history of samples, and merging late-delivered files into it."""
+"""The stored history of samples, and merging late-delivered files into it.
+
+A history is read far more often than it is corrected, so a merge writes the weeks that it touches
+anew and reading stays a plain scan.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from meterloom.operators.validation import validate
 from meterloom.options import DEFAULTS, Options
 from meterloom.plans.gating import FILE_STATUS
 from meterloom.sinks.store import Store, Table
-from meterloom.sinks.upsert import WEEK, with_stored, with_week
+from meterloom.sinks.upsert import WEEK, touched_partitions, with_week
 from meterloom.workspace import materialize, scratch_folder
 
 HISTORY = Table(
@@ -17,7 +21,6 @@ HISTORY = Table(
     "building string, device string, point_name string, utc_time timestamp_ntz, reading double, "
     f"file_id bigint, outcome string, {WEEK} date",
     partition_by=WEEK,
-    key=(*SERIES, "utc_time"),
 )
 
 
@@ -31,18 +34,26 @@ def merge_files(delivery: Delivery, store: Store, options: Options = DEFAULTS) -
     """Upsert the samples of a delivery's sound files; of several files the latest wins.
 
     A sample becomes ``updated`` if the feed had it and ``inserted`` if not. It never gives way to
-    the same or an earlier file, so deliveries can be merged twice or out of order.
+    an earlier file, so deliveries can be merged twice or out of order.
     """
     with scratch_folder(store.spark) as scratch:
         status = materialize(validate(delivery, options), scratch)
-        latest = (
-            file_samples(delivery.rows.join(status.where("ok"), "file_id", "left_semi"), options)
-            .groupBy(*HISTORY.key)
-            .agg(F.max_by("reading", "file_id").alias("reading"), F.max("file_id").alias("file_id"))
+        sound_rows = delivery.rows.join(status.where("ok"), "file_id", "left_semi")
+        samples = file_samples(sound_rows, options).drop("source_rows")
+        delivered = materialize(with_week(samples, F.col("utc_time")), scratch)
+        stored = store.read(HISTORY).where(touched_partitions(delivered, WEEK))
+        outcome = (
+            F.when(F.count("file_id") == 0, "kept")
+            .when(F.bool_or(F.col("outcome") != "inserted"), "updated")
+            .otherwise("inserted")
+        )
+        merged = (
+            stored.unionByName(delivered, allowMissingColumns=True)
+            .groupBy(*SERIES, "utc_time", WEEK)
+            .agg(
+                F.coalesce(F.max_by("reading", "file_id"), F.max("reading")).alias("reading"),
+                F.max("file_id").alias("file_id"),
+                outcome.alias("outcome"),
+            )
         )
-        samples = materialize(with_week(latest, F.col("utc_time")), scratch)
-        updates = with_stored(samples, store, HISTORY)
-        is_later = F.isnull("stored.file_id") | (F.col("file_id") > F.col("stored.file_id"))
-        outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
-        changes = updates.where(is_later).withColumn("outcome", outcome)
-        store.commit({HISTORY: changes, FILE_STATUS: status})
+        store.commit({HISTORY: merged, FILE_STATUS: status}, replacing=[HISTORY])

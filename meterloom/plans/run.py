@@ -39,6 +39,7 @@ PLAN = Table(
     "points array<struct<first_row: bigint, point_name: string, units: string, exported: boolean>>",
 )
 AUDIT = Table("audit", "run_name string, folder string, seq int, severity string, message string")
+SUMMARY = Table("summary", "entry string, file_name string, files bigint, reason string")
 REFUSED = Table("refused", "request_id bigint, file_path string, verdict string")
 SET_ASIDE = Table(
     "set_aside",
@@ -113,8 +114,8 @@ class ExportRun:
         return self.records.read(STATUS, self._planned_label)
 
     def summary(self) -> DataFrame:
-        """How many files there were, how many succeeded and failed, and why each one failed."""
-        return summarize_run(self.status())
+        """How many files succeeded and failed, and why; empty until the run has finished."""
+        return self.records.read(SUMMARY, self._finished_label)
 
     def refused(self) -> DataFrame:
         """The requested paths that were not read, each with its verdict."""
@@ -145,7 +146,7 @@ class ExportRun:
         self.records.commit({PLAN: plan, **reports}, self._planned_label)
 
     def publish(self, readings: DataFrame, line_key: str, stop_after: int | None = None) -> None:
-        """Write the pending folders from ``readings``, then the audit table.
+        """Write the pending folders from ``readings``, then the audit table and the summary.
 
         ``readings`` has the file, the series, ``line_key`` and ``reading``. With ``stop_after`` the
         run pauses once that many folders are written, unless none remain.
@@ -169,7 +170,8 @@ class ExportRun:
                 write_folders(pieces, self.destination, staging, self._receipts)
         if not pauses:
             audit = self.plan().select("run_name", "folder", F.inline(rendering.log_messages()))
-            self.records.commit({AUDIT: audit}, self._finished_label)
+            closing = {AUDIT: audit, SUMMARY: summarize_run(self.status())}
+            self.records.commit(closing, self._finished_label)
 
     def _render_whole(
         self, placed: DataFrame, plan: DataFrame, line_key: str, tasks: int

@@ -5,6 +5,7 @@ reader sees half a file, and a retried or duplicated task only writes the same b
 each batch of folders a task leaves a receipt, from which a stopped run can tell what is done.
 """
 
+import json
 import shutil
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -86,7 +87,7 @@ def _joined_text(rows: pa.RecordBatch) -> pa.Buffer:
 
 def _write_folder(rows: Iterator[pa.RecordBatch], destination: str, staging: str) -> int:
     first = next(rows)
-    head = first["head"][0].as_py()
+    head = json.loads(first["head"][0].as_py())
     data = chain([head["header"].encode()], map(_joined_text, chain([first], rows)))
     staged = {
         head["stem"] + UNITS_SUFFIX: _stage(staging, [head["units"].encode()]),

@@ -2,17 +2,17 @@
 
 A commit writes new folders and then one empty marker file, and readers see only the folders that
 have a marker. A commit carries a label and happens at most once, so a restarted job or a replayed
-micro-batch repeats nothing. Nothing is ever rewritten or removed: an upsert appends new versions of
-its rows, and reading a keyed table returns the newest version of each.
+micro-batch repeats nothing. No file is ever changed or removed. An upsert either appends new
+versions of its rows to a keyed table, or writes new contents for whole partitions.
 """
 
 import os
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,12 +21,12 @@ from meterloom.concurrency import run_together
 
 _LABEL = re.compile(r"[A-Za-z0-9._-]+")
 _MARKERS = "_commits"
-_SNAPSHOT = ".snapshot"
+_REPLACES = "~replaces"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and DDL schema, the column that splits it, and the key of its upserts."""
+    """A table's name and DDL schema, the column that splits it, and the key of its row versions."""
 
     name: str
     schema: str
@@ -50,8 +50,16 @@ class Store:
         """Whether the commit with this label has happened."""
         return label in self._commits()
 
-    def commit(self, changes: Mapping[Table, DataFrame], label: str | None = None) -> str:
-        """Add rows to several tables at once, unless ``label`` is taken; returns the label."""
+    def commit(
+        self,
+        changes: Mapping[Table, DataFrame],
+        label: str | None = None,
+        replacing: Collection[Table] = (),
+    ) -> str:
+        """Add rows to several tables at once, unless ``label`` is taken; returns the label.
+
+        In the tables of ``replacing``, the rows take the place of every partition that they touch.
+        """
         label = label or uuid.uuid4().hex
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
@@ -67,46 +75,56 @@ class Store:
             if partitions:
                 rows = rows.hint("rebalance", *partitions)
             writer = rows.withColumn("commit_no", F.lit(number)).write.partitionBy(*partitions)
-            writer.parquet(f"{self.path}/{table.name}/commit={commit_id}")
+            suffix = _REPLACES if table in replacing else ""
+            writer.parquet(f"{self.path}/{table.name}/commit={commit_id}{suffix}")
 
         run_together(self.spark, write, changes)
         storage.make_folder(f"{self.path}/{_MARKERS}")
         storage.open_writer(f"{self.path}/{_MARKERS}/{commit_id}").close()
         return label
 
+    def compact(self, table: Table, partitions: Column | None = None) -> None:
+        """Rewrite the partitions that a filter on the partition column selects, or the whole table.
+
+        Their earlier folders, with all small files and old row versions, are then no longer read.
+        """
+        rows = self.read(table) if partitions is None else self.read(table).where(partitions)
+        self.commit({table: rows}, replacing=[table])
+
     def read(self, table: Table, label: str | None = None) -> DataFrame:
         """The table as it stands, or only the rows that one commit wrote."""
-        folders = self._folders(table, label)
-        if not table.key or len(folders) < 2:
-            return self._scan(table, folders).drop("commit_no")
-        # The first commit is usually the bulk of the table; small changes spare it any shuffle.
-        later = self._scan(table, folders[1:])
-        changed = newest_versions(later, table) if len(folders) > 2 else later.drop("commit_no")
-        unchanged = self._scan(table, folders[:1]).join(later, table.full_key, "left_anti")
-        return changed.unionByName(unchanged.drop("commit_no"))
-
-    def compact(self, table: Table) -> None:
-        """Commit the table as it stands. From then on, its earlier folders are no longer read."""
-        self.commit({table: self.read(table)}, f"{uuid.uuid4().hex}{_SNAPSHOT}")
+        base, additions = self._folders(table, label)
+        if not table.key or not additions:
+            return self._scan(table, base + additions).drop("commit_no")
+        # The base is usually the bulk of the table; small changes spare it any shuffle.
+        later = self._scan(table, additions)
+        unchanged = self._scan(table, base).join(later, table.full_key, "left_anti")
+        return newest_versions(later, table).unionByName(unchanged.drop("commit_no"))
 
     def versions(self, table: Table) -> DataFrame:
-        """Every row committed since the table was last compacted, with its ``commit_no``."""
-        return self._scan(table, self._folders(table))
+        """Every row that has not been replaced, old versions included, with its ``commit_no``."""
+        base, additions = self._folders(table)
+        return self._scan(table, base + additions)
 
     def _commits(self) -> dict[str, str]:
-        markers = storage.children(f"{self.path}/{_MARKERS}")
-        return {marker.base_name.split("-", 2)[2]: marker.base_name for marker in markers}
-
-    def _folders(self, table: Table, label: str | None = None) -> list[str]:
-        committed = {
-            f"commit={commit_id}"
-            for commit_label, commit_id in self._commits().items()
-            if label in (None, commit_label)
-        }
-        present = {folder.base_name for folder in storage.children(f"{self.path}/{table.name}")}
-        names = sorted(committed & present)
-        since = max((name for name in names if name.endswith(_SNAPSHOT)), default="")
-        return [f"{self.path}/{table.name}/{name}" for name in names if name >= since]
+        return {name.split("-", 2)[2]: name for name in storage.names(f"{self.path}/{_MARKERS}")}
+
+    def _folders(self, table: Table, label: str | None = None) -> tuple[list[str], list[str]]:
+        """The live folders: those that start a partition afresh, and those that add to one."""
+        commits = self._commits()
+        wanted = {f"commit={commits[each]}" for each in commits if label in (None, each)}
+        root = f"{self.path}/{table.name}"
+        names = [name for name in storage.names(root) if name.removesuffix(_REPLACES) in wanted]
+        base, additions, replaced = [], [], set()
+        for name in reversed(names):
+            replaces = name.endswith(_REPLACES)
+            by_partition = table.partition_by and (replaces or replaced)
+            parts = storage.names(f"{root}/{name}") if by_partition else [""]
+            live = [f"{root}/{name}/{part}" for part in parts if part not in replaced]
+            (base if replaces or name == names[0] else additions).extend(live)
+            if replaces:
+                replaced.update(parts)
+        return base, additions
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, commit_no int")

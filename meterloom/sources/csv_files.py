@@ -37,7 +37,7 @@ def read_records(files: DataFrame, key: str, block_bytes: int) -> DataFrame:
     tasks, largest = measure_files(files)
     size, zero = F.col("size_bytes"), F.lit(0).cast("long")
     spans = files.where(size <= block_bytes).select(
-        key, "uri", zero.alias("start"), size.alias("end"), zero.alias("first_row")
+        "*", zero.alias("start"), size.alias("end"), zero.alias("first_row")
     )
     if largest > block_bytes:
         spans = spans.union(_split(files.where(size > block_bytes), key, block_bytes, tasks))
@@ -100,7 +100,7 @@ def _split(files: DataFrame, key: str, block_bytes: int, tasks: int) -> DataFram
         .withColumn("first_row", so_far(F.sum("outcome.records")))
         .where(F.col("outcome.records") > 0)
         .withColumn("end", F.coalesce(F.lead("outcome.start").over(in_order), "size_bytes"))
-        .select(key, "uri", "outcome.start", "end", "first_row")
+        .select(*files.columns, "outcome.start", "end", "first_row")
     )
 
 
@@ -121,10 +121,11 @@ def _read_spans(
     """Records travel in chunks, so that a file's header is sent and split once per chunk."""
     for span in (span for batch in batches for span in batch.to_pylist()):
         header, records, error = None, pa.array([], pa.string()), None
+        start, end = span["start"], span["end"]
         try:
-            if span["end"] - span["start"] > block_bytes + LONGEST_RECORD:
-                raise Unreadable(f"A quote or a line after byte {span['start']} never ends")
-            header, records = read_span(span["uri"], span["start"], span["end"])
+            if end - start > block_bytes + LONGEST_RECORD:
+                raise Unreadable(f"A quote or a line after byte {start} never ends")
+            header, records = read_span(span["uri"], start, end, span["size_bytes"])
         except Unreadable as problem:
             error = str(problem)
         offsets = range(0, len(records) or 1, _RECORDS_PER_CHUNK)

@@ -23,7 +23,7 @@ _STAYS_OPEN = rf'\A(?:{_QUOTED_TEXT}"{_PLAIN_REST},{_UP_TO_OPENING})?{_QUOTED_TE
 
 
 class Unreadable(Exception):
-    """The file is not CSV."""
+    """The file cannot be read as CSV."""
 
 
 class Outcome(NamedTuple):
@@ -56,10 +56,12 @@ def probe_block(uri: str, start: int, end: int, size: int) -> tuple[Outcome, Out
     )
 
 
-def read_span(uri: str, start: int, end: int) -> tuple[str | None, pa.StringArray]:
+def read_span(uri: str, start: int, end: int, size: int) -> tuple[str | None, pa.StringArray]:
     """A file's header record, and the records of a range that starts and ends between records."""
     try:
         with storage.open_reader(uri) as file:
+            if file.size() != size:
+                raise Unreadable("The file has changed since it was listed")
             records, ends_quoted = _frame(_read(file, start, end))
             leading = _leading_records(file, end) if start else records
     except storage.UNAVAILABLE as error:

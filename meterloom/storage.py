@@ -69,6 +69,12 @@ def children(uri: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def names(uri: str) -> list[str]:
+    """The sorted names in a folder that Spark wrote, without its markers and checksums."""
+    found = (entry.base_name for entry in children(uri))
+    return sorted(name for name in found if not name.startswith(("_", ".")))
+
+
 def open_reader(uri: str) -> pa.NativeFile:
     """Open a file for random access."""
     system, path = locate(uri)

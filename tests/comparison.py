@@ -1,7 +1,9 @@
 """Comparing a Spark result with expected rows, or with a DuckDB statement."""
 
+import io
 import math
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -15,6 +17,12 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def plan_of(table: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain(mode)
+    return printed.getvalue()
+
+
 def evaluate(
     spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str = "string"
 ) -> list:

@@ -1,4 +1,4 @@
-"""Fixtures: one local session, and the folders of tables that the reports are checked on."""
+"""Fixtures: a local session that retries a failed task once, and folders of tables."""
 
 import os
 from pathlib import Path
@@ -13,8 +13,9 @@ from tests.awkward_tables import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with clock changes of its own exposes any use of the session's zone.
@@ -38,7 +39,7 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -48,6 +49,8 @@ def small_tasks(spark):
     """Keep tiny data spread over many tasks and batches, and joins shuffled, as at full size."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }

@@ -1,10 +1,13 @@
 """The export jobs, down to the bytes that they write. The damaged files are made up."""
 
+import os
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
+from meterloom import storage
 from meterloom.functions.clock import Clock
 from meterloom.functions.naming import LOG_NAME
 from meterloom.model import Delivery, InputError
@@ -215,6 +218,25 @@ def test_a_run_that_failed_midway_can_be_resumed(spark, tmp_path):
     assert written_files(out, "*/*.csv") == expected
 
 
+@pytest.mark.parametrize("large_export_bytes", [1, 1 << 20], ids=["in ranges", "whole"])
+def test_tasks_that_die_midway_leave_no_trace(spark, tmp_path, monkeypatch, large_export_bytes):
+    move = storage.move
+
+    def move_then_die(source: str, target: str) -> None:
+        move(source, target)
+        if target.endswith("_units.csv") and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+
+    monkeypatch.setattr(storage, "move", move_then_die)
+    content = csv_file(*[reading(name, time=f"2025-01-1{day}") for name in "abc" for day in range(9)])
+    options = Options(large_export_bytes=large_export_bytes)
+
+    export.export_directory(spark, lay_out(tmp_path, {"a.csv": content}), options=options)
+
+    assert written_files(tmp_path, "*/*.csv") == expected_csv_files([Upload("a.csv", content)])
+    assert len(written_files(tmp_path)) == 3 * 3 and not list(tmp_path.rglob("scratch-*"))
+
+
 def test_zone_shift_null_tokens_and_units_can_be_changed(spark, tmp_path):
     overrides = table(spark, SCHEMAS["unit_overrides"], [(1, "flow", 'pints, "imperial"')])
     options = Options(Clock("Asia/Kolkata", 0), ("", "?"), overrides)

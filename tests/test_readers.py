@@ -47,6 +47,16 @@ def test_any_csv_reads_the_same_however_it_is_split(spark, tmp_path, block_bytes
     )
 
 
+def test_a_file_that_grows_or_vanishes_after_listing_is_not_half_read(spark, tmp_path):
+    files = dict.fromkeys(("grows.csv", "vanishes.csv", "stays.csv"), csv_file("B,d,t,p,1"))
+    listing = list_directory(spark, lay_out(tmp_path, files))
+    lay_out(tmp_path, {"grows.csv": csv_file("B,d,t,p,1000")})
+    (tmp_path / "vanishes.csv").unlink()
+    for block_bytes in (10, 1000):
+        failed = read_records(listing, "file_path", block_bytes).where("read_error IS NOT NULL")
+        assert_rows(failed.select("file_path").distinct(), [("grows.csv",), ("vanishes.csv",)])
+
+
 def test_the_manifest_lists_top_level_input_files_by_code_point(spark, tmp_path):
     files = {"b [1]%20.CSV": b"12", "_a.xls": b"", ".Z:é.xlsx": b"1", "c.txt": b"", "d.csv/e.csv": b""}
     assert_rows(

@@ -1,20 +1,34 @@
 """Every report that SQL can state equals its statement, on realistic and on awkward tables."""
 
-from importlib import import_module
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from meterloom.reports import PACKAGES
+from meterloom.reports import PACKAGES, all_reports
 from meterloom.sql import statements
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
-CASES = [
-    pytest.param(getattr(import_module(f"{package}.queries"), name), sql, id=name)
-    for package in PACKAGES
-    for name, sql in statements(package).items()
-]
+REPORTS = all_reports()
+STATEMENTS = {name: sql for package in PACKAGES for name, sql in statements(package).items()}
 
 
-@pytest.mark.parametrize(("report", "sql"), CASES)
-def test_report_matches_its_statement(spark, data_dir, report, sql):
-    assert_matches_sql(report(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Start the selected comparisons a few at a time; one alone leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        result = REPORTS[name](spark, data_dir)
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
+        assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_report_matches_its_statement(comparisons, name):
+    comparisons[name].result()

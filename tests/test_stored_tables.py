@@ -30,6 +30,24 @@ def test_a_label_commits_once_and_the_newest_version_wins(spark, tmp_path):
     assert_rows(store.read(CURRENT), [("a", None), ("b", 1)])
 
 
+def test_compacting_keeps_the_contents_and_retires_old_versions(spark, tmp_path):
+    split = Table("split", "name string, value int, part int", partition_by="part", key=("name",))
+    store = Store(spark, tmp_path)
+
+    def upsert(*rows: tuple) -> None:
+        store.commit(dict.fromkeys((split, CURRENT), table(spark, split.schema, rows)))
+
+    upsert(("a", 1, 1), ("b", 1, 1), ("c", 1, 2))
+    upsert(("a", 2, 1), ("c", 2, 2))
+    store.compact(split, F.col("part") == 1)
+    store.compact(CURRENT)
+    upsert(("b", 3, 1))
+
+    assert_rows(store.read(split), [("a", 2, 1), ("b", 3, 1), ("c", 2, 2)])
+    assert_rows(store.read(CURRENT), [("a", 2), ("b", 3), ("c", 2)])
+    assert (store.versions(split).count(), store.versions(CURRENT).count()) == (5, 4)
+
+
 def test_a_failed_commit_changes_no_table_and_can_be_repeated(spark, tmp_path):
     store, good = Store(spark, tmp_path), table(spark, LOG.schema, [("a", 1)])
     with pytest.raises(Exception, match="lost"):
@@ -103,4 +121,4 @@ def test_merging_is_idempotent_and_never_lets_an_earlier_file_win(spark, tmp_pat
         store.read(history.HISTORY).select("utc_time", "reading", "file_id", "outcome"),
         [(at(1), 0.0, None, "kept"), (at(10), 3.0, 3, "updated"), (at(20), 3.0, 3, "inserted")],
     )
-    assert store.versions(history.HISTORY).count() == 6
+    assert len(list(tmp_path.glob("history/*/utc_week=2024-01-01"))) == 1
