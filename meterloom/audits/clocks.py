@@ -91,7 +91,8 @@ def estimate_clock_shifts(
     )
     frames = F.array(frame_of(add_seconds(time, -reach)), frame_of(add_seconds(time, reach)))
     shift = (F.col("feed_time") - time).cast("interval minute").cast("int")
-    agrees = F.abs(F.col("reading") - F.col("expected")) <= tolerance + tolerance * F.abs("expected")
+    difference = F.abs(F.col("reading") - F.col("expected"))
+    agrees = difference <= tolerance + tolerance * F.abs("expected")
     tallies = (
         file_samples.withColumn("frame", F.explode(frames))
         .join(feed, [*SERIES, "frame"])

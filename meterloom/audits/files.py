@@ -13,7 +13,8 @@ from meterloom.operators.skew import with_group_values
 from meterloom.options import DEFAULTS, Options
 from meterloom.workspace import materialize
 
-_FINGERPRINT_WORDS = 3
+# Hashes are summed in pieces small enough that even trillions of rows cannot overflow a long.
+_PIECE_BITS = 21
 _FILES_PER_BUCKET = 1 << 16
 
 
@@ -39,17 +40,18 @@ def find_conflicts(samples: DataFrame, tolerance: float = 1e-6) -> DataFrame:
 def find_copies(rows: DataFrame) -> DataFrame:
     """The files that hold the same rows as another, equally often and in any order.
 
-    A file's fingerprint is its row count and three sums of independent 64-bit row hashes. Sums
+    A file's fingerprint is its row count and sums over 126 bits of hash per row. Sums
     ignore order and merge on the map side, so no file is ever sorted or gathered.
     """
     # The hash passes over nulls, so which cells are null has to be hashed as well.
     content = [*map(F.isnull, CELLS), *CELLS]
-    words = [
-        F.sum(F.xxhash64(F.lit(word), *content).cast("decimal(19,0)"))
-        for word in range(_FINGERPRINT_WORDS)
+    pieces = [
+        F.shiftright(F.xxhash64(F.lit(seed), *content), shift).bitwiseAND((1 << _PIECE_BITS) - 1)
+        for seed in range(2)
+        for shift in range(0, 63, _PIECE_BITS)
     ]
     files = rows.groupBy("file_id").agg(
-        F.count("*").alias("source_rows"), F.array(*words).alias("fingerprint")
+        F.count("*").alias("source_rows"), F.array(*map(F.sum, pieces)).alias("fingerprint")
     )
     grouped = with_group_values(
         files,
@@ -58,7 +60,8 @@ def find_copies(rows: DataFrame) -> DataFrame:
         original_id=(F.min, "file_id"),
         copies=(F.sum, F.lit(1)),
     )
-    return grouped.where(F.col("copies") > 1).select("file_id", "original_id", "copies", "source_rows")
+    copied = grouped.where(F.col("copies") > 1)
+    return copied.select("file_id", "original_id", "copies", "source_rows")
 
 
 def track_point_sets(rows: DataFrame, options: Options = DEFAULTS) -> DataFrame:

@@ -67,4 +67,5 @@ def cluster_names(readings: DataFrame) -> DataFrame:
         head=(F.min, F.struct(-F.col("source_rows"), "point_name")),
         family_size=(F.sum, F.lit(1)),
     )
-    return families.select("point_name", F.col("head.point_name").alias("family_name"), "family_size")
+    family_name = F.col("head.point_name").alias("family_name")
+    return families.select("point_name", family_name, "family_size")

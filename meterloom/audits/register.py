@@ -8,7 +8,9 @@ from meterloom.operators.graphs import climb_trees
 from meterloom.workspace import materialize
 
 
-def reconcile_register(register: DataFrame, feed_rows: DataFrame, file_rows: DataFrame) -> DataFrame:
+def reconcile_register(
+    register: DataFrame, feed_rows: DataFrame, file_rows: DataFrame
+) -> DataFrame:
     """The devices that are registered but ``silent``, or reporting but ``unregistered``.
 
     A device that is registered more than once is reported with its least ``device_id``.
@@ -40,9 +42,9 @@ def roll_up_tree(register: DataFrame, power_rows: DataFrame) -> DataFrame:
         register.join(power, DEVICE, "left")
         .join(known, F.col("parent_id") == F.col("parent"), "left")
         .join(feeders, F.col("device_id") == F.col("feeder"), "left")
-        .select(F.col("device_id").alias("node"), "parent", "own_kw", F.isnull("feeder").alias("is_leaf"))
+        .select(F.col("device_id").alias("node"), "parent", "own_kw", "feeder")
     )
-    is_leaf = F.col("is_leaf")
+    is_leaf = F.isnull("feeder")
     amounts = {"meters": F.lit(1).cast("long"), "leaf_kw": F.when(is_leaf, F.col("own_kw"))}
     rooted = climb_trees(meters.withColumns(amounts), list(amounts))
     return meters.join(rooted, "node", "left").select(

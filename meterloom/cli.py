@@ -1,8 +1,8 @@
-"""The command line. A damaged file is a result, not an error: only unusable arguments exit with 1."""
+"""The command line. A damaged file is a result, not an error, and leaves the exit status at 0."""
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +52,9 @@ def _parser() -> argparse.ArgumentParser:
         help="add a point to the catalog of units, or change it",
     )
 
-    def add(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        purpose = run.__doc__
+        command = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         command.set_defaults(run=run)
         return command
 
@@ -95,18 +96,19 @@ def _show_outcomes(status: DataFrame) -> None:
 
 def _export(spark: SparkSession, request: argparse.Namespace) -> None:
     """Write one wide, time-corrected CSV per device, with a units file and a log."""
-    job = export.export_files if request.input else export.export_directory
-    run = job(
-        spark,
-        request.input or request.directory,
-        request.output,
-        options=_options(spark, request),
-        run_name=request.run_name,
-    )
+    if request.directory:
+        job, source = export.export_directory, request.directory
+    elif len(request.input) == 1:
+        job, source = export.export_file, request.input[0]
+    else:
+        job, source = export.export_files, request.input
+    options = _options(spark, request)
+    run = job(spark, source, request.output, options=options, run_name=request.run_name)
     _show("Refused paths", run.refused())
+    _show("Not written, as their input has changed", run.pending().select("folder", "file_name"))
     _show("Warnings", run.audit().where("severity = 'WARNING'").select("folder", "message"))
     _show_outcomes(run.status())
-    print(f"Run {run.name} wrote {run.plan().count()} folder(s) to {run.destination}")
+    print(f"The exports of run {run.name} are in {run.destination}")
 
 
 def _check(spark: SparkSession, request: argparse.Namespace) -> None:

@@ -53,7 +53,7 @@ def is_zoned(text: Column) -> Column:
 
 
 def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since 1970, rounded down. Counting from year 1 keeps the cast from rounding up."""
+    """Whole seconds since 1970. Counting from year 1 makes the cast always round down."""
     return (time - F.expr(_YEAR_ONE)).cast("long") - _YEAR_ONE_TO_EPOCH
 
 

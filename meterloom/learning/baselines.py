@@ -37,12 +37,13 @@ def fit_temperature_response(
     weather = temperatures.groupBy("building", hour).agg(F.avg("reading").alias("degrees"))
     load, degrees, slope = F.col("load"), F.col("degrees"), F.col("slope")
     meter, same_hour = Window.partitionBy(*DEVICE), Window.partitionBy(*DEVICE, "hour_of_day")
+    centred = {name: F.col(name) - F.avg(name).over(same_hour) for name in ("load", "degrees")}
     variation = F.sum(degrees * degrees).over(meter)
     return (
         loads.join(weather, ["building", "hour"])
         .withColumn("hour_of_day", F.hour(local_time(F.col("hour"), clock.zone)))
         .repartition(*DEVICE)
-        .withColumns({name: F.col(name) - F.avg(name).over(same_hour) for name in ("load", "degrees")})
+        .withColumns(centred)
         .withColumn(
             "slope",
             F.when(variation >= _LEAST_VARIATION, F.sum(degrees * load).over(meter) / variation),
@@ -72,7 +73,7 @@ def estimate_outages(
     likes = (["time_of_day", "weekend"], ["time_of_day"], [])
     medians = [F.median(known).over(Window.partitionBy(*DEVICE, *like)) for like in likes]
     sampled_date = F.when(actual.isNotNull(), local.cast("date"))
-    age = F.when(actual.isNotNull(), F.dense_rank().over(meter.orderBy(sampled_date.desc_nulls_last())))
+    age = F.when(actual.isNotNull(), F.dense_rank().over(meter.orderBy(sampled_date.desc())))
     return (
         _quarter_hours(power)
         .withColumn("local_time", local_time(F.col("utc_time"), clock.zone))

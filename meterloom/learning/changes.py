@@ -1,9 +1,11 @@
 """Finding the moments at which a series changes scale or level for good.
 
-The search runs on hourly trimmed means of the logarithm, where a change of scale is a step. Whole days
-on either side cancel the daily cycle, and the weeks on either side tell a lasting change from a
-passing fault. Zeros are left out, since a dead or idle meter says nothing about its scale. Windows
-over a series see one row per hour, however densely it reports.
+The search runs on the logarithm of the readings, called their *size* here, in which a change of
+scale is a step. Zeros are left out, since a dead or idle meter says nothing about its scale. A
+cheap pass proposes the hours at which the daily mean steps abruptly. Each proposal is then tested
+on the week before and after it, hour of the day by hour of the day: a new scale moves them all
+alike, whereas weather, a weekend or a passing fault does not. Windows over a series see one row
+per hour, however densely it reports.
 """
 
 import math
@@ -16,135 +18,133 @@ from meterloom.model import SERIES
 from meterloom.workspace import materialize
 
 _DAY_HOURS = 24
-_WEEK_HOURS = 7 * _DAY_HOURS
+_WEEK_DAYS = 7
 # A counter rises or rests in at least this share of its hours.
-_COUNTER_SHARE = 0.95
+_COUNTER_SHARE = 0.9
+_ECHO_SHARE = 0.8
 
 
 def find_lasting_changes(
-    timed_rows: DataFrame, min_factor: float = 1.5, min_deviations: float = 4
+    timed_rows: DataFrame, min_factor: float = 1.6, min_deviations: float = 3
 ) -> DataFrame:
     """One row per abrupt, lasting change, with its first reading as ``change_time``.
 
-    ``level_before`` and ``level_after`` are the typical magnitudes of the day on either side and
-    ``factor`` their ratio, which must be ``min_factor`` or more either way. ``deviations`` is the
-    step in units of the series' own scatter. ``kind`` is ``scale`` if the series' movements grew or
-    shrank along with it, ``counter_reset`` if a counter fell back, and else ``level``.
+    ``level_before`` is the series' typical magnitude before it, and ``factor`` what that was
+    multiplied by, which must be ``min_factor`` or more either way. ``deviations`` is the step in
+    units of how much the hours of the day disagree about it. ``kind`` is ``scale`` if the series'
+    movements grew or shrank along with it, ``counter_reset`` if a counter fell back, and else
+    ``level``. A change needs a day of readings on either side to be found.
     """
+    size, min_step = F.col("size"), math.log(min_factor)
     sized = timed_rows.where(F.col("reading") != 0).select(
         *SERIES,
         "utc_time",
         F.floor(epoch_seconds(F.col("utc_time")) / HOUR).alias("hour"),
         F.log(F.abs("reading")).alias("size"),
     )
-    without_extremes = (F.sum("size") - F.min("size") - F.max("size")) / (F.count("*") - 2)
-    typical = F.when(F.count("*") > 2, without_extremes).otherwise(F.avg("size"))
-    hours = sized.groupBy(*SERIES, "hour").agg(typical.alias("size"))
-    steps = materialize(_lasting_steps(_compare_sides(hours), math.log(min_factor), min_deviations))
-
-    before, after, size = F.col("before"), F.col("after"), F.col("size")
-    around = steps.withColumn("hour", F.explode(F.array("previous_hour", "hour")))
+    without_extremes = (F.sum(size) - F.min(size) - F.max(size)) / (F.count("*") - 2)
+    typical = F.when(F.count("*") > 2, without_extremes).otherwise(F.avg(size))
+    hours = materialize(sized.groupBy(*SERIES, "hour").agg(typical.alias("size")))
+
+    step, jump = F.col("step"), F.col("jump")
+    tested = _compare_weeks(hours, materialize(_propose_jumps(hours, min_step / 2)))
+    confirmed = materialize(_confirm(tested, min_step, min_deviations))
+    spanned = F.array(jump.old_hour, jump.hour, jump.new_hour)
+    around = confirmed.withColumn("hour", F.explode(spanned))
     return (
         sized.join(around, [*SERIES, "hour"])
-        .where(F.abs(size - F.col("new_size")) < F.abs(size - F.col("old_size")))
-        .groupBy(*SERIES, "previous_hour", "kind", before, after, "deviations")
+        .where(F.abs(size - jump.new_size) < F.abs(size - jump.old_size))
+        .groupBy(*confirmed.columns)
         .agg(F.min("utc_time").alias("change_time"))
         .select(
             *SERIES,
             "change_time",
             "kind",
-            F.exp(before).alias("level_before"),
-            F.exp(after).alias("level_after"),
-            F.exp(after - before).alias("factor"),
-            "deviations",
+            F.exp("before").alias("level_before"),
+            F.exp(F.col("before") + step).alias("level_after"),
+            F.exp(step).alias("factor"),
+            F.try_divide(F.abs(step), "scatter").alias("deviations"),
         )
     )
 
 
-def _compare_sides(hours: DataFrame) -> DataFrame:
-    """Describe the day and the week before each hour, and those from that hour on.
-
-    Every mean is a difference of two running sums, which costs the same for any width.
-    """
-    size, old_size, daily = F.col("size"), F.col("old_size"), F.col("daily")
+def _propose_jumps(hours: DataFrame, min_step: float) -> DataFrame:
+    """The ``jump`` across each hour in which the daily mean steps with it, one per day at most."""
+    size, jump = F.col("size"), F.col("jump")
     in_order = Window.partitionBy(*SERIES).orderBy("hour")
-    same_hour = Window.partitionBy(*SERIES, F.pmod("hour", _DAY_HOURS)).orderBy("hour")
-    measures = {
-        "hours": F.lit(1),
-        "size": size,
-        "size_squared": size * size,
-        "daily": daily,
-        "daily_squared": daily * daily,
-        "movement": F.sqrt(F.abs(F.exp(size) - F.exp(old_size))),
-        "rises": (size >= old_size).cast("int"),
-    }
-    running = F.array(*[F.sum(F.zeroifnull(value)).over(in_order) for value in measures.values()])
-    # Where the running sums are read, in rows from the last hour before the supposed change.
-    marks = {
-        "week_ago": -_WEEK_HOURS,
-        "day_ago": -_DAY_HOURS,
-        "now": 0,
-        "hour_on": 1,
-        "day_on": _DAY_HOURS,
-        "week_on": _WEEK_HOURS,
-    }
-
-    def mean(name: str, start: str, end: str) -> Column:
-        index = list(measures).index(name)
-        return F.expr(f"({end}[{index}] - {start}[{index}]) / ({end}[0] - {start}[0])")
-
-    def variance(name: str, *span: str) -> Column:
-        return F.greatest(mean(f"{name}_squared", *span) - mean(name, *span) ** 2, F.lit(0.0))
-
-    before, after = ("day_ago", "now"), ("now", "day_on")
-    within_days = (variance("size", *before) + variance("size", *after)) / 2
-    movement_ratio = F.try_divide(mean("movement", "hour_on", "day_on"), mean("movement", *before))
+    day_before = F.avg(size).over(in_order.rowsBetween(-_DAY_HOURS, -1))
+    day_after = F.avg(size).over(in_order.rowsBetween(0, _DAY_HOURS - 1))
+    far_ends = F.lag(size, _DAY_HOURS).over(in_order) + F.lead(size, _DAY_HOURS - 1).over(in_order)
+    across_hour = F.struct(
+        F.lag("hour").over(in_order).alias("old_hour"),
+        F.lag(size).over(in_order).alias("old_size"),
+        "hour",
+        F.lead("hour").over(in_order).alias("new_hour"),
+        F.lead(size).over(in_order).alias("new_size"),
+        F.when(far_ends.isNotNull(), day_after - day_before).alias("daily_step"),
+    )
+    height, step = jump.new_size - jump.old_size, jump.daily_step
+    strength = F.struct(F.least(F.abs(height), F.abs(step)) * F.abs(step), "hour")
+    nearby = in_order.rangeBetween(-_DAY_HOURS, _DAY_HOURS)
+    return (
+        hours.withColumn("jump", across_hour)
+        .where((F.abs(step) >= min_step) & (F.try_divide(height, step) > 0.5))
+        .withColumn("is_strongest", strength == F.max(strength).over(nearby))
+        .where("is_strongest")
+        .select(*SERIES, jump)
+    )
+
+
+def _compare_weeks(hours: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Each jump's median ``step`` over the hours of the day, and their ``scatter`` around it."""
+    size, offset = F.col("size"), F.col("hour") - F.col("jump.hour")
+    day = F.floor(F.col("jump.hour") / _DAY_HOURS)
+    days = jumps.withColumn("day", F.explode(F.sequence(day - _WEEK_DAYS, day + _WEEK_DAYS)))
+    surroundings = Window.partitionBy(*SERIES, "jump.hour").orderBy("hour")
+
+    def shift_in(value: Column) -> Column:
+        return F.median(F.when(offset > 0, value)) - F.median(F.when(offset < 0, value))
+
+    quartiles = F.percentile("step", [0.25, 0.75])
     return (
-        hours.repartition(*SERIES)
-        .withColumn("daily", size - F.lag(size).over(same_hour))
-        .withColumn("old_size", F.lag(size).over(in_order))
-        .withColumns({"sums": running, "previous_hour": F.lag("hour").over(in_order)})
-        .withColumns({name: F.lead("sums", at - 1).over(in_order) for name, at in marks.items()})
-        .withColumns(
-            {
-                "week_ago": F.coalesce("week_ago", F.array_repeat(F.lit(0.0), len(measures))),
-                "week_on": F.coalesce("week_on", F.max("sums").over(Window.partitionBy(*SERIES))),
-            }
+        hours.withColumn("day", F.floor(F.col("hour") / _DAY_HOURS))
+        .join(days, [*SERIES, "day"])
+        .withColumn("movement", F.exp(size) - F.exp(F.lag(size).over(surroundings)))
+        .groupBy(*SERIES, "jump", F.pmod("hour", _DAY_HOURS))
+        .agg(
+            F.median(F.when(offset < 0, size)).alias("before"),
+            shift_in(size).alias("step"),
+            shift_in(F.log(F.abs("movement"))).alias("movement_step"),
+            F.avg((F.col("movement") >= 0).cast("int")).alias("rising"),
         )
-        .dropna(subset=["day_ago", "day_on"])
-        .select(
-            *SERIES,
-            "hour",
-            "previous_hour",
-            old_size,
-            size.alias("new_size"),
-            mean("size", *before).alias("before"),
-            mean("size", *after).alias("after"),
-            (mean("size", "now", "week_on") - mean("size", "week_ago", "now")).alias("weekly_step"),
-            F.sqrt(F.least(within_days, variance("daily", *after))).alias("scatter"),
-            (2 * F.log(movement_ratio)).alias("movement_step"),
-            (mean("rises", *before) >= _COUNTER_SHARE).alias("is_counter"),
+        .groupBy(*SERIES, "jump")
+        .agg(
+            *[F.median(name).alias(name) for name in ("before", "step", "movement_step")],
+            (quartiles[1] - quartiles[0]).alias("scatter"),
+            (F.avg("rising") >= _COUNTER_SHARE).alias("is_counter"),
         )
     )
 
 
-def _lasting_steps(sides: DataFrame, min_step: float, min_deviations: float) -> DataFrame:
-    """Keep the hours at which a clear step happens at once and holds, one per day at most."""
-    step, movement = F.col("after") - F.col("before"), F.col("movement_step")
+def _confirm(tested: DataFrame, min_step: float, min_deviations: float) -> DataFrame:
+    """Keep the jumps that account for a clear step between the weeks, and name their ``kind``."""
+    step, jump, movement = F.col("step"), F.col("jump"), F.col("movement_step")
     is_clear = F.abs(step) >= F.greatest(F.lit(min_step), min_deviations * F.col("scatter"))
-    is_abrupt = F.try_divide(F.col("new_size") - F.col("old_size"), step) > 0.5
-    holds = F.col("weekly_step") * F.signum(step) >= F.greatest(F.lit(min_step), F.abs(step) / 2)
+    is_abrupt = F.try_divide(jump.new_size - jump.old_size, step) > 0.5
+    # A counter goes on counting through an outage, so standing higher after one is no change.
+    counted_on = F.col("is_counter") & (jump.new_hour - jump.old_hour > _DAY_HOURS)
     kind = (
         F.when(F.abs(movement - step) < F.abs(movement), "scale")
         .when(F.col("is_counter") & (step < 0), "counter_reset")
-        # A counter goes on counting through an outage, so a rise after one is no change.
-        .when(~F.col("is_counter") | (F.col("hour") - F.col("previous_hour") <= _DAY_HOURS), "level")
+        .when(~counted_on, "level")
     )
-    nearby = Window.partitionBy(*SERIES).orderBy("hour").rangeBetween(-_DAY_HOURS, _DAY_HOURS)
-    strength = F.struct(F.abs(step), "hour")
+    # An everyday jump near a real change shares its weeks, and would echo it.
+    week = _WEEK_DAYS * _DAY_HOURS
+    alike = Window.partitionBy(*SERIES, step > 0).orderBy(jump.hour).rangeBetween(-week, week)
+    strength = F.abs(jump.daily_step)
     return (
-        sides.withColumns({"kind": kind, "deviations": F.try_divide(F.abs(step), "scatter")})
-        .where(is_clear & is_abrupt & holds & F.isnotnull("kind"))
-        .withColumn("is_strongest", strength == F.max(strength).over(nearby))
-        .where("is_strongest")
+        tested.withColumn("kind", kind)
+        .where(is_clear & is_abrupt & F.isnotnull("kind"))
+        .withColumn("is_echo", strength < _ECHO_SHARE * F.max(strength).over(alike))
+        .where(~F.col("is_echo"))
     )

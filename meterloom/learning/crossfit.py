@@ -5,17 +5,21 @@ from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.concurrency import run_together
 from meterloom.functions.cells import is_finite
 from meterloom.workspace import materialize
 
-# Sums of doubles depend on their order in the last digits, which must not reach the trees.
 _FEATURE_DECIMALS = 6
 
 
+def _steady(feature: Column) -> Column:
+    """Sums of doubles depend on their order in the last digits, which must not reach the trees."""
+    return F.when(is_finite(feature), F.round(feature, _FEATURE_DECIMALS)).otherwise(0.0)
+
+
 def cross_fit(
     examples: DataFrame,
     key: Sequence[str],
@@ -33,27 +37,28 @@ def cross_fit(
     fewer than ``min_classes`` classes there is nothing to learn, and all are equally likely.
     """
     label, fold = F.col("label"), F.col("fold")
-    steady = F.transform(
-        "features", lambda value: F.when(is_finite(value), F.round(value, _FEATURE_DECIMALS)).otherwise(0.0)
-    )
-    dealt = materialize(examples.withColumns({"features": steady, "fold": F.pmod(F.xxhash64(*key), folds)}))
+    steadied = examples.withColumn("features", F.transform("features", _steady))
+    dealt = materialize(steadied.withColumn("fold", F.pmod(F.xxhash64(*key), folds)))
     labels_in_folds = dealt.where(label.isNotNull()).select(fold, label).distinct().collect()
-    prepared = dealt.select(
-        "*",
-        array_to_vector("features").alias("vector"),
-        label.cast("double").alias("target", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}}),
-    )
+    # Declared, because a training set need not show every class.
+    all_classes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    target = label.cast("double").alias("target", metadata=all_classes)
+    prepared = dealt.select("*", array_to_vector("features").alias("vector"), target)
 
     def score(held_out: int) -> DataFrame:
-        rows = prepared.where(fold == held_out)
-        if len({row.label for row in labels_in_folds if row.fold != held_out}) < min_classes:
-            return rows.select(*examples.columns, F.lit([1 / classes] * classes).alias("probabilities"))
-        forest = RandomForestClassifier(
-            featuresCol="vector", labelCol="target", numTrees=trees, maxDepth=depth, seed=seed
-        )
-        # Without bootstrapping, the trees do not depend on how the rows are ordered and split.
-        model = forest.setBootstrap(False).fit(prepared.where((fold != held_out) & label.isNotNull()))
-        probabilities = vector_to_array("probability").alias("probabilities")
-        return model.transform(rows).select(*examples.columns, probabilities)
+        rows, probabilities = prepared.where(fold == held_out), F.lit([1 / classes] * classes)
+        if len({row.label for row in labels_in_folds if row.fold != held_out}) >= min_classes:
+            # Without bootstrapping, the trees do not depend on how the rows are ordered and split.
+            forest = RandomForestClassifier(
+                featuresCol="vector",
+                labelCol="target",
+                numTrees=trees,
+                maxDepth=depth,
+                bootstrap=False,
+                seed=seed,
+            )
+            model = forest.fit(prepared.where((fold != held_out) & label.isNotNull()))
+            rows, probabilities = model.transform(rows), vector_to_array("probability")
+        return rows.select(*examples.columns, probabilities.alias("probabilities"))
 
     return reduce(DataFrame.unionByName, run_together(examples.sparkSession, score, range(folds)))

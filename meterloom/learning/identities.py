@@ -45,11 +45,12 @@ def match_identities(
         "succession": _by_succession(series, names, max_pause_hours * HOUR),
     }
     labelled = [links.withColumn("evidence", F.lit(kind)) for kind, links in kinds.items()]
+    evidence = F.sort_array(F.collect_set("evidence")).alias("evidence")
     supported = (
         reduce(DataFrame.unionByName, labelled)
         .where(F.col("score") >= min_score)
         .groupBy("alias", "earlier")
-        .agg(F.sort_array(F.collect_set("evidence")).alias("evidence"), F.max("score").alias("score"))
+        .agg(evidence, F.max("score").alias("score"))
     )
     links = materialize(_best(supported, "alias", F.struct(F.size("evidence"), "score", "earlier")))
 
@@ -70,7 +71,7 @@ def match_identities(
 
 
 def apply_identities(rows: DataFrame, matches: DataFrame) -> DataFrame:
-    """Rename the devices of ``rows`` by ``match_identities``, so a meter's history stays together."""
+    """Rename devices by ``match_identities``, so that each meter's history stays together."""
     earlier = {name: F.coalesce(f"earlier_{name}", name) for name in DEVICE}
     renames = matches.select(*DEVICE, "earlier_building", "earlier_device")
     return rows.join(renames, DEVICE, "left").withColumns(earlier).select(*rows.columns)
@@ -130,7 +131,8 @@ def _by_spelling(names: DataFrame) -> DataFrame:
     return (
         spelt.join(seniors, "spelling")
         .where(F.isnull("device_id") & (F.col("senior") < F.col("seniority")))
-        .select(F.col("name").alias("alias"), F.col("senior.name").alias("earlier"), F.lit(1.0).alias("score"))
+        .select(F.col("name").alias("alias"), F.col("senior.name").alias("earlier"))
+        .withColumn("score", F.lit(1.0))
     )
 
 
@@ -188,12 +190,13 @@ def _by_succession(series: DataFrame, names: DataFrame, max_pause: int) -> DataF
     def period(time: str) -> Column:
         return F.floor(epoch_seconds(F.col(time)) / max_pause)
 
+    last_state = F.struct("last_reading", "spread", "live_until", "live_points", "seniority")
     leaving = live.select(
         "name",
         "point_name",
         F.explode(F.array(period("live_until"), period("live_until") + 1)).alias("period"),
         F.col("last_reading").alias("value"),
-        F.struct("last_reading", "spread", "live_until", "live_points", "seniority").alias("leaver"),
+        last_state.alias("leaver"),
     )
     entering = live.where(F.isnull("device_id")).withColumns(
         {"period": period("live_from"), "value": F.col("first_reading")}
@@ -201,7 +204,7 @@ def _by_succession(series: DataFrame, names: DataFrame, max_pause: int) -> DataF
     scene = Window.partitionBy("name.building", "point_name", "period")
 
     def candidate(order: Column) -> Column:
-        passed = scene.orderBy(order, F.isnull("leaver"), "name").rowsBetween(Window.unboundedPreceding, -1)
+        passed = scene.orderBy(order, F.isnull("leaver"), "name")
         leaver = F.last("leaver", ignorenulls=True).over(passed)
         distance = F.abs(F.col("value") - leaver.last_reading)
         hands_over = (

@@ -17,6 +17,7 @@ def daily_profiles(power_samples: DataFrame, clock: Clock = PACIFIC) -> DataFram
     """Each device's ``profile``: its median load in each local hour, over the mean of all 24."""
     hour = F.hour(local_time(F.col("utc_time"), clock.zone)).alias("hour")
     by_hour = materialize(power_samples.select(*DEVICE, hour, "reading"))
+    profile = F.transform("hours", lambda one: one.median / F.col("mean")).alias("profile")
     return (
         exact_medians(by_hour, [*DEVICE, "hour"], "reading")
         .groupBy(*DEVICE)
@@ -25,7 +26,7 @@ def daily_profiles(power_samples: DataFrame, clock: Clock = PACIFIC) -> DataFram
             F.avg("median").alias("mean"),
         )
         .where((F.size("hours") == len(_HOURS)) & (F.col("mean") > 0))
-        .select(*DEVICE, F.transform("hours", lambda one: one.median / F.col("mean")).alias("profile"))
+        .select(*DEVICE, profile)
     )
 
 
@@ -35,16 +36,16 @@ def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 0) -> DataF
     if stored.isEmpty():
         assigned = stored.withColumn("shape_id", F.lit(0))
     else:
-        assigned = KMeans(k=groups, seed=seed, predictionCol="shape_id").fit(stored).transform(stored)
+        # The default block solver fails when there are fewer distinct profiles than groups.
+        k_means = KMeans(k=groups, seed=seed, solver="row", predictionCol="shape_id")
+        assigned = k_means.fit(stored).transform(stored)
     profile, centre = F.col("profile"), F.col("centre")
     # The model's centres stem from before the last assignment, so the means are taken anew.
     centres = assigned.groupBy("shape_id").agg(
         F.array(*[F.avg(profile[hour]) for hour in _HOURS]).alias("centre")
     )
     squares = F.zip_with(profile, centre, lambda own, mean: (own - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, term: total + term))
     return assigned.join(centres, "shape_id").select(
-        *DEVICE,
-        F.array_max(profile).alias("peak_ratio"),
-        "shape_id",
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, term: total + term)).alias("distance"),
+        *DEVICE, F.array_max(profile).alias("peak_ratio"), "shape_id", distance.alias("distance")
     )

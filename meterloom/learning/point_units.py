@@ -41,8 +41,8 @@ def describe_series(samples: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
         (F.max(seconds) - F.min(seconds)) / F.count("*"),
     )
     return (
-        samples.withColumns({"level": F.asinh(reading), "seconds": epoch_seconds(F.col("utc_time"))})
-        .withColumns({"night": F.cos(angle), "morning": F.sin(angle)})
+        samples.withColumn("seconds", epoch_seconds(F.col("utc_time")))
+        .withColumns({"level": F.asinh(reading), "night": F.cos(angle), "morning": F.sin(angle)})
         .groupBy(*SERIES)
         .agg(F.count("*").alias("samples"), features.alias("features"))
     )

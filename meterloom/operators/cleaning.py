@@ -33,7 +33,8 @@ def drop_null_keys(rows: DataFrame, keys: Sequence[str] = DEVICE) -> DataFrame:
 
 def complete_rows(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Keep the text rows in which none of the five cells is missing."""
-    return rows.where(reduce(and_, (~F.col(name).isin(*tokens) for name in CELLS), all_present(CELLS)))
+    no_token = reduce(and_, (~F.col(name).isin(*tokens) for name in CELLS))
+    return rows.where(all_present(CELLS) & no_token)
 
 
 def with_reading(rows: DataFrame) -> DataFrame:

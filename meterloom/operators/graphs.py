@@ -14,9 +14,9 @@ from meterloom.workspace import materialize
 
 
 def link_to_least(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
-    """Connect the nodes that share ``keys`` by one link each, from ``node`` to the least ``peer``."""
-    links = with_group_values(members.withColumnRenamed(node, "node"), keys, "node", peer=(F.min, "node"))
-    return links.select("node", "peer").where(F.col("node") != F.col("peer"))
+    """Connect nodes that share ``keys`` by one link each, from ``node`` to the least ``peer``."""
+    links = with_group_values(members, keys, spread_by=node, peer=(F.min, node))
+    return links.where(F.col(node) != F.col("peer")).select(F.col(node).alias("node"), "peer")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its peer on to that peer's own least peer."""
-    least = links.groupBy("node").agg(F.min("peer").alias("least")).withColumnRenamed("node", "peer")
+    least = links.groupBy(F.col("node").alias("peer")).agg(F.min(links.peer).alias("least"))
     moved = links.join(skew_tolerant(least), "peer", "left")
     return moved.select("node", F.coalesce("least", "peer").alias("peer"))
 
@@ -80,9 +80,11 @@ def climb_trees(nodes: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
 
 def _double_jumps(state: DataFrame, amounts: Sequence[str]) -> DataFrame:
     climbing = state.where(F.isnotnull("jump"))
-    ahead = state.select(F.col("node").alias("jump"), F.struct("jump", "root", "depth").alias("ahead"))
-    advanced = climbing.join(ahead, "jump").select(
-        "node", "ahead.jump", "ahead.root", (F.col("depth") + F.col("ahead.depth")).alias("depth"), *amounts
+    position = F.struct("jump", "root", "depth").alias("ahead")
+    ancestors = state.select(F.col("node").alias("jump"), position)
+    depth = (F.col("depth") + F.col("ahead.depth")).alias("depth")
+    advanced = climbing.join(ancestors, "jump").select(
+        "node", "ahead.jump", "ahead.root", depth, *amounts
     )
     doubled = advanced.unionByName(state.where(F.isnull("jump")))
     if not amounts:

@@ -25,7 +25,7 @@ def with_stretch_start(
 
 
 def count_overlaps(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each distinct ``start_date`` to ``end_date`` of a key, measure its overlap with the others.
+    """Measure how each distinct ``start_date`` to ``end_date`` of a key overlaps the others.
 
     ``overlapping`` counts the other rows that share a date with it and ``identical`` those with
     the same dates; ``shared_days`` counts its dates that any of them covers.

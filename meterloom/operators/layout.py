@@ -21,7 +21,10 @@ def distinct_points(rows: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     return (
         drop_null_keys(normalize_nulls(rows, tokens=options.null_tokens), SERIES)
         .groupBy(*FILE_SERIES)
-        .agg(F.min("row_no").alias("first_row"), F.count_if(all_present(CELLS)).alias("complete_rows"))
+        .agg(
+            F.min("row_no").alias("first_row"),
+            F.count_if(all_present(CELLS)).alias("complete_rows"),
+        )
     )
 
 
@@ -46,7 +49,8 @@ def point_list() -> Column:
 
     The list is as long as the export's header, however many rows the device has.
     """
-    point = F.struct("first_row", "point_name", "units", (F.col("complete_rows") > 0).alias("exported"))
+    exported = (F.col("complete_rows") > 0).alias("exported")
+    point = F.struct("first_row", "point_name", "units", exported)
     return F.sort_array(F.collect_list(F.when(F.isnotnull("point_name"), point))).alias("points")
 
 
@@ -65,7 +69,7 @@ def with_folder(devices: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
 
 
 def list_exports(rows: DataFrame, *extras: Column, options: Options = DEFAULTS) -> DataFrame:
-    """The profile, dates and folder of every export in text rows, with any ``extras`` aggregates."""
+    """Every export in text rows, with its profile, dates, folder and any ``extras`` aggregates."""
     devices = materialize(merge_profiles(row_profiles(rows, options), FILE_DEVICE, *extras))
     sound = skew_tolerant(sound_files(devices))
     return with_folder(drop_null_keys(devices).join(sound, "file_id", "left_semi"), options.clock)

@@ -57,7 +57,7 @@ def units_text() -> Column:
 
 
 def log_messages() -> Column:
-    """An array of ``seq``, ``severity`` and ``message``; the last warns of unknown points, if any."""
+    """An array of ``seq``, ``severity`` and ``message``, with a warning of any unknown points."""
     stem_path = F.concat_ws("/", "folder", "stem")
     dates = F.col("start_date").cast("string"), F.col("end_date").cast("string")
     unknown = F.filter("points", lambda point: point.units.isNull()).point_name

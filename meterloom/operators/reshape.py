@@ -41,14 +41,15 @@ def pivot_wide(
     Rows exist only where a chosen point has a value. Conditional means need a single shuffle with
     map-side aggregation, where ``pivot`` needs two.
     """
-    names = [name.lower() for name in (*keys, *columns.values())]
-    if len(set(names)) < len(names):
-        raise ValueError(f"Column names must differ by more than case: {[*keys, *columns.values()]}")
+    names = [*keys, *columns.values()]
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError(f"Column names must differ by more than case: {names}")
     means = [
         F.avg(F.when(F.col(point) == chosen, F.col(value))).alias(name)
         for chosen, name in columns.items()
     ]
-    return readings.where(F.col(point).isin(*columns) & F.isnotnull(value)).groupBy(*keys).agg(*means)
+    wanted = readings.where(F.col(point).isin(*columns) & F.isnotnull(value))
+    return wanted.groupBy(*keys).agg(*means)
 
 
 def gather_instants(usable: DataFrame, clock: Clock = PACIFIC) -> DataFrame:

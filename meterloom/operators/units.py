@@ -49,12 +49,10 @@ def unknown_points(points: DataFrame, overrides: DataFrame | None = None) -> Dat
 
 
 def list_unknown_points(points: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
-    """Per file and device, count and list its unknown ``distinct_points`` in order of appearance."""
+    """Count and list each device's unknown ``distinct_points``, in their order in its file."""
+    field_list = F.expr("listagg(point_name, ', ') WITHIN GROUP (ORDER BY first_row)")
     return (
         unknown_points(points, overrides)
         .groupBy(*FILE_DEVICE)
-        .agg(
-            F.count("*").alias("unknown_points"),
-            F.expr("listagg(point_name, ', ') WITHIN GROUP (ORDER BY first_row)").alias("field_list"),
-        )
+        .agg(F.count("*").alias("unknown_points"), field_list.alias("field_list"))
     )

@@ -29,12 +29,13 @@ _ROW_FAULTS = (
     ("zoned_time_row", "ZONED_TIMESTAMP", "the time already carries a zone"),
     ("skipped_time_row", "NONEXISTENT_TIME", "the clocks skipped this time"),
 )
-_DEVICE_FAULT = ("untimed_row", "NO_VALID_TIMESTAMP", "this device has no reading with a valid time")
+_DEVICE_FAULT = ("untimed_row", "NO_VALID_TIMESTAMP", "this device has no validly timed reading")
 
 
 def row_profiles(rows: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """Parse text rows and give each the profile of that one row, ready for ``merge_profiles``."""
     complete, row_no, form = all_present(CELLS), F.col("row_no"), F.col("time_status")
+    skipped = complete & (F.col("clock_status") == "nonexistent")
     return (
         parse_rows(rows, options)
         .withColumn("time_status", F.when(complete, time_text_status()))
@@ -48,7 +49,7 @@ def row_profiles(rows: DataFrame, options: Options = DEFAULTS) -> DataFrame:
                 "bad_value_row": F.when(F.isnotnull("value_text") & F.isnull("reading"), row_no),
                 "bad_time_row": F.when(form == "bad", row_no),
                 "zoned_time_row": F.when(form == "zoned", row_no),
-                "skipped_time_row": F.when(complete & (F.col("clock_status") == "nonexistent"), row_no),
+                "skipped_time_row": F.when(skipped, row_no),
             }
         )
     )
@@ -109,10 +110,11 @@ def judge_files(devices: DataFrame, files: DataFrame | None = None) -> DataFrame
         "read_error": F.lit(None).cast("string"),
     }
     header, missing = F.col("header_names"), F.col("missing_columns")
+    lacking = F.concat(F.lit("The header lacks "), missing)
     failure = F.coalesce(
         _failure(F.isnotnull("read_error"), "PARSE_ERROR", F.col("read_error")),
         _failure(header.isNull() | (F.size(header) == 0), "EMPTY_INPUT", "The file has no header"),
-        _failure(missing.isNotNull(), "MISSING_COLUMNS", F.concat(F.lit("The header lacks "), missing)),
+        _failure(missing.isNotNull(), "MISSING_COLUMNS", lacking),
         _failure(F.isnull("source_rows"), "EMPTY_INPUT", "The file has no rows"),
         F.col("row_failure"),
     )

@@ -25,7 +25,7 @@ class Options:
     clock: Clock = PACIFIC
     null_tokens: tuple[str, ...] = NULL_TOKENS
     unit_overrides: DataFrame | None = None
-    block_bytes: int = 16 * MEBIBYTE
+    block_bytes: int = 4 * MEBIBYTE
     large_export_bytes: int = 32 * MEBIBYTE
 
 

@@ -69,7 +69,11 @@ def export_file(
 
     An absent path, a directory or another ending raises ``InputError``.
     """
-    return export_files(spark, [path], destination, options=options, run_name=run_name)
+    manifest = listing.input_files(listing.list_file(spark, path))
+    if manifest.isEmpty():
+        raise InputError(f"Neither a CSV file nor a workbook: {path}")
+    destination = destination or posixpath.dirname(storage.qualify(spark, path))
+    return export_manifest(manifest, ExportRun(spark, destination, run_name, options))
 
 
 def export_files(
@@ -84,22 +88,20 @@ def export_files(
     """Export a list of files in its order, by default into the directory of the first.
 
     ``paths`` may be a table of ``request_id`` and ``file_path``. With ``root``, paths are relative
-    to it and must stay inside. Bad and repeated entries are skipped and recorded as refused; only
-    a list without any input file raises ``InputError``.
+    to it and must stay inside. Bad and repeated entries are skipped and recorded as refused.
     """
     requests = paths if isinstance(paths, DataFrame) else _as_requests(spark, paths, root)
     entries = listing.find_requested(requests, root and storage.qualify(spark, root))
     with scratch_folder(spark) as scratch:
         verdicts = materialize(listing.judge_requests(requests, entries), scratch)
         is_accepted = F.col("verdict") == "ACCEPTED"
-        first_uri, first_refusal = verdicts.agg(
-            F.min_by("uri", F.when(is_accepted, F.col("request_id"))),
-            F.min_by(F.concat_ws(": ", "verdict", "file_path"), "request_id"),
-        ).first()
-        if first_uri is None:
-            raise InputError(f"No input file to export ({first_refusal or 'the list is empty'})")
-        run = ExportRun(spark, destination or posixpath.dirname(first_uri), run_name, options)
         accepted = verdicts.where(is_accepted).withColumnRenamed("request_id", "file_id")
+        if destination is None:
+            (first_uri,) = accepted.agg(F.min_by("uri", "file_id")).first()
+            if first_uri is None:
+                raise InputError("No destination was given, and the list has no input file")
+            destination = posixpath.dirname(first_uri)
+        run = ExportRun(spark, destination, run_name, options)
         refused = {REFUSED: verdicts.where(~is_accepted)}
         return export_manifest(listing.input_files(accepted), run, reports=refused)
 
@@ -116,8 +118,10 @@ def export_manifest(
         return run
     if run.is_planned():
         # The plan knows the files by the ids that they had then, and only some are still needed.
-        needed = run.pending().select("file_id", F.col("file_name").alias("file_path")).distinct()
-        manifest = manifest.drop("file_id").join(needed, "file_path")
+        version = ["file_path", "modified_at"]
+        planned = run.pending().withColumnRenamed("file_name", "file_path")
+        needed = planned.select("file_id", *version).distinct()
+        manifest = manifest.drop("file_id").join(needed, version)
     with scratch_folder(run.spark) as scratch:
         delivery = read_uploads(manifest, run.options, scratch)
         plan_delivery(delivery, run, reports=reports, keep_newer=keep_newer)
@@ -157,18 +161,19 @@ def plan_delivery(
     with scratch_folder(run.spark) as scratch:
         profiles = validation.row_profiles(delivery.rows, run.options)
         series = materialize(validation.merge_profiles(profiles, FILE_SERIES), scratch)
-        status = validation.judge_files(validation.merge_profiles(series, FILE_DEVICE), delivery.files)
+        devices = validation.merge_profiles(series, FILE_DEVICE)
+        status = validation.judge_files(devices, delivery.files)
         exports = plan_exports(series, status.where("ok"), run.options)
         if keep_newer:
             exports = _without_outdated(exports, run.records.read(PLAN))
         run.commit_plan(exports, {STATUS: status, **(reports or {})})
 
 
-def publish_delivery(delivery: Delivery, run: ExportRun, stop_after: int | None = None) -> None:
-    """Write the planned folders that are still pending, pausing after ``stop_after`` if given."""
+def publish_delivery(delivery: Delivery, run: ExportRun, pause_at: float | None = None) -> None:
+    """Write the planned folders that are still pending, or only the share ``pause_at`` of them."""
     rows = complete_rows(delivery.rows, run.options.null_tokens)
     readings = rows.withColumn("reading", parse_number(F.col("value_text")))
-    run.publish(readings, "time_text", stop_after)
+    run.publish(readings, "time_text", pause_at)
 
 
 def export_table(

@@ -37,10 +37,10 @@ def load_directory(directory: str | os.PathLike, store: Store, options: Options
     """
     listed = input_files(list_directory(store.spark, directory))
     seen = store.read(FILE_STATUS).select("file_name", "ok", F.col("modified_at").alias("seen_at"))
+    same_file = F.col("file_name") == F.col("file_path")
     settled = F.col("ok") | (F.col("seen_at") == F.col("modified_at"))
     with scratch_folder(store.spark) as scratch:
-        unseen = listed.join(seen, (F.col("file_name") == F.col("file_path")) & settled, "left_anti")
-        manifest = materialize(unseen, scratch)
+        manifest = materialize(listed.join(seen, same_file & settled, "left_anti"), scratch)
         if manifest.isEmpty():
             return
         delivery = read_uploads(manifest, options, scratch)

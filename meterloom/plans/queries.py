@@ -20,7 +20,9 @@ from meterloom.workspace import new_path
 SECOND_DELIVERY_FROM = "2025-01-16"
 
 
-def _staged_delivery(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> Delivery:
+def _staged_delivery(
+    spark: SparkSession, data_dir: str, files: DataFrame | None = None
+) -> Delivery:
     """The staged rows, of all files or of the given ones, to be judged by their rows alone."""
     names = None if files is None else files.select("file_id", "file_name")
     return Delivery(read_table(spark, data_dir, "staged_rows"), names)
@@ -68,7 +70,7 @@ def export_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = _staged_delivery(spark, data_dir)
     paused = ExportRun(spark, new_path(spark, "exports"))
     export.plan_delivery(delivery, paused)
-    export.publish_delivery(delivery, paused, stop_after=paused.plan().count() // 2)
+    export.publish_delivery(delivery, paused, pause_at=0.5)
 
     run = export.export_delivery(delivery, paused.destination, run_name=paused.name)
     return take_inventory(spark, run.destination).select("folder", "file_id", "data_rows", "filled")

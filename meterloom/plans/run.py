@@ -77,7 +77,8 @@ def take_inventory(spark: SparkSession, destination: str | os.PathLike) -> DataF
     """
     records = Store(spark, f"{storage.qualify(spark, destination)}/{RECORDS_FOLDER}")
     source = F.max_by(F.struct("run_name", "file_name", *FILE_DEVICE), "commit_no").alias("source")
-    sources = records.versions(PLAN).groupBy("folder").agg(source, F.count("*").alias("times_written"))
+    by_folder = records.versions(PLAN).groupBy("folder")
+    sources = by_folder.agg(source, F.count("*").alias("times_written"))
     sizes = ExportTree(spark, destination).sizes()
     return sizes.join(sources.select("folder", "source.*", "times_written"), "folder", "left")
 
@@ -130,9 +131,13 @@ class ExportRun:
         return self.records.read(PLAN, self._planned_label)
 
     def pending(self) -> DataFrame:
-        """The part of the plan that has not been written yet."""
-        done = read_receipts(self.spark, self._receipts)
-        return self.plan() if done is None else self.plan().join(done, "export_id", "left_anti")
+        """The part of the plan that has not been written.
+
+        In a finished run, these are the exports whose input file changed while it was stopped.
+        """
+        if not storage.children(self._receipts):
+            return self.plan()
+        return self.plan().join(read_receipts(self.spark, self._receipts), "export_id", "anti")
 
     def audit(self) -> DataFrame:
         """The log messages of all folders; empty until the run has finished."""
@@ -145,38 +150,41 @@ class ExportRun:
         )
         self.records.commit({PLAN: plan, **reports}, self._planned_label)
 
-    def publish(self, readings: DataFrame, line_key: str, stop_after: int | None = None) -> None:
+    def publish(self, readings: DataFrame, line_key: str, pause_at: float | None = None) -> None:
         """Write the pending folders from ``readings``, then the audit table and the summary.
 
-        ``readings`` has the file, the series, ``line_key`` and ``reading``. With ``stop_after`` the
-        run pauses once that many folders are written, unless none remain.
+        ``readings`` has the file, the series, ``line_key`` and ``reading``. With ``pause_at``, the
+        run stops unfinished once about that share of the pending folders is written.
         """
         pending = self.pending()
-        pauses = stop_after is not None and stop_after < pending.count()
-        if pauses:
-            pending = pending.orderBy("export_id").limit(stop_after)
+        if pause_at is not None:
+            (last,) = pending.agg(F.percentile_approx("export_id", pause_at)).first()
+            self._write(readings, pending.where(F.col("export_id") <= last), line_key)
+            return
+        self._write(readings, pending, line_key)
+        written = self.plan().join(read_receipts(self.spark, self._receipts), "export_id", "semi")
+        audit = written.select("run_name", "folder", F.inline(rendering.log_messages()))
+        closing = {AUDIT: audit, SUMMARY: summarize_run(self.status())}
+        self.records.commit(closing, self._finished_label)
+
+    def _write(self, readings: DataFrame, exports: DataFrame, line_key: str) -> None:
         is_large = rendering.data_bytes_bound() > self.options.large_export_bytes
-        workloads = pending.groupBy(is_large).agg(F.count("*"), F.sum("complete_rows")).collect()
+        work = F.sum(F.col("complete_rows") + _ROWS_PER_FOLDER)
         with scratch_folder(self.spark, self.records.path) as staging:
-            for large, exports, rows in sorted(workloads):
-                work = rows + exports * _ROWS_PER_FOLDER
-                tasks = max(self.spark.sparkContext.defaultParallelism, work // _ROWS_PER_TASK)
-                plan = pending.where(is_large == large)
+            for large, rows in exports.groupBy(is_large).agg(work).collect():
+                tasks = max(self.spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+                plan = exports.where(is_large == large)
                 placed = rendering.place_readings(readings, plan, line_key)
                 if large:
                     pieces = self._render_in_ranges(placed, plan, line_key, tasks, staging)
                 else:
                     pieces = self._render_whole(placed, plan, line_key, tasks)
                 write_folders(pieces, self.destination, staging, self._receipts)
-        if not pauses:
-            audit = self.plan().select("run_name", "folder", F.inline(rendering.log_messages()))
-            closing = {AUDIT: audit, SUMMARY: summarize_run(self.status())}
-            self.records.commit(closing, self._finished_label)
 
     def _render_whole(
         self, placed: DataFrame, plan: DataFrame, line_key: str, tasks: int
     ) -> DataFrame:
-        """Exports of checked size need one shuffle: each is averaged and rendered where it lands."""
+        """Exports of checked size take one shuffle, and are averaged where they land."""
         together = placed.unionByName(rendering.folder_heads(plan), allowMissingColumns=True)
         fields = rendering.average_fields(together.repartition(tasks, "export_id"))
         return rendering.render_fields(fields, line_key, self.options.clock)

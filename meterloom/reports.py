@@ -7,7 +7,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGES = tuple(
-    f"meterloom.{name}" for name in ("sources", "operators", "plans", "audits", "series", "learning")
+    f"meterloom.{name}"
+    for name in ("sources", "operators", "plans", "audits", "series", "learning")
 )
 
 

@@ -66,7 +66,9 @@ def _clip_in_tasks(values: DataFrame, deviations: float, slack: float) -> DataFr
     return summarized.select(*SERIES, "samples", "summary.*")
 
 
-def _clip_in_passes(values: DataFrame, sizes: DataFrame, deviations: float, slack: float) -> DataFrame:
+def _clip_in_passes(
+    values: DataFrame, sizes: DataFrame, deviations: float, slack: float
+) -> DataFrame:
     reading, mean, reach = F.col("reading"), F.col("mean_reading"), F.col("reach")
 
     def summarize(remaining: DataFrame) -> DataFrame:
@@ -79,7 +81,8 @@ def _clip_in_passes(values: DataFrame, sizes: DataFrame, deviations: float, slac
         )
 
     has_outliers = F.greatest(F.col("max_reading") - mean, mean - F.col("min_reading")) > reach
-    survives = reading.between(F.col("min_reading"), F.col("max_reading")) & (F.abs(reading - mean) <= reach)
+    kept_so_far = reading.between(F.col("min_reading"), F.col("max_reading"))
+    survives = kept_so_far & (F.abs(reading - mean) <= reach)
     state = materialize(summarize(values.join(sizes, SERIES).withColumn("rounds", F.lit(0))))
     while not state.where(has_outliers).isEmpty():
         remaining = values.join(state.where(has_outliers), SERIES).where(survives)

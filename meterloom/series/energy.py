@@ -91,6 +91,7 @@ def compare_power_with_energy(
     """
     start, end = F.col("previous_utc_time"), F.col("utc_time")
     metered = F.col("metered_kwh")
+    ratio = F.when(metered > _LEAST_METERED_KWH, F.col("integrated_kwh") / metered)
     return (
         with_previous_in_time(_simultaneous(usable, {"kW": "kw", "kWh": "kwh"}, clock), DEVICE)
         .where((end <= add_seconds(start, max_step_minutes * MINUTE)) & ~_was_reset("kwh"))
@@ -100,7 +101,7 @@ def compare_power_with_energy(
             F.sum(F.col("kwh") - F.col("previous_kwh")).alias("metered_kwh"),
             F.sum(F.col("kw") * elapsed_seconds(start, end) / HOUR).alias("integrated_kwh"),
         )
-        .withColumn("ratio", F.when(metered > _LEAST_METERED_KWH, F.col("integrated_kwh") / metered))
+        .withColumn("ratio", ratio)
     )
 
 

@@ -9,7 +9,7 @@ WITH pairs AS (
     WINDOW series AS (PARTITION BY building, device, point_name ORDER BY utc_time)
 ),
 grid AS (
-    SELECT *, unnest(range((t0 // 900000000 + 1) * 900000000, t1, 900000000)) AS t
+    SELECT *, unnest(range((floor(t0 / 9e8)::BIGINT + 1) * 900000000, t1, 900000000)) AS t
     FROM pairs WHERE t1 - t0 <= 7200000000
 )
 SELECT building, device, point_name, utc_time, reading, false AS interpolated

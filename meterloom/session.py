@@ -20,5 +20,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session; without ``master`` the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("meterloom").config(map=RECOMMENDED | dict(settings or {}))
+    chosen = RECOMMENDED | dict(settings or {})
+    builder = SparkSession.builder.appName("meterloom").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

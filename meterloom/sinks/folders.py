@@ -29,12 +29,14 @@ def write_folders(pieces: DataFrame, destination: str, staging: str, receipts: s
     """Write one folder per export, replacing the three files of an equal folder and nothing else.
 
     The rows of an ``export_id`` must follow each other: first the one with its ``head``, then any
-    with the ``text`` of its data lines.
+    with the ``text`` of its data lines. An export without any line has lost its input since it was
+    planned; it is not written and gets no receipt.
     """
     storage.make_folder(receipts)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finished = (_write_folder(rows, destination, staging) for rows in _by_export(batches))
+        outcomes = (_write_folder(rows, destination, staging) for rows in _by_export(batches))
+        finished = (export_id for export_id in outcomes if export_id is not None)
         while export_ids := list(islice(finished, _FOLDERS_PER_RECEIPT)):
             receipt = "".join(f"{export_id}\n" for export_id in export_ids)
             storage.move(_stage(staging, [receipt.encode()]), f"{receipts}/{uuid.uuid4().hex}.txt")
@@ -44,11 +46,10 @@ def write_folders(pieces: DataFrame, destination: str, staging: str, receipts: s
     written.write.format("noop").mode("append").save()
 
 
-def read_receipts(spark: SparkSession, receipts: str) -> DataFrame | None:
-    """The ``export_id`` of every folder that ``write_folders`` finished; None before the first."""
-    if not storage.children(receipts):
-        return None
-    return spark.read.schema("export_id bigint").csv(storage.literal_path(receipts))
+def read_receipts(spark: SparkSession, receipts: str) -> DataFrame:
+    """The ``export_id`` of every folder that ``write_folders`` has finished."""
+    folders = [storage.literal_path(receipts)] if storage.children(receipts) else []
+    return spark.read.schema("export_id bigint").csv(folders)
 
 
 def write_parts(pieces: DataFrame, staging: str) -> DataFrame:
@@ -69,7 +70,7 @@ def write_parts(pieces: DataFrame, staging: str) -> DataFrame:
 
 
 def _by_export(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
-    """Cut a stream of batches into one stream per export, holding no more than a batch at a time."""
+    """Cut a stream of batches into one stream per export, holding one batch at a time."""
 
     def cut(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         changes = np.flatnonzero(np.diff(batch["export_id"].to_numpy())) + 1
@@ -85,10 +86,14 @@ def _joined_text(rows: pa.RecordBatch) -> pa.Buffer:
     return pc.binary_join(as_one_list, pa.scalar("", texts.type))[0].as_buffer()
 
 
-def _write_folder(rows: Iterator[pa.RecordBatch], destination: str, staging: str) -> int:
+def _write_folder(rows: Iterator[pa.RecordBatch], destination: str, staging: str) -> int | None:
     first = next(rows)
     head = json.loads(first["head"][0].as_py())
-    data = chain([head["header"].encode()], map(_joined_text, chain([first], rows)))
+    texts = filter(len, map(_joined_text, chain([first], rows)))
+    opening = list(islice(texts, 1))
+    if not opening and not head["parts"]:
+        return None
+    data = chain([head["header"].encode()], opening, texts)
     staged = {
         head["stem"] + UNITS_SUFFIX: _stage(staging, [head["units"].encode()]),
         head["stem"] + DATA_SUFFIX: _stage(staging, data, head["parts"]),

@@ -18,8 +18,9 @@ def touched_partitions(changes: DataFrame, partition_by: str | None) -> Column:
     """A filter for the partitions in which ``changes`` has rows; only their dates are collected."""
     if partition_by is None:
         return F.lit(True)
-    (dates,) = changes.agg(F.collect_set(partition_by).cast("array<string>")).first()
-    return F.array_contains(F.split(F.lit(",".join(dates)), ","), F.col(partition_by).cast("string"))
+    date = F.col(partition_by).cast("string")
+    touched = changes.select(partition_by).distinct().select(date).collect()
+    return date.isin([text for (text,) in touched])
 
 
 def with_stored(changes: DataFrame, store: Store, table: Table) -> DataFrame:

@@ -44,7 +44,7 @@ class ExportTree:
         return self._records(DATA_SUFFIX).select("folder", "line_no", F.col("record").alias("line"))
 
     def line_profiles(self) -> DataFrame:
-        """Each data line's ``time_label``, and how many of its values are ``filled`` and ``blank``."""
+        """Each data line's ``time_label`` and its numbers of ``filled`` and ``blank`` values."""
         return self._data_records().select(
             "folder",
             "line_no",
@@ -91,6 +91,6 @@ class ExportTree:
     def _records(self, suffix: str) -> DataFrame:
         uri = F.concat("uri", F.lit("/"), "stem", F.lit(suffix)).alias("uri")
         files = describe_paths(self._folders.select("folder", uri)).where(~F.col("is_directory"))
-        failure = F.raise_error(F.concat_ws(": ", F.lit("Unreadable export"), "folder", "read_error"))
-        line_no = F.when(F.isnull("read_error"), F.col("row_no")).otherwise(failure)
+        failure = F.format_string("Unreadable export: %s: %s", "folder", "read_error")
+        line_no = F.when(F.isnull("read_error"), F.col("row_no")).otherwise(F.raise_error(failure))
         return read_records(files, "folder", self._block_bytes).withColumn("line_no", line_no)

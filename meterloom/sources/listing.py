@@ -44,7 +44,19 @@ def list_directory(spark: SparkSession, directory: str | os.PathLike) -> DataFra
     root = storage.qualify(spark, directory)
     if storage.info(root).type != fs.FileType.Directory:
         raise InputError(f"Not a directory: {directory}")
-    entries = sorted(storage.children(root), key=lambda entry: entry.path)
+    return _as_table(spark, root, sorted(storage.children(root), key=lambda entry: entry.path))
+
+
+def list_file(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
+    """A single file, as ``list_directory`` would list it."""
+    uri = storage.qualify(spark, path)
+    entry = storage.info(uri)
+    if not entry.is_file:
+        raise InputError(f"Not a file: {path}")
+    return _as_table(spark, uri.rpartition("/")[0], [entry])
+
+
+def _as_table(spark: SparkSession, root: str, entries: Sequence[fs.FileInfo]) -> DataFrame:
     names = {
         "file_id": pa.array(range(1, len(entries) + 1), pa.int64()),
         "file_path": pa.array([entry.base_name for entry in entries], pa.string()),
@@ -75,7 +87,7 @@ def input_files(entries: DataFrame) -> DataFrame:
 
 
 def entries_of_paths(files: DataFrame) -> DataFrame:
-    """``file_path`` and ``is_directory`` for a table of relative paths and the folders they imply."""
+    """``file_path`` and ``is_directory`` of relative paths and of the folders that they imply."""
     steps = F.size(F.split("file_path", "/"))
     return (
         files.select("file_path", F.explode(F.sequence(F.lit(1), steps)).alias("depth"))
@@ -86,7 +98,7 @@ def entries_of_paths(files: DataFrame) -> DataFrame:
 
 
 def find_requested(requests: DataFrame, root: str | None) -> DataFrame:
-    """Look up each distinct requested path: as it stands, or strictly inside a qualified ``root``."""
+    """Look up each distinct requested path, as it stands or else strictly inside ``root``."""
     path = F.col("file_path")
     paths = requests.select(F.trim(path).alias("file_path")).where(path != "").distinct()
     if root is None:
@@ -117,7 +129,8 @@ def judge_requests(requests: DataFrame, entries: DataFrame) -> DataFrame:
 
 def measure_files(files: DataFrame) -> tuple[int, int]:
     """How many tasks should read these files, and the size of the largest."""
-    count, total, largest = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).first()
+    size = F.col("size_bytes")
+    count, total, largest = files.agg(F.count("*"), F.sum(size), F.max(size)).first()
     by_volume = ((total or 0) + count * _BYTES_TO_OPEN_A_FILE) // _BYTES_PER_TASK
     cores = files.sparkSession.sparkContext.defaultParallelism
     return (max(cores, by_volume), largest) if count else (1, 0)

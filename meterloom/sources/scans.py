@@ -22,7 +22,8 @@ LEFT_OUT = Table("left_out", "file_path string, reason string")
 def list_inputs(spark: SparkSession, directory: str | os.PathLike) -> DataFrame:
     """The files that a run over the directory would process, with their ``file_order`` from 1."""
     files = input_files(list_directory(spark, directory))
-    return number_rows(files.select("file_path", "file_format", "size_bytes"), ["file_path"], "file_order")
+    described = files.select("file_path", "file_format", "size_bytes")
+    return number_rows(described, ["file_path"], "file_order")
 
 
 def scan_files(
@@ -50,11 +51,13 @@ def scan_files(
 
 
 def scan_csv(directory: str | os.PathLike, report: Store, options: Options = DEFAULTS) -> DataFrame:
-    """``scan_files`` for CSV files only. Empty fields are null; tokens such as ``N/A`` stay text."""
+    """``scan_files`` for CSV only. Empty fields are null; tokens such as ``N/A`` stay text."""
     return scan_files(directory, report, ["csv"], options)
 
 
-def scan_excel(directory: str | os.PathLike, report: Store, options: Options = DEFAULTS) -> DataFrame:
+def scan_excel(
+    directory: str | os.PathLike, report: Store, options: Options = DEFAULTS
+) -> DataFrame:
     """``scan_files`` for workbooks only, whose cells are typed.
 
     Null tokens become null, and the value becomes ``reading``, whether it was a number cell, a

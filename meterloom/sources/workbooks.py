@@ -44,13 +44,10 @@ def read_workbooks(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     filled = files.where(F.col("size_bytes") > 0)
     tasks, _ = measure_files(filled)
     cells = ", ".join(f"{name} string" for name in columns.values())
-    return (
-        filled.select("file_id", "uri")
-        .repartition(tasks, "uri")
-        .mapInArrow(
-            partial(_read_files, columns=dict(columns)),
-            f"file_id bigint, row_no bigint, {cells}, header_names array<string>, read_error string",
-        )
+    spread = filled.select("file_id", "uri").repartition(tasks)
+    return spread.mapInArrow(
+        partial(_read_files, columns=dict(columns)),
+        f"file_id bigint, row_no bigint, {cells}, header_names array<string>, read_error string",
     )
 
 
@@ -77,12 +74,13 @@ def _read_file(uri: str, columns: dict) -> Iterator[dict]:
             workbook = _Workbook(file.read())
         for number, cells in workbook.rows():
             if positions is None:
-                header = cells if number == 1 else {}
+                header = cells if number == 1 else {1: None}
                 first_at = {name: at for at, name in sorted(header.items(), reverse=True)}
                 positions = {columns[name]: first_at[name] for name in columns if name in first_at}
-                yield {"row_no": 0, "header_names": [name or "" for name in header.values()] or [""]}
+                yield {"row_no": 0, "header_names": [name or "" for name in header.values()]}
             if number > 1:
-                yield {"row_no": number - 1} | {name: cells.get(at) for name, at in positions.items()}
+                picked = {name: cells.get(at) for name, at in positions.items()}
+                yield {"row_no": number - 1, **picked}
     except _BROKEN as error:
         yield {"read_error": f"Not a readable Office Open XML workbook: {error}"}
 

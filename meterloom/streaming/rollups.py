@@ -35,10 +35,11 @@ def _plus_stored(name: str) -> Column:
 
 def wide_table(points: Mapping[str, str] = MAIN_POINTS) -> Table:
     """The table that ``start_wide_rows`` keeps: each point's mean, and its sum and count."""
-    values = "".join(f"{name} double, {name}_sum double, {name}_rows bigint, " for name in points.values())
+    values = [f"{name} double, {name}_sum double, {name}_rows bigint" for name in points.values()]
     return Table(
         "wide",
-        f"building string, device string, utc_time timestamp_ntz, {values}source_rows bigint, {WEEK} date",
+        f"building string, device string, utc_time timestamp_ntz, {', '.join(values)}, "
+        f"source_rows bigint, {WEEK} date",
         partition_by=WEEK,
         key=(*DEVICE, "utc_time"),
     )
@@ -60,7 +61,8 @@ def start_wide_rows(
     means = {name: F.try_divide(f"{name}_sum", f"{name}_rows") for name in points.values()}
 
     def changes_of(batch: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
-        wide = batch.groupBy(*DEVICE, "wall_time").agg(*[totals[name].alias(name) for name in totals])
+        by_time = batch.groupBy(*DEVICE, "wall_time")
+        wide = by_time.agg(*[total.alias(name) for name, total in totals.items()])
         additions = keep(with_week(keep_timed(wide, clock), F.col("utc_time")))
         merged = {name: _plus_stored(name) for name in totals}
         return {table: with_stored(additions, store, table).withColumns(merged).withColumns(means)}

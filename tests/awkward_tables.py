@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -12,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from meterloom.sources.tables import SCHEMAS
 
-SPRING, AUTUMN, MONTH_END = datetime(2024, 3, 8, 20), datetime(2024, 11, 2, 20), datetime(2024, 6, 29)
+SPRING, AUTUMN, MONTH_END = datetime(2024, 3, 8, 20), datetime(
+    2024, 11, 2, 20
+), datetime(2024, 6, 29)
 DEVICES = {
     ("A", "B_m"): SPRING,
     ("A_B", "m"): SPRING,
@@ -31,52 +34,74 @@ GOOD_VALUES = [
 MISSING = [None, "", "NA", "#N/A N/A", "null", "-nan"]
 FAULTS = [
     ("value_text", ["68F", "0x1A", "1d", "5\n", "none", " ", "１２", "1e", "."]),
-    ("time_text", ["2024-02-30", "2024-06-01T24:00", "2024-6-1", " 2024-06-01", "2024-06-01Z", "0000-01-01"]),
+    (
+        "time_text",
+        ["2024-02-30", "2024-06-01T24:00", "2024-6-1", " 2024-06-01", "2024-06-01Z", "0000-01-01"],
+    ),
     ("time_text", ["2024-06-01T00:00Z", "20240601T000000+0530", "2024-06-01 00:00:00.5-07"]),
     ("time_text", ["2024-03-10T02:00:00", "2023-03-12 02:59:59.999999999"]),
 ]
 
 
+def _times(start: datetime, chance: random.Random) -> list[datetime]:
+    """Times on and off the grid, with steps on either side of each threshold and one long pause."""
+    times = [start]
+    while len(times) < 330:
+        time = times[-1] + timedelta(seconds=chance.choice(STEPS_IN_SECONDS))
+        on_grid = time + (datetime.min - time) % timedelta(minutes=15)
+        pause = timedelta(days=2 if len(times) == 300 else 0)
+        times.append((on_grid if chance.random() < 0.5 else time) + pause)
+    return times
+
+
+def _values(point: str, times: list[datetime], chance: random.Random) -> Iterator[float]:
+    """Values that stick and spike, or for a counter rise, dip and reset."""
+    value, stuck = 1000.0, 0
+    for time in times:
+        stuck = stuck - 1 if stuck else chance.choice([0] * 40 + [6, 7, 8, 70])
+        if point in ("kWh", "WaterFlowTotal") and not stuck:
+            value = chance.choice([value + 4.5] * 30 + [value / 2, value / 4, value - 1])
+        elif not stuck:
+            value = round(chance.gauss(50 + time.hour, 2), 2)
+            value *= chance.choice([1] * 60 + [0, -9, 30])
+        yield value
+
+
 def _feed(chance: random.Random) -> list[dict]:
+    """Each reading may be lost, corrected, repeated, late or lack a column."""
     rows = []
     for (building, device), start in DEVICES.items():
-        times = [start]
-        while len(times) < 330:
-            time = times[-1] + timedelta(seconds=chance.choice(STEPS_IN_SECONDS))
-            on_grid = time + (datetime.min - time) % timedelta(minutes=15)
-            pause = timedelta(days=2 if len(times) == 300 else 0)
-            times.append((on_grid if chance.random() < 0.5 else time) + pause)
+        all_times = _times(start, chance)
         for point in POINTS + chance.sample(ODD_POINTS, 3):
-            value, stuck = 1000.0, 0
-            for time in times if point in POINTS else times[: chance.choice([1, 30])]:
-                stuck = stuck - 1 if stuck else chance.choice([0] * 40 + [6, 7, 8, 70])
-                if point in ("kWh", "WaterFlowTotal") and not stuck:
-                    value = chance.choice([value + 4.5] * 30 + [value / 2, value / 4, value - 1])
-                elif not stuck:
-                    value = round(chance.gauss(50 + time.hour, 2), 2) * chance.choice([1] * 60 + [0, -9, 30])
+            times = all_times if point in POINTS else all_times[: chance.choice([1, 30])]
+            for time, value in zip(times, _values(point, times, chance)):
                 for _ in range(chance.choice([0] + [1] * 12 + [2])):
                     row = {
-                        "reading_id": len(rows),
                         "building": building,
                         "device": device,
                         "wall_time": time,
                         "point_name": point,
                         "reading": chance.choice([value] * 60 + [value + 1, math.nan, math.inf]),
-                        "received_at": time + timedelta(hours=chance.choice([9] * 9 + [31.25, 32.25, 900])),
                     }
+                    delay = timedelta(hours=chance.choice([9] * 9 + [31.25, 32.25, 900]))
                     if chance.random() < 0.02:
-                        row[chance.choice(["building", "device", "wall_time", "point_name", "reading"])] = None
+                        row[chance.choice(list(row))] = None
+                    row |= {"reading_id": len(rows), "received_at": time + delay}
                     rows += [row] * chance.choice([1] * 12 + [3])
     chance.shuffle(rows)
     return rows
 
 
 def _spell(time: datetime, chance: random.Random) -> str:
-    spellings = [time.isoformat(), time.isoformat(" "), time.isoformat(timespec="microseconds") + "999"]
+    spellings = [
+        time.isoformat(), time.isoformat(" "), time.isoformat(timespec="microseconds") + "999"
+    ]
     if not time.microsecond:
         spellings.append(time.strftime("%Y%m%dT%H%M%S"))
     if time.time() == datetime.min.time():
-        spellings += [time.strftime("%Y-%m-%d"), time.strftime("%Y%m%d"), time.strftime("%Y-%m-%dT%H:%M")]
+        spellings += [
+            time.strftime("%Y-%m-%d"), time.strftime("%Y%m%d"), time.strftime("%Y-%m-%dT%H:%M")
+        ]
     return chance.choice(spellings)
 
 
@@ -86,9 +111,8 @@ def _file(feed: list[dict], chance: random.Random) -> list[dict]:
     for key in chance.sample(list(DEVICES), chance.choice([1, 1, 2])):
         first = DEVICES[key] + timedelta(hours=chance.choice([0, 0, 26, 60, 110]))
         last = first + timedelta(hours=chance.choice([1, 8, 30]))
-        for reading in feed:
-            if (reading["building"], reading["device"]) != key or not first <= reading["wall_time"] <= last:
-                continue
+        own = (row for row in feed if (row["building"], row["device"]) == key)
+        for reading in (row for row in own if first <= row["wall_time"] <= last):
             time = reading["wall_time"] + shift
             if (time.date(), time.hour) == (date(2024, 3, 10), 2) or chance.random() < 0.4:
                 continue
@@ -109,7 +133,11 @@ def _staged(feed: list[dict], chance: random.Random) -> dict[int, list[dict]]:
 
     def row(building="A", device="B_m", time="2024-01-31T23:45", point="kW", value="1") -> dict:
         return {
-            "building": building, "device": device, "time_text": time, "point_name": point, "value_text": value,
+            "building": building,
+            "device": device,
+            "time_text": time,
+            "point_name": point,
+            "value_text": value,
         }
 
     files += [[row(), row() | {cell: text}] for cell, texts in FAULTS for text in texts]
@@ -134,7 +162,12 @@ def _register() -> list[dict]:
     names = [*list(DEVICES)[1:], *[("chain", f"link {number}") for number in range(25)]]
     parents = {0: 21, 1: 21, 2: 9, 3: 26, 4: 999, 5: None, 22: 22, 23: 24, 24: 25, 25: 23, 27: 4}
     return [
-        {"device_id": number, "building": building, "device": device, "parent_id": parents.get(number, number - 1)}
+        {
+            "device_id": number,
+            "building": building,
+            "device": device,
+            "parent_id": parents.get(number, number - 1),
+        }
         for number, (building, device) in enumerate(names)
     ]
 
@@ -152,7 +185,9 @@ def write_tables(folder: Path, seed: int = 0) -> None:
     headers = [required] * 12 + [None, [], [None, *required], ["Building", "device", "device"]]
     paths = ["a.csv", "b.XLSX", "c.txt", "d.csv/e.xls", "d.csv/f/g.csv", ".csv", "csv"]
     requests = [*paths, " a.csv ", "A.csv", "d.csv", "d.csv/f", "d.csv/", "./a.csv", "d", " ", None]
-    edits = [("kW", "watts"), ("kW", None), ("PF", "no-units"), ("KW", "a"), ("KW", "b"), (None, "c")]
+    edits = [
+        ("kW", "watts"), ("kW", None), ("PF", "no-units"), ("KW", "a"), ("KW", "b"), (None, "c")
+    ]
     tables = {
         "meter_feed": feed,
         "staged_rows": [
@@ -169,8 +204,12 @@ def write_tables(folder: Path, seed: int = 0) -> None:
             }
             for file_id in [*list(staged)[1:], 1]
         ],
-        "inbox_files": [{"file_path": path, "modified_at": SPRING, "file_bytes": b""} for path in paths],
-        "file_requests": [{"request_id": -number, "file_path": path} for number, path in enumerate(requests)],
+        "inbox_files": [
+            {"file_path": path, "modified_at": SPRING, "file_bytes": b""} for path in paths
+        ],
+        "file_requests": [
+            {"request_id": -number, "file_path": path} for number, path in enumerate(requests)
+        ],
         "unit_overrides": [
             {"override_id": number, "point_name": point, "units": units}
             for number, (point, units) in enumerate(edits)

@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 HEADER = "building,device,timestamp,pointName,value"
-SAMPLES = "building string, device string, point_name string, reading double, utc_time timestamp_ntz"
+SAMPLES = (
+    "building string, device string, point_name string, reading double, utc_time timestamp_ntz"
+)
 MONDAY = datetime(2024, 6, 3, 7)
 
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -25,7 +27,9 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 
 
-def quarter_hourly(device: str, point: str, values: Iterable[float | None], start=MONDAY) -> list[tuple]:
+def quarter_hourly(
+    device: str, point: str, values: Iterable[float | None], start=MONDAY
+) -> list[tuple]:
     """Rows of ``SAMPLES`` in building B; a None leaves its quarter-hour empty."""
     return [
         ("B", device, point, float(value), start + timedelta(minutes=15 * index))
@@ -75,12 +79,15 @@ def workbook(rows: str, shared: str = "", from_1904: bool = False, header: str =
             '<sheets><sheet r:id="first"/><sheet r:id="other"/></sheets></workbook>'
         ),
         "xl/worksheets/sheet1.xml": sheet(f"<row>{text_cells('ignored')}</row>"),
-        "xl/worksheets/sheet2.xml": sheet(f"<row>{header and text_cells(*header.split(','))}</row>{rows}"),
+        "xl/worksheets/sheet2.xml": sheet(
+            f"<row>{header and text_cells(*header.split(','))}</row>{rows}"
+        ),
         "xl/sharedStrings.xml": f"<sst {_MAIN}>{shared}</sst>",
         "xl/styles.xml": (
             f'<styleSheet {_MAIN}><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/>'
             '<numFmt numFmtId="165" formatCode="[Red]0.0 &quot;kWh&quot;"/></numFmts><cellXfs>'
-            '<xf/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>'
+            '<xf/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/>'
+            "</cellXfs></styleSheet>"
         ),
     }
     content = io.BytesIO()

@@ -1,9 +1,7 @@
 """Comparing a Spark result with expected rows, or with a DuckDB statement."""
 
-import io
 import math
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,10 +15,9 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
-def plan_of(table: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain(mode)
-    return printed.getvalue()
+def plan_of(table: DataFrame) -> str:
+    """What ``explain`` prints."""
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 def evaluate(
@@ -47,9 +44,11 @@ def _same(actual, expected) -> bool:
 
 def assert_rows(table: DataFrame, expected: Iterable[tuple]) -> None:
     """The table holds exactly these rows, in any order, with doubles equal up to rounding."""
-    actual, wanted = sorted(rows_of(table), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    actual, wanted = sorted(rows_of(table), key=_sort_key), sorted(
+        map(tuple, expected), key=_sort_key
+    )
     differing = [pair for pair in zip(actual, wanted) if not _same(*pair)]
-    assert not differing, f"{len(differing)} rows differ; the first (actual, expected): {differing[0]}"
+    assert not differing, f"{len(differing)} rows differ; (actual, expected): {differing[0]}"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
 
 

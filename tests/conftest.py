@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with clock changes of its own exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -62,8 +62,13 @@ def sheet_records(content: bytes) -> list[list[str] | None] | None:
     book = archive.read("xl/workbook.xml").decode()
     links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
     first = re.search(r'r:id="(\w+)"', book)[1]
-    sheet = ElementTree.fromstring(archive.read("xl/" + links.find(f"*[@Id='{first}']").get("Target")))
-    shared = ["".join(item.itertext()) for item in ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))]
+    sheet = ElementTree.fromstring(
+        archive.read("xl/" + links.find(f"*[@Id='{first}']").get("Target"))
+    )
+    shared = [
+        "".join(item.itertext())
+        for item in ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
+    ]
     epoch = datetime(1904, 1, 1) if 'date1904="1"' in book else datetime(1899, 12, 30)
     rows = defaultdict(lambda: [""] * 26)
     for cell in sheet.findall(".//{*}c"):
@@ -78,7 +83,9 @@ def sheet_records(content: bytes) -> list[list[str] | None] | None:
 
 def number(text: str | None) -> float | None:
     bare = (text or "").replace(",", "").strip(" ")
-    is_number = re.fullmatch(r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)", bare.lower())
+    is_number = re.fullmatch(
+        r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)", bare.lower()
+    )
     return float(bare) if is_number else None
 
 
@@ -118,11 +125,19 @@ class Upload:
         header = records[0] if records else []
         self.missing = [name for name in REQUIRED_COLUMNS if name not in header]
         self.raw_rows = [
-            Row(row_no, *[(record + [""] * len(header))[header.index(name)] or None for name in REQUIRED_COLUMNS])
+            Row(
+                row_no,
+                *[
+                    (record + [""] * len(header))[header.index(name)] or None
+                    for name in REQUIRED_COLUMNS
+                ],
+            )
             for row_no, record in enumerate([] if self.missing else records[1:], 1)
             if record
         ]
-        self.rows = [Row(*[None if cell in NULL_TOKENS else cell for cell in row]) for row in self.raw_rows]
+        self.rows = [
+            Row(*[None if cell in NULL_TOKENS else cell for cell in row]) for row in self.raw_rows
+        ]
         self.complete = [row for row in self.rows if None not in row]
         self.error = "PARSE_ERROR" if records is None else self._error(header)
 
@@ -183,7 +198,9 @@ def exports_of(uploads: list[Upload]) -> dict[str, Export]:
             stem = re.sub(rb"[^A-Za-z0-9._-]", lambda byte: b"%%%02X" % byte[0][0], name).decode()
             listed = dict.fromkeys(row.point for row in rows)
             units = [(device, point, STANDARD_UNITS.get(point)) for point in listed]
-            folders[f"{stem}_{min(dates)}_{max(dates)}"] = Export(upload.name, building, device, stem, data, units)
+            folders[f"{stem}_{min(dates)}_{max(dates)}"] = Export(
+                upload.name, building, device, stem, data, units
+            )
     return folders
 
 
@@ -193,7 +210,9 @@ def expected_csv_files(uploads: list[Upload]) -> dict[str, str]:
     for folder, export in exports_of(uploads).items():
         units = [("Device Id", "Field Name", "Units"), *export.units]
         for suffix, records in ((".csv", export.data), ("_units.csv", units)):
-            files[f"{folder}/{export.stem}{suffix}"] = "".join(line(record) + "\n" for record in records)
+            files[f"{folder}/{export.stem}{suffix}"] = "".join(
+                line(record) + "\n" for record in records
+            )
     return files
 
 

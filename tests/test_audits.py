@@ -14,7 +14,9 @@ from tests.builders import table
 from tests.comparison import assert_rows, rows_of
 
 READINGS = "building string, device string, point_name string"
-ODD_NAMES = ["", " ", "KW", " kw ", "kW\t", "ｋＷ", "🔋W", "🔌W", "É", "é", "Volts_XY", "x" * 90, "x" * 89 + "y"]
+ODD_NAMES = [
+    "", " ", "KW", " kw ", "kW\t", "ｋＷ", "🔋W", "🔌W", "É", "é", "Volts_XY", "x" * 90, "x" * 89 + "y"
+]
 
 
 def fold(name: str) -> str:
@@ -31,13 +33,19 @@ def distance(one: str, other: str) -> int:
 
 def unknown_names(chance: random.Random) -> list[str]:
     scrambled = ["".join(chance.choices("aAb_é", k=chance.randint(4, 6))) for _ in range(90)]
-    misspelt = [name[:at] + name[at + cut :] for name in STANDARD_UNITS for at, cut in ((1, 1), (2, 3))]
+    misspelt = [
+        name[:at] + name[at + cut :] for name in STANDARD_UNITS for at, cut in ((1, 1), (2, 3))
+    ]
     return sorted(set(scrambled + misspelt + ODD_NAMES) - set(STANDARD_UNITS))
 
 
 def test_suggestions_are_the_nearest_standard_names(spark):
     unknown = unknown_names(random.Random(0))
-    rows = [(*device, name) for name in (*unknown, "kW", None) for device in (("B", "m"), ("B", "m"), ("B", None))]
+    rows = [
+        (*device, name)
+        for name in (*unknown, "kW", None)
+        for device in (("B", "m"), ("B", "m"), ("B", None))
+    ]
     expected = []
     for name in unknown:
         edits, nearest = min((distance(fold(name), fold(known)), known) for known in STANDARD_UNITS)
@@ -56,7 +64,10 @@ def test_families_are_the_chains_of_single_edits(spark):
     rows = [("B", "m", name) for name in (*Counter(counts).elements(), "kW", None)]
     assert_rows(
         names.cluster_names(table(spark, READINGS, rows)),
-        [(name, min(kin, key=lambda member: (-counts[member], member)), len(kin)) for name, kin in families.items()],
+        [
+            (name, min(kin, key=lambda member: (-counts[member], member)), len(kin))
+            for name, kin in families.items()
+        ],
     )
 
 
@@ -69,7 +80,8 @@ def test_quantiles_are_readings_close_to_their_rank(spark, data_dir):
         values, slack = readings.pop(point), 0.002 * count + 1
         assert count == len(values)
         for share, estimate in zip((0.01, 0.5, 0.99), estimates):
-            first, last = bisect.bisect_left(values, estimate) + 1, bisect.bisect_right(values, estimate)
+            first = bisect.bisect_left(values, estimate) + 1
+            last = bisect.bisect_right(values, estimate)
             assert first <= last and first - slack <= share * count <= last + slack
     assert not readings
 
@@ -77,9 +89,10 @@ def test_quantiles_are_readings_close_to_their_rank(spark, data_dir):
 def test_export_sizes_are_within_five_percent(spark, data_dir):
     cells = defaultdict(list)
     usable = usable_feed_rows(read_table(spark, data_dir, "meter_feed"))
-    for building, device, *cell in rows_of(usable.select("building", "device", "wall_time", "point_name")):
+    for building, device, *cell in rows_of(usable.drop("reading_id", "reading", "received_at")):
         cells[building, device].append(tuple(cell))
-    for building, device, count, *estimates in rows_of(queries.approx_export_sizes(spark, data_dir)):
+    sizes = queries.approx_export_sizes(spark, data_dir)
+    for building, device, count, *estimates in rows_of(sizes):
         own = cells.pop((building, device))
         assert count == len(own)
         for estimate, truth in zip(estimates, (len({time for time, _ in own}), len(set(own)))):

@@ -24,7 +24,9 @@ def test_numbers_lose_every_comma_and_their_outer_spaces(spark):
 
 
 def test_java_literals_and_other_texts_are_no_numbers(spark):
-    texts = ["72F", "1d", "0x1p3", "NaN", "5\n", "\t5", "1 000", "１２", ".", "1e", "-", ",", "", None]
+    texts = [
+        "72F", "1d", "0x1p3", "NaN", "5\n", "\t5", "1 000", "１２", ".", "1e", "-", ",", "", None
+    ]
     assert evaluate(spark, parse_number, texts) == [None] * len(texts)
 
 
@@ -34,7 +36,10 @@ def test_numbers_are_written_exactly_as_c_does(spark):
         *(0.0, 100.0, 1e-4, 0.00009999999999996, 9999999999.5, 1e10, 1e22, 1e23, 2.0**63, math.inf),
         *(struct.unpack("d", chance.randbytes(8))[0] for _ in range(20_000)),
         *(round(chance.uniform(0, 10 ** chance.randint(0, 9)), 3) for _ in range(20_000)),
-        *(float(f"{chance.randrange(10**9, 10**10)}5e{chance.randint(-20, 12)}") for _ in range(20_000)),
+        *(
+            float(f"{chance.randrange(10**9, 10**10)}5e{chance.randint(-20, 12)}")
+            for _ in range(20_000)
+        ),
         *(chance.randrange(2**20) / 2 ** chance.randint(1, 16) for _ in range(20_000)),
     ]
     values = [sign * value for value in values if not math.isnan(value) for sign in (1, -1)]

@@ -17,7 +17,7 @@ def test_export_applies_its_settings_and_ends_normally_despite_failures(spark, t
 
 def test_unusable_input_exits_with_one(spark, tmp_path, capsys):
     assert main(["export", "-i", str(tmp_path / "absent.csv")]) == 1
-    assert "NOT_FOUND" in capsys.readouterr().err
+    assert "Not a file" in capsys.readouterr().err
 
 
 def test_check_exports_nothing_and_catching_up_does(spark, tmp_path):

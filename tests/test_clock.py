@@ -41,7 +41,9 @@ def test_texts_become_labels_or_say_why_not(spark):
     texts = table(spark, "time_text string", zip(outcomes))
     label = clock.time_label(F.col("utc_time"), PACIFIC.zone)
     outcome = F.coalesce(label, "clock_status", time_text_status())
-    assert_rows(with_corrected_time(with_wall_time(texts)).select("time_text", outcome), outcomes.items())
+    assert_rows(
+        with_corrected_time(with_wall_time(texts)).select("time_text", outcome), outcomes.items()
+    )
 
 
 @pytest.mark.parametrize(
@@ -70,4 +72,5 @@ def test_rounding_down_ignores_the_session_zone_and_the_epoch(spark):
 
 def test_days_of_clock_changes_are_shorter_and_longer(spark):
     dates = [date(2024, 3, 9), date(2024, 3, 10), date(2024, 11, 3)]
-    assert evaluate(spark, lambda day: clock.hours_in_day(day, PACIFIC.zone), dates, "date") == [24, 23, 25]
+    hours = evaluate(spark, lambda day: clock.hours_in_day(day, PACIFIC.zone), dates, "date")
+    assert hours == [24, 23, 25]

@@ -20,7 +20,10 @@ def test_every_row_gets_its_predecessor_across_empty_buckets(spark, small_tasks)
     chance = random.Random(0)
     expected = []
     for key, size in (("dense", 500), ("sparse", 9), ("lone", 1)):
-        rows = [(at, chance.choice([None, at * 2])) for at in sorted(chance.sample(range(-500, 500), size))]
+        rows = [
+            (at, chance.choice([None, at * 2]))
+            for at in sorted(chance.sample(range(-500, 500), size))
+        ]
         expected += [(key, *row, *before) for row, before in zip(rows, [(None, None), *rows])]
     rows = table(spark, "key string, at int, value int", [row[:3] for row in expected])
     assert_rows(with_previous(rows, ["key"], "at", F.floor(rows.at / 10)), expected)
@@ -39,7 +42,9 @@ def test_medians_are_exact_whatever_the_sketch(spark, accuracy):
         size: [chance.choice([0.0, chance.random(), chance.gauss(0, 9)]) for _ in range(size)]
         for size in (*range(1, 60), 4000, 4001)
     }
-    rows = table(spark, "size_class int, x double", [(size, x) for size in groups for x in groups[size]])
+    rows = table(
+        spark, "size_class int, x double", [(size, x) for size in groups for x in groups[size]]
+    )
     medians = exact_medians(rows.repartition(8), ["size_class"], "x", accuracy)
     assert_rows(medians, [(size, statistics.median(values)) for size, values in groups.items()])
 
@@ -57,13 +62,19 @@ def test_components_of_chains_stars_and_random_links(spark, small_tasks):
     for one, other in links:
         joined = members[one] | members[other]
         members |= dict.fromkeys(joined, joined)
-    components = connected_components(table(spark, "node bigint, peer bigint", [(max(l), min(l)) for l in links]))
-    assert_rows(components, [(node, min(group)) for node, group in members.items() if node != min(group)])
+    components = connected_components(
+        table(spark, "node bigint, peer bigint", [(max(l), min(l)) for l in links])
+    )
+    assert_rows(
+        components, [(node, min(group)) for node, group in members.items() if node != min(group)]
+    )
 
 
 def test_trees_of_any_depth_are_climbed_and_cycles_left_out(spark):
     chance = random.Random(0)
-    parents = {0: None} | {node: max(0, node - chance.choice([1, 1, 1, 5])) for node in range(1, 150)}
+    parents = {0: None} | {
+        node: max(0, node - chance.choice([1, 1, 1, 5])) for node in range(1, 150)
+    }
     cyclic = {200: 200, 201: 202, 202: 203, 203: 201, 204: 203}
 
     def line_of(node: int | None) -> list[int]:
@@ -73,8 +84,12 @@ def test_trees_of_any_depth_are_climbed_and_cycles_left_out(spark):
     for node in parents:
         for ancestor in line_of(node) if node % 3 else []:
             totals[ancestor] += node
-    rows = [(node, parent, node if node % 3 else None) for node, parent in (parents | cyclic).items()]
-    climbed = climb_trees(table(spark, "node bigint, parent bigint, amount bigint", rows), ["amount"])
+    rows = [
+        (node, parent, node if node % 3 else None) for node, parent in (parents | cyclic).items()
+    ]
+    climbed = climb_trees(
+        table(spark, "node bigint, parent bigint, amount bigint", rows), ["amount"]
+    )
     assert_rows(climbed, [(node, 0, len(line_of(node)) - 1, totals.get(node)) for node in parents])
 
 
@@ -85,7 +100,9 @@ def test_clipping_goes_on_until_no_outlier_is_left(spark, task_samples):
         "lone": [5.0],
         "constant": [1e7 + 0.1] * 80,
         "skewed": [chance.lognormvariate(0, 0.6) for _ in range(300)],
-        "layered": [chance.gauss(0, 1) for _ in range(100)] + [(-10.0) ** power for power in range(2, 7)],
+        "layered": [chance.gauss(0, 1) for _ in range(100)] + [
+            (-10.0) ** power for power in range(2, 7)
+        ],
     }
     expected = []
     for name, values in series.items():
@@ -95,7 +112,19 @@ def test_clipping_goes_on_until_no_outlier_is_left(spark, task_samples):
             if all(abs(value - mean) <= reach for value in kept):
                 break
             kept, passes = [value for value in kept if abs(value - mean) <= reach], passes + 1
-        expected.append(("B", name, "kW", len(kept), len(values) - len(kept), passes, mean, min(kept), max(kept)))
+        expected.append(
+            (
+                "B",
+                name,
+                "kW",
+                len(kept),
+                len(values) - len(kept),
+                passes,
+                mean,
+                min(kept),
+                max(kept),
+            )
+        )
     rows = [row for name, values in series.items() for row in quarter_hourly(name, "kW", values)]
     assert_rows(clip_outliers(table(spark, SAMPLES, rows), task_samples=task_samples), expected)
 

@@ -66,7 +66,7 @@ def test_a_device_gets_its_data_units_and_log(spark, tmp_path):
             '"m1","kW","kilowatts"\n"m1","PF","no-units"\n"m1","fan.speed",""\n"m1","KW",""\n'
         ),
         f"{folder}/{LOG_NAME}": (
-            f"INFO: Input File Path: {tmp_path}/in.csv\n"
+            "INFO: Input File Path: in.csv\n"
             "INFO: Action Performed: Pivoting and Timestamp Formatting\n"
             f"INFO: Output File Path: {folder}/B1_m1.csv, Date Range: 2025-01-15 to 2025-02-01\n"
             f"INFO: Output Unit File Path: {folder}/B1_m1_units.csv\n"
@@ -91,7 +91,9 @@ def test_a_damaged_file_writes_nothing_and_stops_no_other(spark, tmp_path):
         "x.csv": (csv_file(reading("a"), reading("b", time="01/15/2025")), "BAD_TIMESTAMP"),
         "zoned.csv": (csv_file(reading("a", time="2025-01-15T00:00:00Z")), "ZONED_TIMESTAMP"),
         "spring.csv": (csv_file(reading("a", time="2025-03-09T02:30")), "NONEXISTENT_TIME"),
-        "autumn.csv": (csv_file(reading("a"), reading("b", time="2025-11-02T01:30")), "NO_VALID_TIMESTAMP"),
+        "autumn.csv": (
+            csv_file(reading("a"), reading("b", time="2025-11-02T01:30")), "NO_VALID_TIMESTAMP"
+        ),
     }
     sound = {
         "_hidden [1].csv": csv_file(reading("007"), "../x,/,2025-01-15,kW,1"),
@@ -104,7 +106,9 @@ def test_a_damaged_file_writes_nothing_and_stops_no_other(spark, tmp_path):
         "notes.txt": csv_file(reading("text")),
         "sub/inner.csv": csv_file(reading("inner")),
     }
-    inbox = lay_out(tmp_path / "in", sound | others | {name: case[0] for name, case in damaged.items()})
+    inbox = lay_out(
+        tmp_path / "in", sound | others | {name: case[0] for name, case in damaged.items()}
+    )
 
     run = export.export_directory(spark, inbox, tmp_path / "new [é]" / "out")
 
@@ -113,10 +117,8 @@ def test_a_damaged_file_writes_nothing_and_stops_no_other(spark, tmp_path):
     assert written.pop(f"B_book_{DAY}/B_book_units.csv")
     assert written == expected_csv_files([Upload(*file) for file in sorted(sound.items())])
     assert written[f"B_a_{DAY}/B_a.csv"] == written[f"A_B_C_{DAY}/A_B_C.csv"] == data_file("2")
-    assert_rows(
-        run.status().select("file_name", "error_code"),
-        [(name, case[1]) for name, case in damaged.items()] + [(name, None) for name in (*sound, "book.xlsx")],
-    )
+    codes = dict.fromkeys([*sound, "book.xlsx"]) | {name: case[1] for name, case in damaged.items()}
+    assert_rows(run.status().select("file_name", "error_code"), codes.items())
     totals = [("total", "", 19), ("successful", "", 5), ("failed", "", 14)]
     assert_rows(run.summary().drop("reason"), totals + [("failure", name, 1) for name in damaged])
 
@@ -142,9 +144,15 @@ def test_awkward_files_export_as_one_by_one(spark, awkward_dir, tmp_path, option
 
 
 def test_only_list_order_decides_and_refused_paths_are_reported(spark, tmp_path):
-    files = {"sub/z.csv": csv_file(reading("a", "1")), "a.csv": csv_file(reading("a", "2")), "n.txt": b""}
+    files = {
+        "sub/z.csv": csv_file(reading("a", "1")), "a.csv": csv_file(reading("a", "2")), "n.txt": b""
+    }
     verdicts = {
-        "": "BLANK", "sub/z.csv": None, " a.csv ": None, "sub/z.csv ": "REPEATED", "sub": "DIRECTORY",
+        "": "BLANK",
+        "sub/z.csv": None,
+        " a.csv ": None,
+        "sub/z.csv ": "REPEATED",
+        "sub": "DIRECTORY",
         "A.csv": "NOT_FOUND", "sub/../a.csv": "NOT_FOUND", "a.csv/b.csv": "NOT_FOUND",
         "x" * 300: "NOT_FOUND", "\0.csv": "NOT_FOUND", "n.txt": "UNSUPPORTED_FORMAT",
     }
@@ -156,9 +164,24 @@ def test_only_list_order_decides_and_refused_paths_are_reported(spark, tmp_path)
     assert_rows(run.refused().select("request_id", "verdict"), refused)
 
 
+def test_two_spellings_of_a_path_are_a_repeat(spark, tmp_path):
+    lay_out(tmp_path, {"a.csv": csv_file(reading("a"))})
+    run = export.export_files(spark, [tmp_path / "a.csv", f"{tmp_path}/./a.csv"])
+    assert_rows(run.refused(), [(2, f"{tmp_path}/a.csv", "REPEATED")])
+    assert_rows(run.plan().select("file_name"), [(f"{tmp_path}/a.csv",)])
+
+
+def test_a_list_of_only_bad_paths_ends_normally(spark, tmp_path):
+    run = export.export_files(spark, [tmp_path / "absent.csv"], tmp_path)
+    assert_rows(run.refused().select("verdict"), [("NOT_FOUND",)])
+    assert run.is_finished() and written_files(tmp_path) == {}
+
+
 @pytest.mark.parametrize("name", ["absent.csv", "folder.csv", "notes.txt"])
 def test_what_is_no_input_file_is_refused(spark, tmp_path, name):
-    lay_out(tmp_path, {"folder.csv/a.csv": csv_file(reading("a")), "notes.txt": csv_file(reading("a"))})
+    lay_out(
+        tmp_path, {"folder.csv/a.csv": csv_file(reading("a")), "notes.txt": csv_file(reading("a"))}
+    )
     with pytest.raises(InputError):
         export.export_file(spark, tmp_path / name)
     with pytest.raises(InputError):
@@ -173,7 +196,9 @@ def test_a_second_run_replaces_equal_folders_and_touches_nothing_else(spark, tmp
     lay_out(out, {f"B_a_{DAY}/notes.txt": b"mine", f"mine_{DAY}/notes.txt": b"mine"})
     before = modification_times(out)
 
-    export.export_directory(spark, lay_out(tmp_path / "second", {"2.csv": csv_file(reading("a", "5"))}), out)
+    export.export_directory(
+        spark, lay_out(tmp_path / "second", {"2.csv": csv_file(reading("a", "5"))}), out
+    )
 
     changed = {name for name, time in modification_times(out).items() if time != before.pop(name)}
     assert changed == {f"B_a_{DAY}/{name}" for name in ("B_a.csv", "B_a_units.csv", LOG_NAME)}
@@ -189,7 +214,7 @@ def test_a_paused_run_goes_on_without_repeating_work(spark, tmp_path):
     delivery = Delivery(table(spark, SCHEMAS["staged_rows"], rows))
     paused = ExportRun(spark, tmp_path, "january")
     export.plan_delivery(delivery, paused)
-    export.publish_delivery(delivery, paused, stop_after=2)
+    export.publish_delivery(delivery, paused, pause_at=0.4)
     early = modification_times(tmp_path)
     assert (len(early), paused.pending().count(), paused.is_finished()) == (2 * 3, 3, False)
 
@@ -218,6 +243,19 @@ def test_a_run_that_failed_midway_can_be_resumed(spark, tmp_path):
     assert written_files(out, "*/*.csv") == expected
 
 
+def test_input_that_is_gone_on_resuming_leaves_no_empty_export(spark, tmp_path):
+    rows = [(number, 1, "B", f"m{number}", "2025-01-15", "kW", "1") for number in range(2)]
+    delivered = table(spark, SCHEMAS["staged_rows"], rows)
+    run = ExportRun(spark, tmp_path)
+    export.plan_delivery(Delivery(delivered), run)
+
+    export.publish_delivery(Delivery(delivered.where("file_id = 0")), run)
+
+    assert len(written_files(tmp_path)) == 3
+    assert_rows(run.pending().select("device"), [("m1",)])
+    assert_rows(run.audit().select("folder").distinct(), [(f"B_m0_{DAY}",)])
+
+
 @pytest.mark.parametrize("large_export_bytes", [1, 1 << 20], ids=["in ranges", "whole"])
 def test_tasks_that_die_midway_leave_no_trace(spark, tmp_path, monkeypatch, large_export_bytes):
     move = storage.move
@@ -228,7 +266,9 @@ def test_tasks_that_die_midway_leave_no_trace(spark, tmp_path, monkeypatch, larg
             os._exit(1)
 
     monkeypatch.setattr(storage, "move", move_then_die)
-    content = csv_file(*[reading(name, time=f"2025-01-1{day}") for name in "abc" for day in range(9)])
+    content = csv_file(
+        *[reading(name, time=f"2025-01-1{day}") for name in "abc" for day in range(9)]
+    )
     options = Options(large_export_bytes=large_export_bytes)
 
     export.export_directory(spark, lay_out(tmp_path, {"a.csv": content}), options=options)
@@ -246,13 +286,17 @@ def test_zone_shift_null_tokens_and_units_can_be_changed(spark, tmp_path):
 
     assert written_files(tmp_path, "*/*.csv") == {
         f"NA_m_{DAY}/NA_m.csv": '"timestamp","flow"\n"2025-01-15 00:00:00+05:30","1"\n',
-        f"NA_m_{DAY}/NA_m_units.csv": '"Device Id","Field Name","Units"\n"m","flow","pints, ""imperial"""\n',
+        f"NA_m_{DAY}/NA_m_units.csv": (
+            '"Device Id","Field Name","Units"\n"m","flow","pints, ""imperial"""\n'
+        ),
     }
     assert run.audit().where("severity = 'WARNING'").isEmpty()
 
 
 def test_names_too_long_for_a_file_system_are_shortened_but_stay_apart(spark, tmp_path):
-    rows = [(1, number, "B", "é" * 200 + str(number), "2025-01-15", "kW", "1") for number in range(2)]
+    rows = [
+        (1, number, "B", "é" * 200 + str(number), "2025-01-15", "kW", "1") for number in range(2)
+    ]
     export.export_delivery(Delivery(table(spark, SCHEMAS["staged_rows"], rows)), tmp_path)
     assert_rows(take_inventory(spark, tmp_path).select("device"), [(row[3],) for row in rows])
 
@@ -267,14 +311,21 @@ def test_a_table_is_exported_by_its_own_column_names(spark, tmp_path):
         (7, None, datetime(2025, 1, 16), "PF", "1"),
         (7, "untimed", datetime(2025, 11, 2, 1, 30), "kW", "1"),
     ]
-    readings = table(spark, "`site.id` int, meter string, at timestamp_ntz, tag string, v string", rows)
+    readings = table(
+        spark, "`site.id` int, meter string, at timestamp_ntz, tag string, v string", rows
+    )
 
-    run = export.export_table(readings, export.TableColumns("site.id", "meter", "at", "tag", "v"), tmp_path)
+    run = export.export_table(
+        readings, export.TableColumns("site.id", "meter", "at", "tag", "v"), tmp_path
+    )
 
     written = written_files(tmp_path)
     assert len(written) == 3
-    assert written[f"7_m_{DAY}/7_m.csv"] == data_file("1.5") + '"2025-01-15 00:15:00.500000-08:00","1000"\n'
-    assert_rows(run.set_aside().select("reason"), zip(["NONEXISTENT_TIME", "INFINITE_VALUE", "MISSING_KEY"]))
+    later_line = '"2025-01-15 00:15:00.500000-08:00","1000"\n'
+    assert written[f"7_m_{DAY}/7_m.csv"] == data_file("1.5") + later_line
+    assert_rows(
+        run.set_aside().select("reason"), zip(["NONEXISTENT_TIME", "INFINITE_VALUE", "MISSING_KEY"])
+    )
     with pytest.raises(InputError, match="lacks"):
         export.export_table(readings, export.TableColumns(), tmp_path)
 

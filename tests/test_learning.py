@@ -1,4 +1,4 @@
-"""The learning jobs: held-out accuracy on realistic tables, and made-up cases with known answers."""
+"""The learning jobs: held-out accuracy on realistic tables, and cases with planted answers."""
 
 import math
 import random
@@ -61,9 +61,15 @@ def test_without_verdicts_every_day_scores_one_half(spark, awkward_dir):
 
 def test_load_shapes_match_their_profiles_and_explain_them(spark, data_dir):
     hours = defaultdict(lambda: defaultdict(list))
-    for building, device, _, load, time in rows_of(feed_samples(read_table(spark, data_dir, "meter_feed"), ["kW"])):
+    for building, device, _, load, time in rows_of(
+        feed_samples(read_table(spark, data_dir, "meter_feed"), ["kW"])
+    ):
         hours[building, device][time.replace(tzinfo=UTC).astimezone(PACIFIC).hour].append(load)
-    medians = {key: np.array([np.median(own[hour]) for hour in range(24)]) for key, own in hours.items() if len(own) == 24}
+    medians = {
+        key: np.array([np.median(own[hour]) for hour in range(24)])
+        for key, own in hours.items()
+        if len(own) == 24
+    }
     profiles = {key: values / values.mean() for key, values in medians.items() if values.mean() > 0}
 
     result = queries.learn_load_shapes(spark, data_dir)
@@ -71,27 +77,40 @@ def test_load_shapes_match_their_profiles_and_explain_them(spark, data_dir):
     groups = {(building, device): group for building, device, _, group, _ in rows_of(result)}
     assert set(groups.values()) <= {0, 1, 2, 3}
     distances = {
-        key: np.linalg.norm(own - np.mean([profiles[peer] for peer in groups if groups[peer] == groups[key]], 0))
+        key: np.linalg.norm(
+            own - np.mean([profiles[peer] for peer in groups if groups[peer] == groups[key]], 0)
+        )
         for key, own in profiles.items()
     }
-    assert_rows(result, [(*key, own.max(), groups[key], distances[key]) for key, own in profiles.items()])
+    assert_rows(
+        result, [(*key, own.max(), groups[key], distances[key]) for key, own in profiles.items()]
+    )
     overall = np.var(list(profiles.values()), 0).sum() * len(profiles)
     assert sum(distance**2 for distance in distances.values()) <= overall / 2
 
 
-def test_no_profiles_give_no_groups(spark):
-    assert load_shapes.group_profiles(load_shapes.daily_profiles(table(spark, SAMPLES, []))).isEmpty()
+@pytest.mark.parametrize("seeds", [[], [0, 0, 1]])
+def test_fewer_shapes_than_groups_each_get_their_own(spark, seeds):
+    loads = [
+        quarter_hourly(str(number), "kW", daily_load(1, seed)) for number, seed in enumerate(seeds)
+    ]
+    profiles = load_shapes.daily_profiles(table(spark, SAMPLES, sum(loads, [])))
+    assert_rows(load_shapes.group_profiles(profiles).select("distance"), [(0.0,)] * len(seeds))
 
 
 def test_the_temperature_slope_equals_full_least_squares(spark):
     chance = np.random.default_rng(0)
     degrees = chance.normal(60, 8, 72)
     load = 1.5 * degrees + np.tile(chance.normal(0, 30, 24), 3) + chance.normal(0, 2, 72)
-    fit, (squares,), *_ = np.linalg.lstsq(np.column_stack([degrees, np.tile(np.eye(24), (3, 1))]), load)
+    fit, (squares,), *_ = np.linalg.lstsq(
+        np.column_stack([degrees, np.tile(np.eye(24), (3, 1))]), load
+    )
     power = table(spark, SAMPLES, quarter_hourly("m", "kW", np.repeat(load, 4)))
 
     def fitted(temperatures):
-        weather = table(spark, SAMPLES, quarter_hourly("w", "Temperature", np.repeat(temperatures, 4)))
+        weather = table(
+            spark, SAMPLES, quarter_hourly("w", "Temperature", np.repeat(temperatures, 4))
+        )
         return baselines.fit_temperature_response(power, weather)
 
     assert_rows(fitted(degrees), [("B", "m", 72, fit[0], math.sqrt(squares / 72))])
@@ -99,11 +118,17 @@ def test_the_temperature_slope_equals_full_least_squares(spark):
 
 
 def test_outage_estimates_beat_a_constant_guess_by_far(spark, sample_dir):
-    tested = queries.learn_outage_estimates(spark, sample_dir).where("kind = 'test' AND actual_kw != 0")
+    tested = queries.learn_outage_estimates(spark, sample_dir).where(
+        "kind = 'test' AND actual_kw != 0"
+    )
     power = feed_samples(read_table(spark, sample_dir, "meter_feed"), ["kW"])
     guesses = power.groupBy("building", "device").agg(F.median("reading").alias("guess"))
     count, model, constant = tested.join(guesses, ["building", "device"]).agg(
-        F.count("*"), *[F.median(F.abs(F.col(name) / F.col("actual_kw") - 1)) for name in ("estimated_kw", "guess")]
+        F.count("*"),
+        *[
+            F.median(F.abs(F.col(name) / F.col("actual_kw") - 1))
+            for name in ("estimated_kw", "guess")
+        ],
     ).first()
     assert count >= 1000 and model <= constant / 4
 
@@ -131,7 +156,10 @@ def test_lasting_changes_are_found_and_passing_faults_are_not(spark):
     counter = list(np.cumsum(load) + 500_000)
 
     def altered(values, rule, length=10**6):
-        return [rule(value) if change <= step < change + length else value for step, value in enumerate(values)]
+        return [
+            rule(value) if change <= step < change + length else value
+            for step, value in enumerate(values)
+        ]
 
     series = {
         "watts": altered(load, lambda value: value * 1000),
@@ -150,7 +178,10 @@ def test_lasting_changes_are_found_and_passing_faults_are_not(spark):
     found = changes.find_lasting_changes(table(spark, SAMPLES, rows))
 
     kinds = {"watts": "scale", "halved": "scale", "offset": "level", "swapped": "counter_reset"}
-    assert_rows(found.select("device", "kind", "change_time"), [(*kind, at(change)) for kind in kinds.items()])
+    assert_rows(
+        found.select("device", "kind", "change_time"),
+        [(*kind, at(change)) for kind in kinds.items()],
+    )
     factors = dict(rows_of(found.where("kind = 'scale'").select("device", "factor")))
     assert factors == pytest.approx({"watts": 1000, "halved": 0.5}, rel=0.05)
 
@@ -169,8 +200,14 @@ def test_renames_are_traced_to_the_first_identity(spark):
         + part("PNL_2", other, 0, 2) + part("M8", other, 2, 6)
         + part("newcomer", daily_load(6, 3, size=5), 2, 6) + part("PNL_3", daily_load(6, 4), 0, 6)
     )
-    files = usable(part("004", other, 0, 1) + part("pnl-1 ", [1.0], 0, 1) + part("stranger", daily_load(1, 5), 0, 1))
-    register = table(spark, SCHEMAS["devices"], [(1, "B", "PNL_1"), (2, "B", "PNL_2"), (4, "B", "retired")])
+    files = usable(
+        part("004", other, 0, 1) + part("pnl-1 ", [1.0], 0, 1) + part(
+            "stranger", daily_load(1, 5), 0, 1
+        )
+    )
+    register = table(
+        spark, SCHEMAS["devices"], [(1, "B", "PNL_1"), (2, "B", "PNL_2"), (4, "B", "retired")]
+    )
 
     matches = identities.match_identities(feed, files, register)
 
@@ -185,4 +222,6 @@ def test_renames_are_traced_to_the_first_identity(spark):
         ],
     )
     renamed = identities.apply_identities(feed, matches).groupBy("device").count()
-    assert_rows(renamed, [("PNL_1", 6 * DAY), ("PNL_2", 6 * DAY), ("PNL_3", 6 * DAY), ("newcomer", 4 * DAY)])
+    assert_rows(
+        renamed, [("PNL_1", 6 * DAY), ("PNL_2", 6 * DAY), ("PNL_3", 6 * DAY), ("newcomer", 4 * DAY)]
+    )

@@ -24,11 +24,10 @@ def largest_task_share(result) -> float:
 
 
 def test_the_pivot_prunes_its_scan_and_shuffles_once(spark, sample_dir):
-    wide = wide_readings(spark, sample_dir)
-    details = plan_of(wide, "formatted")
-    assert "In(point_name" in re.search("PushedFilters: .*", details)[0]
-    assert "received_at" not in re.search("ReadSchema: .*", details)[0]
-    assert plan_of(wide).count("Exchange") == 1
+    plan = plan_of(wide_readings(spark, sample_dir))
+    assert "In(point_name" in re.search("PushedFilters: .*", plan)[0]
+    assert "received_at" not in re.search("ReadSchema: .*>", plan)[0]
+    assert plan.count("Exchange") == 1
 
 
 def test_cleaning_needs_no_shuffle_and_no_python(spark, sample_dir):
@@ -40,7 +39,9 @@ def test_both_halves_of_a_lag_share_one_scan(spark, sample_dir):
 
 
 def test_the_sample_is_cut_down_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(sample_rows_for_review(spark, sample_dir)))
+    assert re.search(
+        "WindowGroupLimit .* Partial", plan_of(sample_rows_for_review(spark, sample_dir))
+    )
 
 
 def test_a_single_series_spreads_over_all_tasks(spark, small_tasks):
@@ -57,4 +58,6 @@ def test_a_single_group_spreads_over_all_tasks(spark, small_tasks):
 def test_a_hot_key_can_be_split_when_joined_with_an_aggregate(spark, small_tasks):
     rows = spark.range(200_000).withColumn("key", F.expr("if(id % 9 > 0, 0, id)"))
     sizes = rows.groupBy("key").count()
-    assert "skew=true" in final_plan(rows.join(skew_tolerant(sizes), "key").where("id < count / 1e4"))
+    assert "skew=true" in final_plan(
+        rows.join(skew_tolerant(sizes), "key").where("id < count / 1e4")
+    )

@@ -18,7 +18,9 @@ from tests.plain_export import csv_records
 
 
 def random_csv(chance: random.Random) -> bytes:
-    pieces = ["a", "é", "🔋", " ", ",", ",", '"', '""', ',"', '",', "\n", "\r\n", '"\n', "\r", "\\", "\0"]
+    pieces = [
+        "a", "é", "🔋", " ", ",", ",", '"', '""', ',"', '",', "\n", "\r\n", '"\n', "\r", "\\", "\0"
+    ]
     start = chance.choice([b"", codecs.BOM_UTF8]) + chance.choice([b"", b"\n\r\n"])
     header = chance.choice([b"a,b,c,d,e,f,g,h", b'"a\n""b",,,,,,,,,'])
     body = "".join(chance.choices(pieces, k=chance.randrange(60))).encode()
@@ -58,7 +60,9 @@ def test_a_file_that_grows_or_vanishes_after_listing_is_not_half_read(spark, tmp
 
 
 def test_the_manifest_lists_top_level_input_files_by_code_point(spark, tmp_path):
-    files = {"b [1]%20.CSV": b"12", "_a.xls": b"", ".Z:é.xlsx": b"1", "c.txt": b"", "d.csv/e.csv": b""}
+    files = {
+        "b [1]%20.CSV": b"12", "_a.xls": b"", ".Z:é.xlsx": b"1", "c.txt": b"", "d.csv/e.csv": b""
+    }
     assert_rows(
         scans.list_inputs(spark, lay_out(tmp_path, files)),
         [(".Z:é.xlsx", "xlsx", 1, 1), ("_a.xls", "xls", 0, 2), ("b [1]%20.CSV", "csv", 2, 3)],
@@ -74,7 +78,9 @@ def test_an_empty_directory_has_an_empty_manifest_and_an_absent_one_is_refused(s
 def test_columns_bind_by_each_files_own_header(spark, tmp_path):
     files = {
         "plain.csv": csv_file("B,007,t, kW,N/A", "", 'B,""'),
-        "shuffled.csv": csv_file('"1,5",x,p,t,d,B,2', header="value,note,pointName,timestamp,device,building,value"),
+        "shuffled.csv": csv_file(
+            '"1,5",x,p,t,d,B,2', header="value,note,pointName,timestamp,device,building,value"
+        ),
         "ragged.csv": csv_file("B,d,t,p,1", "B,d,t,p,1,extra"),
         "narrow.csv": csv_file("B,t,p", header="building,timestamp,pointName"),
     }
@@ -89,17 +95,24 @@ def test_columns_bind_by_each_files_own_header(spark, tmp_path):
     )
     assert_rows(
         report.read(scans.LEFT_OUT),
-        [("ragged.csv", "Row 2 has more fields than the header"), ("narrow.csv", "The header lacks device, value")],
+        [
+            ("ragged.csv", "Row 2 has more fields than the header"),
+            ("narrow.csv", "The header lacks device, value"),
+        ],
     )
 
 
 def test_workbook_cells_of_every_kind_are_read(spark, tmp_path):
-    shared = "<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>sound</t></rPh></si><si><t>a_x000D_</t></si>"
+    shared = (
+        "<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>sound</t></rPh></si>"
+        "<si><t>a_x000D_</t></si>"
+    )
     rows = (
         '<row><c t="s"><v>0</v></c><c><v>7</v></c><c s="1"><v>45672.5</v></c>'
         '<c t="s"><v>1</v></c><c s="3"><v>5</v></c></row>'
         '<row r="4"/><row r="6"><c r="C6" s="2"><v>45672.000002894</v></c>'
-        f'<c r="D6" t="str"><f>"k"&amp;"W"</f><v>kW</v></c>{text_cells("1,200")}<c r="AA6"><v>1</v></c></row>'
+        '<c r="D6" t="str"><f>"k"&amp;"W"</f><v>kW</v></c>'
+        f'{text_cells("1,200")}<c r="AA6"><v>1</v></c></row>'
         f'<row>{text_cells("NA", " m ")}<c t="d"><v>2025-01-15</v></c><c t="e"><v>#REF!</v></c>'
         "<c><f>1+1</f><v>2</v></c></row>"
         '<row><c r="C8" s="1"><v>1e30</v></c></row>'
@@ -132,11 +145,17 @@ def test_broken_workbooks_are_reported_and_stop_nothing(spark, tmp_path):
         "no header.xlsx": workbook(row, header=""),
     }
     spots = [chance.randrange(len(good)) for _ in range(400)]
-    mangled = {f"mangled {at}.xlsx": good[:at] + chance.randbytes(2) + good[at + 2 :] for at in spots}
+    mangled = {
+        f"mangled {at}.xlsx": good[:at] + chance.randbytes(2) + good[at + 2 :] for at in spots
+    }
     report = Store(spark, tmp_path / "report")
 
-    rows = scans.scan_excel(lay_out(tmp_path / "in", broken | mangled | {"good.xlsx": good}), report)
+    rows = scans.scan_excel(
+        lay_out(tmp_path / "in", broken | mangled | {"good.xlsx": good}), report
+    )
 
     left_out = {name for name, _ in rows_of(report.read(scans.LEFT_OUT))}
     assert set(broken) <= left_out
-    assert_rows(rows, [(name, 1, "B", "d", "t", "p", 1.0) for name in {"good.xlsx", *mangled} - left_out])
+    assert_rows(
+        rows, [(name, 1, "B", "d", "t", "p", 1.0) for name in {"good.xlsx", *mangled} - left_out]
+    )

@@ -51,7 +51,9 @@ def test_compacting_keeps_the_contents_and_retires_old_versions(spark, tmp_path)
 def test_a_failed_commit_changes_no_table_and_can_be_repeated(spark, tmp_path):
     store, good = Store(spark, tmp_path), table(spark, LOG.schema, [("a", 1)])
     with pytest.raises(Exception, match="lost"):
-        store.commit({LOG: good, CURRENT: good.withColumn("value", F.raise_error("lost").cast("int"))}, "one")
+        store.commit(
+            {LOG: good, CURRENT: good.withColumn("value", F.raise_error("lost").cast("int"))}, "one"
+        )
     assert not store.has("one") and store.read(LOG).isEmpty()
     store.commit({LOG: good, CURRENT: good}, "one")
     assert_rows(store.read(LOG), [("a", 1)])
@@ -77,29 +79,42 @@ def test_gating_puts_every_row_of_a_listed_file_on_one_side(spark, awkward_dir,
     errors = dict(rows_of(store.read(gating.FILE_STATUS).select("file_id", "error_code")))
     listed = [row for row in rows_of(rows) if row[0] in errors]
     assert_rows(store.read(gating.PASSED_FILES), [row for row in listed if not errors[row[0]]])
-    assert_rows(store.read(gating.QUARANTINED_FILES), [(*row, errors[row[0]]) for row in listed if errors[row[0]]])
+    assert_rows(
+        store.read(gating.QUARANTINED_FILES),
+        [(*row, errors[row[0]]) for row in listed if errors[row[0]]],
+    )
 
 
 def test_salvaging_passes_good_rows_typed_and_keeps_bad_ones_raw(spark, tmp_path):
-    rows = [(1, 1, "B", "m", "2024-06-30 23:45", "kW", "1,5"), (1, 2, "B", "m", "soon", "kW", "N/A")]
+    rows = [
+        (1, 1, "B", "m", "2024-06-30 23:45", "kW", "1,5"), (1, 2, "B", "m", "soon", "kW", "N/A")
+    ]
     store = Store(spark, tmp_path)
     gating.salvage_rows(table(spark, SCHEMAS["staged_rows"], rows), store)
-    assert_rows(store.read(gating.CLEAN_ROWS), [(1, 1, "B", "m", "kW", datetime(2024, 7, 1, 7), 15.0)])
+    assert_rows(
+        store.read(gating.CLEAN_ROWS), [(1, 1, "B", "m", "kW", datetime(2024, 7, 1, 7), 15.0)]
+    )
     assert_rows(store.read(gating.QUARANTINED_ROWS), [(*rows[1], "MISSING_VALUE")])
 
 
 def test_loading_again_adds_only_new_and_repaired_files(spark, tmp_path):
-    good = csv_file("B,m,2024-06-30 23:45,kW,1", "B,m,20240630T234500,kW,2", "B,m,2024-11-03T01:30,kW,9")
+    good = csv_file(
+        "B,m,2024-06-30 23:45,kW,1", "B,m,20240630T234500,kW,2", "B,m,2024-11-03T01:30,kW,9"
+    )
     inbox = lay_out(tmp_path / "in", {"good.csv": good, "bad.csv": csv_file("B,m,soon,x,4")})
     store = Store(spark, tmp_path / "store")
-    first = ("good.csv", "B", "m", "kW", datetime(2024, 7, 1, 7), date(2024, 7, 1), 1.5, 2, "kilowatts")
+    first = (
+        "good.csv", "B", "m", "kW", datetime(2024, 7, 1, 7), date(2024, 7, 1), 1.5, 2, "kilowatts"
+    )
     for _ in range(2):
         loading.load_directory(inbox, store)
         assert_rows(store.read(loading.READINGS), [first])
         assert store.read(gating.FILE_STATUS).count() == 2
 
     loading.load_directory(lay_out(inbox, {"bad.csv": csv_file("B,m,2024-01-01,x,4")}), store)
-    repaired = ("bad.csv", "B", "m", "x", datetime(2024, 1, 1, 8, 15), date(2024, 1, 1), 4.0, 1, None)
+    repaired = (
+        "bad.csv", "B", "m", "x", datetime(2024, 1, 1, 8, 15), date(2024, 1, 1), 4.0, 1, None
+    )
     assert_rows(store.read(loading.READINGS), [first, repaired])
     assert len(list(tmp_path.glob("store/readings/*/local_date=*"))) == 2
 
@@ -113,7 +128,9 @@ def test_merging_is_idempotent_and_never_lets_an_earlier_file_win(spark, tmp_pat
         history.merge_files(Delivery(table(spark, SCHEMAS["staged_rows"], rows)), store)
 
     store = Store(spark, tmp_path)
-    history.start_history(table(spark, SAMPLES, [("B", "m", "kW", 0.0, at(day)) for day in (1, 10)]), store)
+    history.start_history(
+        table(spark, SAMPLES, [("B", "m", "kW", 0.0, at(day)) for day in (1, 10)]), store
+    )
     for file_id in (2, 3, 3, 1):
         merge(file_id)
 

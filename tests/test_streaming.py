@@ -46,7 +46,9 @@ def play(spark, tmp_path):
         store, landed = Store(spark, tmp_path / "store"), str(tmp_path / "landed")
         for rows in batches:
             table(spark, SCHEMAS["meter_feed"], rows).write.mode("append").parquet(landed)
-            query = start(read_stream(spark, landed, SCHEMAS["meter_feed"]), store, every="0 seconds")
+            query = start(
+                read_stream(spark, landed, SCHEMAS["meter_feed"]), store, every="0 seconds"
+            )
             query.processAllAvailable()
             query.stop()
             forget_that_the_last_batch_ended(tmp_path / "store")
@@ -58,7 +60,9 @@ def play(spark, tmp_path):
 def test_each_reading_id_lands_once_however_late_its_repeat(play):
     ambiguous = (4, "B", "m", datetime(2024, 11, 3, 1, 30), "kW", 1.0, utc(0))
     first = [row(1, 0), row(1, 0), row(2, 0, math.nan), ambiguous]
-    store = play(cleaning.start_cleaning, first, [row(9, WEEKS, point="KW")], [*first, row(3, 0, 2.0)])
+    store = play(
+        cleaning.start_cleaning, first, [row(9, WEEKS, point="KW")], [*first, row(3, 0, 2.0)]
+    )
     assert_rows(
         store.read(cleaning.CLEAN).select("reading_id", "utc_time", "reading", "units"),
         [(1, utc(0), 1.0, "kilowatts"), (3, utc(0), 2.0, "kilowatts"), (9, utc(WEEKS), 1.0, None)],
@@ -88,7 +92,11 @@ def test_lateness_is_judged_by_the_row_and_not_by_its_batch(play):
     )
     assert_rows(
         store.read(rollups.HOURLY).drop("building", "device", "point_name", "sum_reading", WEEK),
-        [(utc(0), 2, 1, 3.0, 2.0, 4.0), (utc(60), 0, 1, None, None, None), (utc(WEEKS), 1, 0, 1.0, 1.0, 1.0)],
+        [
+            (utc(0), 2, 1, 3.0, 2.0, 4.0),
+            (utc(60), 0, 1, None, None, None),
+            (utc(WEEKS), 1, 0, 1.0, 1.0, 1.0),
+        ],
     )
     assert_rows(store.read(rollups.LATE_ROWS).select("reading_id"), [(2,), (5,)])
 
@@ -99,7 +107,9 @@ def test_an_unknown_point_alerts_once(play):
         [row(1, 10, None, "KW"), row(2, 10)],
         [row(3, 0, point="KW"), row(4, 20, point="kW ")],
     )
-    assert_rows(store.read(per_series.ALERTS), [("B", "m", "KW", utc(11)), ("B", "m", "kW ", utc(21))])
+    assert_rows(
+        store.read(per_series.ALERTS), [("B", "m", "KW", utc(11)), ("B", "m", "kW ", utc(21))]
+    )
     assert_rows(
         store.read(per_series.UNKNOWN_SERIES),
         [("B", "m", "KW", utc(1), utc(11), 2), ("B", "m", "kW ", utc(21), utc(21), 1)],
@@ -107,7 +117,11 @@ def test_an_unknown_point_alerts_once(play):
 
 
 def test_an_older_row_never_replaces_the_current_value(play):
-    store = play(per_series.start_current_values, [row(2, 30, 2.0)], [row(9, 15, 9.0), row(3, 30, 3.0), row(1, 30)])
+    store = play(
+        per_series.start_current_values,
+        [row(2, 30, 2.0)],
+        [row(9, 15, 9.0), row(3, 30, 3.0), row(1, 30)],
+    )
     assert_rows(store.read(per_series.CURRENT_VALUES), [("B", "m", "kW", utc(30), 3, 3.0, utc(31))])
 
 
@@ -128,7 +142,9 @@ def test_the_newest_upload_wins_whenever_it_lands(spark, tmp_path):
 
     def land(files: dict[str, tuple[int, str]]) -> None:
         for name, (age, devices) in files.items():
-            lay_out(directory, {name: csv_file(*[f"B,{device},2025-01-15,kW,1" for device in devices])})
+            lay_out(
+                directory, {name: csv_file(*[f"B,{device},2025-01-15,kW,1" for device in devices])}
+            )
             os.utime(directory / name, (10**9 - age, 10**9 - age))
         inbox.announce_uploads(spark, directory, notices)
         arrivals = read_stream(spark, notices, inbox.NOTICE_SCHEMA)
