@@ -137,7 +137,7 @@ class ExportRun:
         """
         if not storage.children(self._receipts):
             return self.plan()
-        return self.plan().join(read_receipts(self.spark, self._receipts), "export_id", "anti")
+        return self.plan().join(read_receipts(self.spark, self._receipts), "export_id", "left_anti")
 
     def audit(self) -> DataFrame:
         """The log messages of all folders; empty until the run has finished."""
@@ -162,7 +162,8 @@ class ExportRun:
             self._write(readings, pending.where(F.col("export_id") <= last), line_key)
             return
         self._write(readings, pending, line_key)
-        written = self.plan().join(read_receipts(self.spark, self._receipts), "export_id", "semi")
+        receipts = read_receipts(self.spark, self._receipts)
+        written = self.plan().join(receipts, "export_id", "left_semi")
         audit = written.select("run_name", "folder", F.inline(rendering.log_messages()))
         closing = {AUDIT: audit, SUMMARY: summarize_run(self.status())}
         self.records.commit(closing, self._finished_label)

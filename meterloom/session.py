@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Telemetry compresses so well that even a small Parquet file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # One export generates more classes than the default cache holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,9 +6,8 @@ each batch of folders a task leaves a receipt, from which a stopped run can tell
 """
 
 import json
-import shutil
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from itertools import chain, groupby, islice, pairwise
 
 import numpy as np
@@ -19,9 +18,7 @@ from pyspark.sql import functions as F
 
 from meterloom import storage
 from meterloom.functions.naming import DATA_SUFFIX, LOG_NAME, UNITS_SUFFIX
-from meterloom.options import MEBIBYTE
 
-_COPY_BUFFER = 8 * MEBIBYTE
 _FOLDERS_PER_RECEIPT = 500
 
 
@@ -38,8 +35,8 @@ def write_folders(pieces: DataFrame, destination: str, staging: str, receipts: s
         outcomes = (_write_folder(rows, destination, staging) for rows in _by_export(batches))
         finished = (export_id for export_id in outcomes if export_id is not None)
         while export_ids := list(islice(finished, _FOLDERS_PER_RECEIPT)):
-            receipt = "".join(f"{export_id}\n" for export_id in export_ids)
-            storage.move(_stage(staging, [receipt.encode()]), f"{receipts}/{uuid.uuid4().hex}.txt")
+            receipt = storage.stage(staging, [b"%d\n" % export_id for export_id in export_ids])
+            storage.move(receipt, f"{receipts}/{uuid.uuid4().hex}.txt")
             yield pa.record_batch({"export_id": export_ids})
 
     written = pieces.select("export_id", "head", "text").mapInArrow(write, "export_id bigint")
@@ -58,7 +55,7 @@ def write_parts(pieces: DataFrame, staging: str) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_export(batches):
             first = next(rows)
-            uri = _stage(staging, map(_joined_text, chain([first], rows)))
+            uri = storage.stage(staging, map(_joined_text, chain([first], rows)))
             yield first.select(["export_id", "range"])[:1].append_column("uri", pa.array([uri]))
 
     return (
@@ -95,22 +92,12 @@ def _write_folder(rows: Iterator[pa.RecordBatch], destination: str, staging: str
         return None
     data = chain([head["header"].encode()], opening, texts)
     staged = {
-        head["stem"] + UNITS_SUFFIX: _stage(staging, [head["units"].encode()]),
-        head["stem"] + DATA_SUFFIX: _stage(staging, data, head["parts"]),
-        LOG_NAME: _stage(staging, [head["log"].encode()]),
+        head["stem"] + UNITS_SUFFIX: storage.stage(staging, [head["units"].encode()]),
+        head["stem"] + DATA_SUFFIX: storage.stage(staging, data, head["parts"]),
+        LOG_NAME: storage.stage(staging, [head["log"].encode()]),
     }
     folder = f"{destination}/{head['folder']}"
     storage.make_folder(folder)
     for name, uri in staged.items():
         storage.move(uri, f"{folder}/{name}")
     return first["export_id"][0].as_py()
-
-
-def _stage(staging: str, chunks: Iterable[bytes | pa.Buffer], parts: Sequence[str] = ()) -> str:
-    uri = f"{staging}/{uuid.uuid4().hex}"
-    with storage.open_writer(uri) as file:
-        file.writelines(chunks)
-        for part in parts:
-            with storage.open_reader(part) as piece:
-                shutil.copyfileobj(piece, file, _COPY_BUFFER)
-    return uri

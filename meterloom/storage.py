@@ -8,6 +8,9 @@ systems (local, HDFS, S3, GCS, Azure), which tasks can use as well.
 import errno
 import os
 import re
+import shutil
+import uuid
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +21,7 @@ UNAVAILABLE = (FileNotFoundError, PermissionError)
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_COPY_BUFFER = 8 << 20
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -87,6 +91,17 @@ def open_writer(uri: str) -> pa.NativeFile:
     return system.open_output_stream(path, compression=None)
 
 
+def stage(folder: str, chunks: Iterable[bytes | pa.Buffer], parts: Iterable[str] = ()) -> str:
+    """Stream chunks, and then whole files, into a new file in ``folder``; returns its path."""
+    uri = f"{folder}/{uuid.uuid4().hex}"
+    with open_writer(uri) as file:
+        file.writelines(chunks)
+        for part in parts:
+            with open_reader(part) as piece:
+                shutil.copyfileobj(piece, file, _COPY_BUFFER)
+    return uri
+
+
 def make_folder(uri: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, path = locate(uri)

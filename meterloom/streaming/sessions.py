@@ -41,12 +41,15 @@ def start_sessions(
 
     def changes_of(batch: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
         # No pause fits inside a slice of that length, so a slice's rows always share a session.
-        pieces = batch.groupBy(*DEVICE, floor_time(time, pause).alias("slice")).agg(
-            F.min(time).alias("session_start"),
-            F.max(time).alias("session_end"),
-            F.count("*").alias("source_rows"),
+        pieces = keep(
+            batch.groupBy(*DEVICE, floor_time(time, pause).alias("slice")).agg(
+                F.min(time).alias("session_start"),
+                F.max(time).alias("session_end"),
+                F.count("*").alias("source_rows"),
+            )
         )
-        together = pieces.unionByName(read_sessions(store), allowMissingColumns=True)
+        stored = read_sessions(store).join(pieces, DEVICE, "left_semi")
+        together = pieces.unionByName(stored, allowMissingColumns=True)
         reach = F.lit(pause).cast("interval second")
         joined = keep(with_stretch_start(together, DEVICE, "session_start", "session_end", reach))
         is_new = F.isnotnull("slice")

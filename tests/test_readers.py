@@ -4,6 +4,8 @@ import codecs
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterloom.functions.csv_text import unquote
@@ -11,6 +13,7 @@ from meterloom.model import InputError
 from meterloom.sinks.store import Store
 from meterloom.sources import scans
 from meterloom.sources.csv_files import read_records
+from meterloom.sources.csv_spans import Unreadable, read_span
 from meterloom.sources.listing import list_directory
 from tests.builders import csv_file, lay_out, text_cells, workbook
 from tests.comparison import assert_rows, rows_of
@@ -49,6 +52,18 @@ def test_any_csv_reads_the_same_however_it_is_split(spark, tmp_path, block_bytes
     )
 
 
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.text('a,"\r\né', max_size=30))
+def test_any_text_is_framed_into_as_many_records_as_it_has(tmp_path_factory, body):
+    content = ("," * 30 + "\n" + body).encode()
+    path = lay_out(tmp_path_factory.getbasetemp(), {"framed.csv": content}) / "framed.csv"
+    try:
+        count = len(read_span(str(path), 0, len(content), len(content))[1])
+    except Unreadable:
+        count = 0
+    assert count == len(csv_records(content) or [])
+
+
 def test_a_file_that_grows_or_vanishes_after_listing_is_not_half_read(spark, tmp_path):
     files = dict.fromkeys(("grows.csv", "vanishes.csv", "stays.csv"), csv_file("B,d,t,p,1"))
     listing = list_directory(spark, lay_out(tmp_path, files))
