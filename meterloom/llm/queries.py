@@ -4,15 +4,30 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``pag
 html) and ``embeddings`` (vec_id, embedding). Vocabularies are read from ``$TOKENIZER_DIR``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.llm import byte_bpe, packing, token_orc
+from meterloom.llm import (
+    byte_bpe,
+    capture_index,
+    jaccard_join,
+    order_minhash,
+    packing,
+    quality,
+    secret_scan,
+    suffix_tree,
+    token_orc,
+    top_k,
+    warc,
+)
 from meterloom.llm.tokenizing import JsonTokenizer, read_vocabulary
 from meterloom.storage import literal_path
 from meterloom.workspace import new_path
 
 SEQUENCE_TOKENS = 1024
+LEAST_QUALITY = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +35,34 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` leaves this remainder; a null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def archived_capture_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, read the archives back, and index the captures by URL and time.
+
+    The table has no crawl times, so its pages count as captured when they are archived.
+    """
+    pages, now = read_corpus_table(spark, data_dir, "pages"), F.lit(datetime.now(UTC))
+    manifest = warc.write_archives(pages, new_path(spark, "archives"), captured_at=now)
+    return capture_index.capture_histories(warc.read_captures(manifest)).select(
+        *["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"],
+        *["url_key", "position", "capture_number"],
+    )
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a suffix tree learnt from four fifths of them."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 5)
+    model = suffix_tree.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return suffix_tree.score(model, docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE ids, with digests of them and of their decoding."""
     codec = byte_bpe.ByteBpe(byte_bpe.parse_ranks(read_vocabulary("byte_bpe_50k.tiktoken")))
@@ -52,3 +95,47 @@ def orc_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     token_orc.write_tokens(docs, tokenizer, end_id=1, folder=folder)
     return token_orc.checksum_ids(token_orc.read_tokens(spark, folder))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a five-word Jaccard similarity of 0.8."""
+    return jaccard_join.similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    return secret_scan.find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every embedding whose id is divisible by 50, among all others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantize("embedding", 256).alias("vector"))
+    return top_k.top_k_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.Model:
+    """The classifier learnt from the folder's labelled documents, less a held-out quarter."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(2, 4))
+    return quality.fit(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether that is enough to keep it."""
+    score = quality_model(spark, data_dir).score().alias("score")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = docs.select("doc_id", _in_fold(2, 4).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
