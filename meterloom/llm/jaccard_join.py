@@ -50,7 +50,8 @@ class Settings:
     """What counts as similar, and how the work is cut.
 
     With the defaults, the bands miss a pair at exactly the threshold three times in a million, and
-    a pair at 0.85 seven times in a billion. The two block sizes never change a result.
+    a pair at 0.85 seven times in a billion. Pruning loses far fewer than that. The two block sizes
+    never change a result.
     """
 
     threshold: float = 0.8
@@ -58,7 +59,7 @@ class Settings:
     bands: int = 32
     band_values: int = 5
     values_per_step: int = 32
-    tolerance: float = 1e-6
+    tolerance: float = 1e-8
     block_texts: int = 1024
     block_shingles: int = 1_000_000
 

@@ -7,7 +7,7 @@ three bytes of the lower-cased text, so one index serves rules of either case.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as nodes
@@ -71,10 +71,23 @@ def _holds_one_of(spellings: set[str]) -> Query:
     return _any_of(_all_of(text[i : i + 3] for i in range(len(text) - 2)) for text in spellings)
 
 
+def _unrolled(items: Iterable[tuple]) -> Iterator[tuple]:
+    """Spell out repeats. One of varying length becomes its sure start, a gap and its sure end."""
+    for kind, argument in items:
+        if kind not in (nodes.MAX_REPEAT, nodes.MIN_REPEAT, nodes.POSSESSIVE_REPEAT):
+            yield kind, argument
+        elif argument[:2] == (0, 1):
+            yield nodes.BRANCH, (None, [[], argument[2]])
+        else:
+            least, most, body = argument
+            sure = list(body) * min(least, 3)
+            yield from sure if least == most <= 3 else [*sure, (nodes.ANY, None), *sure]
+
+
 def _analyse_sequence(items: Iterable[tuple]) -> tuple[set[str] | None, Query]:
     """All spellings of a sequence of nodes, if they are few, and a query that its matches meet."""
     stretch, is_whole, needs = {""}, True, []
-    for kind, argument in items:
+    for kind, argument in _unrolled(items):
         spellings, need = _analyse_node(kind, argument)
         if spellings and len(stretch) * len(spellings) <= _MOST_SPELLINGS:
             stretch = {before + after for before in stretch for after in spellings}
@@ -98,12 +111,6 @@ def _analyse_node(kind: int, argument) -> tuple[set[str] | None, Query]:
             return _analyse_choice([[member] for member in argument])
         case nodes.BRANCH:
             return _analyse_choice(argument[1])
-        case nodes.MAX_REPEAT | nodes.MIN_REPEAT | nodes.POSSESSIVE_REPEAT:
-            least, most, body = argument
-            if (least, most) == (0, 1):
-                return _analyse_choice([[], body])
-            spellings, need = _analyse_sequence(list(body) * min(least, 3))
-            return spellings if least == most <= 3 else None, need
     return None, EVERYTHING
 
 
