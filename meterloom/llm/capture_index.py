@@ -180,7 +180,8 @@ def _merge_shards(blocks: DataFrame) -> DataFrame:
         stream = chain.from_iterable(zip(*batch.columns) for batch in batches)
         entries = chain.from_iterable(numbered(*shard) for shard in groupby(stream, itemgetter(0)))
         while rows := list(islice(entries, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), ["shard", "place", "number", "row"])
+            columns = [pa.array(column) for column in zip(*rows)]
+            yield pa.record_batch(columns, ["shard", "place", "number", "row"])
 
     schema = StructType.fromDDL("shard long, place long, number long")
     return blocks.mapInArrow(merge, schema.add("row", blocks.schema["rows"].dataType.elementType))

@@ -191,7 +191,8 @@ def _find_candidates(
     docs: DataFrame, settings: Settings, scratch: str
 ) -> tuple[DataFrame, DataFrame]:
     """Each document with its ``copy_of``, and the rows of the tiles that need verifying."""
-    texts = identified_texts(docs).dropna(subset="doc_id").withColumn("text_hash", F.xxhash64("text"))
+    texts = identified_texts(docs).where(F.isnotnull("doc_id"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketch = F.min(F.struct("text_hash", "digest", "shingles", "signature")).alias("sketch")
     by_id = _sketch(texts, settings).groupBy("doc_id").agg(sketch, F.count("*").alias("n_rows"))
     sketches = materialize(by_id.select("doc_id", "n_rows", "sketch.*"), scratch)
@@ -214,6 +215,7 @@ def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
         for block in text_blocks(batches):
             offsets, shingles = shingle_sets(block["text"], settings.shingle_words)
             signatures = minhash(offsets, shingles, settings.values).ravel()
+            cuts = np.arange(len(offsets)) * settings.values
             digests = map(xxhash.xxh3_128_digest, np.split(shingles, offsets[1:-1]))
             yield pa.record_batch(
                 {
@@ -221,7 +223,7 @@ def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
                     "text_hash": block["text_hash"],
                     "digest": list(digests),
                     "shingles": np.diff(offsets),
-                    "signature": binary_array(np.arange(len(offsets)) * settings.values, signatures),
+                    "signature": binary_array(cuts, signatures),
                 }
             )
 
@@ -242,8 +244,8 @@ def _tiles(distinct: DataFrame, settings: Settings, scratch: str) -> DataFrame:
     load = F.greatest(
         F.count("*") / settings.block_texts, F.sum("shingles") / settings.block_shingles
     )
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("texts"), F.ceil(load).alias("blocks"))
-    shared_buckets = materialize(buckets.where("texts > 1").drop("texts"), scratch)
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
+    shared_buckets = materialize(buckets.where("size > 1").drop("size"), scratch)
     colliding = banded.drop("shingles").join(broadcast_if_small(shared_buckets), "bucket")
 
     own, other = F.pmod(F.xxhash64("doc_id", "band"), "blocks"), F.col("other")
@@ -288,9 +290,9 @@ def _prune(tiles: DataFrame, settings: Settings) -> DataFrame:
             seated = seated.append_column("seat", pa.array(seats))
             yield seated.append_column("partner_seats", lists).filter(is_partner | (kept > 0))
 
-    schema = "tile long, doc_id long, text_hash long, copies long, seat int, partner_seats array<int>"
+    carried = "tile long, doc_id long, text_hash long, copies long"
     by_tile = tiles.repartition("tile").sortWithinPartitions("tile", "side", "doc_id")
-    return by_tile.mapInArrow(prune, schema)
+    return by_tile.mapInArrow(prune, f"{carried}, seat int, partner_seats array<int>")
 
 
 def _band_keys(signatures: np.ndarray, settings: Settings) -> np.ndarray:
@@ -342,7 +344,8 @@ def _verify(candidates: DataFrame, settings: Settings, with_partners: bool = Fal
         linked = np.zeros_like(copies)
         np.add.at(linked, left, copies[right])
         np.add.at(linked, right, copies[left])
-        columns = {"doc_id": doc_ids, "linked": linked, "least": _least_linked(doc_ids, left, right)}
+        least = _least_linked(doc_ids, left, right)
+        columns = {"doc_id": doc_ids, "linked": linked, "least": least}
         if with_partners:
             cuts = np.searchsorted(left, np.arange(len(seats) + 1))
             columns["partners"] = pa.ListArray.from_arrays(cuts, doc_ids[right])

@@ -117,7 +117,7 @@ def _block_statistics(texts: pa.Array) -> np.ndarray:
     short, long, size = (np.diff(offsets_of(v)[ends]) for v in (sizes <= 3, sizes > 20, sizes))
     whole = owners[2:] == owners[:-2]
     triples = combine(combine(words[:-2], words[1:-1]), words[2:])[whole]
-    repeats = *_repeats(owners, words, len(texts)), *_repeats(owners[2:][whole], triples, len(texts))
+    repeats = _repeats(owners, words, len(texts)) + _repeats(owners[2:][whole], triples, len(texts))
     word_shares = np.array([short, long, *repeats]) / n_words.clip(1)
     # Square roots spread out the small shares, at which texts differ most.
     shares = np.sqrt([*byte_shares, *word_shares])
@@ -212,7 +212,8 @@ def _score_bins(
 
     scores = examples.mapInArrow(score, "score double, label double")
     binned = scores.groupBy(F.floor(F.col("score") * bins))
-    return np.array(sorted(binned.agg(F.count("*"), F.sum("score"), F.sum("label")).collect()))[:, 1:]
+    sums = binned.agg(F.count("*"), F.sum("score"), F.sum("label")).collect()
+    return np.array(sorted(sums))[:, 1:]
 
 
 def isotonic_curve(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -48,8 +48,14 @@ def archived_capture_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, now = read_corpus_table(spark, data_dir, "pages"), F.lit(datetime.now(UTC))
     manifest = warc.write_archives(pages, new_path(spark, "archives"), captured_at=now)
     return capture_index.capture_histories(warc.read_captures(manifest)).select(
-        *["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"],
-        *["url_key", "position", "capture_number"],
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "position",
+        "capture_number",
     )
 
 
@@ -58,8 +64,9 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, 5)
     model = suffix_tree.fit(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return suffix_tree.score(model, docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    scored = suffix_tree.score(model, docs).withColumn("held_out", held_out)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
 
@@ -103,13 +110,14 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Every document's secrets as ``kind:start:end``, and the base kinds' counts and digest."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     return secret_scan.find_secrets(read_corpus_table(spark, data_dir, "documents")).select(

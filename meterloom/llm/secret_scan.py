@@ -76,7 +76,8 @@ def find_secrets(
     kinds = F.lit([rule.kind for rule in rules])
 
     def named(span: Column) -> Column:
-        return F.struct(kinds[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end"))
+        kind = kinds[span.rule].alias("kind")
+        return F.struct(kind, span.start.alias("start"), span.end.alias("end"))
 
     rows = _with_spans(docs.select("doc_id", "text"), rules, index, F.length)
     return rows.select("doc_id", F.transform("spans", named).alias("spans"))
@@ -137,20 +138,22 @@ def _with_spans(
 
 
 def _matches(text: Column, rule: Rule, number: int, measure: Callable[[Column], Column]) -> Column:
-    """A rule's spans, or null if it has no match. A match ends after all gaps and matches so far."""
+    """A rule's spans, or null without a match. A match ends after all gaps and matches so far."""
     pattern = F.lit(rule.pattern)
 
     def span(end: Column, size: Column) -> Column:
         return F.struct((end - size).alias("start"), F.lit(number).alias("rule"), end.alias("end"))
 
+    def if_long_enough(span: Column, group: Column) -> Column:
+        return F.when(F.length(group) >= rule.least_length, span)
+
     def locate(sizes: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(sizes))
         ends = running(F.zip_with(gaps, sizes, lambda gap, size: measure(gap) + size), operator.add)
         spans = F.zip_with(ends, sizes, span)
         if (rule.group, rule.least_length) != (0, 1):
             groups = F.regexp_extract_all(text, pattern, rule.group)
-            kept = F.zip_with(spans, groups, lambda s, g: F.when(F.length(g) >= rule.least_length, s))
-            spans = F.array_compact(kept)
+            spans = F.array_compact(F.zip_with(spans, groups, if_long_enough))
         return F.when(F.size(sizes) > 0, spans)
 
     return let(F.transform(F.regexp_extract_all(text, pattern, 0), lambda m: measure(m)), locate)

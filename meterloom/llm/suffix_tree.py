@@ -122,7 +122,7 @@ class Events(NamedTuple):
         return pack(words, np.diff(runs).astype(np.int32), self.states.astype(np.int32), *values)
 
     @staticmethod
-    def from_cell(cell: pa.Scalar) -> tuple["Events", ...]:
+    def from_cell(cell: pa.Scalar) -> tuple:
         """The events of a cell, followed by any values that were stored with them."""
         words, sizes, states, *values = unpack(cell.as_py())
         return Events(words, np.repeat(np.arange(len(words)) << 32, sizes) | states), *values
@@ -300,7 +300,8 @@ def _sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nd
 
 def _add_up(parts: list[tuple[Events, np.ndarray]]) -> tuple[Events, np.ndarray]:
     """Merge counted events; the words of the result are sorted."""
-    words, places = np.unique(np.concatenate([part.words for part, _ in parts]), return_inverse=True)
+    all_words = np.concatenate([part.words for part, _ in parts])
+    words, places = np.unique(all_words, return_inverse=True)
     firsts = offsets_of([len(part.words) for part, _ in parts])
     keys = [
         places[first + part.word_places] << 32 | part.states
@@ -390,9 +391,14 @@ def score(model: Model, docs: DataFrame) -> DataFrame:
         for number, block in enumerate(text_blocks(batches), first_block):
             offsets, tokens = tokenize(block["text"])
             routed, places = _route(shared.value, tokens, shards)
-            cells = [_layout(block["doc_id"], offsets, places), *map(Events.to_cell, routed.values())]
-            receivers = np.int32([-1, *routed])
-            yield pa.record_batch({"block": [number] * len(cells), "shard": receivers, "cell": cells})
+            layout = _layout(block["doc_id"], offsets, places)
+            yield pa.record_batch(
+                {
+                    "block": [number] * (1 + len(routed)),
+                    "shard": pa.array([None, *routed], pa.int32()),
+                    "cell": [layout, *map(Events.to_cell, routed.values())],
+                }
+            )
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded, shard = None, None
@@ -422,15 +428,16 @@ def score(model: Model, docs: DataFrame) -> DataFrame:
             "score": logs.astype(np.float64),
         }
         columns = {name: np.add.reduceat(values[places], starts) for name, values in sums.items()}
-        return pa.table({"doc_id": pa.array(doc_ids, mask=~has_id), "n_tokens": n_tokens, **columns})
+        known_ids = pa.array(doc_ids, mask=~has_id)
+        return pa.table({"doc_id": known_ids, "n_tokens": n_tokens, **columns})
 
     # Stored, so that the layouts and the answers always stem from the same cut into blocks.
     schema = "block long, shard int, cell binary"
     cells = materialize(identified_texts(docs).mapInArrow(ask, schema))
-    requests = cells.where("shard >= 0").unionByName(model.counts, allowMissingColumns=True)
+    requests = cells.where("shard IS NOT NULL").unionByName(model.counts, allowMissingColumns=True)
     by_shard = requests.repartitionById(shards, "shard")
     answers = by_shard.sortWithinPartitions("shard", "block").mapInArrow(answer, schema)
-    blocks = answers.unionByName(cells.where("shard < 0"))
+    blocks = answers.unionByName(cells.where("shard IS NULL"))
     return blocks.groupBy("block").applyInArrow(add_up, _SCORES)
 
 

@@ -71,7 +71,8 @@ def top_k_products(
     """
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
     sizes = F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))
-    (n_queries, query_width), (n_vectors, width) = (t.agg(*sizes).first() for t in (queries, vectors))
+    n_queries, query_width = queries.agg(*sizes).first()
+    n_vectors, width = vectors.agg(*sizes).first()
     task_rows = max(settings.task_components // max(query_width, width, 1), k + 1)
     even_share = max(n_vectors // shuffle_partitions(vectors.sparkSession), settings.bucket_vectors)
     shard_rows, blocks = min(task_rows, even_share), max(-(-n_queries // task_rows), 1)
@@ -179,8 +180,8 @@ class _Leaders:
 
     def hits(self) -> pa.Table:
         found = self.scores != _NO_SCORE
-        query_ids = self.queries.ids[np.nonzero(found)[0]]
-        return pa.table({"query_id": query_ids, "vec_id": self.ids[found], "score": self.scores[found]})
+        columns = [self.queries.ids[np.nonzero(found)[0]], self.ids[found], self.scores[found]]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, settings: Settings) -> pa.Table:

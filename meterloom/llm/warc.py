@@ -54,7 +54,7 @@ _CAPTURE = pa.schema(
 
 @dataclass(frozen=True)
 class Settings:
-    """Payloads under ``least_revisit_bytes`` are always stored. A file ends at ``archive_bytes``."""
+    """Payloads under ``least_revisit_bytes`` are always stored; files end at ``archive_bytes``."""
 
     least_revisit_bytes: int = 0
     archive_bytes: int = 1 << 30
@@ -83,10 +83,12 @@ def write_archives(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each_page = chain.from_iterable(map(pa.RecordBatch.to_pylist, text_blocks(batches, "payload")))
+        blocks = text_blocks(batches, "payload")
+        each_page = chain.from_iterable(block.to_pylist() for block in blocks)
         records = (_page_record(page, settings.compression_level) for page in each_page)
         for first in records:
-            yield pa.RecordBatch.from_pylist([_write_file(folder, chain([first], records), settings)])
+            written = _write_file(folder, chain([first], records), settings)
+            yield pa.RecordBatch.from_pylist([written])
 
     with scratch_folder(spark) as scratch:
         revisits = _find_revisits(rows, settings.least_revisit_bytes, scratch)
@@ -109,8 +111,8 @@ def _find_revisits(rows: DataFrame, least_bytes: int, scratch: str) -> DataFrame
     """The id and time of the response that each revisit refers to. No payload is shuffled."""
     large = rows.where(F.length("payload") >= least_bytes)
     digests = materialize(large.select("content", "page_id", "seconds"), scratch)
-    responses = digests.groupBy("content").agg(F.max(F.struct("page_id", "seconds")).alias("response"))
-    paired = digests.join(skew_tolerant(responses), "content")
+    response = F.max(F.struct("page_id", "seconds")).alias("response")
+    paired = digests.join(skew_tolerant(digests.groupBy("content").agg(response)), "content")
     revisits = paired.where("page_id < response.page_id").select("page_id", "content", "response")
     return materialize(revisits.distinct(), scratch)
 
@@ -121,7 +123,8 @@ def _date(seconds: float) -> str:
 
 def _record_id(page: dict, digest: str) -> str:
     """An id that a revisit can work out for its response, without having seen that record."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, repr((page['page_id'], page['seconds'], digest))).urn}>"
+    name = f"{page['page_id']}:{page['seconds']}:{digest}"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, name).urn}>"
 
 
 def _page_record(page: dict, level: int) -> bytes:
@@ -160,7 +163,8 @@ def _write_file(folder: str, records: Iterator[bytes], settings: Settings) -> di
         "Content-Type": "application/warc-fields",
     }
     about = b"software: meterloom\r\nformat: WARC File Format 1.1\r\n"
-    with pa.BufferedOutputStream(storage.open_writer(f"{folder}/archives/{name}"), BLOCK_BYTES) as file:
+    target = storage.open_writer(f"{folder}/archives/{name}")
+    with pa.BufferedOutputStream(target, BLOCK_BYTES) as file:
         count, size = 0, file.write(format_record(fields, about, settings.compression_level))
         for record in records:
             count, size = count + 1, size + file.write(record)

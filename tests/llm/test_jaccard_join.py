@@ -58,7 +58,7 @@ def rows():
 
 
 @pytest.mark.parametrize("settings", [Settings(), Settings(block_texts=7, block_shingles=900)])
-def test_classes_and_link_counts_are_exact_however_buckets_are_cut(spark, small_tasks, rows, settings):
+def test_classes_and_links_are_exact_however_buckets_are_cut(spark, small_tasks, rows, settings):
     classes = jaccard_join.similarity_classes(documents(spark, rows), settings)
     assert_rows(classes, plain_classes(rows))
 

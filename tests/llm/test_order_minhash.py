@@ -36,8 +36,8 @@ def chance_to_agree(first, second):
 
 def test_likeness_follows_shared_content_order_and_repeats(spark):
     parts = [prose(seed, 50, 10**6) for seed in range(6)]
-    text = " ".join(parts[:4])
-    others = [text, " ".join(parts[3::-1]), " ".join(parts[2:]), f"{text} {text}", prose(9, 200, 10**6)]
+    text, reordered, overlapping = map(" ".join, (parts[:4], parts[3::-1], parts[2:]))
+    others = [text, reordered, overlapping, f"{text} {text}", prose(9, 200, 10**6)]
     found = likeness_to_first(spark, [text, *others], Settings(rings=24, starts=32))
     assert found == pytest.approx([chance_to_agree(text, other) for other in others], abs=0.06)
     assert found[0] == 1 and found[1] < 0.35

@@ -23,13 +23,14 @@ def empty_dir(sample_dir, tmp_path_factory):
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
-    tables = [queries.read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels")]
-    good = tables[0].join(tables[1], "doc_id").where("quality = 1 AND n_chars BETWEEN 3000 AND 9000")
+    sample = queries.read_corpus_table(spark, sample_dir, "documents")
+    labels = queries.read_corpus_table(spark, sample_dir, "labels")
+    good = sample.join(labels, "doc_id").where("quality = 1 AND n_chars BETWEEN 3000 AND 9000")
     plain = good.where(~F.col("text").rlike("[=:]")).groupBy("lang").agg(F.min("text"))
     first, second, third = (text for _, text in sorted(rows_of(plain))[:3])
     # The junk and the password are made up for the test.
     junk, leak = third.upper().replace(" ", "!! "), f"{third} password=not-a-real-one"
-    rows = [(1, junk), (2, first), (3, first), (4, f"{first} and"), (5, second), (5, second), (6, leak)]
+    rows = [*enumerate([junk, first, first, f"{first} and", second, leak], 1), (5, second)]
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
 
     results = [docs]
@@ -38,7 +39,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     ids = [sorted(i for (i,) in rows_of(result.select("doc_id"))) for result in results[1:]]
     assert ids[:3] == [[2, 3, 4, 5, 5, 6], [2, 5, 6], [2, 5, 6]] and set(ids[3]) == {2, 5, 6}
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
-    cleaned = [(i, text, len(text)) for i, text in [(2, first), (5, second), (6, f"{third} [SECRET]")]]
+    texts = {2: first, 5: second, 6: f"{third} [SECRET]"}
+    cleaned = [(doc_id, text, len(text)) for doc_id, text in texts.items()]
     assert sorted(rows_of(results[3].select("doc_id", "text", "n_chars"))) == cleaned
 
 

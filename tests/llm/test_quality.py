@@ -63,7 +63,6 @@ def test_statistics_do_not_depend_on_neighbouring_texts():
     alone = np.concatenate([quality.text_statistics(pa.array([text])) for text in texts])
     assert np.array_equal(quality.text_statistics(pa.array(texts)), alone)
     assert not alone[0].any()
-    shares = dict(zip(quality.STATISTICS, quality.text_statistics(pa.array(["Ab Ab Ab #"]))[0] ** 2))
-    assert [shares[name] for name in ("capitals", "symbols", "top_word")] == pytest.approx(
-        [0.3, 0.1, 0.5]
-    )
+    roots = dict(zip(quality.STATISTICS, *quality.text_statistics(pa.array(["Ab Ab Ab #"]))))
+    shares = [roots[name] ** 2 for name in ("capitals", "symbols", "top_word")]
+    assert shares == pytest.approx([0.3, 0.1, 0.5])

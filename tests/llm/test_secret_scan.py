@@ -81,7 +81,8 @@ def test_a_stored_index_serves_later_rules_and_narrows_the_search(spark):
     rows = [(1, "Grey KEY"), (2, "gray key"), (3, "green key"), (4, "key, gre, rey"), (64, "grey")]
     docs, rule = documents(spark, rows), Rule("colour", "(?i)gr[ae]y.*key")
     index = materialize(build_index(docs))
-    assert_rows(find_candidates(index, [derive_query(rule.pattern)]), [(i, [True]) for i in (1, 2, 4)])
+    candidates = find_candidates(index, [derive_query(rule.pattern)])
+    assert_rows(candidates, [(doc_id, [True]) for doc_id in (1, 2, 4)])
     assert_rows(find_secrets(docs, [rule], index), [(i, plain_spans(t, [rule])) for i, t in rows])
 
 

@@ -108,7 +108,7 @@ def test_gaps_in_the_ranks_and_tokens_that_no_merge_reaches():
         byte_bpe.serialize_model({b"a": 0})
 
 
-def test_documents_are_encoded_as_tiktoken_does_and_decode_exactly(spark, small_tasks, ranks, codec):
+def test_documents_get_tiktokens_ids_and_decode_exactly(spark, small_tasks, ranks, codec):
     rows, expected = odd_rows(), by_tiktoken(ranks)
     result = byte_bpe.encode_documents(documents(spark, rows), codec)
     assert_rows(result, [(i, len(expected(text)), as_bytes(expected(text))) for i, text in rows])
@@ -176,7 +176,8 @@ def test_the_orc_store_gives_back_all_ids_in_order(spark, small_tasks, tmp_path)
 
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
     ids = [[*expected(text), 1] for _, text in rows]
-    wanted = list(zip((i for i, _ in rows), accumulate(map(len, ids), initial=0), map(len, ids), ids))
+    starts = accumulate(map(len, ids), initial=0)
+    wanted = list(zip((doc_id for doc_id, _ in rows), starts, map(len, ids), ids))
     stored = token_orc.read_tokens(spark, str(tmp_path))
     assert_rows(stored, wanted)
     checksums = [(*row[:3], zlib.crc32(as_bytes(row[3]))) for row in wanted]
@@ -188,7 +189,7 @@ def test_the_orc_store_gives_back_all_ids_in_order(spark, small_tasks, tmp_path)
 
 
 def test_orc_stripes_are_indexed_and_run_length_encoded(spark, tmp_path):
-    docs = spark.range(0, 8000, 2).select(F.col("id").alias("doc_id"), F.md5(F.hex("id")).alias("text"))
+    docs = spark.range(0, 8000, 2).selectExpr("id AS doc_id", "md5(hex(id)) AS text")
     layout = token_orc.OrcLayout(stripe_bytes=1 << 14, index_stride=1000)
     tokenizer = JsonTokenizer(read_vocabulary("word_bpe_49k.json"))
     token_orc.write_tokens(docs, tokenizer, 1, str(tmp_path), layout)

@@ -27,7 +27,8 @@ def vectors(spark, rows):
 def clustered(count, lengths=1.0):
     """Tight clusters of directions, so that pruning by coordinates applies, at varied lengths."""
     random = np.random.default_rng(0)
-    directions = random.normal(size=(8, 6))[np.arange(count) % 8] + random.normal(0, 0.05, (count, 6))
+    centres = random.normal(size=(8, 6))
+    directions = centres[np.arange(count) % 8] + random.normal(0, 0.05, (count, 6))
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
     return (100 * directions * random.lognormal(0, lengths, (count, 1))).astype(int).tolist()
 
@@ -53,9 +54,9 @@ def test_fewer_candidates_than_k_and_only_negative_scores(spark):
 def test_most_products_are_never_computed(monkeypatch, lengths):
     """With equal lengths only the coordinates can prune, and with varied ones the lengths do."""
     rows = sorted(clustered(1600, lengths), key=lambda vector: -math.hypot(*vector))
-    places, bars = range(len(rows)), [top_k._NO_SCORE] * len(rows)
+    ids, bars = range(len(rows)), [top_k._NO_SCORE] * len(rows)
     norms = [math.hypot(*vector) for vector in rows]
-    table = pa.table({"vec_id": places, "place": places, "vector": rows, "norm": norms, "bar": bars})
+    table = pa.table({"vec_id": ids, "place": ids, "vector": rows, "norm": norms, "bar": bars})
     products, verify = [], top_k._Leaders.verify
 
     def counting(leaders, asking, candidates):

@@ -28,11 +28,11 @@ def pages(spark, rows):
 
 def test_pages_come_back_with_revisits_for_equal_payloads(spark, small_tasks, tmp_path):
     # The last text and the last URL try to pass for parts of a record.
-    texts = [*odd_rows(), *[(i, "<p>copy</p>") for i in range(50, 90)], (99, "\r\n\r\nWARC/1.1\r\n")]
+    texts = [*odd_rows(), *enumerate(["<p>copy</p>"] * 40, 50), (99, "\r\n\r\nWARC/1.1\r\n")]
     urls = [None, "", "https://example.org/é b", "http://example.org/\r\nWARC-Type: revisit"]
     rows = [(i, urls[n % 4], html, [None, 86_400][n % 2]) for n, (i, html) in enumerate(texts)]
-    settings = warc.Settings(archive_bytes=4000)
-    manifest = warc.write_archives(pages(spark, rows), tmp_path, F.timestamp_seconds("at"), settings)
+    table, settings = pages(spark, rows), warc.Settings(archive_bytes=4000)
+    manifest = warc.write_archives(table, tmp_path, F.timestamp_seconds("at"), settings)
 
     payloads = [(i, (html or "").encode()) for i, html in texts]
     expected = []
@@ -101,13 +101,13 @@ def test_the_loser_tree_is_a_stable_merge(lists):
 
 def test_histories_are_in_one_order_and_a_hot_url_spans_shards(spark, small_tasks):
     draw = random.Random(0)
-    paths = ["hot"] * 8 + ["a", "a/b", "ab", "é", "z"]
-    rows = [
-        (draw.choice([None, -5, i]), f"http://example.org/{draw.choice(paths)}", draw.choice(times), i)
-        for i, times in enumerate([[None, -1, 0, 7, 10**9]] * 700)
-    ]
+    urls = [f"http://example.org/{path}" for path in ["hot"] * 8 + ["a", "a/b", "ab", "é", "z"]]
+    times = [None, -1, 0, 7, 10**9]
+    rows = [(*map(draw.choice, ([None, -5, i], urls, times)), i) for i in range(700)]
     table = spark.createDataFrame(rows + rows[:9], "page_id long, url string, at long, offset long")
-    captures = table.selectExpr("*", "timestamp_seconds(at) AS captured_at", "'x' AS archive", "0 AS row")
+    captures = table.selectExpr(
+        "*", "timestamp_seconds(at) AS captured_at", "'x' AS archive", "0 AS row"
+    )
     index = capture_histories(captures.repartition(5), shard_captures=60, block_captures=3)
 
     found = sorted(index.collect(), key=lambda row: row.position)
