@@ -1,6 +1,8 @@
 """What the text of a cell means, and how a number is written back."""
 
+import sys
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ _PLAIN_FROM, _PLAIN_BELOW = 1e-4, 1e10
 _SCIENTIFIC = "0.#########E00"
 _PLAIN = "0.#############"
 _DIGITS_AND_POINT = 11
+# A subnormal double is a whole multiple of 2**-1074, which is this times 10**-324.
+_LEAST_DOUBLE, _LEAST_EXPONENT = Decimal("4.94065645841246544177"), -324
 
 # Spark's cast alone would also accept Java literals such as 68F and 0x1p3.
 _NUMBER = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity)) *\z"
@@ -60,8 +64,16 @@ def format_number(value: Column) -> Column:
     )
     rounded = scientific.cast("double")
     exponent_mark = F.when(F.abs(value) < 1, "e").otherwise("e+")
+    # Java knows only as many digits of a subnormal as it takes to tell it from its neighbours.
+    multiple = (value * 2.0**537 * 2.0**537).try_cast("decimal(16, 0)")
+    digits, power = (
+        F.substring_index(written(multiple * F.lit(_LEAST_DOUBLE), _SCIENTIFIC), "E", side)
+        for side in (1, -1)
+    )
+    subnormal = F.concat(digits, F.lit("e"), power.try_cast("int") + _LEAST_EXPONENT)
     return (
         F.when(~is_finite(value), F.when(value == INFINITY, "inf").when(value < 0, "-inf"))
+        .when((value != 0) & (F.abs(value) < sys.float_info.min), subnormal)
         .when(
             (F.length(shortest) <= _DIGITS_AND_POINT) & ~shortest.contains("E"),
             F.rtrim(F.rtrim(shortest, F.lit("0")), F.lit(".")),

@@ -40,6 +40,7 @@ def test_numbers_are_written_exactly_as_c_does(spark):
             float(f"{chance.randrange(10**9, 10**10)}5e{chance.randint(-20, 12)}")
             for _ in range(20_000)
         ),
+        *(5e-324 * chance.randrange(2 ** chance.randint(1, 53)) for _ in range(5_000)),
         *(chance.randrange(2**20) / 2 ** chance.randint(1, 16) for _ in range(20_000)),
     ]
     values = [sign * value for value in values if not math.isnan(value) for sign in (1, -1)]
