@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import MINUTE, add_seconds
+from meterloom.functions.clock import MINUTE, PACIFIC, Clock, add_seconds, local_date
 from meterloom.model import DEVICE, FILE_DEVICE, SERIES
 from meterloom.operators.intervals import count_overlaps, with_stretch_start
 from meterloom.operators.ordering import with_previous_in_time
@@ -71,22 +71,18 @@ def measure_fills(gaps: DataFrame, timed_rows: DataFrame) -> DataFrame:
     )
 
 
-def find_missing_days(completeness: DataFrame, min_completeness: float = 0.9) -> DataFrame:
-    """Each device's unbroken stretches of days on which one of its series is too incomplete.
-
-    ``completeness`` has one row per series and day. A series' first and last day are not held
-    against it, since it may have started or stopped at any hour.
-    """
-    date, series = F.col("local_date"), Window.partitionBy(*SERIES)
-    is_inner = (date > F.min(date).over(series)) & (date < F.max(date).over(series))
-    days = (
-        completeness.withColumn("is_inner", is_inner)
-        .where(F.col("is_inner") & (F.col("completeness") < min_completeness))
-        .groupBy(*DEVICE, date)
-        .agg(F.sum(F.col("hours_expected") - F.col("hours_present")).alias("missing_hours"))
-    )
+def find_missing_days(timed_rows: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
+    """The stretches of local dates between a device's first and last on which it has no reading."""
+    date = F.col("date")
+    covered = timed_rows.select(*DEVICE, local_date(F.col("utc_time"), clock.zone).alias("date"))
     return (
-        with_stretch_start(days, DEVICE, "local_date", "local_date", reach=F.lit(1))
-        .groupBy(*DEVICE, F.col("stretch_start").alias("start_date"))
-        .agg(F.max(date).alias("end_date"), F.sum("missing_hours").alias("missing_hours"))
+        covered.distinct()
+        .withColumn("resumes", F.lead(date).over(Window.partitionBy(*DEVICE).orderBy(date)))
+        .select(
+            *DEVICE,
+            F.date_add(date, 1).alias("start_date"),
+            F.date_sub("resumes", 1).alias("end_date"),
+            (F.datediff("resumes", date) - 1).alias("missing_days"),
+        )
+        .where(F.col("missing_days") > 0)
     )

@@ -1,6 +1,6 @@
 """Point names that the catalog lacks: what they may misspell, and which belong together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.naming import fold_name
@@ -8,7 +8,7 @@ from meterloom.functions.units import STANDARD_UNITS, is_unknown, standard_units
 from meterloom.model import DEVICE
 from meterloom.operators.graphs import connected_components, link_to_least
 from meterloom.operators.skew import with_group_values
-from meterloom.workspace import materialize
+from meterloom.workspace import materialize, scratch_folder
 
 
 def suggest_names(readings: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -48,15 +48,10 @@ def cluster_names(readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("source_rows"))
         .withColumn("name_id", F.monotonically_increasing_id())
     )
-    folded, hole = F.col("folded"), F.col("hole")
-    without_one = F.concat(F.left(folded, hole), F.substr(folded, hole + 2))
-    patterns = materialize(
-        names.select("name_id", fold_name(F.col("point_name")).alias("folded"))
-        .withColumn("hole", F.explode(F.sequence(F.lit(0), F.length(folded))))
-        .select("name_id", hole, F.explode(F.array(folded, without_one)).alias("text"))
-        .select("name_id", hole, F.unhex(F.sha2("text", 256)).alias("digest"))
-    )
-    components = connected_components(link_to_least(patterns, ["hole", "digest"], "name_id"))
+    with scratch_folder(readings.sparkSession) as scratch:
+        patterns = materialize(_patterns(names), scratch)
+        links = link_to_least(patterns, ["hole", "before", "after"], "name_id")
+        components = connected_components(links)
     members = names.join(components.withColumnRenamed("node", "name_id"), "name_id", "left").select(
         "point_name", "source_rows", F.coalesce("component", "name_id").alias("family")
     )
@@ -69,3 +64,32 @@ def cluster_names(readings: DataFrame) -> DataFrame:
     )
     family_name = F.col("head.point_name").alias("family_name")
     return families.select("point_name", family_name, "family_size")
+
+
+def _patterns(names: DataFrame) -> DataFrame:
+    """Each ``hole`` of each name, with 128-bit hashes of the texts ``before`` and ``after`` it.
+
+    Such a hash is the XOR of its characters' hashes, each with its distance from the outer end, so
+    two running XORs yield all of them in time proportional to the name's length.
+    """
+    letters = F.regexp_extract_all(fold_name(F.col("point_name")), F.lit("(?s).|$"), 0)
+    places = names.select("name_id", letters.alias("letters")).select(
+        "name_id", F.size("letters").alias("size"), F.posexplode("letters").alias("hole", "letter")
+    )
+    hole = F.col("hole")
+
+    def hash_up_to(distance: Column, last_row: int) -> Column:
+        outward = Window.partitionBy("name_id").orderBy(distance)
+        frame = outward.rowsBetween(Window.unboundedPreceding, last_row)
+        halves = [F.xxhash64(F.lit(seed), distance, "letter") for seed in (0, 1)]
+        real = [F.when(F.col("letter") != "", half) for half in halves]
+        return F.array(*[F.zeroifnull(F.bit_xor(half).over(frame)) for half in real])
+
+    from_end = F.col("size") - hole
+    hashed = places.select(
+        "name_id",
+        hole,
+        hash_up_to(hole, -1).alias("before"),
+        F.array(hash_up_to(from_end, 0), hash_up_to(from_end, -1)).alias("afters"),
+    )
+    return hashed.select("name_id", hole, "before", F.explode("afters").alias("after"))

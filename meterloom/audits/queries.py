@@ -11,7 +11,6 @@ from meterloom.operators.samples import (
     usable_feed_rows,
     usable_text_rows,
 )
-from meterloom.series.cadence import measure_completeness
 from meterloom.sources.tables import read_table
 
 
@@ -62,7 +61,7 @@ def missing_day_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     live = usable_feed_rows(read_table(spark, data_dir, "meter_feed"))
     staged = usable_text_rows(read_table(spark, data_dir, "staged_rows"))
     known = keep_timed(live.unionByName(staged, allowMissingColumns=True))
-    return coverage.find_missing_days(measure_completeness(known))
+    return coverage.find_missing_days(known)
 
 
 def clock_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

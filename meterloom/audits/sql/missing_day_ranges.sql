@@ -1,39 +1,27 @@
-WITH known AS (
-    SELECT building, device, point_name, local_date, date_trunc('hour', utc_time) AS utc_hour
-    FROM timed_feed
+WITH covered AS (
+    SELECT building, device, local_date FROM timed_feed
     UNION
-    SELECT building, device, point_name, local_date, date_trunc('hour', utc_time)
-    FROM usable_rows WHERE utc_time IS NOT NULL
+    SELECT building, device, local_date FROM usable_rows WHERE utc_time IS NOT NULL
 ),
-inner_days AS (
+uncovered AS (
     SELECT
-        building, device, point_name,
-        unnest(range(min(local_date) + 1, max(local_date), INTERVAL 1 DAY))::DATE AS local_date
-    FROM known GROUP BY building, device, point_name
-),
-short_days AS (
-    SELECT
-        building, device, local_date,
-        count(utc_hour) AS present,
-        (
-            epoch(timezone('America/Los_Angeles', (local_date + 1)::TIMESTAMP))
-            - epoch(timezone('America/Los_Angeles', local_date::TIMESTAMP))
-        ) / 3600 AS expected
-    FROM inner_days LEFT JOIN known USING (building, device, point_name, local_date)
-    GROUP BY building, device, point_name, local_date
-    HAVING present / expected < 0.9
+        building, device,
+        unnest(range(min(local_date), max(local_date), INTERVAL 1 DAY))::DATE AS local_date
+    FROM covered GROUP BY building, device
+    EXCEPT
+    FROM covered
 ),
 islands AS (
     SELECT
         *,
-        local_date - dense_rank() OVER (PARTITION BY building, device ORDER BY local_date)::INT
+        local_date - row_number() OVER (PARTITION BY building, device ORDER BY local_date)::INT
             AS island
-    FROM short_days
+    FROM uncovered
 )
 SELECT
     building, device,
     min(local_date) AS start_date,
     max(local_date) AS end_date,
-    sum(expected - present)::BIGINT AS missing_hours
+    count(*) AS missing_days
 FROM islands
 GROUP BY building, device, island

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import PACIFIC, Clock, local_time
 from meterloom.model import DEVICE
 from meterloom.operators.medians import exact_medians
-from meterloom.workspace import materialize
+from meterloom.workspace import materialize, scratch_folder
 
 _HOURS = range(24)
 
@@ -16,23 +16,24 @@ _HOURS = range(24)
 def daily_profiles(power_samples: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
     """Each device's ``profile``: its median load in each local hour, over the mean of all 24."""
     hour = F.hour(local_time(F.col("utc_time"), clock.zone)).alias("hour")
-    by_hour = materialize(power_samples.select(*DEVICE, hour, "reading"))
     profile = F.transform("hours", lambda one: one.median / F.col("mean")).alias("profile")
-    return (
-        exact_medians(by_hour, [*DEVICE, "hour"], "reading")
-        .groupBy(*DEVICE)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("hour", "median"))).alias("hours"),
-            F.avg("median").alias("mean"),
+    with scratch_folder(power_samples.sparkSession) as scratch:
+        by_hour = materialize(power_samples.select(*DEVICE, hour, "reading"), scratch)
+        return materialize(
+            exact_medians(by_hour, [*DEVICE, "hour"], "reading")
+            .groupBy(*DEVICE)
+            .agg(
+                F.sort_array(F.collect_list(F.struct("hour", "median"))).alias("hours"),
+                F.avg("median").alias("mean"),
+            )
+            .where((F.size("hours") == len(_HOURS)) & (F.col("mean") > 0))
+            .select(*DEVICE, profile)
         )
-        .where((F.size("hours") == len(_HOURS)) & (F.col("mean") > 0))
-        .select(*DEVICE, profile)
-    )
 
 
 def group_profiles(profiles: DataFrame, groups: int = 4, seed: int = 0) -> DataFrame:
-    """Cluster the profiles with k-means, and give each its ``distance`` to its group's mean."""
-    stored = materialize(profiles).withColumn("features", array_to_vector("profile"))
+    """Cluster stored profiles with k-means, and give each its ``distance`` to its group's mean."""
+    stored = profiles.withColumn("features", array_to_vector("profile"))
     if stored.isEmpty():
         assigned = stored.withColumn("shape_id", F.lit(0))
     else:

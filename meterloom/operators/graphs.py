@@ -2,6 +2,7 @@
 
 Each pass is aggregations and joins, so a node with very many links is pre-aggregated and its join
 partition split. Each ends in a stored table, which cuts the lineage and survives executor loss.
+Only the result outlasts the call.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.operators.skew import skew_tolerant, with_group_values
-from meterloom.workspace import materialize
+from meterloom.workspace import materialize, scratch_folder
 
 
 def link_to_least(members: DataFrame, keys: Sequence[str], node: str) -> DataFrame:
@@ -19,16 +20,17 @@ def link_to_least(members: DataFrame, keys: Sequence[str], node: str) -> DataFra
     return links.where(F.col(node) != F.col("peer")).select(F.col(node).alias("node"), "peer")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, within: str | None = None) -> DataFrame:
     """Map each ``node`` of ``link_to_least`` to ``component``, the least node it is connected to.
 
     That least node has no row itself. The passes alternate the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("peer", "component")
+    with scratch_folder(links.sparkSession) as scratch:
+        links = materialize(links.distinct(), scratch)
+        while not _are_stars(links):
+            links = materialize(_small_star(_large_star(links)), scratch)
+        return materialize(links.withColumnRenamed("peer", "component"), within)
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -61,21 +63,21 @@ def climb_trees(nodes: DataFrame, amounts: Sequence[str] = ()) -> DataFrame:
     ancestor at that distance.
     """
     jump = F.col("jump")
-    state = materialize(
-        nodes.select(
-            "node",
-            F.col("parent").alias("jump"),
-            F.coalesce("parent", "node").alias("root"),
-            F.isnotnull("parent").cast("long").alias("depth"),
-            *amounts,
-        )
+    state = nodes.select(
+        "node",
+        F.col("parent").alias("jump"),
+        F.coalesce("parent", "node").alias("root"),
+        F.isnotnull("parent").cast("long").alias("depth"),
+        *amounts,
     )
-    climbing, climbing_before = state.where(jump.isNotNull()).count(), None
-    # A pass in which no node arrives at a root leaves only those that never will.
-    while climbing not in (0, climbing_before):
-        state = materialize(_double_jumps(state, amounts))
-        climbing, climbing_before = state.where(jump.isNotNull()).count(), climbing
-    return state.where(jump.isNull()).drop("jump")
+    with scratch_folder(nodes.sparkSession) as scratch:
+        state = materialize(state, scratch)
+        climbing, climbing_before = state.where(jump.isNotNull()).count(), None
+        # A pass in which no node arrives at a root leaves only those that never will.
+        while climbing not in (0, climbing_before):
+            state = materialize(_double_jumps(state, amounts), scratch)
+            climbing, climbing_before = state.where(jump.isNotNull()).count(), climbing
+        return materialize(state.where(jump.isNull()).drop("jump"))
 
 
 def _double_jumps(state: DataFrame, amounts: Sequence[str]) -> DataFrame:

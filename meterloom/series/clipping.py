@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.model import SERIES
-from meterloom.workspace import materialize
+from meterloom.workspace import materialize, scratch_folder
 
 _SUMMARY = "kept bigint, rounds int, mean_reading double, min_reading double, max_reading double"
 _SUMMARY_TYPE = pa.struct(
@@ -27,12 +27,14 @@ def clip_outliers(
 
     ``rounds`` counts the passes that discarded any sample.
     """
-    values = materialize(samples.select(*SERIES, "reading"))
-    sizes = values.groupBy(*SERIES).agg(F.count("*").alias("samples"))
-    large = materialize(sizes.where(F.col("samples") > task_samples))
-    ranges = _clip_in_tasks(values.join(large, SERIES, "left_anti"), deviations, slack)
-    if not large.isEmpty():
-        ranges = ranges.unionByName(_clip_in_passes(values, large, deviations, slack))
+    with scratch_folder(samples.sparkSession) as scratch:
+        values = materialize(samples.select(*SERIES, "reading"), scratch)
+        sizes = values.groupBy(*SERIES).agg(F.count("*").alias("samples"))
+        large = materialize(sizes.where(F.col("samples") > task_samples), scratch)
+        ranges = _clip_in_tasks(values.join(large, SERIES, "left_anti"), deviations, slack)
+        if not large.isEmpty():
+            ranges = ranges.unionByName(_clip_in_passes(values, large, deviations, slack, scratch))
+        ranges = materialize(ranges)
     return ranges.select(
         *SERIES,
         "kept",
@@ -67,7 +69,7 @@ def _clip_in_tasks(values: DataFrame, deviations: float, slack: float) -> DataFr
 
 
 def _clip_in_passes(
-    values: DataFrame, sizes: DataFrame, deviations: float, slack: float
+    values: DataFrame, sizes: DataFrame, deviations: float, slack: float, scratch: str
 ) -> DataFrame:
     reading, mean, reach = F.col("reading"), F.col("mean_reading"), F.col("reach")
 
@@ -83,9 +85,10 @@ def _clip_in_passes(
     has_outliers = F.greatest(F.col("max_reading") - mean, mean - F.col("min_reading")) > reach
     kept_so_far = reading.between(F.col("min_reading"), F.col("max_reading"))
     survives = kept_so_far & (F.abs(reading - mean) <= reach)
-    state = materialize(summarize(values.join(sizes, SERIES).withColumn("rounds", F.lit(0))))
+    unclipped = values.join(sizes, SERIES).withColumn("rounds", F.lit(0))
+    state = materialize(summarize(unclipped), scratch)
     while not state.where(has_outliers).isEmpty():
         remaining = values.join(state.where(has_outliers), SERIES).where(survives)
         narrowed = summarize(remaining.withColumn("rounds", F.col("rounds") + 1))
-        state = materialize(narrowed.unionByName(state.where(~has_outliers)))
+        state = materialize(narrowed.unionByName(state.where(~has_outliers)), scratch)
     return state.drop("reach")

@@ -4,13 +4,14 @@ import bisect
 import itertools
 import random
 from collections import Counter, defaultdict
+from datetime import date, datetime
 from functools import cache
 
-from meterloom.audits import files, names, queries
+from meterloom.audits import coverage, files, names, queries
 from meterloom.functions.units import STANDARD_UNITS
 from meterloom.operators.samples import usable_feed_rows
 from meterloom.sources.tables import read_table
-from tests.builders import table
+from tests.builders import SAMPLES, table
 from tests.comparison import assert_rows, rows_of
 
 READINGS = "building string, device string, point_name string"
@@ -114,3 +115,20 @@ def test_the_sample_is_uniform_and_independent_of_row_order(spark, sample_dir):
     }
     early = [by_file[row[0]].index(row[:-1]) < row[-1] / 2 for row in drawn if row[-1] > 100]
     assert abs(sum(early) / len(early) - 0.5) <= 0.01 + 2.5 / len(early) ** 0.5
+
+
+def test_very_long_names_are_clustered_by_all_of_their_letters(spark):
+    stem = "".join(random.Random(0).choices("abc", k=60_000))
+    variants = [f"{stem}x{stem}", f"{stem}{stem}", f"{stem}yz{stem}"]
+    families = names.cluster_names(table(spark, READINGS, [("B", "m", name) for name in variants]))
+    assert_rows(families.select("point_name", "family_size"), zip(variants, [2, 2, 1]))
+
+
+def test_only_days_without_any_reading_are_missing(spark):
+    # One reading a day is enough, from any point. 05:00 UTC still belongs to the day before.
+    times = {"kW": [(1, 12), (2, 12), (7, 5), (9, 12)], "PF": [(3, 12)]}
+    rows = [("B", "m", p, 1.0, datetime(2024, 6, *time)) for p in times for time in times[p]]
+    assert_rows(
+        coverage.find_missing_days(table(spark, SAMPLES, rows)).drop("building", "device"),
+        [(date(2024, 6, 4), date(2024, 6, 5), 2), (date(2024, 6, 7), date(2024, 6, 8), 2)],
+    )
