@@ -89,9 +89,10 @@ def _show(title: str, table: DataFrame) -> None:
         table.show(_ROWS_SHOWN, truncate=False)
 
 
-def _show_outcomes(status: DataFrame) -> None:
+def _show_outcomes(status: DataFrame, store: Store) -> None:
     totals_first = [F.col("file_name"), F.desc("entry")]
     _show("Files", summarize_run(status).orderBy(*totals_first))
+    print(f"Up to {_ROWS_SHOWN} rows of a table are shown. The whole tables are in {store.path}")
 
 
 def _export(spark: SparkSession, request: argparse.Namespace) -> None:
@@ -107,21 +108,25 @@ def _export(spark: SparkSession, request: argparse.Namespace) -> None:
     _show("Refused paths", run.refused())
     _show("Not written, as their input has changed", run.pending().select("folder", "file_name"))
     _show("Warnings", run.audit().where("severity = 'WARNING'").select("folder", "message"))
-    _show_outcomes(run.status())
+    _show("Folders whose names had to be cut", run.shortened())
+    _show_outcomes(run.status(), run.records)
+    for folder in run.leftovers():
+        print(f"A sitting that was killed left {folder} behind; it is safe to delete")
     print(f"The exports of run {run.name} are in {run.destination}")
 
 
 def _check(spark: SparkSession, request: argparse.Namespace) -> None:
     """Validate every file and write a status table, without exporting anything."""
     store = Store(spark, request.output)
-    _show_outcomes(gating.check_directory(request.directory, store, _options(spark, request)))
+    status = gating.check_directory(request.directory, store, _options(spark, request))
+    _show_outcomes(status, store)
 
 
 def _load(spark: SparkSession, request: argparse.Namespace) -> None:
     """Add the files that have not been loaded yet to a long table of corrected readings."""
     store = Store(spark, request.output)
     loading.load_directory(request.directory, store, _options(spark, request))
-    _show_outcomes(store.read(gating.FILE_STATUS))
+    _show_outcomes(store.read(gating.FILE_STATUS), store)
 
 
 def _catch_up(spark: SparkSession, request: argparse.Namespace) -> None:
@@ -132,7 +137,7 @@ def _catch_up(spark: SparkSession, request: argparse.Namespace) -> None:
     arrivals = read_stream(spark, notices, inbox.NOTICE_SCHEMA)
     options = _options(spark, request)
     inbox.start_exports(arrivals, request.directory, request.output, options).awaitTermination()
-    _show_outcomes(records.read(STATUS))
+    _show_outcomes(records.read(STATUS), records)
 
 
 def _report(spark: SparkSession, request: argparse.Namespace) -> None:

@@ -96,6 +96,11 @@ def local_date(utc_time: Column, zone: Column | str) -> Column:
     return local_time(utc_time, zone).cast("date")
 
 
+def is_weekend(utc_time: Column, zone: Column | str) -> Column:
+    """Whether an instant falls on a Saturday or a Sunday in a zone."""
+    return F.weekday(local_date(utc_time, zone)).isin(5, 6)
+
+
 def hours_in_day(date: Column, zone: Column | str) -> Column:
     """The elapsed length of a local date: 24 hours, except when the clocks change."""
 

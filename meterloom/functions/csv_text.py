@@ -1,18 +1,8 @@
-"""Fields of a CSV record whose width is known only from its own file's header.
-
-A quote is special only at the start of a field, and a backslash never is.
-"""
+"""Writing CSV lines whose width is known only row by row."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMPTY_FIELDS = ('""', "")
-
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}")?+[^,]*+)'
-_COMMA_IN_QUOTES = r'"(?<![^,]")(?:[^",]++|"")*+,'
-_QUOTED_THEN_REST = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
-
 
 def quote(text: Column) -> Column:
     """A text as a quoted field; null becomes an empty field."""
@@ -23,26 +13,3 @@ def quote(text: Column) -> Column:
 def csv_line(texts: Column) -> Column:
     """An array of texts as one terminated line with every field quoted."""
     return F.concat(F.array_join(F.transform(texts, quote), ","), F.lit("\n"))
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted as they were."""
-    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    hides_commas = record.contains('"') & record.rlike(_COMMA_IN_QUOTES)
-    return F.when(hides_commas, matched).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """The text of one element of ``split_fields``."""
-    between_ends = F.substring(field, 2, F.length(field) - 2)
-    inside = F.replace(F.regexp_extract(field, _QUOTED_THEN_REST, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(~between_ends.contains('"'), between_ends)
-        .otherwise(F.concat(inside, F.regexp_extract(field, _QUOTED_THEN_REST, 2)))
-    )
-
-
-def field_text(field: Column) -> Column:
-    """Like ``unquote``, but null for an empty field, quoted or not."""
-    return F.when(~field.isin(*EMPTY_FIELDS), unquote(field))

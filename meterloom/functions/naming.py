@@ -37,6 +37,11 @@ def export_stem(building: Column, device: Column) -> Column:
     )
 
 
+def is_shortened(stem: Column) -> Column:
+    """Whether ``export_stem`` had to cut a name; a ``~`` of the name itself would be encoded."""
+    return stem.contains("~")
+
+
 def export_folder(stem: Column, start_date: Column, end_date: Column) -> Column:
     """``stem_start_end``, with dates as ``YYYY-MM-DD``."""
     return F.concat_ws("_", stem, start_date.cast("string"), end_date.cast("string"))

@@ -5,6 +5,8 @@ position in its own export's header, and a line is assembled from the positions
 The functions that return a column apply to the rows of an export plan.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from meterloom.functions.cells import format_number
 from meterloom.functions.clock import Clock, time_label
 from meterloom.functions.csv_text import csv_line, quote
 from meterloom.functions.naming import DATA_SUFFIX, UNITS_SUFFIX
-from meterloom.model import FILE_DEVICE, FILE_SERIES
+from meterloom.model import FILE_DEVICE
 from meterloom.operators.columns import with_computed
 from meterloom.operators.timestamps import with_corrected_time, with_wall_time
 
@@ -38,9 +40,9 @@ def exported_points() -> Column:
 
 
 def data_bytes_bound() -> Column:
-    """The size that the data lines would reach if every reading had a line of its own."""
-    longest_line = _LONGEST_LABEL_AND_VALUE + len(_EMPTY_FIELD) * F.size("points")
-    return F.col("complete_rows") * longest_line
+    """Aggregate a device's series profiles into its data's size if each reading had a line."""
+    longest_line = _LONGEST_LABEL_AND_VALUE + len(_EMPTY_FIELD) * F.count("*")
+    return F.sum("complete_rows") * longest_line
 
 
 def header_line() -> Column:
@@ -84,6 +86,12 @@ def log_text() -> Column:
     return F.array_join(lines, "")
 
 
+def warned_fields(log: Column) -> Column:
+    """The list of unknown points in the text of a log; null if it has no warning."""
+    pattern = "(?s)\nWARNING: " + re.escape(_UNKNOWN_MESSAGE) % "(.*)" + r"\n\z"
+    return F.nullif(F.regexp_extract(log, pattern, 1), F.lit(""))
+
+
 def folder_heads(plan: DataFrame, parts: Column | None = None) -> DataFrame:
     """Each export's ``head``: its names and all of its text except the data lines.
 
@@ -98,26 +106,30 @@ def folder_heads(plan: DataFrame, parts: Column | None = None) -> DataFrame:
         log_text().alias("log"),
         (F.array().cast("array<string>") if parts is None else parts).alias("parts"),
     )
-    return plan.select("export_id", F.to_json(head).alias("head"))
+    return plan.select(*FILE_DEVICE, "export_id", F.to_json(head).alias("head"))
 
 
-def place_readings(readings: DataFrame, plan: DataFrame, line_key: str) -> DataFrame:
-    """Keep the readings that ``plan`` exports, each with its export and its column there."""
-    columns = plan.withColumn("header", exported_points()).select(
-        *FILE_DEVICE,
-        "export_id",
-        F.size("header").alias("width"),
-        F.posexplode("header").alias("position", "point_name"),
-    )
-    return readings.join(columns, FILE_SERIES).select(
-        "export_id", line_key, "width", "position", "reading"
-    )
+def average_fields(readings: DataFrame) -> DataFrame:
+    """Reduce readings to one per field of a data file, which all their other columns identify."""
+    field = [name for name in readings.columns if name != "reading"]
+    return readings.groupBy(*field).agg(F.avg("reading").alias("reading"))
+
 
+def headers_of(plan: DataFrame) -> DataFrame:
+    """What ``place_fields`` needs to know of each export."""
+    return plan.select(*FILE_DEVICE, "export_id", exported_points().alias("header"))
 
-def average_fields(placed: DataFrame) -> DataFrame:
-    """Reduce placed readings to one per field of a data file."""
-    field = [name for name in placed.columns if name != "reading"]
-    return placed.groupBy(*field).agg(F.avg("reading").alias("reading"))
+
+def place_fields(fields: DataFrame, headers: DataFrame) -> DataFrame:
+    """Keep the fields of the given exports, each with its ``position`` in a line of ``width``.
+
+    A row without a point name, such as a head, passes with a null position.
+    """
+    position = F.array_position("header", F.col("point_name")).cast("int") - 1
+    placed = fields.join(headers, FILE_DEVICE).withColumns(
+        {"position": position, "width": F.size("header")}
+    )
+    return placed.where(~F.col("position").eqNullSafe(-1)).drop("header", "point_name")
 
 
 def render_fields(fields: DataFrame, line_key: str, clock: Clock) -> DataFrame:
@@ -129,16 +141,18 @@ def render_fields(fields: DataFrame, line_key: str, clock: Clock) -> DataFrame:
     hour, though their labels are empty.
     """
     position, previous, blank = F.col("position"), F.col("previous"), F.lit(_EMPTY_FIELD)
-    line = Window.partitionBy("export_id", line_key).orderBy(position)
-    neighboured = fields.withColumns(
+    # The device only repeats what the export says, but tells Spark that a line is in one task.
+    same_line = ["export_id", "line_key", *FILE_DEVICE]
+    line = Window.partitionBy(*same_line).orderBy(position)
+    neighboured = fields.withColumn("line_key", F.col(line_key)).withColumns(
         {
-            "line_key": F.col(line_key),
             "previous": F.lag(position, default=-1).over(line),
             "ends_line": F.isnull(F.lead(position).over(line)),
         }
     )
+    in_order = neighboured.sortWithinPartitions(*same_line, position)
     # With the time blanked in all other fields, it is parsed and corrected only once per line.
-    openers = neighboured.withColumn(line_key, F.when(previous < 0, F.col(line_key)))
+    openers = in_order.withColumn(line_key, F.when(previous < 0, F.col(line_key)))
     timed = with_corrected_time(with_wall_time(openers), clock)
     rest_of_line = F.concat(F.repeat(blank, F.col("width") - position - 1), F.lit("\n"))
     text = F.concat(
@@ -148,8 +162,5 @@ def render_fields(fields: DataFrame, line_key: str, clock: Clock) -> DataFrame:
         quote(format_number(F.col("reading"))),
         F.when(F.col("ends_line"), rest_of_line).otherwise(""),
     )
-    return (
-        with_computed(timed, "label", time_label(F.col("utc_time"), clock.zone))
-        .withColumn("text", text)
-        .sortWithinPartitions("export_id", "line_key", position)
-    )
+    labelled = with_computed(timed, "label", time_label(F.col("utc_time"), clock.zone))
+    return labelled.withColumn("text", text)

@@ -23,8 +23,16 @@ from meterloom.operators.columns import with_computed
 from meterloom.operators.samples import is_usable
 from meterloom.operators.timestamps import with_corrected_time
 from meterloom.options import DEFAULTS, Options
-from meterloom.plans.run import PLAN, REFUSED, SET_ASIDE, STATUS, ExportRun, plan_exports
-from meterloom.sinks.store import Table
+from meterloom.plans.run import (
+    REFUSED,
+    SET_ASIDE,
+    STATUS,
+    WRITTEN,
+    ExportRun,
+    plan_exports,
+    with_start_month,
+)
+from meterloom.sinks.store import Store, Table
 from meterloom.sources import listing
 from meterloom.sources.uploads import read_uploads
 from meterloom.workspace import materialize, scratch_folder
@@ -51,10 +59,12 @@ def export_directory(
     run_name: str | None = None,
 ) -> ExportRun:
     """Export a directory's top-level CSV files and workbooks in path order, by default into it."""
-    manifest = listing.input_files(listing.list_directory(spark, directory))
-    if manifest.isEmpty():
-        raise InputError(f"No CSV files or workbooks in {directory}")
-    return export_manifest(manifest, ExportRun(spark, destination or directory, run_name, options))
+    run = ExportRun(spark, destination or directory, run_name, options)
+    with scratch_folder(spark) as scratch:
+        manifest = listing.input_files(listing.list_directory(spark, directory, scratch))
+        if manifest.isEmpty():
+            raise InputError(f"No CSV files or workbooks in {directory}")
+        return export_manifest(manifest, run)
 
 
 def export_file(
@@ -165,8 +175,8 @@ def plan_delivery(
         status = validation.judge_files(devices, delivery.files)
         exports = plan_exports(series, status.where("ok"), run.options)
         if keep_newer:
-            exports = _without_outdated(exports, run.records.read(PLAN))
-        run.commit_plan(exports, {STATUS: status, **(reports or {})})
+            exports = _without_outdated(materialize(exports, scratch), run.records)
+        run.commit_plan(series, exports, {STATUS: status, **(reports or {})})
 
 
 def publish_delivery(delivery: Delivery, run: ExportRun, pause_at: float | None = None) -> None:
@@ -198,24 +208,33 @@ def export_table(
     exportable = is_usable() & (F.col("clock_status") != "nonexistent")
     readings = rows.where(exportable)
     if not run.is_planned():
-        series = readings.groupBy(*FILE_SERIES).agg(
-            F.count("*").alias("complete_rows"),
-            F.min("row_no").alias("first_row"),
-            F.min("utc_time").alias("first_time"),
-            F.max("utc_time").alias("last_time"),
-        )
-        source = spark.range(1, numPartitions=1).select(
-            F.col("id").alias("file_id"),
-            F.lit(source_name).alias("file_name"),
-            F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-        )
         set_aside = rows.where(~exportable).withColumn("reason", validation.feed_rejection_reason())
-        run.commit_plan(plan_exports(series, source, options), {SET_ASIDE: set_aside})
+        _plan_table(readings, set_aside, source_name, run)
     if not run.is_finished():
         run.publish(readings, "wall_time")
     return run
 
 
+def _plan_table(readings: DataFrame, set_aside: DataFrame, name: str, run: ExportRun) -> None:
+    series = readings.groupBy(*FILE_SERIES).agg(
+        F.count("*").alias("complete_rows"),
+        F.min("row_no").alias("first_row"),
+        F.min("utc_time").alias("first_time"),
+        F.max("utc_time").alias("last_time"),
+    )
+    with scratch_folder(run.spark) as scratch:
+        series = materialize(series, scratch)
+        source = series.agg(
+            F.lit(0).cast("long").alias("file_id"),
+            F.lit(name).alias("file_name"),
+            F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+            F.sum("complete_rows").alias("data_rows"),
+            F.lit(True).alias("ok"),
+        )
+        exports = plan_exports(series, source, run.options)
+        run.commit_plan(series, exports, {STATUS: source, SET_ASIDE: set_aside})
+
+
 def _as_requests(spark: SparkSession, paths: Sequence[Path], root: Path | None) -> DataFrame:
     stripped = [os.fspath(path or "").strip(" ") for path in paths]
     # Making paths absolute first lets two spellings of one file count as a repeat.
@@ -223,9 +242,10 @@ def _as_requests(spark: SparkSession, paths: Sequence[Path], root: Path | None)
     return spark.createDataFrame(list(enumerate(names, 1)), "request_id bigint, file_path string")
 
 
-def _without_outdated(exports: DataFrame, earlier_plans: DataFrame) -> DataFrame:
+def _without_outdated(exports: DataFrame, records: Store) -> DataFrame:
+    nearby = records.read(WRITTEN, partitions=WRITTEN.partitions_of(with_start_month(exports)))
     rank = F.struct("modified_at", "file_name")
-    holders = earlier_plans.groupBy("folder").agg(F.max(rank).alias("holder"))
+    holders = nearby.groupBy("folder").agg(F.max(rank).alias("holder"))
     contested = exports.join(holders, "folder", "left")
     return contested.where(F.isnull("holder") | (rank >= F.col("holder"))).drop("holder")
 

@@ -5,14 +5,21 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.model import CELLS, Delivery
+from meterloom.model import CELLS, FILE_DEVICE, Delivery
 from meterloom.operators.cleaning import parse_rows
-from meterloom.operators.validation import STATUS_SCHEMA, rejection_reason, validate
+from meterloom.operators.validation import (
+    STATUS_SCHEMA,
+    judge_files,
+    merge_profiles,
+    rejection_reason,
+    row_profiles,
+    validate,
+)
 from meterloom.options import DEFAULTS, Options
 from meterloom.sinks.store import Store, Table
 from meterloom.sources.listing import input_files, list_directory
 from meterloom.sources.tables import SCHEMAS
-from meterloom.sources.uploads import read_uploads
+from meterloom.sources.uploads import decode_uploads, describe_files
 from meterloom.workspace import materialize, scratch_folder
 
 FILE_STATUS = Table("file_status", STATUS_SCHEMA)
@@ -30,10 +37,16 @@ QUARANTINED_ROWS = Table("quarantined_rows", f"{SCHEMAS['staged_rows']}, reason
 def check_directory(
     directory: str | os.PathLike, store: Store, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Add each input file's status to ``FILE_STATUS``, and return the rows that were added."""
-    manifest = input_files(list_directory(store.spark, directory))
+    """Add each input file's status to ``FILE_STATUS``, and return the rows that were added.
+
+    The rows are reduced to profiles in the tasks that read them, so no cell is stored.
+    """
     with scratch_folder(store.spark) as scratch:
-        status = validate(read_uploads(manifest, options, scratch), options)
+        manifest = input_files(list_directory(store.spark, directory, scratch))
+        decoded = decode_uploads(manifest, options).withColumn("is_data", F.col("row_no") > 0)
+        keys = [*FILE_DEVICE, "is_data", "header_names", "read_error"]
+        profiles = materialize(merge_profiles(row_profiles(decoded, options), keys), scratch)
+        status = judge_files(profiles.where("is_data"), describe_files(manifest, profiles))
         return store.read(FILE_STATUS, store.commit({FILE_STATUS: status}))
 
 

@@ -1,7 +1,8 @@
-"""The stored history of samples, and merging late-delivered files into it.
+"""The stored history of samples: merging late-delivered files into it, and withdrawing them.
 
-A history is read far more often than it is corrected, so a merge writes the weeks that it touches
-anew and reading stays a plain scan.
+A history is read far more often than it is corrected, so a change writes the weeks that it touches
+anew and reading stays a plain scan. Every value that a file delivered or overwrote is also kept as
+a *claim*, so that a withdrawal can tell what takes a file's place.
 """
 
 from pyspark.sql import DataFrame
@@ -13,15 +14,25 @@ from meterloom.operators.validation import validate
 from meterloom.options import DEFAULTS, Options
 from meterloom.plans.gating import FILE_STATUS
 from meterloom.sinks.store import Store, Table
-from meterloom.sinks.upsert import WEEK, touched_partitions, with_week
+from meterloom.sinks.upsert import WEEK, with_week
 from meterloom.workspace import materialize, scratch_folder
 
+_SAMPLE = [*SERIES, "utc_time", WEEK]
+_SAMPLE_SCHEMA = "building string, device string, point_name string, utc_time timestamp_ntz"
+
 HISTORY = Table(
     "history",
-    "building string, device string, point_name string, utc_time timestamp_ntz, reading double, "
-    f"file_id bigint, outcome string, {WEEK} date",
+    f"{_SAMPLE_SCHEMA}, reading double, file_id bigint, outcome string, {WEEK} date",
     partition_by=WEEK,
 )
+CLAIMS = Table(
+    "claims", f"{_SAMPLE_SCHEMA}, reading double, file_id bigint, {WEEK} date", partition_by=WEEK
+)
+WITHDRAWN_FILES = Table("withdrawn_files", "file_id bigint")
+WITHDRAWN_VALUES = Table(
+    "withdrawn_values",
+    f"{_SAMPLE_SCHEMA}, withdrawn_file_id bigint, withdrawn_reading double, outcome string",
+)
 
 
 def start_history(samples: DataFrame, store: Store) -> None:
@@ -34,14 +45,15 @@ def merge_files(delivery: Delivery, store: Store, options: Options = DEFAULTS) -
     """Upsert the samples of a delivery's sound files; of several files the latest wins.
 
     A sample becomes ``updated`` if the feed had it and ``inserted`` if not. It never gives way to
-    an earlier file, so deliveries can be merged twice or out of order.
+    an earlier file, so deliveries can be merged twice or out of order. Withdrawn files stay out.
     """
     with scratch_folder(store.spark) as scratch:
         status = materialize(validate(delivery, options), scratch)
-        sound_rows = delivery.rows.join(status.where("ok"), "file_id", "left_semi")
-        samples = file_samples(sound_rows, options).drop("source_rows")
-        delivered = materialize(with_week(samples, F.col("utc_time")), scratch)
-        stored = store.read(HISTORY).where(touched_partitions(delivered, WEEK))
+        admitted = status.where("ok").join(store.read(WITHDRAWN_FILES), "file_id", "left_anti")
+        samples = file_samples(delivery.rows, options).join(admitted, "file_id", "left_semi")
+        delivered = materialize(with_week(samples.drop("source_rows"), F.col("utc_time")), scratch)
+        weeks = HISTORY.partitions_of(delivered)
+        stored = store.read(HISTORY, partitions=weeks)
         outcome = (
             F.when(F.count("file_id") == 0, "kept")
             .when(F.bool_or(F.col("outcome") != "inserted"), "updated")
@@ -49,11 +61,49 @@ def merge_files(delivery: Delivery, store: Store, options: Options = DEFAULTS) -
         )
         merged = (
             stored.unionByName(delivered, allowMissingColumns=True)
-            .groupBy(*SERIES, "utc_time", WEEK)
+            .groupBy(*_SAMPLE)
             .agg(
                 F.coalesce(F.max_by("reading", "file_id"), F.max("reading")).alias("reading"),
                 F.max("file_id").alias("file_id"),
                 outcome.alias("outcome"),
             )
         )
-        store.commit({HISTORY: merged, FILE_STATUS: status}, replacing=[HISTORY])
+        overwritten = stored.where(F.isnull("file_id")).join(delivered, _SAMPLE, "left_semi")
+        claims = delivered.unionByName(overwritten.drop("outcome"))
+        changes = {HISTORY: merged, CLAIMS: claims, FILE_STATUS: status}
+        store.commit(changes, replacing={HISTORY: weeks})
+
+
+def withdraw_files(files: DataFrame, store: Store) -> None:
+    """Make the history what it would be had the files with these ``file_id`` never been merged.
+
+    Each of their values gives way to that of the latest remaining file (``earlier_file``), else to
+    the feed's (``feed``), or is ``deleted``. ``WITHDRAWN_FILES`` and ``WITHDRAWN_VALUES`` keep the
+    record. Withdrawing a file again changes nothing.
+    """
+    with scratch_folder(store.spark) as scratch:
+        earlier = store.read(WITHDRAWN_FILES)
+        fresh = materialize(files.select("file_id").dropna().subtract(earlier), scratch)
+        lost = materialize(store.read(HISTORY).join(fresh, "file_id", "left_semi"), scratch)
+        weeks = HISTORY.partitions_of(lost)
+        successors = (
+            store.read(CLAIMS, partitions=weeks)
+            .join(earlier.union(fresh), "file_id", "left_anti")
+            .groupBy(*_SAMPLE)
+            .agg(F.max(F.struct("file_id", "reading")).alias("successor"))
+        )
+        replaced = materialize(lost.join(successors, _SAMPLE, "left"), scratch)
+
+        is_deleted, from_feed = F.isnull("successor"), F.isnull("successor.file_id")
+        restored = replaced.where(~is_deleted).select(
+            *_SAMPLE,
+            "successor.*",
+            F.when(from_feed, "kept").otherwise(F.col("outcome")).alias("outcome"),
+        )
+        untouched = store.read(HISTORY, partitions=weeks).join(lost, _SAMPLE, "left_anti")
+        outcome = F.when(is_deleted, "deleted").when(from_feed, "feed").otherwise("earlier_file")
+        record = replaced.withColumn("outcome", outcome).withColumnsRenamed(
+            {"file_id": "withdrawn_file_id", "reading": "withdrawn_reading"}
+        )
+        changes = {HISTORY: untouched.unionByName(restored), WITHDRAWN_VALUES: record}
+        store.commit(changes | {WITHDRAWN_FILES: fresh}, replacing={HISTORY: weeks})

@@ -32,25 +32,31 @@ REIMPORTED = Table(
 def load_directory(directory: str | os.PathLike, store: Store, options: Options = DEFAULTS) -> None:
     """Add the samples of a directory's sound files to ``READINGS``, and every file's status.
 
-    A file that was loaded before is not even opened, so loading a directory again adds no rows. A
-    damaged file is tried again once it has been modified.
+    A file that has not changed since it was last read is not even opened, so loading a directory
+    again adds no rows. One that has been modified is read again, and if it is sound, its samples
+    replace those of its earlier version. If not, they stay, and its status tells of the damage.
     """
-    listed = input_files(list_directory(store.spark, directory))
-    seen = store.read(FILE_STATUS).select("file_name", "ok", F.col("modified_at").alias("seen_at"))
-    same_file = F.col("file_name") == F.col("file_path")
-    settled = F.col("ok") | (F.col("seen_at") == F.col("modified_at"))
+    seen = store.read(FILE_STATUS).withColumnRenamed("file_name", "file_path")
     with scratch_folder(store.spark) as scratch:
-        manifest = materialize(listed.join(seen, same_file & settled, "left_anti"), scratch)
+        listed = input_files(list_directory(store.spark, directory, scratch))
+        unseen = listed.join(seen, ["file_path", "modified_at"], "left_anti")
+        manifest = materialize(unseen, scratch)
         if manifest.isEmpty():
             return
         delivery = read_uploads(manifest, options, scratch)
         status = materialize(validate(delivery, options), scratch)
         sound = status.where("ok").select("file_id", F.col("file_name").alias("file_path"))
-        samples = file_samples(delivery.rows, options).join(sound, "file_id")
+        samples = file_samples(delivery.rows, options).join(sound, "file_id").drop("file_id")
         readings = with_units(samples, options.unit_overrides).withColumn(
             "local_date", local_date(F.col("utc_time"), options.clock.zone)
         )
-        store.commit({READINGS: readings, FILE_STATUS: status})
+        corrected, dates = sound.join(seen.where("ok"), "file_path", "left_semi"), []
+        if not corrected.isEmpty():
+            outdated = store.read(READINGS).join(corrected, "file_path", "left_semi")
+            dates = READINGS.partitions_of(outdated)
+            others = store.read(READINGS, partitions=dates).join(sound, "file_path", "left_anti")
+            readings = readings.unionByName(others)
+        store.commit({READINGS: readings, FILE_STATUS: status}, replacing={READINGS: dates})
 
 
 def load_exports(tree: ExportTree, store: Store, label: str | None = None) -> None:

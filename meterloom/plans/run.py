@@ -2,7 +2,7 @@
 
 A run validates everything and commits its plan before it writes the first folder, so a damaged
 file changes nothing. Started again under the same name, it reads that plan back and writes only the
-folders that have no receipt.
+folders that have no receipt. What it reports in the end rests on the receipts, not on the plan.
 """
 
 import os
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom import storage
-from meterloom.model import FILE_DEVICE
+from meterloom.functions.naming import is_shortened
+from meterloom.model import DEVICE, FILE_DEVICE, FILE_SERIES
 from meterloom.operators import layout, rendering
 from meterloom.operators.cleaning import drop_null_keys
 from meterloom.operators.skew import skew_tolerant
 from meterloom.operators.units import with_units
 from meterloom.operators.validation import STATUS_SCHEMA, summarize_run
-from meterloom.options import DEFAULTS, Options
+from meterloom.options import DEFAULTS, MEBIBYTE, Options
 from meterloom.sinks.folders import read_receipts, write_folders, write_parts
 from meterloom.sinks.store import Store, Table
 from meterloom.sources.exports import ExportTree
@@ -29,6 +30,9 @@ RECORDS_FOLDER = "run_records"
 # Tasks are sized by rows, because readings compress too well for shuffle bytes to tell the work.
 _ROWS_PER_TASK = 500_000
 _ROWS_PER_FOLDER = 500
+# The headers of large exports are broadcast up to this size, with an overhead counted per name.
+_BROADCAST_BYTES = 32 * MEBIBYTE
+_ENTRY_BYTES = 64
 
 STATUS = Table("status", STATUS_SCHEMA)
 PLAN = Table(
@@ -38,6 +42,15 @@ PLAN = Table(
     "start_date date, end_date date, complete_rows bigint, "
     "points array<struct<first_row: bigint, point_name: string, units: string, exported: boolean>>",
 )
+# The devices of a file that are too large for one task, whether or not they won a folder.
+BULKY = Table("bulky", "file_id bigint, building string, device string, name_bytes bigint")
+WRITTEN = Table(
+    "written",
+    "run_name string, folder string, file_id bigint, file_name string, modified_at timestamp_ntz, "
+    "building string, device string, written_at timestamp_ntz, start_month date",
+    partition_by="start_month",
+)
+CHANGED = Table("changed", "file_id bigint, unwritten bigint")
 AUDIT = Table("audit", "run_name string, folder string, seq int, severity string, message string")
 SUMMARY = Table("summary", "entry string, file_name string, files bigint, reason string")
 REFUSED = Table("refused", "request_id bigint, file_path string, verdict string")
@@ -46,6 +59,7 @@ SET_ASIDE = Table(
     "row_no bigint, building string, device string, point_name string, given_time string, "
     "given_value string, reason string",
 )
+RECORD_TABLES = (STATUS, PLAN, BULKY, WRITTEN, CHANGED, AUDIT, SUMMARY, REFUSED, SET_ASIDE)
 
 
 def plan_exports(series: DataFrame, sources: DataFrame, options: Options = DEFAULTS) -> DataFrame:
@@ -69,16 +83,25 @@ def plan_exports(series: DataFrame, sources: DataFrame, options: Options = DEFAU
     return layout.latest_exports(layout.with_folder(devices, options.clock))
 
 
+def with_start_month(exports: DataFrame) -> DataFrame:
+    """Add the column by which ``WRITTEN`` is split, which a folder's name determines."""
+    return exports.withColumn("start_month", F.trunc("start_date", "month"))
+
+
 def take_inventory(spark: SparkSession, destination: str | os.PathLike) -> DataFrame:
     """Every export folder in a destination: what its data file holds, and where that came from.
 
-    The sizes are read back from the files. The source is that of the last run that planned the
+    The sizes are read back from the files. The source is that of the last run that wrote the
     folder, and ``times_written`` counts those runs.
     """
     records = Store(spark, f"{storage.qualify(spark, destination)}/{RECORDS_FOLDER}")
-    source = F.max_by(F.struct("run_name", "file_name", *FILE_DEVICE), "commit_no").alias("source")
-    by_folder = records.versions(PLAN).groupBy("folder")
-    sources = by_folder.agg(source, F.count("*").alias("times_written"))
+    written = records.read(WRITTEN)
+    for name in storage.names(f"{records.path}/receipts"):
+        run = ExportRun(spark, destination, name.removeprefix("run-"))
+        if not run.is_finished():
+            written = written.union(run.written().select(*written.columns))
+    source = F.max_by(F.struct("run_name", "file_name", *FILE_DEVICE), "written_at").alias("source")
+    sources = written.groupBy("folder").agg(source, F.count("*").alias("times_written"))
     sizes = ExportTree(spark, destination).sizes()
     return sizes.join(sources.select("folder", "source.*", "times_written"), "folder", "left")
 
@@ -101,18 +124,22 @@ class ExportRun:
         self._planned_label = f"{self.name}.planned"
         self._finished_label = f"{self.name}.finished"
         self._receipts = f"{self.records.path}/receipts/run-{self.name}"
+        self._staging = f"{self.records.path}/staging/run-{self.name}"
 
     def is_planned(self) -> bool:
         """Whether the input has been validated and the plan committed."""
         return self.records.has(self._planned_label)
 
     def is_finished(self) -> bool:
-        """Whether every planned folder has been written."""
+        """Whether every planned folder has been written, or its file reported as failed."""
         return self.records.has(self._finished_label)
 
     def status(self) -> DataFrame:
-        """The outcome of every input file."""
-        return self.records.read(STATUS, self._planned_label)
+        """The outcome of every input file.
+
+        One that changed or vanished before all its folders were written is ``INPUT_CHANGED``.
+        """
+        return self._status_with(self.records.read(CHANGED, self._finished_label))
 
     def summary(self) -> DataFrame:
         """How many files succeeded and failed, and why; empty until the run has finished."""
@@ -130,25 +157,42 @@ class ExportRun:
         """One row per folder that the run writes."""
         return self.records.read(PLAN, self._planned_label)
 
+    def written(self) -> DataFrame:
+        """The part of the plan that has a receipt, with the time it was ``written_at``."""
+        return self._progress().where(F.isnotnull("written_at"))
+
     def pending(self) -> DataFrame:
         """The part of the plan that has not been written.
 
         In a finished run, these are the exports whose input file changed while it was stopped.
         """
-        if not storage.children(self._receipts):
-            return self.plan()
-        return self.plan().join(read_receipts(self.spark, self._receipts), "export_id", "left_anti")
+        return self._progress().where(F.isnull("written_at"))
+
+    def shortened(self) -> DataFrame:
+        """The folders whose names were cut to suit file systems, with their devices' full names."""
+        return self.plan().where(is_shortened(F.col("stem"))).select("folder", *DEVICE)
+
+    def leftovers(self) -> list[str]:
+        """The staging folders of sittings that were killed. Nothing reads them any more."""
+        return [f"{self._staging}/{name}" for name in storage.names(self._staging)]
 
     def audit(self) -> DataFrame:
         """The log messages of all folders; empty until the run has finished."""
         return self.records.read(AUDIT, self._finished_label)
 
-    def commit_plan(self, exports: DataFrame, reports: Mapping[Table, DataFrame]) -> None:
-        """Record the result of ``plan_exports``, together with the reports on the input."""
+    def commit_plan(
+        self, series: DataFrame, exports: DataFrame, reports: Mapping[Table, DataFrame]
+    ) -> None:
+        """Record what ``plan_exports`` made of ``series``, with the reports on the input."""
         plan = exports.withColumns(
             {"run_name": F.lit(self.name), "export_id": F.monotonically_increasing_id()}
         )
-        self.records.commit({PLAN: plan, **reports}, self._planned_label)
+        devices = drop_null_keys(series).groupBy(*FILE_DEVICE).agg(
+            rendering.data_bytes_bound().alias("data_bytes"),
+            F.sum(F.octet_length(F.concat_ws("", *FILE_SERIES)) + _ENTRY_BYTES).alias("name_bytes"),
+        )
+        bulky = devices.where(F.col("data_bytes") > self.options.large_export_bytes)
+        self.records.commit({PLAN: plan, BULKY: bulky, **reports}, self._planned_label)
 
     def publish(self, readings: DataFrame, line_key: str, pause_at: float | None = None) -> None:
         """Write the pending folders from ``readings``, then the audit table and the summary.
@@ -156,48 +200,97 @@ class ExportRun:
         ``readings`` has the file, the series, ``line_key`` and ``reading``. With ``pause_at``, the
         run stops unfinished once about that share of the pending folders is written.
         """
-        pending = self.pending()
-        if pause_at is not None:
-            (last,) = pending.agg(F.percentile_approx("export_id", pause_at)).first()
-            self._write(readings, pending.where(F.col("export_id") <= last), line_key)
-            return
-        self._write(readings, pending, line_key)
-        receipts = read_receipts(self.spark, self._receipts)
-        written = self.plan().join(receipts, "export_id", "left_semi")
-        audit = written.select("run_name", "folder", F.inline(rendering.log_messages()))
-        closing = {AUDIT: audit, SUMMARY: summarize_run(self.status())}
+        with scratch_folder(self.spark, self._staging) as staging:
+            pending = self._progress(staging).where(F.isnull("written_at"))
+            if pause_at is not None:
+                (last,) = pending.agg(F.percentile_approx("export_id", pause_at)).first()
+                pending = pending.where(F.col("export_id") <= last)
+            storage.make_folder(self._receipts)
+            self._write(readings, pending, line_key, staging)
+            if pause_at is None:
+                self._finish(self._progress(staging))
+
+    def _progress(self, within: str | None = None) -> DataFrame:
+        plan = with_start_month(self.plan())
+        if not storage.exists(self._receipts):
+            return plan.withColumn("written_at", F.lit(None).cast("timestamp_ntz"))
+        return plan.join(read_receipts(self.spark, self._receipts, within), "export_id", "left")
+
+    def _finish(self, progress: DataFrame) -> None:
+        written = progress.where(F.isnotnull("written_at"))
+        by_file = progress.where(F.isnull("written_at")).groupBy("file_id")
+        changed = by_file.agg(F.count("*").alias("unwritten"))
+        closing = {
+            WRITTEN: written,
+            CHANGED: changed,
+            AUDIT: written.select("run_name", "folder", F.inline(rendering.log_messages())),
+            SUMMARY: summarize_run(self._status_with(changed)),
+        }
         self.records.commit(closing, self._finished_label)
 
-    def _write(self, readings: DataFrame, exports: DataFrame, line_key: str) -> None:
-        is_large = rendering.data_bytes_bound() > self.options.large_export_bytes
-        work = F.sum(F.col("complete_rows") + _ROWS_PER_FOLDER)
-        with scratch_folder(self.spark, self.records.path) as staging:
-            for large, rows in exports.groupBy(is_large).agg(work).collect():
-                tasks = max(self.spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
-                plan = exports.where(is_large == large)
-                placed = rendering.place_readings(readings, plan, line_key)
-                if large:
-                    pieces = self._render_in_ranges(placed, plan, line_key, tasks, staging)
-                else:
-                    pieces = self._render_whole(placed, plan, line_key, tasks)
-                write_folders(pieces, self.destination, staging, self._receipts)
+    def _status_with(self, changed: DataFrame) -> DataFrame:
+        status, is_whole = self.records.read(STATUS, self._planned_label), F.isnull("unwritten")
+        detail = F.format_string("It changed with %d of its folders still unwritten", "unwritten")
+        verdict = {
+            "ok": F.col("ok") & is_whole,
+            "error_code": F.when(is_whole, F.col("error_code")).otherwise("INPUT_CHANGED"),
+            "detail": F.when(is_whole, F.col("detail")).otherwise(detail),
+        }
+        return status.join(changed, "file_id", "left").withColumns(verdict).drop("unwritten")
+
+    def _write(self, readings: DataFrame, exports: DataFrame, line_key: str, staging: str) -> None:
+        readings = readings.select(*FILE_SERIES, line_key, "reading")
+        bulky = self.records.read(BULKY, self._planned_label)
+        status = self.records.read(STATUS, self._planned_label)
+        folders, rows, name_bytes = (
+            exports.select("export_id")
+            .unionByName(status.select("data_rows"), allowMissingColumns=True)
+            .unionByName(bulky.select("name_bytes"), allowMissingColumns=True)
+            .agg(F.count("export_id"), F.sum("data_rows"), F.sum("name_bytes"))
+            .first()
+        )
+        if not folders:
+            return
+        work = rows + folders * _ROWS_PER_FOLDER
+        tasks = max(self.spark.sparkContext.defaultParallelism, work // _ROWS_PER_TASK)
+        if name_bytes:
+            strategy = "broadcast" if name_bytes <= _BROADCAST_BYTES else "merge"
+            keys = bulky.select(*FILE_DEVICE).hint(strategy)
+            large = [table.join(keys, FILE_DEVICE, "left_semi") for table in (readings, exports)]
+            pieces = self._render_in_ranges(*large, strategy, line_key, tasks, staging)
+            write_folders(pieces, self.destination, staging, self._receipts)
+            readings = readings.join(keys, FILE_DEVICE, "left_anti")
+            exports = exports.join(keys, FILE_DEVICE, "left_anti")
+        pieces = self._render_whole(readings, exports, line_key, tasks)
+        write_folders(pieces, self.destination, staging, self._receipts)
 
     def _render_whole(
-        self, placed: DataFrame, plan: DataFrame, line_key: str, tasks: int
+        self, readings: DataFrame, plan: DataFrame, line_key: str, tasks: int
     ) -> DataFrame:
-        """Exports of checked size take one shuffle, and are averaged where they land."""
-        together = placed.unionByName(rendering.folder_heads(plan), allowMissingColumns=True)
-        fields = rendering.average_fields(together.repartition(tasks, "export_id"))
-        return rendering.render_fields(fields, line_key, self.options.clock)
+        """Exports of checked size take one shuffle, and meet their headers where they land."""
+        heads = rendering.folder_heads(plan).drop("export_id")
+        together = readings.unionByName(heads, allowMissingColumns=True)
+        fields = rendering.average_fields(together.repartition(tasks, *FILE_DEVICE))
+        headers = rendering.headers_of(plan).repartition(tasks, *FILE_DEVICE).hint("shuffle_hash")
+        placed = rendering.place_fields(fields, headers)
+        return rendering.render_fields(placed, line_key, self.options.clock)
 
     def _render_in_ranges(
-        self, placed: DataFrame, plan: DataFrame, line_key: str, tasks: int, staging: str
+        self,
+        readings: DataFrame,
+        plan: DataFrame,
+        strategy: str,
+        line_key: str,
+        tasks: int,
+        staging: str,
     ) -> DataFrame:
         """Larger exports are averaged, sorted and rendered in ranges of lines by many tasks.
 
         Since an export is one file, its finished parts are then streamed into it end to end.
         """
-        fields = rendering.average_fields(placed).repartitionByRange(tasks, "export_id", line_key)
+        headers = rendering.headers_of(plan).hint(strategy)
+        placed = rendering.place_fields(rendering.average_fields(readings), headers)
+        fields = placed.repartitionByRange(tasks, "export_id", line_key)
         parts = write_parts(rendering.render_fields(fields, line_key, self.options.clock), staging)
         exports = plan.join(materialize(parts, staging), "export_id")
         heads = rendering.folder_heads(exports, F.col("parts")).withColumn("text", F.lit(""))

@@ -2,7 +2,7 @@
 
 Every file is written under a unique name in a staging folder and then moved into place, so no
 reader sees half a file, and a retried or duplicated task only writes the same bytes again. After
-each batch of folders a task leaves a receipt, from which a stopped run can tell what is done.
+each folder a task leaves an empty file as a receipt, so a stopped run can tell what is done.
 """
 
 import json
@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from meterloom import storage
 from meterloom.functions.naming import DATA_SUFFIX, LOG_NAME, UNITS_SUFFIX
-
-_FOLDERS_PER_RECEIPT = 500
+from meterloom.sources.listing import list_entries
 
 
 def write_folders(pieces: DataFrame, destination: str, staging: str, receipts: str) -> None:
@@ -29,24 +28,23 @@ def write_folders(pieces: DataFrame, destination: str, staging: str, receipts: s
     with the ``text`` of its data lines. An export without any line has lost its input since it was
     planned; it is not written and gets no receipt.
     """
-    storage.make_folder(receipts)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        outcomes = (_write_folder(rows, destination, staging) for rows in _by_export(batches))
-        finished = (export_id for export_id in outcomes if export_id is not None)
-        while export_ids := list(islice(finished, _FOLDERS_PER_RECEIPT)):
-            receipt = storage.stage(staging, [b"%d\n" % export_id for export_id in export_ids])
-            storage.move(receipt, f"{receipts}/{uuid.uuid4().hex}.txt")
-            yield pa.record_batch({"export_id": export_ids})
+        for rows in _by_export(batches):
+            if (export_id := _write_folder(rows, destination, staging)) is not None:
+                storage.open_writer(f"{receipts}/{export_id}").close()
+        yield from ()
 
     written = pieces.select("export_id", "head", "text").mapInArrow(write, "export_id bigint")
     written.write.format("noop").mode("append").save()
 
 
-def read_receipts(spark: SparkSession, receipts: str) -> DataFrame:
-    """The ``export_id`` of every folder that ``write_folders`` has finished."""
-    folders = [storage.literal_path(receipts)] if storage.children(receipts) else []
-    return spark.read.schema("export_id bigint").csv(folders)
+def read_receipts(spark: SparkSession, receipts: str, within: str | None = None) -> DataFrame:
+    """The ``export_id`` of every folder that ``write_folders`` has finished, and when it did."""
+    return list_entries(spark, receipts, within).select(
+        F.col("file_path").try_cast("long").alias("export_id"),
+        F.col("modified_at").alias("written_at"),
+    )
 
 
 def write_parts(pieces: DataFrame, staging: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Parquet tables that change only through all-or-nothing commits.
 
-A commit writes new folders and then one empty marker file, and readers see only the folders that
-have a marker. A commit carries a label and happens at most once, so a restarted job or a replayed
-micro-batch repeats nothing. No file is ever changed or removed. An upsert either appends new
-versions of its rows to a keyed table, or writes new contents for whole partitions.
+A commit writes new folders and then replaces one small *head* file, which lists the folders that
+readers see. A commit carries a label and happens at most once, so a restarted job or a replayed
+micro-batch repeats nothing. No data file is ever changed or removed, and no step lists the past.
+An upsert either appends new versions of its rows to a keyed table, or replaces whole partitions.
 """
 
+import json
 import os
 import re
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +20,12 @@ from pyspark.sql.types import StructType
 from meterloom import storage
 from meterloom.concurrency import run_together
 
+# The one partition of a table that is not split.
+WHOLE = ""
+# A partition's latest folders are merged once this many of them are of a similar age.
+CROWD = 8
+
 _LABEL = re.compile(r"[A-Za-z0-9._-]+")
-_MARKERS = "_commits"
-_REPLACES = "~replaces"
 
 
 @dataclass(frozen=True)
@@ -35,9 +39,29 @@ class Table:
 
     @property
     def full_key(self) -> list[str]:
-        """The key with the partition column that it implies, so a filter on that prunes folders."""
+        """The key with the partition column that it implies."""
         return [*self.key, self.partition_by] if self.partition_by else list(self.key)
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong in; only their dates or numbers are collected."""
+        if self.partition_by is None:
+            return [WHOLE]
+        values = rows.select(self.partition_by).distinct()
+        return [text for (text,) in values.select(values[0].cast("string")).collect()]
+
+
+@dataclass
+class _Head:
+    """The latest commit, and for each table and partition the commits whose folders are live.
+
+    Each of those maps to the number of commits that have been merged into it.
+    """
+
+    commits: int = 0
+    label: str | None = None
+    commit_id: str | None = None
+    live: dict[str, dict[str, dict[str, int]]] = field(default_factory=dict)
+
 
 class Store:
     """A folder of tables with a single writer at a time."""
@@ -45,42 +69,28 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
         self.path = storage.qualify(spark, path)
+        self._log = f"{self.path}/_commits"
 
     def has(self, label: str) -> bool:
         """Whether the commit with this label has happened."""
-        return label in self._commits()
+        return self._commit_id(label) is not None
 
     def commit(
         self,
         changes: Mapping[Table, DataFrame],
         label: str | None = None,
-        replacing: Collection[Table] = (),
+        replacing: Mapping[Table, Collection[str]] | None = None,
     ) -> str:
         """Add rows to several tables at once, unless ``label`` is taken; returns the label.
 
-        In the tables of ``replacing``, the rows take the place of every partition that they touch.
+        The partitions in ``replacing`` lose their earlier rows in the same step.
         """
         label = label or uuid.uuid4().hex
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
-        earlier = self._commits()
-        if label in earlier:
-            return label
-        number = len(earlier)
-        commit_id = f"{number:08d}-{uuid.uuid4().hex[:12]}-{label}"
-
-        def write(table: Table) -> None:
-            rows = changes[table].to(StructType.fromDDL(table.schema))
-            partitions = [table.partition_by] if table.partition_by else []
-            if partitions:
-                rows = rows.hint("rebalance", *partitions)
-            writer = rows.withColumn("commit_no", F.lit(number)).write.partitionBy(*partitions)
-            suffix = _REPLACES if table in replacing else ""
-            writer.parquet(f"{self.path}/{table.name}/commit={commit_id}{suffix}")
-
-        run_together(self.spark, write, changes)
-        storage.make_folder(f"{self.path}/{_MARKERS}")
-        storage.open_writer(f"{self.path}/{_MARKERS}/{commit_id}").close()
+        if not self.has(label):
+            retired = {table: self._live(table, replacing[table]) for table in replacing or {}}
+            self._write(changes, label, retired)
         return label
 
     def compact(self, table: Table, partitions: Column | None = None) -> None:
@@ -89,11 +99,31 @@ class Store:
         Their earlier folders, with all small files and old row versions, are then no longer read.
         """
         rows = self.read(table) if partitions is None else self.read(table).where(partitions)
-        self.commit({table: rows}, replacing=[table])
+        self.commit({table: rows}, replacing={table: table.partitions_of(rows)})
+
+    def tidy(self, tables: Iterable[Table]) -> None:
+        """Merge the latest folders of each partition in which they have begun to crowd.
 
-    def read(self, table: Table, label: str | None = None) -> DataFrame:
-        """The table as it stands, or only the rows that one commit wrote."""
-        base, additions = self._folders(table, label)
+        A stream calls this after every batch. Older, larger folders are left alone, so the folders
+        of a partition and the rewrites of a row both grow with the logarithm of the commits.
+        """
+        for table in tables:
+            crowds = {part: _crowd(commits) for part, commits in self._live(table).items()}
+            if any(crowds.values()):
+                rows = self._scan(table, self._folders(table, crowds))
+                merged = newest_versions(rows, table) if table.key else rows
+                self._write({table: merged}, uuid.uuid4().hex, {table: crowds})
+
+    def read(
+        self, table: Table, label: str | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The table or some ``partitions`` as they stand, or the rows that one commit wrote."""
+        if label is not None:
+            folder = f"{self.path}/{table.name}/commit={self._commit_id(label)}"
+            return self._scan(table, [folder] if storage.exists(folder) else []).drop("commit_no")
+        live = {part: list(commits) for part, commits in self._live(table, partitions).items()}
+        base = self._folders(table, {part: commits[:1] for part, commits in live.items()})
+        additions = self._folders(table, {part: commits[1:] for part, commits in live.items()})
         if not table.key or not additions:
             return self._scan(table, base + additions).drop("commit_no")
         # The base is usually the bulk of the table; small changes spare it any shuffle.
@@ -101,30 +131,61 @@ class Store:
         unchanged = self._scan(table, base).join(later, table.full_key, "left_anti")
         return newest_versions(later, table).unionByName(unchanged.drop("commit_no"))
 
-    def versions(self, table: Table) -> DataFrame:
+    def versions(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Every row that has not been replaced, old versions included, with its ``commit_no``."""
-        base, additions = self._folders(table)
-        return self._scan(table, base + additions)
+        return self._scan(table, self._folders(table, self._live(table, partitions)))
 
-    def _commits(self) -> dict[str, str]:
-        return {name.split("-", 2)[2]: name for name in storage.names(f"{self.path}/{_MARKERS}")}
+    def _write(
+        self, changes: Mapping[Table, DataFrame], label: str, retired: Mapping[Table, dict]
+    ) -> None:
+        head = self._head()
+        commit_id = f"{head.commits:08d}-{uuid.uuid4().hex[:12]}-{label}"
 
-    def _folders(self, table: Table, label: str | None = None) -> tuple[list[str], list[str]]:
-        """The live folders: those that start a partition afresh, and those that add to one."""
-        commits = self._commits()
-        wanted = {f"commit={commits[each]}" for each in commits if label in (None, each)}
+        def write(table: Table) -> list[str]:
+            rows = changes[table].to(StructType.fromDDL(table.schema))
+            columns = [table.partition_by] if table.partition_by else []
+            if columns or table in retired:
+                rows = rows.hint("rebalance", *columns)
+            folder = f"{self.path}/{table.name}/commit={commit_id}"
+            numbered = rows.withColumn("commit_no", F.lit(head.commits))
+            numbered.write.partitionBy(*columns).parquet(folder)
+            return [name.split("=")[1] for name in storage.names(folder)] if columns else [WHOLE]
+
+        for table, filled in zip(changes, run_together(self.spark, write, changes)):
+            live, gone = head.live.setdefault(table.name, {}), retired.get(table, {})
+            weights = {part: sum(map(live[part].pop, commits)) for part, commits in gone.items()}
+            for part in filled:
+                live.setdefault(part, {})[commit_id] = weights.get(part) or 1
+
+        storage.make_folder(self._log)
+        # The head vouches for its own label, which therefore needs a marker only once it moves on.
+        if head.label is not None:
+            storage.write_text(f"{self._log}/label-{head.label}", head.commit_id)
+        moved_on = _Head(head.commits + 1, label, commit_id, head.live)
+        storage.write_text(f"{self._log}/head.json", json.dumps(asdict(moved_on)))
+
+    def _head(self) -> _Head:
+        return _Head(**json.loads(storage.read_text(f"{self._log}/head.json") or "{}"))
+
+    def _commit_id(self, label: str) -> str | None:
+        head = self._head()
+        if head.label == label:
+            return head.commit_id
+        return storage.read_text(f"{self._log}/label-{label}")
+
+    def _live(
+        self, table: Table, partitions: Collection[str] | None = None
+    ) -> dict[str, dict[str, int]]:
+        live = self._head().live.get(table.name, {})
+        return {part: live[part] for part in live if partitions is None or part in partitions}
+
+    def _folders(self, table: Table, commits: Mapping[str, Iterable[str]]) -> list[str]:
         root = f"{self.path}/{table.name}"
-        names = [name for name in storage.names(root) if name.removesuffix(_REPLACES) in wanted]
-        base, additions, replaced = [], [], set()
-        for name in reversed(names):
-            replaces = name.endswith(_REPLACES)
-            by_partition = table.partition_by and (replaces or replaced)
-            parts = storage.names(f"{root}/{name}") if by_partition else [""]
-            live = [f"{root}/{name}/{part}" for part in parts if part not in replaced]
-            (base if replaces or name == names[0] else additions).extend(live)
-            if replaces:
-                replaced.update(parts)
-        return base, additions
+        return [
+            f"{root}/commit={commit_id}/{part and f'{table.partition_by}={part}'}"
+            for part in commits
+            for commit_id in commits[part]
+        ]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, commit_no int")
@@ -134,6 +195,15 @@ class Store:
         return rows.select(*StructType.fromDDL(table.schema).names, "commit_no")
 
 
+def _crowd(commits: dict[str, int]) -> dict[str, int]:
+    """The latest commits, if there are enough of them after one that they together outweigh."""
+    entries = list(commits.items())
+    for first, (_, weight) in enumerate(entries):
+        if sum(later for _, later in entries[first:]) >= CROWD * weight:
+            return dict(entries[first:])
+    return {}
+
+
 def newest_versions(versions: DataFrame, table: Table) -> DataFrame:
     """Reduce ``Store.versions`` of a keyed table to the newest row of each key."""
     columns = [name for name in versions.columns if name != "commit_no"]

@@ -14,21 +14,12 @@ def with_week(rows: DataFrame, time: Column) -> DataFrame:
     return rows.withColumn(WEEK, F.trunc(time.cast("date"), "week"))
 
 
-def touched_partitions(changes: DataFrame, partition_by: str | None) -> Column:
-    """A filter for the partitions in which ``changes`` has rows; only their dates are collected."""
-    if partition_by is None:
-        return F.lit(True)
-    date = F.col(partition_by).cast("string")
-    touched = changes.select(partition_by).distinct().select(date).collect()
-    return date.isin([text for (text,) in touched])
-
-
 def with_stored(changes: DataFrame, store: Store, table: Table) -> DataFrame:
     """Add ``stored``: the table's current row of the same key as a struct, or null.
 
     ``changes`` is read twice, so it should be cached or stored.
     """
-    nearby = store.versions(table).where(touched_partitions(changes, table.partition_by))
+    nearby = store.versions(table, table.partitions_of(changes))
     current = newest_versions(nearby.join(changes, table.full_key, "left_semi"), table)
     values = [name for name in current.columns if name not in table.full_key]
     stored = current.select(*table.full_key, F.struct(*values).alias("stored"))

@@ -1,24 +1,29 @@
 """Reading many CSV files, each by its own header, with exact row numbers and strict checks.
 
 Spark's CSV source binds all files by position, repairs bad UTF-8 and unclosed quotes silently, and
-reads a file in one task as soon as fields may hold line breaks. Here tasks only cut byte ranges
-into records; splitting and binding the fields is left to Spark expressions.
+reads a file in one task as soon as fields may hold line breaks. Here tasks check byte ranges and
+cut them into records, Arrow's CSV parser splits those, and Spark binds the fields by name.
 
 A large file is cut into *spans* that start and end between records. Whether a line break ends a
 record depends on all the quotes before it, so each block is first probed under both assumptions,
-and a window over the probes then settles which one holds.
+and a window over the probes then settles which one holds, and whether a quote is left open.
 """
 
 from collections.abc import Iterator, Mapping
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.csv_text import field_text, split_fields, unquote
-from meterloom.operators.columns import with_computed
-from meterloom.sources.csv_spans import LONGEST_RECORD, Unreadable, probe_block, read_span
+from meterloom.sources.csv_spans import (
+    UNCLOSED_QUOTE,
+    Unreadable,
+    probe_block,
+    read_span,
+    split_fields,
+)
 from meterloom.sources.listing import measure_files
 
 _RECORDS_PER_CHUNK = 4096
@@ -26,38 +31,36 @@ _OUTCOME = "struct<start: bigint, records: bigint, ends_quoted: boolean>"
 _OUTCOME_TYPE = pa.struct({"start": pa.int64(), "records": pa.int64(), "ends_quoted": pa.bool_()})
 
 
-def read_records(files: DataFrame, key: str, block_bytes: int) -> DataFrame:
+def read_records(files: DataFrame, key: str, block_bytes: int, raw: bool = False) -> DataFrame:
     """The records of files given by ``key``, ``uri`` and ``size_bytes``.
 
-    Each row has ``key``, ``row_no`` (0 for the header), the raw ``record``, its ``fields`` (still
-    quoted) and the file's ``header_names``. A file is unreadable if any of its rows carries a
-    ``read_error``.
+    Each row has ``key``, ``row_no`` (0 for the header), its unquoted ``fields`` and the file's
+    ``header_names``. With ``raw``, the only field is the record as it stands. A file is unreadable
+    if any of its rows carries a ``read_error``.
     """
     files = files.select(key, "uri", "size_bytes")
     tasks, largest = measure_files(files)
     size, zero = F.col("size_bytes"), F.lit(0).cast("long")
-    spans = files.where(size <= block_bytes).select(
-        "*", zero.alias("start"), size.alias("end"), zero.alias("first_row")
+    spans = files.where(size <= block_bytes).withColumns(
+        {"start": zero, "end": size, "first_row": zero, "left_open": F.lit(False)}
     )
     if largest > block_bytes:
         spans = spans.union(_split(files.where(size > block_bytes), key, block_bytes, tasks))
 
     chunks = spans.repartition(tasks).mapInArrow(
-        partial(_read_spans, key=key, block_bytes=block_bytes),
-        f"{key} {dict(files.dtypes)[key]}, first_row bigint, header string, "
-        "records array<string>, read_error string",
+        partial(_read_spans, key=key, raw=raw),
+        f"{key} {dict(files.dtypes)[key]}, first_row bigint, header_names array<string>, "
+        "records array<array<string>>, read_error string",
     )
-    records = chunks.withColumn("header_names", F.transform(split_fields(F.col("header")), unquote))
-    records = records.select("*", F.posexplode_outer("records").alias("index", "record"))
+    records = chunks.select("*", F.posexplode_outer("records").alias("index", "fields"))
     row_no = F.col("first_row") + F.col("index")
     overlong = F.when(
         F.size("fields") > F.size("header_names"),
         F.format_string("Row %d has more fields than the header", row_no),
     )
-    return with_computed(records, "fields", split_fields(F.col("record"))).select(
+    return records.select(
         key,
         row_no.alias("row_no"),
-        "record",
         "fields",
         "header_names",
         F.coalesce("read_error", overlong).alias("read_error"),
@@ -73,7 +76,8 @@ def with_named_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFra
         column: F.get("fields", F.array_position("header_names", name).cast("int") - 1)
         for name, column in columns.items()
     }
-    return records.withColumns(found).withColumns({name: field_text(F.col(name)) for name in found})
+    filled = {column: F.nullif(column, F.lit("")) for column in found}
+    return records.withColumns(found).withColumns(filled)
 
 
 def _split(files: DataFrame, key: str, block_bytes: int, tasks: int) -> DataFrame:
@@ -85,6 +89,7 @@ def _split(files: DataFrame, key: str, block_bytes: int, tasks: int) -> DataFram
     )
     in_order = Window.partitionBy(key).orderBy("block")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def so_far(aggregate: Column) -> Column:
         return F.zeroifnull(aggregate.over(earlier))
@@ -98,9 +103,10 @@ def _split(files: DataFrame, key: str, block_bytes: int, tasks: int) -> DataFram
         probes.withColumn("toggles", so_far(F.count_if(toggle)))
         .withColumn("outcome", outcome)
         .withColumn("first_row", so_far(F.sum("outcome.records")))
+        .withColumn("left_open", F.last("outcome.ends_quoted").over(whole_file))
         .where(F.col("outcome.records") > 0)
         .withColumn("end", F.coalesce(F.lead("outcome.start").over(in_order), "size_bytes"))
-        .select(*files.columns, "outcome.start", "end", "first_row")
+        .select(*files.columns, "outcome.start", "end", "first_row", "left_open")
     )
 
 
@@ -115,26 +121,28 @@ def _probe_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
         yield batch.append_column("if_plain", if_plain).append_column("if_quoted", if_quoted)
 
 
-def _read_spans(
-    batches: Iterator[pa.RecordBatch], key: str, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """Records travel in chunks, so that a file's header is sent and split once per chunk."""
+def _read_spans(batches: Iterator[pa.RecordBatch], key: str, raw: bool) -> Iterator[pa.RecordBatch]:
+    """Records travel in chunks, so that a file's header is sent once per chunk."""
     for span in (span for batch in batches for span in batch.to_pylist()):
         header, records, error = None, pa.array([], pa.string()), None
-        start, end = span["start"], span["end"]
         try:
-            if end - start > block_bytes + LONGEST_RECORD:
-                raise Unreadable(f"A quote or a line after byte {start} never ends")
-            header, records = read_span(span["uri"], start, end, span["size_bytes"])
+            # The span with the open quote would reach to the end of a file of any size.
+            if span["left_open"]:
+                raise Unreadable(UNCLOSED_QUOTE)
+            header, records = read_span(span["uri"], span["start"], span["end"], span["size_bytes"])
         except Unreadable as problem:
             error = str(problem)
+        if raw:
+            fields = pa.ListArray.from_arrays(np.arange(len(records) + 1), records)
+        else:
+            fields = split_fields(records, len(header or ()))
         offsets = range(0, len(records) or 1, _RECORDS_PER_CHUNK)
         yield pa.record_batch(
             {
                 key: [span[key]] * len(offsets),
                 "first_row": [span["first_row"] + offset for offset in offsets],
-                "header": pa.array([header] * len(offsets), pa.string()),
-                "records": pa.ListArray.from_arrays([*offsets, len(records)], records),
+                "header_names": pa.array([header] * len(offsets), pa.list_(pa.string())),
+                "records": pa.ListArray.from_arrays([*offsets, len(records)], fields),
                 "read_error": pa.array([error] * len(offsets), pa.string()),
             }
         )

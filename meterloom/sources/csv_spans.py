@@ -1,16 +1,18 @@
-"""What a task does with a byte range of a CSV file: cut it into records, with array operations."""
+"""What a task does with a byte range of a CSV file: cut it into records and fields."""
 
 import codecs
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import csv
 
 from meterloom import storage
 
-# A record beyond this size fails its file, rather than the executor that would have to hold it.
-LONGEST_RECORD = 256 << 20
+UNCLOSED_QUOTE = "A quote is never closed"
+
 _LOOKAHEAD = 64 << 10
 
 # Lines that end inside quotes, given that they start outside them or inside them. A quote opens
@@ -36,17 +38,14 @@ class Outcome(NamedTuple):
 
 def probe_block(uri: str, start: int, end: int, size: int) -> tuple[Outcome, Outcome]:
     """What the lines that start in a block amount to, if it starts outside quotes and if inside."""
-    # One endless record leaves it to ``read_span`` to report the problem.
-    endless = Outcome(start, 1, True), Outcome(start, 0, True)
     try:
         with storage.open_reader(uri) as file:
             first = _line_start(file, start, end)
             last = _line_start(file, end, size) if first < end else first
-            if last - end > LONGEST_RECORD:
-                return endless
             data = _read(file, first, last)
     except storage.UNAVAILABLE:
-        return endless
+        # Claiming a record leaves it to ``read_span`` to report the problem.
+        return Outcome(start, 1, False), Outcome(start, 1, False)
     records, ends_quoted = _frame(data)
     continued, still_quoted = _frame(b'"' + data)
     after_carry_over = first + continued[0].as_buffer().size - 1
@@ -56,8 +55,8 @@ def probe_block(uri: str, start: int, end: int, size: int) -> tuple[Outcome, Out
     )
 
 
-def read_span(uri: str, start: int, end: int, size: int) -> tuple[str | None, pa.StringArray]:
-    """A file's header record, and the records of a range that starts and ends between records."""
+def read_span(uri: str, start: int, end: int, size: int) -> tuple[list[str] | None, pa.Array]:
+    """A file's header names, and the records of a range that starts and ends between records."""
     try:
         with storage.open_reader(uri) as file:
             if file.size() != size:
@@ -67,15 +66,61 @@ def read_span(uri: str, start: int, end: int, size: int) -> tuple[str | None, pa
     except storage.UNAVAILABLE as error:
         raise Unreadable(error) from error
     if ends_quoted:
-        raise Unreadable("A quote is never closed")
+        raise Unreadable(UNCLOSED_QUOTE)
     try:
-        header = next(iter(leading[:1].cast(pa.string()).to_pylist()), None)
-        return header, records.cast(pa.string())
+        first, texts = (some.cast(pa.large_string()) for some in (leading[:1], records))
     except pa.ArrowInvalid as error:
         raise Unreadable("The text is not valid UTF-8") from error
+    try:
+        first, texts = first.cast(pa.string()), texts.cast(pa.string())
+    except pa.ArrowInvalid as error:
+        raise Unreadable("A record is longer than the 2 GiB that a Spark row can hold") from error
+    return next(iter(split_fields(first, 1).to_pylist()), None), texts
+
+
+def split_fields(records: pa.StringArray, usual_width: int) -> pa.ListArray:
+    """The unquoted fields of each record, as Arrow's CSV parser reads them.
+
+    That parser takes records of one width at a time, so any others are parsed in further rounds.
+    """
+    if not pc.any(pc.match_substring(records, '"')).as_py():
+        return pc.split_pattern(records, ",")
+    fields, by_width = _parse(records, usual_width)
+    if not by_width:
+        return fields
+    others = [_parse(records.take(rows), width)[0] for width, rows in by_width.items()]
+    unusual = np.concatenate(list(by_width.values()))
+    order = np.append(np.delete(np.arange(len(records)), unusual), unusual)
+    return pa.concat_arrays([fields, *others]).take(np.argsort(order))
+
+
+def _parse(records: pa.StringArray, width: int) -> tuple[pa.ListArray, dict[int, list[int]]]:
+    """The fields of the records of one width, and the places of the others by their widths."""
+    by_width = defaultdict(list)
+
+    def set_aside(row: csv.InvalidRow) -> str:
+        by_width[row.actual_columns].append(row.number - 2)
+        return "skip"
+
+    names = list(map(str, range(width)))
+    (text,) = pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), "\n")
+    body = text.as_buffer().to_pybytes()
+    # These are plain text, but unescaped the parser would end a line at CR and stumble over NUL.
+    for byte in (b"\\", b"\r", b"\0"):
+        body = body.replace(byte, b"\\" + byte)
+    data = b"%s\n%s\n" % (",".join(names).encode(), body)
+    table = csv.read_csv(
+        pa.BufferReader(data),
+        csv.ReadOptions(use_threads=False, block_size=len(data)),
+        csv.ParseOptions(escape_char="\\", newlines_in_values=True, invalid_row_handler=set_aside),
+        csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), check_utf8=False),
+    )
+    by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+    by_row = by_column.take(np.arange(len(by_column)).reshape(width, -1).T.ravel())
+    return pa.ListArray.from_arrays(np.arange(len(table) + 1) * width, by_row), by_width
 
 
-def _frame(data: bytes) -> tuple[pa.BinaryArray, bool]:
+def _frame(data: bytes) -> tuple[pa.LargeBinaryArray, bool]:
     """The non-empty records in data that starts outside quotes, and whether it ends inside them."""
     data += b"\n"
     ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1
@@ -86,19 +131,20 @@ def _frame(data: bytes) -> tuple[pa.BinaryArray, bool]:
     return records.filter(pc.greater(pc.binary_length(records), 0)), bool(quoted[-1])
 
 
-def _ends_quoted(lines: pa.BinaryArray) -> np.ndarray:
+def _ends_quoted(lines: pa.LargeBinaryArray) -> np.ndarray:
     """A line either ends the same way however it starts, or it keeps or toggles the quoting."""
-    opens, stays_open = (
-        np.asarray(pc.match_substring_regex(lines, pattern)) for pattern in (_OPENS, _STAYS_OPEN)
-    )
+    opens = np.asarray(pc.match_substring_regex(lines, _OPENS))
+    if not opens.any():
+        return opens
+    stays_open = np.asarray(pc.match_substring_regex(lines, _STAYS_OPEN))
     toggles = np.cumsum(opens)
     before_last_settled = np.maximum.accumulate(np.where(opens == stays_open, toggles - opens, 0))
     return (toggles - before_last_settled) % 2 == 1
 
 
-def _cut(data: bytes, ends: np.ndarray) -> pa.BinaryArray:
-    offsets = pa.py_buffer(np.append(0, ends).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(data)])
+def _cut(data: bytes, ends: np.ndarray) -> pa.LargeBinaryArray:
+    offsets = pa.py_buffer(np.append(0, ends).astype(np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, offsets, pa.py_buffer(data)])
 
 
 def _read(file: pa.NativeFile, start: int, end: int) -> bytes:
@@ -117,11 +163,11 @@ def _line_start(file: pa.NativeFile, position: int, limit: int) -> int:
     return limit
 
 
-def _leading_records(file: pa.NativeFile, limit: int) -> pa.BinaryArray:
+def _leading_records(file: pa.NativeFile, limit: int) -> pa.LargeBinaryArray:
     """Records from the start of a file, of which at least the first is whole."""
     length = _LOOKAHEAD
     while True:
         records, _ = _frame(_read(file, 0, min(length, limit)))
-        if len(records) > 1 or length >= min(limit, LONGEST_RECORD):
+        if len(records) > 1 or length >= limit:
             return records
         length *= 2

@@ -2,23 +2,25 @@
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom import storage
 from meterloom.functions.clock import parse_time_label
-from meterloom.functions.csv_text import EMPTY_FIELDS, field_text, unquote
-from meterloom.functions.naming import DATA_SUFFIX, UNITS_SUFFIX, stem_of_folder
-from meterloom.operators.rendering import UNITS_HEADER
+from meterloom.functions.naming import DATA_SUFFIX, LOG_NAME, UNITS_SUFFIX, stem_of_folder
+from meterloom.operators.rendering import UNITS_HEADER, warned_fields
 from meterloom.options import DEFAULTS, Options
 from meterloom.sources.csv_files import read_records, with_named_fields
-from meterloom.sources.listing import describe_paths, list_directory
+from meterloom.sources.listing import describe_paths, list_entries
 
 
 def _filled_values() -> Column:
-    values = F.slice("fields", 2, F.size("fields"))
-    for empty in EMPTY_FIELDS:
-        values = F.array_remove(values, empty)
-    return F.size(values).cast("long")
+    return F.size(F.array_remove(F.slice("fields", 2, F.size("fields")), "")).cast("long")
+
+
+def _time_label() -> Column:
+    return F.nullif(F.get("fields", 0), F.lit(""))
 
 
 class ExportTree:
@@ -32,7 +34,7 @@ class ExportTree:
     ):
         self._block_bytes = options.block_bytes
         self._folders = (
-            list_directory(spark, destination)
+            list_entries(spark, destination)
             .where("is_directory")
             .withColumnRenamed("file_path", "folder")
             .withColumn("stem", stem_of_folder(F.col("folder")))
@@ -41,14 +43,15 @@ class ExportTree:
 
     def lines(self) -> DataFrame:
         """Every record of the data files as written, without terminator; line 0 is the header."""
-        return self._records(DATA_SUFFIX).select("folder", "line_no", F.col("record").alias("line"))
+        records = self._records(DATA_SUFFIX, raw=True)
+        return records.select("folder", "line_no", F.get("fields", 0).alias("line"))
 
     def line_profiles(self) -> DataFrame:
         """Each data line's ``time_label`` and its numbers of ``filled`` and ``blank`` values."""
         return self._data_records().select(
             "folder",
             "line_no",
-            field_text(F.get("fields", 0)).alias("time_label"),
+            _time_label().alias("time_label"),
             _filled_values().alias("filled"),
             (F.size("header_names") - 1 - _filled_values()).alias("blank"),
         )
@@ -67,15 +70,15 @@ class ExportTree:
         field, position = F.col("field"), F.col("position")
         return (
             self._data_records()
-            .withColumn("utc_time", parse_time_label(field_text(F.get("fields", 0))))
+            .withColumn("utc_time", parse_time_label(_time_label()))
             .select("*", F.posexplode("fields").alias("position", "field"))
-            .where((position > 0) & ~field.isin(*EMPTY_FIELDS))
+            .where((position > 0) & (field != ""))
             .select(
                 "folder",
                 "line_no",
                 F.get("header_names", position).alias("point_name"),
                 "utc_time",
-                unquote(field).cast("double").alias("reading"),
+                field.cast("double").alias("reading"),
             )
         )
 
@@ -85,12 +88,22 @@ class ExportTree:
         rows = self._records(UNITS_SUFFIX).where(F.col("line_no") > 0)
         return with_named_fields(rows, columns).select("folder", "line_no", *columns.values())
 
+    def warnings(self) -> DataFrame:
+        """The ``warned_fields`` that each folder's log lists as unknown; null if it lists none."""
+
+        @F.arrow_udf("string")
+        def contents(uris: pa.Array) -> pa.Array:
+            return pa.array(map(storage.read_text, uris.to_pylist()), pa.string())
+
+        log = contents(F.concat("uri", F.lit(f"/{LOG_NAME}")))
+        return self._folders.select("folder", warned_fields(log).alias("warned_fields"))
+
     def _data_records(self) -> DataFrame:
         return self._records(DATA_SUFFIX).where(F.col("line_no") > 0)
 
-    def _records(self, suffix: str) -> DataFrame:
+    def _records(self, suffix: str, raw: bool = False) -> DataFrame:
         uri = F.concat("uri", F.lit("/"), "stem", F.lit(suffix)).alias("uri")
         files = describe_paths(self._folders.select("folder", uri)).where(~F.col("is_directory"))
         failure = F.format_string("Unreadable export: %s: %s", "folder", "read_error")
         line_no = F.when(F.isnull("read_error"), F.col("row_no")).otherwise(F.raise_error(failure))
-        return read_records(files, "folder", self._block_bytes).withColumn("line_no", line_no)
+        return read_records(files, "folder", self._block_bytes, raw).withColumn("line_no", line_no)

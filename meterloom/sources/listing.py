@@ -6,8 +6,10 @@ user knows it, ``uri``, ``file_format``, ``size_bytes`` and ``modified_at``.
 
 import os
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,18 @@ from meterloom.functions.naming import input_format
 from meterloom.model import InputError
 from meterloom.operators.skew import skew_tolerant
 from meterloom.options import MEBIBYTE
+from meterloom.workspace import materialize, new_path
 
 _FACTS_SCHEMA = "is_directory boolean, size_bytes bigint, modified_at timestamp_ntz"
+_PAGE = pa.schema(
+    {
+        "file_path": pa.string(),
+        "is_directory": pa.bool_(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us"),
+    }
+)
+_ENTRIES_PER_PAGE = 100_000
 _BYTES_PER_TASK = 128 * MEBIBYTE
 _BYTES_TO_OPEN_A_FILE = MEBIBYTE // 16
 # An empty, "." or ".." step: such a path is not the name of anything inside its root.
@@ -35,16 +47,33 @@ def _facts(entries: Sequence[fs.FileInfo]) -> dict[str, pa.Array]:
     }
 
 
-def list_directory(spark: SparkSession, directory: str | os.PathLike) -> DataFrame:
-    """The top-level entries of a directory, with ``file_id`` rising in path order.
+def list_entries(
+    spark: SparkSession, directory: str | os.PathLike, within: str | None = None
+) -> DataFrame:
+    """The top-level entries of a directory, in no order.
 
-    As in Spark's own file sources, only names and sizes are gathered up front. Unlike them, this
-    keeps empty files and names that start with ``_`` or ``.``.
+    Unlike Spark's own file sources, this keeps empty files and names that start with ``_`` or
+    ``.``. The listing is streamed page by page into a table, in ``within`` or the shared folder.
     """
     root = storage.qualify(spark, directory)
     if storage.info(root).type != fs.FileType.Directory:
         raise InputError(f"Not a directory: {directory}")
-    return _as_table(spark, root, sorted(storage.children(root), key=lambda entry: entry.path))
+    pages, entries = new_path(spark, "listing", within), storage.iterate_folder(spark, root)
+    storage.make_folder(pages)
+    for number, page in enumerate(iter(lambda: list(islice(entries, _ENTRIES_PER_PAGE)), [])):
+        with storage.open_writer(f"{pages}/page-{number}.parquet") as file:
+            pq.write_table(pa.table(list(zip(*page)), schema=_PAGE), file)
+    reader = spark.read.schema(f"file_path string, {_FACTS_SCHEMA}")
+    listing = reader.parquet(storage.literal_path(pages))
+    return listing.withColumn("uri", F.concat(F.lit(f"{root}/"), "file_path"))
+
+
+def list_directory(
+    spark: SparkSession, directory: str | os.PathLike, within: str | None = None
+) -> DataFrame:
+    """``list_entries`` with a ``file_id`` that rises in path order."""
+    in_order = list_entries(spark, directory, within).orderBy("file_path")
+    return materialize(in_order.withColumn("file_id", F.monotonically_increasing_id() + 1), within)
 
 
 def list_file(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
@@ -53,18 +82,10 @@ def list_file(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
     entry = storage.info(uri)
     if not entry.is_file:
         raise InputError(f"Not a file: {path}")
-    return _as_table(spark, uri.rpartition("/")[0], [entry])
-
-
-def _as_table(spark: SparkSession, root: str, entries: Sequence[fs.FileInfo]) -> DataFrame:
-    names = {
-        "file_id": pa.array(range(1, len(entries) + 1), pa.int64()),
-        "file_path": pa.array([entry.base_name for entry in entries], pa.string()),
-    }
-    listing = spark.createDataFrame(
-        pa.table(names | _facts(entries)), f"file_id bigint, file_path string, {_FACTS_SCHEMA}"
+    columns = {"file_id": [1], "file_path": [entry.base_name], "uri": [uri]} | _facts([entry])
+    return spark.createDataFrame(
+        pa.table(columns), f"file_id bigint, file_path string, uri string, {_FACTS_SCHEMA}"
     )
-    return listing.withColumn("uri", F.concat(F.lit(f"{root}/"), "file_path"))
 
 
 def describe_paths(paths: DataFrame) -> DataFrame:

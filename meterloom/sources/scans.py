@@ -13,7 +13,7 @@ from meterloom.operators.ordering import number_rows
 from meterloom.operators.validation import missing_columns
 from meterloom.options import DEFAULTS, Options
 from meterloom.sinks.store import Store, Table
-from meterloom.sources.listing import input_files, list_directory
+from meterloom.sources.listing import input_files, list_directory, list_entries
 from meterloom.sources.uploads import read_uploads
 
 LEFT_OUT = Table("left_out", "file_path string, reason string")
@@ -21,7 +21,7 @@ LEFT_OUT = Table("left_out", "file_path string, reason string")
 
 def list_inputs(spark: SparkSession, directory: str | os.PathLike) -> DataFrame:
     """The files that a run over the directory would process, with their ``file_order`` from 1."""
-    files = input_files(list_directory(spark, directory))
+    files = input_files(list_entries(spark, directory))
     described = files.select("file_path", "file_format", "size_bytes")
     return number_rows(described, ["file_path"], "file_order")
 

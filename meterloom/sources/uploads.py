@@ -10,14 +10,11 @@ from meterloom.sources.workbooks import read_workbooks
 from meterloom.workspace import materialize
 
 
-def read_uploads(
-    manifest: DataFrame, options: Options = DEFAULTS, within: str | None = None
-) -> Delivery:
-    """Decode every file once, choosing the reader by its ending.
+def decode_uploads(manifest: DataFrame, options: Options = DEFAULTS) -> DataFrame:
+    """The text rows of every file, by the reader that suits its ending, among other findings.
 
-    The cells are stored in ``within``, or else in the shared folder, so later passes read compact
-    columns and all see the same version of each file. A file that cannot be read stops nothing:
-    it gets a ``read_error``, and whatever rows it gave must be disregarded.
+    Only rows whose ``row_no`` is above 0 hold data. Row 0 has the file's ``header_names``. A file
+    that cannot be read stops nothing: it gets a ``read_error``, and its rows must be disregarded.
     """
     is_csv = F.col("file_format") == "csv"
     records = read_records(manifest.where(is_csv), "file_id", options.block_bytes)
@@ -28,16 +25,27 @@ def read_uploads(
         F.when(F.col("row_no") == 0, F.col("header_names")).alias("header_names"),
         "read_error",
     )
-    from_workbooks = read_workbooks(manifest.where(~is_csv), REQUIRED_COLUMNS)
-    decoded = materialize(from_workbooks.unionByName(from_csv), within)
+    return read_workbooks(manifest.where(~is_csv), REQUIRED_COLUMNS).unionByName(from_csv)
 
-    findings = (
-        decoded.where((F.col("row_no") == 0) | F.isnotnull("read_error"))
-        .groupBy("file_id")
-        .agg(F.max("header_names").alias("header_names"), F.min("read_error").alias("read_error"))
+
+def describe_files(manifest: DataFrame, findings: DataFrame) -> DataFrame:
+    """The ``files`` of a ``Delivery``, from rows that may hold a header or an error."""
+    telling = findings.where(F.isnotnull("header_names") | F.isnotnull("read_error"))
+    merged = telling.groupBy("file_id").agg(
+        F.max("header_names").alias("header_names"), F.min("read_error").alias("read_error")
     )
     files = manifest.select("file_id", F.col("file_path").alias("file_name"), "modified_at")
-    return Delivery(
-        rows=decoded.where(F.col("row_no") > 0).select("file_id", "row_no", *CELLS),
-        files=files.join(findings, "file_id", "left"),
-    )
+    return files.join(merged, "file_id", "left")
+
+
+def read_uploads(
+    manifest: DataFrame, options: Options = DEFAULTS, within: str | None = None
+) -> Delivery:
+    """Decode every file once, for a job that passes over the rows more than once.
+
+    The cells are stored in ``within``, or else in the shared folder, so later passes read compact
+    columns and all see the same version of each file.
+    """
+    decoded = materialize(decode_uploads(manifest, options), within)
+    rows = decoded.where(F.col("row_no") > 0).select("file_id", "row_no", *CELLS)
+    return Delivery(rows, describe_files(manifest, decoded))

@@ -8,7 +8,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator, Mapping
 from datetime import datetime, timedelta
 from functools import partial
@@ -28,10 +27,8 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _DATE_CODE = re.compile("[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
-_BROKEN = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError,
-    ValueError, *storage.UNAVAILABLE,
-)
+# The format stores row numbers and string indexes as unsigned 32-bit integers.
+_UNSIGNED = range(1 << 32)
 _ROWS_PER_BATCH = 10_000
 
 
@@ -68,21 +65,30 @@ def _read_files(batches: Iterator[pa.RecordBatch], columns: dict) -> Iterator[pa
 
 
 def _read_file(uri: str, columns: dict) -> Iterator[dict]:
-    positions = None
+    """Fetching a file may fail its task, which is retried. Decoding it can fail only the file."""
     try:
         with storage.open_reader(uri) as file:
-            workbook = _Workbook(file.read())
-        for number, cells in workbook.rows():
-            if positions is None:
-                header = cells if number == 1 else {1: None}
-                first_at = {name: at for at, name in sorted(header.items(), reverse=True)}
-                positions = {columns[name]: first_at[name] for name in columns if name in first_at}
-                yield {"row_no": 0, "header_names": [name or "" for name in header.values()]}
-            if number > 1:
-                picked = {name: cells.get(at) for name, at in positions.items()}
-                yield {"row_no": number - 1, **picked}
-    except _BROKEN as error:
-        yield {"read_error": f"Not a readable Office Open XML workbook: {error}"}
+            content = file.read()
+    except storage.UNAVAILABLE as error:
+        yield {"read_error": str(error)}
+        return
+    try:
+        yield from _decode(content, columns)
+    except Exception as error:
+        yield {"read_error": f"Not a readable Office Open XML workbook: {error!a}"}
+
+
+def _decode(content: bytes, columns: dict) -> Iterator[dict]:
+    positions = None
+    for number, cells in _Workbook(content).rows():
+        if positions is None:
+            header = cells if number == 1 else {1: None}
+            first_at = {name: at for at, name in sorted(header.items(), reverse=True)}
+            positions = {columns[name]: first_at[name] for name in columns if name in first_at}
+            yield {"row_no": 0, "header_names": [name or "" for name in header.values()]}
+        if number > 1:
+            picked = {name: cells.get(at) for name, at in positions.items()}
+            yield {"row_no": number - 1, **picked}
 
 
 class _Workbook:
@@ -106,7 +112,7 @@ class _Workbook:
         for _, row in ElementTree.iterparse(self._archive.open(self._sheet)):
             if not row.tag.endswith("}row"):
                 continue
-            namespace, number = row.tag.removesuffix("row"), int(row.get("r", number + 1))
+            namespace, number = row.tag.removesuffix("row"), _unsigned(row.get("r", number + 1))
             cells, column = {}, 0
             for cell in row.findall(namespace + "c"):
                 column = _column_number(cell.get("r", "")) or column + 1
@@ -134,7 +140,7 @@ class _Workbook:
         if kind == "e" or not stored:
             return None
         if kind == "s":
-            return self._strings[int(stored)] or None
+            return self._strings[_unsigned(stored)] or None
         if kind == "n" and int(cell.get("s", 0)) in self._date_styles:
             return self._date_text(stored)
         return stored
@@ -153,6 +159,12 @@ class _Workbook:
         return moment.isoformat(timespec="milliseconds" if moment.microsecond else "seconds")
 
 
+def _unsigned(stored: str | int) -> int:
+    if (number := int(stored)) not in _UNSIGNED:
+        raise ValueError(f"{stored} is out of range")
+    return number
+
+
 def _rich_text(item: Element) -> str:
     namespace = item.tag[: item.tag.find("}") + 1]
     runs = (item, *item.findall(namespace + "r"))

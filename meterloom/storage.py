@@ -10,7 +10,9 @@ import os
 import re
 import shutil
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +27,15 @@ _COPY_BUFFER = 8 << 20
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing; ``modified_at`` counts microseconds since 1970."""
+
+    name: str
+    is_directory: bool
+    size_bytes: int
+    modified_at: int
+
+
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """Make ``path`` absolute, so that Spark and Arrow take it for the same place on any machine."""
     path = os.fspath(path)
@@ -67,16 +78,42 @@ def info(uri: str) -> fs.FileInfo:
         return fs.FileInfo(uri, fs.FileType.NotFound)
 
 
-def children(uri: str) -> list[fs.FileInfo]:
-    """List a folder without descending; an absent folder is empty."""
+def exists(uri: str) -> bool:
+    """Whether a file or a folder lies at ``uri``."""
+    return info(uri).type != fs.FileType.NotFound
+
+
+def iterate_folder(spark: SparkSession, uri: str) -> Iterator[Entry]:
+    """The files and folders in a folder, one at a time, so that there may be any number of them.
+
+    Arrow returns a listing only as a whole, so a remote one is paged through Hadoop's client.
+    """
     system, path = locate(uri)
-    return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from _iterate_with_hadoop(spark, uri)
+        return
+    with os.scandir(path) as entries:
+        for entry in (entry for entry in entries if entry.is_file() or entry.is_dir()):
+            with suppress(FileNotFoundError):
+                facts = entry.stat()
+                yield Entry(entry.name, entry.is_dir(), facts.st_size, facts.st_mtime_ns // 1000)
+
+
+def _iterate_with_hadoop(spark: SparkSession, uri: str) -> Iterator[Entry]:
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(uri)
+    entries = folder.getFileSystem(context._jsc.hadoopConfiguration()).listStatusIterator(folder)
+    while entries.hasNext():
+        entry = entries.next()
+        micros = entry.getModificationTime() * 1000
+        yield Entry(entry.getPath().getName(), entry.isDirectory(), entry.getLen(), micros)
 
 
 def names(uri: str) -> list[str]:
-    """The sorted names in a folder that Spark wrote, without its markers and checksums."""
-    found = (entry.base_name for entry in children(uri))
-    return sorted(name for name in found if not name.startswith(("_", ".")))
+    """The sorted names in a small folder, without markers and checksums; none if it is absent."""
+    system, path = locate(uri)
+    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.base_name[0] not in "_.")
 
 
 def open_reader(uri: str) -> pa.NativeFile:
@@ -112,3 +149,17 @@ def move(source: str, target: str) -> None:
     """Give a finished file its final name, so that no reader ever sees half of it."""
     system, path = locate(source)
     system.move(path, locate(target)[1])
+
+
+def write_text(uri: str, text: str) -> None:
+    """Create or replace a small file in one step."""
+    move(stage(uri.rpartition("/")[0], [text.encode()]), uri)
+
+
+def read_text(uri: str) -> str | None:
+    """The contents of a small file, or None if there is none."""
+    try:
+        with open_reader(uri) as file:
+            return file.read().decode()
+    except FileNotFoundError:
+        return None

@@ -9,7 +9,7 @@ from meterloom.operators.units import with_units
 from meterloom.operators.validation import feed_rejection_reason
 from meterloom.options import DEFAULTS, Options
 from meterloom.sinks.store import Store, Table
-from meterloom.sinks.upsert import WEEK, touched_partitions, with_week
+from meterloom.sinks.upsert import WEEK, with_week
 from meterloom.sources.tables import SCHEMAS
 from meterloom.streaming.runner import Keep, commit_each_batch
 
@@ -37,10 +37,10 @@ def start_cleaning(
         timed = with_corrected_time(batch.dropDuplicates(["reading_id"]), options.clock)
         filed = with_week(timed, F.coalesce("utc_time", "received_at"))
         judged = keep(filed.withColumn("reason", feed_rejection_reason()).drop("clock_status"))
-        weeks = touched_partitions(judged, WEEK)
+        weeks = CLEAN.partitions_of(judged)
 
         def unseen(rows: DataFrame, table: Table) -> DataFrame:
-            return rows.join(store.read(table).where(weeks), "reading_id", "left_anti")
+            return rows.join(store.read(table, partitions=weeks), "reading_id", "left_anti")
 
         clean = unseen(judged.where(F.isnull("reason")), CLEAN)
         return {

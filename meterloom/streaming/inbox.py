@@ -15,8 +15,8 @@ from meterloom import storage
 from meterloom.functions.naming import input_format
 from meterloom.options import DEFAULTS, Options
 from meterloom.plans.export import export_manifest
-from meterloom.plans.run import RECORDS_FOLDER, ExportRun
-from meterloom.sources.listing import input_files, list_directory
+from meterloom.plans.run import RECORD_TABLES, RECORDS_FOLDER, ExportRun
+from meterloom.sources.listing import input_files, list_entries
 from meterloom.streaming.runner import PROGRESS_FOLDER, for_each_batch
 from meterloom.workspace import materialize, scratch_folder
 
@@ -31,10 +31,11 @@ def announce_uploads(
     folder = storage.qualify(spark, notices)
     storage.make_folder(folder)
     announced = spark.read.schema(NOTICE_SCHEMA).parquet(storage.literal_path(folder))
-    present = input_files(list_directory(spark, directory)).select(*_NOTICE)
-    news = present.join(announced, _NOTICE, "left_anti")
-    if not news.isEmpty():
-        news.hint("rebalance").write.mode("append").parquet(folder)
+    with scratch_folder(spark) as scratch:
+        present = input_files(list_entries(spark, directory, scratch)).select(*_NOTICE)
+        news = present.join(announced, _NOTICE, "left_anti")
+        if not news.isEmpty():
+            news.hint("rebalance").write.mode("append").parquet(folder)
 
 
 def start_exports(
@@ -68,5 +69,6 @@ def start_exports(
             by_age = latest.select("*", "latest.*").orderBy("modified_at", "file_path")
             manifest = by_age.withColumn("file_id", F.monotonically_increasing_id())
             export_manifest(materialize(manifest, scratch), run, keep_newer=True)
+        run.records.tidy(RECORD_TABLES)
 
     return for_each_batch(uploads, export, f"{target}/{RECORDS_FOLDER}/{PROGRESS_FOLDER}", every)

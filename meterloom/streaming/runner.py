@@ -56,6 +56,8 @@ def commit_each_batch(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_folder(store.spark) as scratch:
-            store.commit(changes_of(batch, partial(materialize, within=scratch)), label)
+            changes = changes_of(batch, partial(materialize, within=scratch))
+            store.commit(changes, label)
+        store.tidy(changes)
 
     return for_each_batch(stream, process, f"{store.path}/{PROGRESS_FOLDER}", every)

@@ -1,10 +1,11 @@
 """The unbroken periods in which each device reports.
 
 ``session_window`` emits a session only once a watermark has closed it. Here open sessions are
-visible at once, and a row of any age can still join two of them.
+visible at once, and a row of any age can still join two of them. Sessions are stored cut into
+weeks, so a batch reads only the weeks of its own rows, however long a session has lasted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,20 +14,36 @@ from meterloom.model import DEVICE
 from meterloom.operators.intervals import with_stretch_start
 from meterloom.operators.samples import keep_timed, usable_feed_rows
 from meterloom.sinks.store import Store, Table
+from meterloom.sinks.upsert import WEEK, with_week
 from meterloom.streaming.runner import Keep, commit_each_batch
 
 # A session that has become part of an earlier one stays in the table, marked as absorbed.
 SESSIONS = Table(
     "sessions",
     "building string, device string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "source_rows bigint, absorbed boolean",
+    f"source_rows bigint, absorbed boolean, {WEEK} date",
+    partition_by=WEEK,
     key=(*DEVICE, "session_start"),
 )
 
 
-def read_sessions(store: Store) -> DataFrame:
-    """The sessions as they stand, open ones included."""
-    return store.read(SESSIONS).where(~F.col("absorbed")).drop("absorbed")
+def _with_session(pieces: DataFrame, keys: list[str], max_pause_minutes: int) -> DataFrame:
+    reach = F.lit(max_pause_minutes * MINUTE).cast("interval second")
+    return with_stretch_start(pieces, keys, "session_start", "session_end", reach)
+
+
+def _merge(joined: DataFrame, *extras: Column) -> DataFrame:
+    return joined.groupBy(*DEVICE, F.col("stretch_start").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"),
+        F.sum("source_rows").alias("source_rows"),
+        *extras,
+    )
+
+
+def read_sessions(store: Store, max_pause_minutes: int = 60) -> DataFrame:
+    """The whole sessions as they stand, open ones included; the pause is that of their stream."""
+    weekly = store.read(SESSIONS).where(~F.col("absorbed"))
+    return _merge(_with_session(weekly, DEVICE, max_pause_minutes))
 
 
 def start_sessions(
@@ -41,30 +58,23 @@ def start_sessions(
 
     def changes_of(batch: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
         # No pause fits inside a slice of that length, so a slice's rows always share a session.
+        sliced = with_week(batch, time).withColumn("slice", floor_time(time, pause))
         pieces = keep(
-            batch.groupBy(*DEVICE, floor_time(time, pause).alias("slice")).agg(
+            sliced.groupBy(*DEVICE, WEEK, "slice").agg(
                 F.min(time).alias("session_start"),
                 F.max(time).alias("session_end"),
                 F.count("*").alias("source_rows"),
             )
         )
-        stored = read_sessions(store).join(pieces, DEVICE, "left_semi")
-        together = pieces.unionByName(stored, allowMissingColumns=True)
-        reach = F.lit(pause).cast("interval second")
-        joined = keep(with_stretch_start(together, DEVICE, "session_start", "session_end", reach))
+        nearby = store.read(SESSIONS, partitions=SESSIONS.partitions_of(pieces))
+        stored = nearby.where(~F.col("absorbed")).join(pieces, [*DEVICE, WEEK], "left_semi")
+        together = pieces.unionByName(stored.drop("absorbed"), allowMissingColumns=True)
+        joined = keep(_with_session(together, [*DEVICE, WEEK], max_pause_minutes))
         is_new = F.isnotnull("slice")
-        grown = (
-            joined.groupBy(*DEVICE, F.col("stretch_start").alias("session_start"))
-            .agg(
-                F.max("session_end").alias("session_end"),
-                F.sum("source_rows").alias("source_rows"),
-                F.bool_or(is_new).alias("changed"),
-            )
-            .where("changed")
-            .withColumn("absorbed", F.lit(False))
-        )
+        merged = _merge(joined, F.min(WEEK).alias(WEEK), F.bool_or(is_new).alias("changed"))
+        grown = merged.where("changed").withColumn("absorbed", F.lit(False))
         absorbed = joined.where(~is_new & (F.col("session_start") != F.col("stretch_start")))
-        marks = absorbed.select(*SESSIONS.key, F.lit(True).alias("absorbed"))
+        marks = absorbed.select(*SESSIONS.full_key, F.lit(True).alias("absorbed"))
         return {SESSIONS: grown.unionByName(marks, allowMissingColumns=True)}
 
     return commit_each_batch(keep_timed(usable_feed_rows(feed), clock), store, changes_of, every)

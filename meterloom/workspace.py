@@ -32,9 +32,9 @@ def shared_root(spark: SparkSession) -> str:
     return storage.qualify(spark, root)
 
 
-def new_path(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_path(spark: SparkSession, purpose: str, within: str | None = None) -> str:
+    """Return an unused path in the folder ``within``, or else in the shared folder."""
+    return f"{within or shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(table: DataFrame, within: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def materialize(table: DataFrame, within: str | None = None) -> DataFrame:
     Spark's own checkpoints do.
     """
     spark = table.sparkSession
-    path = f"{within or shared_root(spark)}/table-{uuid.uuid4().hex}"
+    path = new_path(spark, "table", within)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(storage.literal_path(path))
 
@@ -52,7 +52,7 @@ def materialize(table: DataFrame, within: str | None = None) -> DataFrame:
 @contextmanager
 def scratch_folder(spark: SparkSession, within: str | None = None) -> Iterator[str]:
     """Create a new folder for the length of a ``with`` block, and remove that folder after it."""
-    folder = f"{within or shared_root(spark)}/scratch-{uuid.uuid4().hex}"
+    folder = new_path(spark, "scratch", within)
     system, path = storage.locate(folder)
     system.create_dir(path)
     try:

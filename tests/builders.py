@@ -95,3 +95,14 @@ def workbook(rows: str, shared: str = "", from_1904: bool = False, header: str =
         for name, text in parts.items():
             archive.writestr(name, text)
     return content.getvalue()
+
+
+def undecodable_workbooks() -> dict[str, bytes]:
+    """Workbooks that are corrupted on purpose, in ways that surface deep inside the decoding."""
+    good = workbook(f"<row>{text_cells('B', 'd', '2025-01-15', 'kW', '1')}</row>")
+    method = good.index(b"PK\x01\x02") + 10
+    return {
+        "other codec.xlsx": good[:method] + b"\x0c" + good[method + 1 :],
+        "far row.xlsx": workbook('<row r="99999999999999999999"><c><v>1</v></c></row>'),
+        "minus one.xlsx": workbook('<row><c t="s"><v>-1</v></c></row>', "<si><t>B</t></si>"),
+    }

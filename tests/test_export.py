@@ -12,11 +12,14 @@ from meterloom.functions.clock import Clock
 from meterloom.functions.naming import LOG_NAME
 from meterloom.model import Delivery, InputError
 from meterloom.options import Options
-from meterloom.plans import export
+from meterloom.plans import export, gating
 from meterloom.plans.run import RECORDS_FOLDER, ExportRun, take_inventory
+from meterloom.sinks.store import Store
 from meterloom.sources.exports import ExportTree
+from meterloom.sources.listing import input_files, list_directory
 from meterloom.sources.tables import SCHEMAS, read_table
-from tests.builders import csv_file, lay_out, table, text_cells, workbook
+from meterloom.sources.uploads import read_uploads
+from tests.builders import csv_file, lay_out, table, text_cells, undecodable_workbooks, workbook
 from tests.comparison import assert_rows, rows_of
 from tests.plain_export import Upload, expected_csv_files, line, written_files
 
@@ -94,7 +97,7 @@ def test_a_damaged_file_writes_nothing_and_stops_no_other(spark, tmp_path):
         "autumn.csv": (
             csv_file(reading("a"), reading("b", time="2025-11-02T01:30")), "NO_VALID_TIMESTAMP"
         ),
-    }
+    } | {name: (content, "PARSE_ERROR") for name, content in undecodable_workbooks().items()}
     sound = {
         "_hidden [1].csv": csv_file(reading("007"), "../x,/,2025-01-15,kW,1"),
         "clash.CSV": csv_file("A_B,C,2025-01-15,kW,2", "A,B_C,2025-01-15,kW,1"),
@@ -119,8 +122,10 @@ def test_a_damaged_file_writes_nothing_and_stops_no_other(spark, tmp_path):
     assert written[f"B_a_{DAY}/B_a.csv"] == written[f"A_B_C_{DAY}/A_B_C.csv"] == data_file("2")
     codes = dict.fromkeys([*sound, "book.xlsx"]) | {name: case[1] for name, case in damaged.items()}
     assert_rows(run.status().select("file_name", "error_code"), codes.items())
-    totals = [("total", "", 19), ("successful", "", 5), ("failed", "", 14)]
+    totals = [("total", "", 22), ("successful", "", 5), ("failed", "", 17)]
     assert_rows(run.summary().drop("reason"), totals + [("failure", name, 1) for name in damaged])
+    checked = gating.check_directory(inbox, Store(spark, tmp_path / "status"))
+    assert_rows(checked.drop("file_id"), rows_of(run.status().drop("file_id")))
 
 
 @pytest.mark.parametrize(
@@ -235,6 +240,7 @@ def test_a_run_that_failed_midway_can_be_resumed(spark, tmp_path):
         export.export_directory(spark, inbox, out, run_name="january")
     expected = expected_csv_files([Upload(*file) for file in files.items()])
     assert written_files(out, "*/*.csv").items() < expected.items()
+    assert take_inventory(spark, out).where("device = 'e'").isEmpty()
 
     (out / f"B_e_{DAY}").unlink()
     lay_out(inbox, {"a.csv": csv_file(reading("b", "0"))})
@@ -243,6 +249,42 @@ def test_a_run_that_failed_midway_can_be_resumed(spark, tmp_path):
     assert written_files(out, "*/*.csv") == expected
 
 
+def test_folders_that_a_failing_task_had_finished_are_not_written_again(spark, tmp_path):
+    rows = [(1, number, "B", f"m{number}", "2025-01-15", "kW", "1") for number in range(60)]
+    delivery, run = Delivery(table(spark, SCHEMAS["staged_rows"], rows)), ExportRun(spark, tmp_path)
+    export.plan_delivery(delivery, run)
+    (last_folder,) = run.plan().selectExpr("max_by(folder, export_id)").first()
+    lay_out(tmp_path, {last_folder: b"a file in the way of a folder"})
+    with pytest.raises(PythonException):
+        export.publish_delivery(delivery, run)
+    early = modification_times(tmp_path)
+    finished = {folder for (folder,) in rows_of(run.written().select("folder"))}
+
+    (tmp_path / last_folder).unlink()
+    export.export_delivery(delivery, tmp_path, run_name=run.name)
+
+    final = modification_times(tmp_path)
+    assert finished and len(final) == 60 * 3 and run.leftovers() == []
+    assert all(final[name] == early[name] for name in early if name.split("/")[0] in finished)
+
+
+def test_a_file_that_changes_during_a_stop_counts_as_failed(spark, tmp_path):
+    inbox = lay_out(tmp_path / "in", {f"{name}.csv": csv_file(reading(name)) for name in "ab"})
+    export.export_directory(spark, inbox, tmp_path, run_name="earlier")
+    stopped = ExportRun(spark, tmp_path, "stopped")
+    export.plan_delivery(read_uploads(input_files(list_directory(spark, inbox))), stopped)
+    os.utime(inbox / "b.csv", (10**9, 10**9))
+
+    run = export.export_directory(spark, inbox, tmp_path, run_name="stopped")
+
+    outcomes = run.status().select("file_name", "ok", "error_code")
+    assert_rows(outcomes, [("a.csv", True, None), ("b.csv", False, "INPUT_CHANGED")])
+    totals = [("total", "", 2), ("successful", "", 1), ("failed", "", 1)]
+    assert_rows(run.summary().drop("reason"), [*totals, ("failure", "b.csv", 1)])
+    inventory = take_inventory(spark, tmp_path).select("device", "run_name", "times_written")
+    assert_rows(inventory, [("a", "stopped", 2), ("b", "earlier", 1)])
+
+
 def test_input_that_is_gone_on_resuming_leaves_no_empty_export(spark, tmp_path):
     rows = [(number, 1, "B", f"m{number}", "2025-01-15", "kW", "1") for number in range(2)]
     delivered = table(spark, SCHEMAS["staged_rows"], rows)
@@ -297,7 +339,8 @@ def test_names_too_long_for_a_file_system_are_shortened_but_stay_apart(spark, tm
     rows = [
         (1, number, "B", "é" * 200 + str(number), "2025-01-15", "kW", "1") for number in range(2)
     ]
-    export.export_delivery(Delivery(table(spark, SCHEMAS["staged_rows"], rows)), tmp_path)
+    run = export.export_delivery(Delivery(table(spark, SCHEMAS["staged_rows"], rows)), tmp_path)
+    assert_rows(run.shortened().select("device"), [(row[3],) for row in rows])
     assert_rows(take_inventory(spark, tmp_path).select("device"), [(row[3],) for row in rows])
 
 

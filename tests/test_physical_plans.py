@@ -5,8 +5,11 @@ import re
 from pyspark.sql import functions as F
 
 from meterloom.audits.queries import sample_rows_for_review
+from meterloom.operators import rendering
 from meterloom.operators.queries import clean_readings, wide_readings
 from meterloom.operators.skew import skew_tolerant, with_group_values
+from meterloom.options import Options
+from meterloom.plans.export import TableColumns, export_table
 from meterloom.series.queries import daily_consumption
 from meterloom.series.resampling import interpolate_onto_grid
 from tests.builders import SAMPLES, quarter_hourly, table
@@ -30,6 +33,33 @@ def test_the_pivot_prunes_its_scan_and_shuffles_once(spark, sample_dir):
     assert plan.count("Exchange") == 1
 
 
+def test_exports_shuffle_their_readings_once_without_automatic_broadcasts(
+    spark, small_tasks, tmp_path, monkeypatch
+):
+    plans, rows = [], quarter_hourly("large", "kW", range(99)) + quarter_hourly("small", "kW", [1])
+    render = rendering.render_fields
+
+    def recording(*arguments):
+        fields = render(*arguments)
+        plans.append(fields._jdf.queryExecution().executedPlan().initialPlan())
+        return fields
+
+    def steps_after_the_scan(node) -> list[str]:
+        if node.nodeName() == "LocalTableScan":
+            return [node.nodeName()]
+        children = (node.children().apply(number) for number in range(node.children().size()))
+        below = max(map(steps_after_the_scan, children), default=[])
+        return below and [*below, node.nodeName()]
+
+    monkeypatch.setattr(rendering, "render_fields", recording)
+    columns, options = TableColumns(time="utc_time"), Options(large_export_bytes=1000)
+    export_table(table(spark, SAMPLES, rows), columns, tmp_path, options=options)
+
+    large, ordinary = map(steps_after_the_scan, plans)
+    assert ordinary.count("Exchange") == 1 and ordinary.count("Sort") == 1
+    assert large.index("HashAggregate") < large.index("Exchange") and "SortMergeJoin" not in large
+
+
 def test_cleaning_needs_no_shuffle_and_no_python(spark, sample_dir):
     assert not re.findall("Exchange|Python|Arrow", plan_of(clean_readings(spark, sample_dir)))
 

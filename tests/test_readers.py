@@ -6,15 +6,14 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from meterloom.functions.csv_text import unquote
+from meterloom import storage
 from meterloom.model import InputError
 from meterloom.sinks.store import Store
 from meterloom.sources import scans
 from meterloom.sources.csv_files import read_records
-from meterloom.sources.csv_spans import Unreadable, read_span
-from meterloom.sources.listing import list_directory
+from meterloom.sources.csv_spans import UNCLOSED_QUOTE, Unreadable, read_span, split_fields
+from meterloom.sources.listing import list_directory, list_entries
 from tests.builders import csv_file, lay_out, text_cells, workbook
 from tests.comparison import assert_rows, rows_of
 from tests.plain_export import csv_records
@@ -38,7 +37,7 @@ def test_any_csv_reads_the_same_however_it_is_split(spark, tmp_path, block_bytes
     listing = list_directory(spark, lay_out(tmp_path, files))
 
     records = read_records(listing, "file_path", block_bytes).select(
-        "file_path", "row_no", F.transform("fields", unquote), "header_names", "read_error"
+        "file_path", "row_no", "fields", "header_names", "read_error"
     )
     read = rows_of(records)
 
@@ -53,15 +52,36 @@ def test_any_csv_reads_the_same_however_it_is_split(spark, tmp_path, block_bytes
 
 
 @settings(max_examples=1000, deadline=None, database=None, derandomize=True)
-@given(st.text('a,"\r\né', max_size=30))
-def test_any_text_is_framed_into_as_many_records_as_it_has(tmp_path_factory, body):
+@given(st.text('a,"\r\né\\\0\ufeff', max_size=30))
+def test_any_text_is_cut_into_the_records_and_fields_it_has(tmp_path_factory, body):
     content = ("," * 30 + "\n" + body).encode()
     path = lay_out(tmp_path_factory.getbasetemp(), {"framed.csv": content}) / "framed.csv"
     try:
-        count = len(read_span(str(path), 0, len(content), len(content))[1])
+        header, records = read_span(str(path), 0, len(content), len(content))
+        fields = split_fields(records, len(header)).to_pylist()
     except Unreadable:
-        count = 0
-    assert count == len(csv_records(content) or [])
+        fields = None
+    assert fields == csv_records(content)
+
+
+def test_a_record_may_span_any_number_of_blocks(spark, tmp_path):
+    note = "a line of a long note, with \0 in it\n" * 20_000
+    files = {"long.csv": f'a,b\n1,"{note}"\n2,x\n', "open.csv": f'a,b\n1,"{note}\n2,x\n'}
+    listing = list_directory(spark, lay_out(tmp_path, {n: t.encode() for n, t in files.items()}))
+    records = read_records(listing, "file_path", 5000).select("file_path", "fields", "read_error")
+    read = [("long.csv", fields, None) for fields in (["a", "b"], ["1", note], ["2", "x"])]
+    assert sorted(rows_of(records)) == [*sorted(read), ("open.csv", None, UNCLOSED_QUOTE)]
+
+
+def test_a_listing_is_stored_in_pages_and_ordered_by_spark(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("meterloom.sources.listing._ENTRIES_PER_PAGE", 4)
+    names = ["_hidden", ".dotted", *(f"{number}.csv" for number in range(8))]
+    lay_out(tmp_path, dict.fromkeys(names, b""))
+    assert len(list_entries(spark, tmp_path).inputFiles()) == 3
+    listed = rows_of(list_directory(spark, tmp_path).select("file_id", "file_path"))
+    assert [name for _, name in sorted(listed)] == sorted(names)
+    remote = storage._iterate_with_hadoop(spark, str(tmp_path))
+    assert sorted(entry[:3] for entry in remote) == [(name, False, 0) for name in sorted(names)]
 
 
 def test_a_file_that_grows_or_vanishes_after_listing_is_not_half_read(spark, tmp_path):

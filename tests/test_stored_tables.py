@@ -48,6 +48,19 @@ def test_compacting_keeps_the_contents_and_retires_old_versions(spark, tmp_path)
     assert (store.versions(split).count(), store.versions(CURRENT).count()) == (5, 4)
 
 
+def test_tidying_keeps_few_folders_and_all_rows_and_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("meterloom.sinks.store.CROWD", 3)
+    store, rows = Store(spark, tmp_path), [("ab"[number % 2], number) for number in range(10)]
+    for name, number in rows:
+        changes = table(spark, LOG.schema, [(name, number)])
+        store.commit({LOG: changes, CURRENT: changes}, f"batch-{number}")
+        store.tidy([LOG, CURRENT])
+        assert len({os.path.dirname(file) for file in store.read(LOG).inputFiles()}) <= 4
+    assert_rows(store.read(LOG), rows)
+    assert_rows(store.read(CURRENT), rows[-2:])
+    assert_rows(store.read(LOG, "batch-1"), [("b", 1)])
+
+
 def test_a_failed_commit_changes_no_table_and_can_be_repeated(spark, tmp_path):
     store, good = Store(spark, tmp_path), table(spark, LOG.schema, [("a", 1)])
     with pytest.raises(Exception, match="lost"):
@@ -97,7 +110,7 @@ def test_salvaging_passes_good_rows_typed_and_keeps_bad_ones_raw(spark, tmp_path
     assert_rows(store.read(gating.QUARANTINED_ROWS), [(*rows[1], "MISSING_VALUE")])
 
 
-def test_loading_again_adds_only_new_and_repaired_files(spark, tmp_path):
+def test_loading_again_adds_only_new_repaired_and_corrected_files(spark, tmp_path):
     good = csv_file(
         "B,m,2024-06-30 23:45,kW,1", "B,m,20240630T234500,kW,2", "B,m,2024-11-03T01:30,kW,9"
     )
@@ -118,6 +131,9 @@ def test_loading_again_adds_only_new_and_repaired_files(spark, tmp_path):
     assert_rows(store.read(loading.READINGS), [first, repaired])
     assert len(list(tmp_path.glob("store/readings/*/local_date=*"))) == 2
 
+    loading.load_directory(lay_out(inbox, {"good.csv": csv_file("B,m,2024-01-01,x,4")}), store)
+    assert_rows(store.read(loading.READINGS), [repaired, ("good.csv", *repaired[1:])])
+
 
 def test_merging_is_idempotent_and_never_lets_an_earlier_file_win(spark, tmp_path):
     def at(day: int) -> datetime:
@@ -139,3 +155,27 @@ def test_merging_is_idempotent_and_never_lets_an_earlier_file_win(spark, tmp_pat
         [(at(1), 0.0, None, "kept"), (at(10), 3.0, 3, "updated"), (at(20), 3.0, 3, "inserted")],
     )
     assert len(list(tmp_path.glob("history/*/utc_week=2024-01-01"))) == 1
+
+
+def test_withdrawing_restores_what_files_overwrote_and_keeps_them_out(spark, tmp_path):
+    days_by_file = {1: [10], 2: [10, 11, 12, 29], 3: [12]}
+    rows = [
+        (file_id, day, "B", "m", f"2024-01-{day}", "kW", str(file_id))
+        for file_id, days in days_by_file.items()
+        for day in days
+    ]
+    store, delivery = Store(spark, tmp_path), Delivery(table(spark, SCHEMAS["staged_rows"], rows))
+    feed = [("B", "m", "kW", 0.0, datetime(2024, 1, day, 8, 15)) for day in (10, 11)]
+    history.start_history(table(spark, SAMPLES, feed), store)
+
+    for _ in range(2):
+        history.merge_files(delivery, store)
+        history.withdraw_files(table(spark, "file_id bigint", [(2,)]), store)
+        assert_rows(
+            store.read(history.HISTORY).select(F.day("utc_time"), "reading", "file_id", "outcome"),
+            [(10, 1.0, 1, "updated"), (11, 0.0, None, "kept"), (12, 3.0, 3, "inserted")],
+        )
+    assert_rows(
+        store.read(history.WITHDRAWN_VALUES).select(F.day("utc_time"), "outcome"),
+        [(10, "earlier_file"), (11, "feed"), (29, "deleted")],
+    )

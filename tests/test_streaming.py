@@ -13,7 +13,7 @@ from meterloom.sinks.upsert import WEEK
 from meterloom.sources.tables import SCHEMAS
 from meterloom.streaming import cleaning, inbox, per_series, rollups, sessions
 from meterloom.streaming.runner import PROGRESS_FOLDER, read_stream
-from tests.builders import csv_file, lay_out, table
+from tests.builders import csv_file, lay_out, table, undecodable_workbooks
 from tests.comparison import assert_rows
 
 MIDNIGHT = datetime(2024, 6, 2, 23, 45)
@@ -137,6 +137,21 @@ def test_a_late_row_joins_two_sessions(play):
     )
 
 
+def test_a_batch_reads_no_week_but_its_own_and_sessions_span_weeks(play, tmp_path):
+    week_start = -7 * 60
+    play(sessions.start_sessions, [row(1, -WEEKS), row(2, week_start - 30)])
+    untouched = {path: path.read_bytes() for path in tmp_path.glob("store/sessions/**/*.parquet")}
+    # The stored weeks are made unreadable for the length of the next batch.
+    lay_out(tmp_path, dict.fromkeys(untouched, b"no table"))
+    store = play(sessions.start_sessions, [row(3, week_start + 30)])
+    lay_out(tmp_path, untouched)
+    assert len(untouched) == 2
+    assert_rows(
+        sessions.read_sessions(store).drop("building", "device"),
+        [(utc(-WEEKS), utc(-WEEKS), 1), (utc(week_start - 30), utc(week_start + 30), 2)],
+    )
+
+
 def test_the_newest_upload_wins_whenever_it_lands(spark, tmp_path):
     directory, out, notices = tmp_path / "in", tmp_path / "out", str(tmp_path / "notices")
 
@@ -153,6 +168,7 @@ def test_the_newest_upload_wins_whenever_it_lands(spark, tmp_path):
         query.stop()
         forget_that_the_last_batch_ended(out / RECORDS_FOLDER)
 
+    lay_out(directory, undecodable_workbooks())
     land({"m.csv": (5, "abc"), "empty.csv": (0, "")})
     land({"old.csv": (9, "ad"), "_new.csv": (1, "b"), "n.csv": (5, "bc")})
 
@@ -161,4 +177,5 @@ def test_the_newest_upload_wins_whenever_it_lands(spark, tmp_path):
         [("a", "m.csv"), ("b", "_new.csv"), ("c", "n.csv"), ("d", "old.csv")],
     )
     outcomes = Store(spark, out / RECORDS_FOLDER).read(STATUS).select("file_name", "ok")
-    assert_rows(outcomes, [(path.name, path.name != "empty.csv") for path in directory.iterdir()])
+    damaged = {"empty.csv", *undecodable_workbooks()}
+    assert_rows(outcomes, [(path.name, path.name not in damaged) for path in directory.iterdir()])
