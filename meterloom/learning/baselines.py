@@ -1,7 +1,8 @@
 """One small model per meter: its response to temperature, and its load during outages.
 
 Samples are first reduced to hours or quarter-hours. A window over one meter therefore holds no
-more rows than the calendar has, however densely the meter reports.
+more rows than the calendar has, however densely the meter reports. Empty quarter-hours never enter a
+window, so a stray date decades away only adds rows to many tasks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,12 +17,15 @@ from meterloom.functions.clock import (
     epoch_seconds,
     floor_time,
     from_epoch_seconds,
+    is_weekend,
     local_time,
 )
 from meterloom.model import DEVICE
+from meterloom.operators.skew import skew_tolerant
+from meterloom.workspace import materialize, scratch_folder
 
 _LEAST_VARIATION = 1e-6
-_SATURDAY = 5
+_DAY_SLOTS = DAY // QUARTER_HOUR
 
 
 def fit_temperature_response(
@@ -67,50 +71,64 @@ def estimate_outages(
     day or weekend. Where it has none, all days count, and then all times. The hidden date, which is
     the ``hidden_from_last``-latest with samples, informs no estimate.
     """
+    slot = F.floor(epoch_seconds(F.col("utc_time")) / QUARTER_HOUR).alias("slot")
+    loads = power.groupBy(*DEVICE, slot).agg(F.avg("reading").alias("actual_kw"))
     meter = Window.partitionBy(*DEVICE)
-    actual, local = F.col("actual_kw"), F.col("local_time")
-    known = F.when(~F.col("hidden"), actual)
-    likes = (["time_of_day", "weekend"], ["time_of_day"], [])
-    medians = [F.median(known).over(Window.partitionBy(*DEVICE, *like)) for like in likes]
-    sampled_date = F.when(actual.isNotNull(), local.cast("date"))
-    age = F.when(actual.isNotNull(), F.dense_rank().over(meter.orderBy(sampled_date.desc())))
-    return (
-        _quarter_hours(power)
-        .withColumn("local_time", local_time(F.col("utc_time"), clock.zone))
-        .withColumn("age", age)
-        .withColumns(
-            {
-                "dates": F.max("age").over(meter),
-                "hidden": F.col("age").eqNullSafe(hidden_from_last),
-                "time_of_day": F.pmod(epoch_seconds(local), DAY),
-                "weekend": F.weekday(local.cast("date")) >= _SATURDAY,
-            }
+    age = F.row_number().over(meter.orderBy(F.desc("date")))
+    with scratch_folder(power.sparkSession) as scratch:
+        loads = materialize(_with_calendar(loads, clock), scratch)
+        dates = (
+            loads.groupBy(*DEVICE, "date")
+            .agg(F.min("slot").alias("first_slot"))
+            .withColumns({"hidden": age == hidden_from_last, "dates": F.count("*").over(meter)})
+            .withColumn("resumes_at", F.lag("first_slot").over(meter.orderBy(F.desc("date"))))
+            .where(F.col("dates") >= min_dates)
         )
-        .where(F.col("dates") >= min_dates)
-        .withColumn("estimated_kw", F.coalesce(*medians))
-        .where(known.isNull())
-        .select(
-            *DEVICE,
-            "utc_time",
-            F.when(F.col("hidden"), "test").otherwise("outage").alias("kind"),
-            actual,
-            "estimated_kw",
+        loads = loads.join(materialize(dates, scratch), [*DEVICE, "date"])
+        tests = loads.where("hidden").select(*DEVICE, "slot", "actual_kw")
+        wanted = tests.unionByName(_empty_slots(loads), allowMissingColumns=True)
+        usual = _usual_loads(loads.where(~F.col("hidden")))
+        time, weekend, by_time = F.col("time_of_day"), F.col("weekend"), F.col("by_time")
+        estimate = F.coalesce(by_time[time][weekend.cast("int")], F.col("overall"))
+        estimates = _with_calendar(wanted, clock).join(skew_tolerant(usual), DEVICE)
+        kind = F.when(F.isnull("actual_kw"), "outage").otherwise("test").alias("kind")
+        return materialize(
+            estimates.select(*DEVICE, "utc_time", kind, "actual_kw", estimate.alias("estimated_kw"))
         )
+
+
+def _with_calendar(slots: DataFrame, clock: Clock) -> DataFrame:
+    time = F.col("utc_time")
+    local = local_time(time, clock.zone)
+    return slots.withColumn("utc_time", from_epoch_seconds(F.col("slot") * QUARTER_HOUR)).select(
+        "*",
+        local.cast("date").alias("date"),
+        F.pmod(epoch_seconds(local), DAY).alias("time_of_day"),
+        is_weekend(time, clock.zone).alias("weekend"),
     )
 
 
-def _quarter_hours(power: DataFrame) -> DataFrame:
-    """Every quarter-hour from a meter's first to its last, with its mean load or null."""
-    slot = F.floor(epoch_seconds(F.col("utc_time")) / QUARTER_HOUR).alias("slot")
-    next_slot = F.lead("slot").over(Window.partitionBy(*DEVICE).orderBy("slot"))
-    return (
-        power.groupBy(*DEVICE, slot)
-        .agg(F.avg("reading").alias("load"))
-        .withColumn("until", F.coalesce(next_slot - 1, "slot"))
-        .select("*", F.posexplode(F.sequence("slot", "until")).alias("empty_for", "each_slot"))
-        .select(
-            *DEVICE,
-            from_epoch_seconds(F.col("each_slot") * QUARTER_HOUR).alias("utc_time"),
-            F.when(F.col("empty_for") == 0, F.col("load")).alias("actual_kw"),
-        )
+def _usual_loads(known: DataFrame) -> DataFrame:
+    """Each meter's medians: ``overall``, and ``by_time`` of day for working days and weekends."""
+    load, weekend = F.col("actual_kw"), F.col("weekend")
+    of_kinds = [F.coalesce(F.median(F.when(k, load)), F.median(load)) for k in (~weekend, weekend)]
+    times = known.groupBy(*DEVICE, "time_of_day").agg(F.array(*of_kinds).alias("medians"))
+    by_time = F.map_from_entries(F.collect_list(F.struct("time_of_day", "medians")))
+    overall = known.groupBy(*DEVICE).agg(F.percentile_approx(load, 0.5).alias("overall"))
+    return times.groupBy(*DEVICE).agg(by_time.alias("by_time")).join(overall, DEVICE)
+
+
+def _empty_slots(loads: DataFrame) -> DataFrame:
+    """The quarter-hours between a meter's loads. A long gap is dealt out to tasks day by day."""
+    in_date = Window.partitionBy(*DEVICE, "date").orderBy("slot")
+    first, last = F.col("first"), F.col("last")
+    gaps = loads.select(
+        *DEVICE,
+        (F.col("slot") + 1).alias("first"),
+        (F.coalesce(F.lead("slot").over(in_date), "resumes_at") - 1).alias("last"),
     )
+    starts = F.explode(F.sequence(first, last, F.lit(_DAY_SLOTS)))
+    days = gaps.where(first <= last).withColumn("first", starts)
+    tasks = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = F.explode(F.sequence(first, F.least(first + _DAY_SLOTS - 1, last)))
+    return days.repartition(tasks, *DEVICE, first).select(*DEVICE, slots.alias("slot"))

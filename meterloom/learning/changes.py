@@ -1,150 +1,196 @@
-"""Finding the moments at which a series changes scale or level for good.
-
-The search runs on the logarithm of the readings, called their *size* here, in which a change of
-scale is a step. Zeros are left out, since a dead or idle meter says nothing about its scale. A
-cheap pass proposes the hours at which the daily mean steps abruptly. Each proposal is then tested
-on the week before and after it, hour of the day by hour of the day: a new scale moves them all
-alike, whereas weather, a weekend or a passing fault does not. Windows over a series see one row
-per hour, however densely it reports.
+"""Finding the moments at which a series changes scale, sign or level for good.
+
+A cheap pass proposes the hours at which the daily mean steps abruptly. Each proposal is then tested
+on the week before and after it, hour of the day by hour of the day and on days of the same kind. A
+real change moves all those hours alike, by one amount or by one factor, and by much more than the
+series' own hours differ from day to day. Weather, a weekend or a passing fault does not. Windows
+over a series see one row per hour, however densely it reports.
 """
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.clock import HOUR, epoch_seconds
+from meterloom.functions.clock import (
+    HOUR,
+    PACIFIC,
+    Clock,
+    epoch_seconds,
+    from_epoch_seconds,
+    is_weekend,
+)
 from meterloom.model import SERIES
-from meterloom.workspace import materialize
+from meterloom.workspace import materialize, scratch_folder
 
 _DAY_HOURS = 24
 _WEEK_DAYS = 7
+# Fewer hours than this on one side cannot tell a change from a spike.
+_LEAST_HOURS = 4
 # A counter rises or rests in at least this share of its hours.
 _COUNTER_SHARE = 0.9
-_ECHO_SHARE = 0.8
+# On each side, at least this share of the hours lies nearer to that side's level.
+_LOYAL_SHARE = 0.8
+# A weekend may differ from working days by this share of the two levels' sum without any change.
+_WEEKEND_CONTRAST = 0.22
 
 
 def find_lasting_changes(
-    timed_rows: DataFrame, min_factor: float = 1.6, min_deviations: float = 3
+    timed_rows: DataFrame,
+    min_change: float = 0.05,
+    min_deviations: float = 4,
+    clock: Clock = PACIFIC,
 ) -> DataFrame:
     """One row per abrupt, lasting change, with its first reading as ``change_time``.
 
-    ``level_before`` is the series' typical magnitude before it, and ``factor`` what that was
-    multiplied by, which must be ``min_factor`` or more either way. ``deviations`` is the step in
-    units of how much the hours of the day disagree about it. ``kind`` is ``scale`` if the series'
-    movements grew or shrank along with it, ``counter_reset`` if a counter fell back, and else
-    ``level``. A change needs a day of readings on either side to be found.
+    The level must move by the share ``min_change`` of itself and by ``min_deviations`` of the
+    series' own noise. ``kind`` is ``scale`` if the series' movements grew or shrank by the same
+    ``factor``, ``sign`` if it was mirrored, ``counter_reset`` if a counter fell back, ``dead`` or
+    ``revived`` if it stands at zero on one side, and else ``level``. With less than a day on one
+    side, it cannot be told from a passing fault yet and is ``provisional``.
     """
-    size, min_step = F.col("size"), math.log(min_factor)
-    sized = timed_rows.where(F.col("reading") != 0).select(
-        *SERIES,
-        "utc_time",
-        F.floor(epoch_seconds(F.col("utc_time")) / HOUR).alias("hour"),
-        F.log(F.abs("reading")).alias("size"),
-    )
-    without_extremes = (F.sum(size) - F.min(size) - F.max(size)) / (F.count("*") - 2)
-    typical = F.when(F.count("*") > 2, without_extremes).otherwise(F.avg(size))
-    hours = materialize(sized.groupBy(*SERIES, "hour").agg(typical.alias("size")))
-
-    step, jump = F.col("step"), F.col("jump")
-    tested = _compare_weeks(hours, materialize(_propose_jumps(hours, min_step / 2)))
-    confirmed = materialize(_confirm(tested, min_step, min_deviations))
+    reading, jump = F.col("reading"), F.col("jump")
+    hour = F.floor(epoch_seconds(F.col("utc_time")) / HOUR).alias("hour")
+    rows = timed_rows.select(*SERIES, "utc_time", hour, reading)
+    without_extremes = (F.sum(reading) - F.min(reading) - F.max(reading)) / (F.count("*") - 2)
+    typical = F.when(F.count("*") > 2, without_extremes).otherwise(F.avg(reading))
+    with scratch_folder(rows.sparkSession) as scratch:
+        hours = materialize(rows.groupBy(*SERIES, "hour").agg(typical.alias("level")), scratch)
+        jumps = materialize(_propose_jumps(hours, min_change), scratch)
+        tested = _compare_weeks(hours, jumps, clock)
+        confirmed = materialize(_confirm(tested, min_change, min_deviations))
     spanned = F.array(jump.old_hour, jump.hour, jump.new_hour)
-    around = confirmed.withColumn("hour", F.explode(spanned))
     return (
-        sized.join(around, [*SERIES, "hour"])
-        .where(F.abs(size - jump.new_size) < F.abs(size - jump.old_size))
+        rows.join(confirmed.withColumn("hour", F.explode(spanned)), [*SERIES, "hour"])
+        .where(F.abs(reading - jump.new_level) < F.abs(reading - jump.old_level))
         .groupBy(*confirmed.columns)
         .agg(F.min("utc_time").alias("change_time"))
         .select(
             *SERIES,
             "change_time",
             "kind",
-            F.exp("before").alias("level_before"),
-            F.exp(F.col("before") + step).alias("level_after"),
-            F.exp(step).alias("factor"),
-            F.try_divide(F.abs(step), "scatter").alias("deviations"),
+            F.col("before").alias("level_before"),
+            F.col("after").alias("level_after"),
+            "factor",
+            "deviations",
+            "provisional",
         )
     )
 
 
-def _propose_jumps(hours: DataFrame, min_step: float) -> DataFrame:
-    """The ``jump`` across each hour in which the daily mean steps with it, one per day at most."""
-    size, jump = F.col("size"), F.col("jump")
+def _contrast(old: Column, new: Column) -> Column:
+    """A difference as a share of both magnitudes: alike for one factor, and defined across zero."""
+    return F.zeroifnull(F.try_divide(new - old, F.abs(new) + F.abs(old)))
+
+
+def _propose_jumps(hours: DataFrame, min_change: float) -> DataFrame:
+    """The ``jump`` across each hour in which the daily mean steps with it, two per day at most."""
+    level, jump = F.col("level"), F.col("jump")
     in_order = Window.partitionBy(*SERIES).orderBy("hour")
-    day_before = F.avg(size).over(in_order.rowsBetween(-_DAY_HOURS, -1))
-    day_after = F.avg(size).over(in_order.rowsBetween(0, _DAY_HOURS - 1))
-    far_ends = F.lag(size, _DAY_HOURS).over(in_order) + F.lead(size, _DAY_HOURS - 1).over(in_order)
+    day_before = F.avg(level).over(in_order.rowsBetween(-_DAY_HOURS, -1))
+    day_after = F.avg(level).over(in_order.rowsBetween(1, _DAY_HOURS))
     across_hour = F.struct(
         F.lag("hour").over(in_order).alias("old_hour"),
-        F.lag(size).over(in_order).alias("old_size"),
+        F.lag(level).over(in_order).alias("old_level"),
         "hour",
         F.lead("hour").over(in_order).alias("new_hour"),
-        F.lead(size).over(in_order).alias("new_size"),
-        F.when(far_ends.isNotNull(), day_after - day_before).alias("daily_step"),
+        F.lead(level).over(in_order).alias("new_level"),
+        _contrast(day_before, day_after).alias("daily_step"),
     )
-    height, step = jump.new_size - jump.old_size, jump.daily_step
-    strength = F.struct(F.least(F.abs(height), F.abs(step)) * F.abs(step), "hour")
-    nearby = in_order.rangeBetween(-_DAY_HOURS, _DAY_HOURS)
+    height, step = _contrast(jump.old_level, jump.new_level), jump.daily_step
+    strength = F.struct("strength", "hour")
+    nearby = in_order.rangeBetween(-_DAY_HOURS // 2, _DAY_HOURS // 2)
     return (
         hours.withColumn("jump", across_hour)
-        .where((F.abs(step) >= min_step) & (F.try_divide(height, step) > 0.5))
+        .where((F.abs(step) >= min_change / 4) & (F.try_divide(height, step) > 0.4))
+        .withColumn("strength", F.least(F.abs(height), F.abs(step)) * F.abs(step))
         .withColumn("is_strongest", strength == F.max(strength).over(nearby))
         .where("is_strongest")
         .select(*SERIES, jump)
     )
 
 
-def _compare_weeks(hours: DataFrame, jumps: DataFrame) -> DataFrame:
-    """Each jump's median ``step`` over the hours of the day, and their ``scatter`` around it."""
-    size, offset = F.col("size"), F.col("hour") - F.col("jump.hour")
+def _compare_weeks(hours: DataFrame, jumps: DataFrame, clock: Clock) -> DataFrame:
+    """Sum up, for each jump, how the hours of the day that both sides have differ across it."""
+    level, offset, weekend = F.col("level"), F.col("hour") - F.col("jump.hour"), F.col("weekend")
     day = F.floor(F.col("jump.hour") / _DAY_HOURS)
     days = jumps.withColumn("day", F.explode(F.sequence(day - _WEEK_DAYS, day + _WEEK_DAYS)))
-    surroundings = Window.partitionBy(*SERIES, "jump.hour").orderBy("hour")
+    of_jump, of_hour = [*SERIES, "jump"], [*SERIES, "jump", "hour_of_day"]
+    in_order = Window.partitionBy(*of_jump).orderBy("hour")
+
+    def sides(*group: str | Column) -> Column:
+        window = Window.partitionBy(*group)
+        before, after = (F.median(F.when(side, level)).over(window) for side in _sides(offset))
+        both = F.struct(before.alias("before"), after.alias("after"))
+        return F.when(before.isNotNull() & after.isNotNull(), both)
+
+    before, after = F.col("usual.before"), F.col("usual.after")
+    own = F.when(offset < 0, before).otherwise(after)
+    other = F.when(offset < 0, after).otherwise(before)
+    is_loyal = (F.abs(level - own) < F.abs(level - other)).cast("int")
+    like_days = F.count("alike").over(Window.partitionBy(*of_jump)) >= 3 * _LEAST_HOURS
+    old_movement, new_movement = (F.median(F.when(s, F.abs("movement"))) for s in _sides(offset))
+
+    def clarity(difference: Callable[[Column, Column], Column]) -> Column:
+        steps = F.percentile(F.when(own.isNotNull(), difference(before, after)), [0.25, 0.5, 0.75])
+        noise = F.percentile(F.when(own.isNotNull(), F.abs(difference(own, level))), 0.75)
+        return F.abs(steps[1]) / F.greatest(steps[2] - steps[0], noise, F.lit(1e-12))
 
-    def shift_in(value: Column) -> Column:
-        return F.median(F.when(offset > 0, value)) - F.median(F.when(offset < 0, value))
-
-    quartiles = F.percentile("step", [0.25, 0.75])
     return (
         hours.withColumn("day", F.floor(F.col("hour") / _DAY_HOURS))
+        .withColumn("weekend", is_weekend(from_epoch_seconds(F.col("hour") * HOUR), clock.zone))
         .join(days, [*SERIES, "day"])
-        .withColumn("movement", F.exp(size) - F.exp(F.lag(size).over(surroundings)))
-        .groupBy(*SERIES, "jump", F.pmod("hour", _DAY_HOURS))
-        .agg(
-            F.median(F.when(offset < 0, size)).alias("before"),
-            shift_in(size).alias("step"),
-            shift_in(F.log(F.abs("movement"))).alias("movement_step"),
-            F.avg((F.col("movement") >= 0).cast("int")).alias("rising"),
-        )
-        .groupBy(*SERIES, "jump")
+        .where(offset != 0)
+        .withColumn("hour_of_day", F.pmod("hour", _DAY_HOURS))
+        .withColumn("movement", level - F.lag(level).over(in_order))
+        .withColumns({"alike": sides(*of_hour, weekend), "any": sides(*of_hour)})
+        .withColumn("like_days", like_days)
+        .withColumn("usual", F.when(F.col("like_days"), F.col("alike")).otherwise(F.col("any")))
+        .groupBy(*of_jump, "like_days")
         .agg(
-            *[F.median(name).alias(name) for name in ("before", "step", "movement_step")],
-            (quartiles[1] - quartiles[0]).alias("scatter"),
-            (F.avg("rising") >= _COUNTER_SHARE).alias("is_counter"),
+            F.median(before).alias("before"),
+            F.median(after).alias("after"),
+            F.median(F.try_divide(after, before)).alias("factor"),
+            F.greatest(clarity(_contrast), clarity(lambda old, new: new - old)).alias("deviations"),
+            F.least(*[F.avg(F.when(side, is_loyal)) for side in _sides(offset)]).alias("loyalty"),
+            F.least(*map(F.count_if, _sides(offset))).alias("shorter_side"),
+            F.try_divide(new_movement, old_movement).alias("movement_factor"),
+            (F.avg((F.col("movement") >= 0).cast("int")) >= _COUNTER_SHARE).alias("is_counter"),
         )
     )
 
 
-def _confirm(tested: DataFrame, min_step: float, min_deviations: float) -> DataFrame:
+def _sides(offset: Column) -> tuple[Column, Column]:
+    return offset < 0, offset > 0
+
+
+def _confirm(tested: DataFrame, min_change: float, min_deviations: float) -> DataFrame:
     """Keep the jumps that account for a clear step between the weeks, and name their ``kind``."""
-    step, jump, movement = F.col("step"), F.col("jump"), F.col("movement_step")
-    is_clear = F.abs(step) >= F.greatest(F.lit(min_step), min_deviations * F.col("scatter"))
-    is_abrupt = F.try_divide(jump.new_size - jump.old_size, step) > 0.5
+    before, after, factor, jump = map(F.col, ("before", "after", "factor", "jump"))
+    step, height = _contrast(before, after), _contrast(jump.old_level, jump.new_level)
+    least_step = F.when(F.col("like_days"), min_change / 2).otherwise(_WEEKEND_CONTRAST)
+    is_clear = (F.abs(step) >= least_step) & (F.col("deviations") >= min_deviations)
+    lasts = (F.col("loyalty") >= _LOYAL_SHARE) & (F.col("shorter_side") >= _LEAST_HOURS)
+    jumped = F.try_divide(jump.new_level - jump.old_level, after - before)
+    is_abrupt = (F.try_divide(height, step) > 0.5) & (jumped > 0.2)
     # A counter goes on counting through an outage, so standing higher after one is no change.
     counted_on = F.col("is_counter") & (jump.new_hour - jump.old_hour > _DAY_HOURS)
+    growth, movement_growth = F.log(F.abs(factor)), F.log("movement_factor")
     kind = (
-        F.when(F.abs(movement - step) < F.abs(movement), "scale")
+        F.when(after == 0, "dead")
+        .when(before == 0, "revived")
+        .when(F.abs(factor + 1) < 0.25, "sign")
+        .when(F.abs(movement_growth - growth) < F.abs(movement_growth), "scale")
         .when(F.col("is_counter") & (step < 0), "counter_reset")
         .when(~counted_on, "level")
     )
-    # An everyday jump near a real change shares its weeks, and would echo it.
-    week = _WEEK_DAYS * _DAY_HOURS
-    alike = Window.partitionBy(*SERIES, step > 0).orderBy(jump.hour).rangeBetween(-week, week)
-    strength = F.abs(jump.daily_step)
+    # An everyday jump near a real change shares its weeks, and would echo it less clearly.
+    alike = Window.partitionBy(*SERIES, step > 0).orderBy(jump.hour)
+    merit = F.struct("loyalty", F.abs(height))
     return (
-        tested.withColumn("kind", kind)
-        .where(is_clear & is_abrupt & F.isnotnull("kind"))
-        .withColumn("is_echo", strength < _ECHO_SHARE * F.max(strength).over(alike))
-        .where(~F.col("is_echo"))
+        tested.withColumns({"kind": kind, "provisional": F.col("shorter_side") < _DAY_HOURS})
+        .where(is_clear & lasts & is_abrupt & F.isnotnull("kind"))
+        .withColumn("best", F.max(merit).over(alike.rangeBetween(-2 * _DAY_HOURS, 2 * _DAY_HOURS)))
+        .where(merit == F.col("best"))
+        .drop("best")
     )

@@ -1,24 +1,29 @@
 """Linking devices that were renamed or misspelt to the identity that they had before.
 
-A registered name is taken to be right, so only unregistered names are linked. There are three
-kinds of evidence, and each finds a name's one best partner through a shared key or a sort, so
-devices are never compared in pairs. Every link is ``alias``, ``earlier`` and a ``score`` up to 1.
+Time decides who succeeds whom, whichever name the register holds. But a registered name is taken
+to be spelt right, and two registered devices that report side by side are two meters. Each kind of
+evidence finds a name's one best partner through a shared key or a sort, so devices are never
+compared in pairs. Every link is ``alias``, ``earlier`` and a ``score`` up to 1.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import HOUR, add_seconds, epoch_seconds
+from meterloom.functions.naming import fold_name
 from meterloom.model import DEVICE
-from meterloom.operators.graphs import climb_trees
+from meterloom.operators.graphs import connected_components
 from meterloom.operators.skew import skew_tolerant
-from meterloom.workspace import materialize
+from meterloom.workspace import materialize, scratch_folder
 
 _LEADING_FOLDERS = r"\A.*[/\\]"
 _PUNCTUATION = r"[^\p{L}\p{N}]+"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def match_identities(
     feed_rows: DataFrame,
@@ -31,43 +36,31 @@ def match_identities(
     """One row per linked device, from the usable rows of the feed and of files.
 
     ``earlier_building`` and ``earlier_device`` are the identity at the start of its chain of
-    renames, with that one's ``device_id`` if it is registered. ``evidence`` lists what supports the
-    device's own link, and ``score`` is the strongest of it.
+    renames, and ``device_id`` is the least that the register has for any of the meter's names.
+    ``evidence`` lists what supports the device's own link, to ``linked_building`` and
+    ``linked_device``, and ``score`` is the strongest of it.
     """
     columns = [_name(), "point_name", "wall_time", "reading"]
-    live = feed_rows.select(*columns, F.lit(True).alias("in_feed"))
-    readings = live.union(materialize(file_rows.select(*columns, F.lit(False).alias("in_feed"))))
-    series = materialize(_series_ends(readings))
-    names = materialize(_rank_names(series, register))
-    kinds = {
-        "spelling": _by_spelling(names),
-        "same_readings": _by_shared_readings(readings, names, min_shared),
-        "succession": _by_succession(series, names, max_pause_hours * HOUR),
-    }
-    labelled = [links.withColumn("evidence", F.lit(kind)) for kind, links in kinds.items()]
-    evidence = F.sort_array(F.collect_set("evidence")).alias("evidence")
-    supported = (
-        reduce(DataFrame.unionByName, labelled)
-        .where(F.col("score") >= min_score)
-        .groupBy("alias", "earlier")
-        .agg(evidence, F.max("score").alias("score"))
-    )
-    links = materialize(_best(supported, "alias", F.struct(F.size("evidence"), "score", "earlier")))
-
-    tree = names.join(links, F.col("name") == F.col("alias"), "left")
-    roots = climb_trees(tree.select(F.col("name").alias("node"), F.col("earlier").alias("parent")))
-    return (
-        links.join(roots, F.col("alias") == F.col("node"))
-        .join(names, F.col("root") == F.col("name"))
-        .select(
-            "alias.*",
-            F.col("root.building").alias("earlier_building"),
-            F.col("root.device").alias("earlier_device"),
-            "device_id",
-            F.array_join("evidence", ", ").alias("evidence"),
-            "score",
-        )
-    )
+    with scratch_folder(register.sparkSession) as scratch:
+        keep = partial(materialize, within=scratch)
+        live = feed_rows.select(*columns, F.lit(True).alias("in_feed"))
+        readings = live.union(keep(file_rows.select(*columns, F.lit(False).alias("in_feed"))))
+        series = keep(_series_ends(readings))
+        names = keep(_rank_names(series, register))
+        kinds = {
+            "spelling": _by_spelling(names),
+            "same_readings": _by_shared_readings(readings, names, min_shared, keep),
+            "succession": _by_succession(series, names, max_pause_hours * HOUR),
+        }
+        links = _best_links(kinds, min_score).withColumnRenamed("alias", "name")
+        linked = keep(names.join(links, "name", "left"))
+        members = keep(_with_meter(linked, scratch))
+        rivals = keep(_side_by_side(members))
+        if not rivals.isEmpty():
+            unlinked = F.when(F.isnull("is_rival"), F.col("earlier"))
+            parted = linked.join(rivals, "name", "left").withColumn("earlier", unlinked)
+            members = _with_meter(parted, scratch)
+        return materialize(_with_identity(members))
 
 
 def apply_identities(rows: DataFrame, matches: DataFrame) -> DataFrame:
@@ -86,12 +79,70 @@ def _best(candidates: DataFrame, key: str, merit: Column) -> DataFrame:
     return candidates.groupBy(key).agg(F.max_by(row, merit).alias("best")).select(key, "best.*")
 
 
+def _best_links(kinds: dict[str, DataFrame], min_score: float) -> DataFrame:
+    """Each alias's best supported link. Misspelling a registered name outweighs all else."""
+    labelled = [links.withColumn("evidence", F.lit(kind)) for kind, links in kinds.items()]
+    supported = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+        .where(F.col("score") >= min_score)
+        .groupBy("alias", "earlier")
+        .agg(
+            F.sort_array(F.collect_set("evidence")).alias("evidence"),
+            F.max("score").alias("score"),
+            F.max("to_register").alias("to_register"),
+        )
+    )
+    merit = F.struct("to_register", F.size("evidence"), "score", "earlier")
+    return _best(supported, "alias", merit)
+
+
+def _with_meter(linked: DataFrame, within: str) -> DataFrame:
+    """Add ``meter``, which is the same for all names that links connect."""
+    ends = F.greatest("name", "earlier").alias("node"), F.least("name", "earlier").alias("peer")
+    components = connected_components(linked.where(F.isnotnull("earlier")).select(*ends), within)
+    found = linked.join(components.withColumnRenamed("node", "name"), "name", "left")
+    return found.withColumn("meter", F.coalesce("component", "name")).drop("component")
+
+
+def _side_by_side(members: DataFrame) -> DataFrame:
+    """The registered names whose spans overlap that of another registered name of their meter."""
+    in_order = Window.partitionBy("meter").orderBy("seen_from", "name")
+    reached = F.max("seen_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead("seen_from").over(in_order)
+    overlaps = (F.col("seen_from") <= reached) | (next_start <= F.col("seen_until"))
+    registered = members.dropna(subset=["device_id", "seen_from"])
+    return registered.select("name", overlaps.alias("is_rival")).where("is_rival")
+
+
+def _with_identity(members: DataFrame) -> DataFrame:
+    """A meter goes by the name at which its links end, or by its oldest if they form a ring."""
+    age = F.struct(F.isnotnull("earlier"), F.isnull("live_from"), "live_from", "name")
+    meters = members.groupBy("meter").agg(
+        F.min(age)["name"].alias("identity"), F.min("device_id").alias("device_id")
+    )
+    return (
+        members.drop("device_id")
+        .join(skew_tolerant(meters), "meter")
+        .where(F.col("name") != F.col("identity"))
+        .select(
+            "name.*",
+            *[F.col("identity")[part].alias(f"earlier_{part}") for part in DEVICE],
+            "device_id",
+            *[F.col("earlier")[part].alias(f"linked_{part}") for part in DEVICE],
+            F.array_join("evidence", ", ").alias("evidence"),
+            "score",
+        )
+    )
+
+
 def _series_ends(readings: DataFrame) -> DataFrame:
-    """Each series' size, and where it starts and ends in the feed."""
+    """Each series' size, its span, and where it starts and ends in the feed."""
     live_time = F.when(F.col("in_feed"), F.col("wall_time"))
     return readings.groupBy("name", "point_name").agg(
         F.count("*").alias("readings"),
         F.stddev_pop("reading").alias("spread"),
+        F.min("wall_time").alias("seen_from"),
+        F.max("wall_time").alias("seen_until"),
         F.min(live_time).alias("first_time"),
         F.max(live_time).alias("last_time"),
         F.min_by("reading", live_time).alias("first_reading"),
@@ -100,10 +151,12 @@ def _series_ends(readings: DataFrame) -> DataFrame:
 
 
 def _rank_names(series: DataFrame, register: DataFrame) -> DataFrame:
-    """Every name with its ``seniority``. Links run only towards less, so they form no cycle."""
+    """Every name with its ``seniority``; of several spellings, the least in it is the right one."""
     registered = register.groupBy(_name()).agg(F.min("device_id").alias("device_id"))
     seen = series.groupBy("name").agg(
         F.sum("readings").alias("readings"),
+        F.min("seen_from").alias("seen_from"),
+        F.max("seen_until").alias("seen_until"),
         F.count("first_time").alias("live_points"),
         F.min("first_time").alias("live_from"),
         F.max("last_time").alias("live_until"),
@@ -119,24 +172,32 @@ def _rank_names(series: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def _by_spelling(names: DataFrame) -> DataFrame:
-    """Names that differ only in case, spacing, punctuation or a folder before the building."""
+    """Names that differ only in case and outer spaces, or less surely in punctuation or folders."""
     building = F.regexp_replace("name.building", _LEADING_FOLDERS, "")
     bare = [F.lower(F.regexp_replace(part, _PUNCTUATION, "")) for part in (building, "name.device")]
-    spelt = names.withColumn("spelling", F.array(*bare))
+    folded = [fold_name(F.col("name")[part]) for part in DEVICE]
+    spellings = F.create_map(F.lit(1.0), F.array(*folded), F.lit(0.9), F.array(*bare))
+    spelt = names.select("*", F.explode(spellings).alias("score", "spelling"))
     seniors = (
-        spelt.groupBy("spelling")
+        spelt.groupBy("score", "spelling")
         .agg(F.min("seniority").alias("senior"), F.count("device_id").alias("registered"))
         .where(F.col("registered") <= 1)
     )
     return (
-        spelt.join(seniors, "spelling")
+        spelt.join(seniors, ["score", "spelling"])
         .where(F.isnull("device_id") & (F.col("senior") < F.col("seniority")))
-        .select(F.col("name").alias("alias"), F.col("senior.name").alias("earlier"))
-        .withColumn("score", F.lit(1.0))
+        .select(
+            F.col("name").alias("alias"),
+            F.col("senior.name").alias("earlier"),
+            "score",
+            F.when(F.col("registered") == 1, F.col("score")).alias("to_register"),
+        )
     )
 
 
-def _by_shared_readings(readings: DataFrame, names: DataFrame, min_shared: int) -> DataFrame:
+def _by_shared_readings(
+    readings: DataFrame, names: DataFrame, min_shared: int, keep: Keep
+) -> DataFrame:
     """Names under which a more senior device's readings were delivered again.
 
     Each non-zero reading votes for the most senior name that reports the same. The score is the
@@ -145,7 +206,7 @@ def _by_shared_readings(readings: DataFrame, names: DataFrame, min_shared: int)
     moment, value = ["point_name", "wall_time"], F.col("reading")
     telling = readings.where(value != 0).drop("in_feed")
     ranks = names.select("name", "seniority")
-    suspects = materialize(
+    suspects = keep(
         telling.join(ranks.where("seniority.unregistered"), "name")
         .distinct()
         .withColumnRenamed("name", "alias")
@@ -163,7 +224,7 @@ def _by_shared_readings(readings: DataFrame, names: DataFrame, min_shared: int)
         .agg(F.count_distinct(value).alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
-    favourites = materialize(_best(votes, "alias", F.struct("shared", "earlier")))
+    favourites = keep(_best(votes, "alias", F.struct("shared", "earlier")))
     theirs = (
         readings.withColumnRenamed("name", "earlier")
         .join(favourites, "earlier", "left_semi")
@@ -185,7 +246,8 @@ def _by_succession(series: DataFrame, names: DataFrame, max_pause: int) -> DataF
     The last values of leaving devices and the first of entering ones are sorted together, and each
     entering point votes for its nearer neighbour. The score is the share of points that agree.
     """
-    live = series.where(F.isnotnull("first_time")).join(names.drop("readings"), "name")
+    spans = names.select("name", "live_from", "live_until", "live_points", "seniority")
+    live = series.where(F.isnotnull("first_time")).join(spans, "name")
 
     def period(time: str) -> Column:
         return F.floor(epoch_seconds(F.col(time)) / max_pause)
@@ -198,9 +260,7 @@ def _by_succession(series: DataFrame, names: DataFrame, max_pause: int) -> DataF
         F.col("last_reading").alias("value"),
         last_state.alias("leaver"),
     )
-    entering = live.where(F.isnull("device_id")).withColumns(
-        {"period": period("live_from"), "value": F.col("first_reading")}
-    )
+    entering = live.withColumns({"period": period("live_from"), "value": F.col("first_reading")})
     scene = Window.partitionBy("name.building", "point_name", "period")
 
     def candidate(order: Column) -> Column:
@@ -210,7 +270,6 @@ def _by_succession(series: DataFrame, names: DataFrame, max_pause: int) -> DataF
         hands_over = (
             (leaver.live_until < F.col("live_from"))
             & (F.col("live_from") <= add_seconds(leaver.live_until, max_pause))
-            & (leaver.seniority < F.col("seniority"))
             & (distance <= leaver.spread + F.col("spread"))
         )
         return F.when(hands_over, F.struct(distance.alias("distance"), leaver.alias("leaver")))

@@ -1,6 +1,6 @@
 """Cleaning text rows: null tokens, numbers, and an account of what gets lost on the way."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.cells import NULL_TOKENS, is_number, null_if_missing, parse_number
 from meterloom.model import CELLS, DEVICE
 from meterloom.operators.columns import with_computed
+from meterloom.operators.skew import skew_tolerant
 from meterloom.operators.timestamps import with_corrected_time, with_wall_time
 from meterloom.options import DEFAULTS, Options
 
@@ -109,6 +110,24 @@ def coerce_numeric_columns(
     return cleaned.withColumns({name: numbers[name] for name in columns if numeric[name]})
 
 
+def coerce_within_files(
+    rows: DataFrame, numbers: Mapping[str, str], tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """``coerce_numeric_columns`` for each file on its own, in one table with a fixed schema.
+
+    ``numbers`` maps each text column to a new double column. A file's cells move there if all of
+    them are numbers, and else all stay as they are. A missing cell is null in both.
+    """
+    cleaned = normalize_nulls(rows, list(numbers), tokens)
+    wholly_numeric = [F.bool_and(is_number(F.col(name))).alias(name) for name in numbers]
+    verdicts = cleaned.groupBy("file_id").agg(F.struct(*wholly_numeric).alias("_all"))
+    pairs = {}
+    for text, number in numbers.items():
+        pairs[number] = F.when(F.col("_all")[text], parse_number(F.col(text)))
+        pairs[text] = F.when(~F.col("_all")[text], F.col(text))
+    return cleaned.join(skew_tolerant(verdicts), "file_id").withColumns(pairs).drop("_all")
+
+
 def account_for_rows(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Book every row of each file under the first reason that keeps it from being its own cell."""
     losses = {

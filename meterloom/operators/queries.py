@@ -1,5 +1,7 @@
 """The steps of an export as reports over a folder of tables: cleaning, clocks, pivots and units."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,19 @@ def infer_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.profile_numeric_columns(read_table(spark, data_dir, "staged_rows"))
 
 
+def coerce_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows, with each file's wholly numeric columns turned into numbers."""
+    numbers = {
+        "building": "building_number",
+        "device": "device_number",
+        "time_text": "time_number",
+        "point_name": "point_number",
+        "value_text": "value_number",
+    }
+    converted = cleaning.coerce_within_files(read_table(spark, data_dir, "staged_rows"), numbers)
+    return converted.select("file_id", "row_no", *chain.from_iterable(numbers.items()))
+
+
 def row_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each staged file loses to missing keys, missing values and averaging."""
     return cleaning.account_for_rows(read_table(spark, data_dir, "staged_rows"))

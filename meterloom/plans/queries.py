@@ -6,10 +6,10 @@ Each writes into a new place in the shared folder and returns what it wrote, as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.model import Delivery
+from meterloom.model import SERIES, Delivery
 from meterloom.operators.samples import feed_samples
 from meterloom.operators.validation import missing_columns
-from meterloom.plans import export, gating, history, loading
+from meterloom.plans import consolidation, export, gating, history, loading
 from meterloom.plans.run import ExportRun, take_inventory
 from meterloom.sinks.store import Store
 from meterloom.sinks.upsert import WEEK
@@ -18,6 +18,7 @@ from meterloom.sources.tables import read_table
 from meterloom.workspace import new_path
 
 SECOND_DELIVERY_FROM = "2025-01-16"
+BAD_DELIVERY_DATES = ("2025-01-11", "2025-01-17")
 
 
 def _staged_delivery(
@@ -40,6 +41,19 @@ def export_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ExportTree(spark, run.destination).line_profiles()
 
 
+def export_under_earlier_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the feed and the staged files together, one folder per meter whatever its names."""
+    run = consolidation.export_by_identity(
+        read_table(spark, data_dir, "meter_feed"),
+        _staged_delivery(spark, data_dir),
+        read_table(spark, data_dir, "devices"),
+        new_path(spark, "exports"),
+    )
+    devices = consolidation.placed_devices(run)
+    sized = devices.join(ExportTree(spark, run.destination).sizes(), "folder", "left")
+    return sized.select(*devices.columns, "data_rows", "filled")
+
+
 def export_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged files and return the audit table: every message of every folder's log."""
     delivery = _staged_delivery(spark, data_dir, read_table(spark, data_dir, "staged_files"))
@@ -109,9 +123,25 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined.select("file_id", "row_no", "reason", "time_text", "value_text")
 
 
-def upsert_file_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's history of samples after the sound staged files have been merged into it."""
+def _merged_history(spark: SparkSession, data_dir: str) -> Store:
     store = Store(spark, new_path(spark, "history"))
     history.start_history(feed_samples(read_table(spark, data_dir, "meter_feed")), store)
     history.merge_files(_staged_delivery(spark, data_dir), store)
-    return store.read(history.HISTORY).drop(WEEK)
+    return store
+
+
+def upsert_file_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's history of samples after the sound staged files have been merged into it."""
+    return _merged_history(spark, data_dir).read(history.HISTORY).drop(WEEK)
+
+
+def withdraw_delivery(
+    spark: SparkSession, data_dir: str, dates: tuple[str, str] = BAD_DELIVERY_DATES
+) -> DataFrame:
+    """Undo the files received on some dates; each value they held, and what took its place."""
+    store, files = _merged_history(spark, data_dir), read_table(spark, data_dir, "staged_files")
+    history.withdraw_files(files.where(F.col("received_at").cast("date").between(*dates)), store)
+    sample = [*SERIES, "utc_time"]
+    current = store.read(history.HISTORY).select(*sample, "file_id", "reading")
+    withdrawn = store.read(history.WITHDRAWN_VALUES).join(current, sample, "left")
+    return withdrawn.select(*withdrawn.drop("outcome").columns, "outcome")

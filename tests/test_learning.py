@@ -4,14 +4,17 @@ import math
 import random
 import statistics
 from collections import defaultdict
-from datetime import UTC, timedelta
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from meterloom.learning import baselines, changes, faulty_days, identities, load_shapes, queries
+from meterloom.model import Delivery
 from meterloom.operators.samples import feed_samples, usable_feed_rows
+from meterloom.plans import consolidation
+from meterloom.sources.exports import ExportTree
 from meterloom.sources.tables import SCHEMAS, read_table
 from tests.builders import MONDAY, SAMPLES, quarter_hourly, table
 from tests.comparison import assert_rows, rows_of
@@ -150,6 +153,15 @@ def test_outages_are_filled_and_the_hidden_day_informs_nothing(spark):
     )
 
 
+def test_a_stray_date_spreads_its_outage_over_many_tasks_and_loses_no_row(spark):
+    stray = datetime(2014, 1, 1)
+    rows = quarter_hourly("m", "kW", daily_load(6)) + quarter_hourly("m", "kW", [1], stray)
+    outage = baselines.estimate_outages(table(spark, SAMPLES, rows)).where("kind = 'outage'")
+    by_task = [count for _, count in rows_of(outage.groupBy("_metadata.file_name").count())]
+    assert sum(by_task) == (MONDAY - stray) // timedelta(minutes=15) - 1
+    assert max(by_task) < 0.2 * sum(by_task)
+
+
 def test_lasting_changes_are_found_and_passing_faults_are_not(spark):
     load, change = daily_load(12), 5 * DAY + 41
     steady = [480 + value / 100 for value in load]
@@ -166,7 +178,14 @@ def test_lasting_changes_are_found_and_passing_faults_are_not(spark):
         "halved": altered(load, lambda value: value / 2),
         "offset": altered(steady, lambda value: value - 200),
         "swapped": altered(counter, lambda value: value - counter[change - 1]),
+        "half again": altered(load, lambda value: value * 1.5),
+        "reversed": altered(load, lambda value: -value),
+        "rewired": altered(steady, lambda value: value - 80),
+        "celsius": altered([30 + value / 10 for value in load], lambda value: (value - 32) / 1.8),
+        "gone": altered(load, lambda value: 0),
+        "lately": altered(load, lambda value: value * 2)[: change + 40],
         "normal": load,
+        "weekends": [kw * (0.6 if step // DAY in (5, 6) else 1) for step, kw in enumerate(load)],
         "young counter": list(np.cumsum(load)),
         "spike": altered(load, lambda value: value * 1000, 1),
         "dead": altered(load, lambda value: 0, DAY),
@@ -178,20 +197,65 @@ def test_lasting_changes_are_found_and_passing_faults_are_not(spark):
     found = changes.find_lasting_changes(table(spark, SAMPLES, rows))
 
     kinds = {"watts": "scale", "halved": "scale", "offset": "level", "swapped": "counter_reset"}
+    kinds |= {"half again": "scale", "reversed": "sign", "rewired": "level", "celsius": "level"}
+    kinds |= {"gone": "dead", "lately": "scale"}
     assert_rows(
         found.select("device", "kind", "change_time"),
         [(*kind, at(change)) for kind in kinds.items()],
     )
     factors = dict(rows_of(found.where("kind = 'scale'").select("device", "factor")))
-    assert factors == pytest.approx({"watts": 1000, "halved": 0.5}, rel=0.05)
+    expected = {"watts": 1000, "halved": 0.5, "half again": 1.5, "lately": 2}
+    assert factors == pytest.approx(expected, rel=0.05)
+    assert_rows(found.where("provisional").select("device"), [("lately",)])
+
+
+def part(device: str, values: list[float], first: int, last: int) -> list[tuple]:
+    return quarter_hourly(device, "kW", values[first * DAY : last * DAY], at(first * DAY))
+
+
+def test_time_decides_a_rename_whichever_name_is_registered(spark, tmp_path):
+    first, second, third = (daily_load(4, seed, size=30**seed) for seed in (1, 2, 3))
+    feed = [
+        *part("OLD", first, 0, 2), *part("NEW", first, 2, 4),
+        *part("main", second, 0, 2), *part("MAIN", second, 2, 4),
+        *part("A", third, 0, 2), *part("RIVAL", third, 2, 4),
+    ]
+    feed = [(i, b, d, time, point, kw, time) for i, (b, d, point, kw, time) in enumerate(feed)]
+    delivered = [
+        (1, 1, "B", "RIVAL", at(0).isoformat(), "PF", "1"),
+        (1, 2, "B", " new", at(0).isoformat(), "PF", "1"),
+        (2, 1, "B", "NEW", "2024-12-01", "kW", "1"),
+        (2, 2, "B", "NEW", "2024-12-01", "kW", "damaged on purpose"),
+    ]
+    names = enumerate(["NEW", "MAIN", "A", "RIVAL"])
+
+    run = consolidation.export_by_identity(
+        table(spark, SCHEMAS["meter_feed"], feed),
+        Delivery(table(spark, SCHEMAS["staged_rows"], delivered)),
+        table(spark, SCHEMAS["devices"], [(number, "B", name) for number, name in names]),
+        tmp_path,
+    )
+
+    placed = consolidation.placed_devices(run).join(ExportTree(spark, tmp_path).sizes(), "folder")
+    assert_rows(
+        placed.select("device", "source_rows", "export_device", "data_rows", "filled"),
+        [
+            ("OLD", 2 * DAY, "OLD", 4 * DAY, 4 * DAY + 1),
+            ("NEW", 2 * DAY, "OLD", 4 * DAY, 4 * DAY + 1),
+            (" new", 1, "OLD", 4 * DAY, 4 * DAY + 1),
+            ("main", 2 * DAY, "main", 4 * DAY, 4 * DAY),
+            ("MAIN", 2 * DAY, "main", 4 * DAY, 4 * DAY),
+            ("A", 2 * DAY, "A", 2 * DAY, 2 * DAY),
+            ("RIVAL", 2 * DAY + 1, "RIVAL", 2 * DAY + 1, 2 * DAY + 1),
+        ],
+    )
+    links = run.records.read(consolidation.LINKS).select("device", "linked_device")
+    assert_rows(links, [("NEW", "OLD"), (" new", "NEW"), ("MAIN", "main")])
 
 
 def test_renames_are_traced_to_the_first_identity(spark):
     load, other = daily_load(6, 1), daily_load(6, 2, size=900)
 
-    def part(device, values, first, last):
-        return quarter_hourly(device, "kW", values[first * DAY : last * DAY], at(first * DAY))
-
     def usable(rows):
         return table(spark, SAMPLES, rows).withColumnRenamed("utc_time", "wall_time")
 
