@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.llm.jaccard_join import drop_near_duplicates
-from meterloom.llm.queries import LEAST_QUALITY, quality_model, read_corpus_table, sequence_layout
+from meterloom.llm.packing import assign_slots
+from meterloom.llm.queries import (
+    LEAST_QUALITY,
+    SEQUENCE_TOKENS,
+    quality_model,
+    read_corpus_table,
+    training_pieces,
+)
 from meterloom.llm.secret_scan import redact_secrets
 from meterloom.workspace import materialize
 
@@ -40,7 +47,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, whatever its id, and give each of its pieces a place in a sequence."""
-    return sequence_layout(docs)
+    return assign_slots(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -52,7 +59,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Filter, de-duplicate, redact and pack the folder's documents; one row per packed piece."""
+    """Filter, de-duplicate, redact and pack the folder's documents.
+
+    Returns each piece's token ids and its place; ``packing.build_sequences`` joins them up.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

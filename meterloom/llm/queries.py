@@ -82,17 +82,17 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """The place of each piece of ``docs`` in sequences of 1,024 ids, and its ids' checksum."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The byte-level ids of ``docs`` and their checksums, in pieces that fit a sequence."""
     tokenizer = JsonTokenizer(read_vocabulary("byte_bpe_50k.json"))
     pieces = packing.cut_pieces(docs, tokenizer, end_id=2, capacity=SEQUENCE_TOKENS)
-    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.assign_slots(checksummed, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into as few training sequences as best fit finds, piece by piece."""
-    return sequence_layout(read_corpus_table(spark, data_dir, "documents"))
+    pieces = training_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return packing.assign_slots(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def orc_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
