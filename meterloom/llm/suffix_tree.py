@@ -417,7 +417,7 @@ def score(model: Model, docs: DataFrame) -> DataFrame:
             yield asking.append_column("cell", pa.array(answers, pa.binary()))
 
     def add_up(cells: pa.Table) -> pa.Table:
-        layout, *answers = map(unpack, cells.sort_by("shard")["cell"].to_pylist())
+        *answers, layout = map(unpack, cells.sort_by("shard")["cell"].to_pylist())
         doc_ids, has_id, n_tokens, steps = layout
         word_counts, sizes, logs = map(np.concatenate, zip(*answers))
         places, starts = np.cumsum(steps, dtype=np.int32), offsets_of(n_tokens)[:-1]
