@@ -31,14 +31,17 @@ _LEAST_HOURS = 4
 _COUNTER_SHARE = 0.9
 # On each side, at least this share of the hours lies nearer to that side's level.
 _LOYAL_SHARE = 0.8
-# A weekend may differ from working days by this share of the two levels' sum without any change.
+# As shares of two levels' sum: how far a weekend may lower a series, and weather may move it.
 _WEEKEND_CONTRAST = 0.22
+_WEATHER_CONTRAST = 0.15
+# A step that weather could cause, or that few hours attest, needs so many times the deviations.
+_DOUBT = 4
 
 
 def find_lasting_changes(
     timed_rows: DataFrame,
     min_change: float = 0.05,
-    min_deviations: float = 4,
+    min_deviations: float = 3,
     clock: Clock = PACIFIC,
 ) -> DataFrame:
     """One row per abrupt, lasting change, with its first reading as ``change_time``.
@@ -124,6 +127,8 @@ def _compare_weeks(hours: DataFrame, jumps: DataFrame, clock: Clock) -> DataFram
         both = F.struct(before.alias("before"), after.alias("after"))
         return F.when(before.isNotNull() & after.isNotNull(), both)
 
+    same_hour = Window.partitionBy(*of_hour, offset > 0).orderBy("hour")
+    yesterday = F.col("yesterday")
     before, after = F.col("usual.before"), F.col("usual.after")
     own = F.when(offset < 0, before).otherwise(after)
     other = F.when(offset < 0, after).otherwise(before)
@@ -131,9 +136,11 @@ def _compare_weeks(hours: DataFrame, jumps: DataFrame, clock: Clock) -> DataFram
     like_days = F.count("alike").over(Window.partitionBy(*of_jump)) >= 3 * _LEAST_HOURS
     old_movement, new_movement = (F.median(F.when(s, F.abs("movement"))) for s in _sides(offset))
 
+    old_weekend, new_weekend = (F.avg(F.when(s, weekend.cast("int"))) for s in _sides(offset))
+
     def clarity(difference: Callable[[Column, Column], Column]) -> Column:
         steps = F.percentile(F.when(own.isNotNull(), difference(before, after)), [0.25, 0.5, 0.75])
-        noise = F.percentile(F.when(own.isNotNull(), F.abs(difference(own, level))), 0.75)
+        noise = F.median(F.when(yesterday.isNotNull(), F.abs(difference(yesterday, level))))
         return F.abs(steps[1]) / F.greatest(steps[2] - steps[0], noise, F.lit(1e-12))
 
     return (
@@ -143,6 +150,7 @@ def _compare_weeks(hours: DataFrame, jumps: DataFrame, clock: Clock) -> DataFram
         .where(offset != 0)
         .withColumn("hour_of_day", F.pmod("hour", _DAY_HOURS))
         .withColumn("movement", level - F.lag(level).over(in_order))
+        .withColumn("yesterday", F.lag(level).over(same_hour))
         .withColumns({"alike": sides(*of_hour, weekend), "any": sides(*of_hour)})
         .withColumn("like_days", like_days)
         .withColumn("usual", F.when(F.col("like_days"), F.col("alike")).otherwise(F.col("any")))
@@ -154,6 +162,7 @@ def _compare_weeks(hours: DataFrame, jumps: DataFrame, clock: Clock) -> DataFram
             F.greatest(clarity(_contrast), clarity(lambda old, new: new - old)).alias("deviations"),
             F.least(*[F.avg(F.when(side, is_loyal)) for side in _sides(offset)]).alias("loyalty"),
             F.least(*map(F.count_if, _sides(offset))).alias("shorter_side"),
+            (new_weekend - old_weekend).alias("more_weekend"),
             F.try_divide(new_movement, old_movement).alias("movement_factor"),
             (F.avg((F.col("movement") >= 0).cast("int")) >= _COUNTER_SHARE).alias("is_counter"),
         )
@@ -168,8 +177,10 @@ def _confirm(tested: DataFrame, min_change: float, min_deviations: float) -> Dat
     """Keep the jumps that account for a clear step between the weeks, and name their ``kind``."""
     before, after, factor, jump = map(F.col, ("before", "after", "factor", "jump"))
     step, height = _contrast(before, after), _contrast(jump.old_level, jump.new_level)
-    least_step = F.when(F.col("like_days"), min_change / 2).otherwise(_WEEKEND_CONTRAST)
-    is_clear = (F.abs(step) >= least_step) & (F.col("deviations") >= min_deviations)
+    suits_weekend = ~F.col("like_days") & (F.col("more_weekend") * step < 0)
+    least_step = F.when(suits_weekend, _WEEKEND_CONTRAST).otherwise(min_change / 2)
+    doubt = F.when(F.col("provisional") | (F.abs(step) < _WEATHER_CONTRAST), _DOUBT).otherwise(1)
+    is_clear = (F.abs(step) >= least_step) & (F.col("deviations") >= doubt * min_deviations)
     lasts = (F.col("loyalty") >= _LOYAL_SHARE) & (F.col("shorter_side") >= _LEAST_HOURS)
     jumped = F.try_divide(jump.new_level - jump.old_level, after - before)
     is_abrupt = (F.try_divide(height, step) > 0.5) & (jumped > 0.2)

@@ -166,6 +166,7 @@ def test_lasting_changes_are_found_and_passing_faults_are_not(spark):
     load, change = daily_load(12), 5 * DAY + 41
     steady = [480 + value / 100 for value in load]
     counter = list(np.cumsum(load) + 500_000)
+    weekly = [value * (0.7 if step // DAY in (5, 6) else 1) for step, value in enumerate(load)]
 
     def altered(values, rule, length=10**6):
         return [
@@ -184,8 +185,10 @@ def test_lasting_changes_are_found_and_passing_faults_are_not(spark):
         "celsius": altered([30 + value / 10 for value in load], lambda value: (value - 32) / 1.8),
         "gone": altered(load, lambda value: 0),
         "lately": altered(load, lambda value: value * 2)[: change + 40],
+        "at the weekend": altered(weekly, lambda value: value * 2)[: 7 * DAY],
         "normal": load,
-        "weekends": [kw * (0.6 if step // DAY in (5, 6) else 1) for step, kw in enumerate(load)],
+        "weekends": weekly,
+        "until Sunday": weekly[: 7 * DAY],
         "young counter": list(np.cumsum(load)),
         "spike": altered(load, lambda value: value * 1000, 1),
         "dead": altered(load, lambda value: 0, DAY),
@@ -198,14 +201,14 @@ def test_lasting_changes_are_found_and_passing_faults_are_not(spark):
 
     kinds = {"watts": "scale", "halved": "scale", "offset": "level", "swapped": "counter_reset"}
     kinds |= {"half again": "scale", "reversed": "sign", "rewired": "level", "celsius": "level"}
-    kinds |= {"gone": "dead", "lately": "scale"}
+    kinds |= {"gone": "dead", "lately": "scale", "at the weekend": "scale"}
     assert_rows(
         found.select("device", "kind", "change_time"),
         [(*kind, at(change)) for kind in kinds.items()],
     )
     factors = dict(rows_of(found.where("kind = 'scale'").select("device", "factor")))
     expected = {"watts": 1000, "halved": 0.5, "half again": 1.5, "lately": 2}
-    assert factors == pytest.approx(expected, rel=0.05)
+    assert {name: factors[name] for name in expected} == pytest.approx(expected, rel=0.05)
     assert_rows(found.where("provisional").select("device"), [("lately",)])
 
 
