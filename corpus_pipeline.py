@@ -6,7 +6,6 @@ empty table stays empty. Each stage's result is stored, so none is computed twic
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterloom.llm.jaccard_join import drop_near_duplicates
 from meterloom.llm.packing import assign_slots
@@ -39,10 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a placeholder in the place of every secret, and correct ``n_chars``. All rows stay."""
-    redacted = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    return redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

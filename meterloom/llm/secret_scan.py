@@ -88,10 +88,12 @@ def redact_secrets(
     rules: Sequence[Rule] = RULES,
     index: DataFrame | None = None,
     placeholder: str = "[SECRET]",
+    length_column: str | None = None,
 ) -> DataFrame:
     """The same rows and columns, with ``placeholder`` in the place of each secret in ``text``.
 
-    Spans that overlap become one placeholder. Any other text, a null one too, stays as it is.
+    Spans that overlap become one placeholder, and ``length_column`` gets the new length. A row
+    without a secret, or without a text, stays as it is.
     """
     spans, nothing = F.col("spans"), F.lit("")
 
@@ -104,12 +106,19 @@ def redact_secrets(
         tail = F.substr(data, F.array_max(covered) + 1).cast("string")
         return F.concat(F.array_join(F.transform(spans, with_lead), ""), tail)
 
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        if length_column is None:
+            return row
+        kind = docs.schema[length_column].dataType
+        return row.withField(length_column, F.length(text).cast(kind))
+
     # Spans in bytes let each piece be cut out without a walk from the start of the text.
     data, covered = whole_text("row.text").cast("binary"), running(spans["end"], F.greatest)
     text = let(data, lambda data: let(covered, lambda covered: redacted(data, covered)))
-    text = F.when(F.size(spans) > 0, text).otherwise(F.col("row.text"))
     rows = _with_spans(docs, rules, index, F.octet_length)
-    return rows.select(F.inline(F.array(F.col("row").withField("text", text))))
+    result = F.when(F.size(spans) > 0, let(text, with_text)).otherwise(F.col("row"))
+    return rows.select(F.inline(F.array(result)))
 
 
 def _with_spans(

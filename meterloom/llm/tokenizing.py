@@ -108,6 +108,8 @@ class JsonTokenizer(WordEncoder):
     def __init__(self, definition: bytes, match_special: bool = False):
         super().__init__()
         self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._match_special = match_special
         _, by_words = self.encode(pa.array([_PROBE]))
         self.cuts_words = by_words.tolist() == self.encode_each([_PROBE])[0]
