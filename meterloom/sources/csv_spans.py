@@ -81,7 +81,7 @@ def read_span(uri: str, start: int, end: int, size: int) -> tuple[list[str] | No
 def split_fields(records: pa.StringArray, usual_width: int) -> pa.ListArray:
     """The unquoted fields of each record, as Arrow's CSV parser reads them.
 
-    That parser takes records of one width at a time, so any others are parsed in further rounds.
+    That parser takes records of one width at a time, so any others are parsed in further passes.
     """
     if not pc.any(pc.match_substring(records, '"')).as_py():
         return pc.split_pattern(records, ",")
