@@ -5,21 +5,22 @@ MinHash signatures are candidates. Their signatures are compared a few values at
 is dropped once the posterior probability that it reaches the threshold is below a tolerance. The
 pairs that remain are verified exactly.
 
-Copies are collapsed first, by an aggregation. A large bucket is cut into blocks, and each pair of
-blocks is a tile of bounded size for a task of its own. Pairs exist only inside tasks: a tile hands
-on one row per text. A pair is handled in the first band that it shares, and so exactly once.
+Copies are collapsed first, by an aggregation. A crowd of near copies needs no pairs either: Jaccard
+distance obeys the triangle inequality, so the texts that are verified to lie close enough to one
+pivot are all linked, and form a *core*. What remains of a large bucket is cut into blocks, and each
+pair of blocks is a tile of bounded size for a task of its own. Pairs exist only inside tasks: a
+tile hands on one row per text. A pair is handled in the first band that it shares, and so once.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.batches import (
@@ -34,15 +35,15 @@ from meterloom.llm.batches import (
     whole_groups,
     whole_text,
 )
-from meterloom.llm.sharing import broadcast_if_small, prefilter
-from meterloom.llm.words import combine, scramble, split_words
+from meterloom.llm.sharing import broadcast_if_small
+from meterloom.llm.shingles import exact_jaccard, minhash, shingle_sets
+from meterloom.llm.words import combine
 from meterloom.operators.graphs import connected_components
-from meterloom.operators.skew import skew_tolerant
+from meterloom.operators.skew import skew_tolerant, with_group_values
 from meterloom.workspace import materialize, scratch_folder
 
-_SHINGLES_IN_CACHE = 1 << 16
 _PAIRS_AT_ONCE = 1 << 18
-_SHINGLES_AT_ONCE = 1 << 21
+_IDENTITY = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,8 @@ class Settings:
     """What counts as similar, and how the work is cut.
 
     With the defaults, the bands miss a pair at exactly the threshold three times in a million, and
-    a pair at 0.85 seven times in a billion. Pruning loses far fewer than that. The two block sizes
-    never change a result.
+    a pair at 0.85 seven times in a billion. Pruning loses far fewer than that. Cores are sought in
+    buckets of more than ``crowd`` texts; that and the block sizes only divide up the work.
     """
 
     threshold: float = 0.8
@@ -60,6 +61,7 @@ class Settings:
     band_values: int = 5
     values_per_step: int = 32
     tolerance: float = 1e-8
+    crowd: float = 64
     block_texts: int = 1024
     block_shingles: int = 1_000_000
 
@@ -92,40 +94,6 @@ def least_matches(settings: Settings) -> dict[int, int]:
     }
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and the sorted, distinct shingle hashes of lower-cased texts.
-
-    A text of fewer than ``width`` words, or none, is a single shingle.
-    """
-    offsets, words, _ = split_words(pc.utf8_lower(texts))
-    padding = np.maximum(width - np.diff(offsets), 0)
-    words = np.insert(words, np.repeat(offsets[1:], padding), 1)
-    offsets = offsets + offsets_of(padding)
-    shingles = words[: len(words) - width + 1]
-    for shift in range(1, width):
-        shingles = combine(shingles, words[shift : shift + len(shingles)])
-    sizes = np.diff(offsets) - width + 1
-    shingles, offsets = shingles[ranges(offsets[:-1], sizes)], offsets_of(sizes)
-    for start, end in pairwise(offsets.tolist()):
-        shingles[start:end].sort()
-    is_first = np.append(True, shingles[1:] != shingles[:-1])
-    is_first[offsets[:-1]] = True
-    return offsets_of(is_first)[offsets], shingles[is_first]
-
-
-def minhash(offsets: np.ndarray, shingles: np.ndarray, values: int) -> np.ndarray:
-    """The low 16 bits of each set's least element under each of ``values`` permutations."""
-    multipliers = scramble(np.arange(1, values + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    signatures = np.empty((len(offsets) - 1, values), np.uint16)
-    for sets in even_slices(offsets, _SHINGLES_IN_CACHE):
-        elements = shingles[offsets[sets.start] : offsets[sets.stop]].astype(np.uint32)
-        starts, permuted = offsets[sets] - offsets[sets.start], np.empty_like(elements)
-        for value, multiplier in enumerate(multipliers):
-            np.multiply(elements, multiplier, out=permuted)
-            signatures[sets, value] = np.minimum.reduceat(permuted, starts)
-    return signatures
-
-
 def similarity_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``copy_of``.
 
@@ -159,7 +127,7 @@ def similar_pairs(docs: DataFrame, settings: Settings = Settings()) -> DataFrame
     better described by ``similarity_classes``.
     """
     with scratch_folder(docs.sparkSession) as scratch:
-        _, candidates = _find_candidates(docs, settings, scratch)
+        *_, candidates = _find_candidates(docs, replace(settings, crowd=math.inf), scratch)
         links = _verify(candidates, settings, with_partners=True)
         ends = F.array("doc_id", "partners")
         pairs = links.select("doc_id", F.inline(F.arrays_zip("partners", "jaccard"))).select(
@@ -170,10 +138,13 @@ def similar_pairs(docs: DataFrame, settings: Settings = Settings()) -> DataFrame
 
 def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
     with scratch_folder(docs.sparkSession) as scratch:
-        members, candidates = _find_candidates(docs, settings, scratch)
-        links = materialize(_verify(candidates, settings), scratch)
+        members, cores, candidates = _find_candidates(docs, settings, scratch)
+        totals = {"size": (F.sum, "copies"), "least": (F.min, "doc_id")}
+        in_cores = with_group_values(cores, ["core"], spread_by="doc_id", **totals)
+        core_links = in_cores.selectExpr("doc_id", "size - copies AS linked", "least")
+        links = materialize(_verify(candidates, settings).unionByName(core_links), scratch)
         stars = links.where("doc_id != least").selectExpr("doc_id AS node", "least AS peer")
-        components = connected_components(stars).withColumnRenamed("node", "copy_of")
+        components = connected_components(stars, scratch).withColumnRenamed("node", "copy_of")
         linked = links.groupBy(links.doc_id.alias("copy_of")).agg(F.sum("linked").alias("linked"))
         per_text = skew_tolerant(linked.join(components, "copy_of", "left"))
         classes = members.join(per_text, "copy_of", "left").select(
@@ -189,8 +160,8 @@ def _classify(docs: DataFrame, settings: Settings) -> DataFrame:
 
 def _find_candidates(
     docs: DataFrame, settings: Settings, scratch: str
-) -> tuple[DataFrame, DataFrame]:
-    """Each document with its ``copy_of``, and the rows of the tiles that need verifying."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document with its ``copy_of``, the texts in cores, and the tiles' rows to verify."""
     texts = identified_texts(docs).where(F.isnotnull("doc_id"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketch = F.min(F.struct("text_hash", "digest", "shingles", "signature")).alias("sketch")
@@ -204,10 +175,17 @@ def _find_candidates(
     members = sketches.select("digest", "doc_id", "n_rows", "text_hash").join(
         distinct.select("digest", F.col("doc_id").alias("copy_of"), "copies"), "digest"
     )
-    survivors = materialize(_prune(_tiles(distinct, settings, scratch), settings), scratch)
-    identity = ["doc_id", "text_hash"]
-    needed = prefilter(texts, survivors, identity).repartition(*identity).dropDuplicates(identity)
-    return members, survivors.join(needed, identity)
+    colliding = materialize(_collisions(distinct, settings), scratch)
+    cores = _find_cores(colliding, distinct, texts, settings, scratch)
+    tiles = _tiles(colliding.join(cores.drop("copies"), "doc_id", "left"), distinct, settings)
+    return members, cores, _with_texts(materialize(_prune(tiles, settings), scratch), texts)
+
+
+def _with_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each row of some tiles its text, once, however often the corpus repeats that row."""
+    wanted = stored.select(*_IDENTITY).distinct()
+    needed = texts.join(broadcast_if_small(wanted), _IDENTITY, "left_semi")
+    return stored.join(skew_tolerant(needed.dropDuplicates(_IDENTITY)), _IDENTITY)
 
 
 def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
@@ -231,32 +209,86 @@ def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
     return texts.mapInArrow(sketch, schema)
 
 
-def _tiles(distinct: DataFrame, settings: Settings, scratch: str) -> DataFrame:
-    """Deal the texts of each bucket that has several to its tiles, with their signatures.
-
-    ``side`` is 0 in a tile that compares a block with itself, and else 1 or 2.
-    """
+def _collisions(distinct: DataFrame, settings: Settings) -> DataFrame:
+    """Each text's ``band`` and ``bucket``, with the bucket's ``size``, where it is not alone."""
     width = 2 * settings.band_values
     band_values = F.substring("signature", F.col("band") * width + 1, width)
     banded = distinct.withColumn("band", F.explode(F.lit(list(range(settings.bands))))).select(
         "doc_id", "shingles", "band", F.xxhash64("band", band_values).alias("bucket")
     )
-    load = F.greatest(
-        F.count("*") / settings.block_texts, F.sum("shingles") / settings.block_shingles
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return banded.join(skew_tolerant(shared), "bucket")
+
+
+def _load(settings: Settings) -> Column:
+    """Aggregate texts into the number of blocks that they fill."""
+    by_shingles = F.sum("shingles") / settings.block_shingles
+    return F.greatest(F.count("*") / settings.block_texts, by_shingles)
+
+
+def _find_cores(
+    colliding: DataFrame, distinct: DataFrame, texts: DataFrame, settings: Settings, scratch: str
+) -> DataFrame:
+    """The ``core`` and ``copies`` of each text within half the allowed distance of its pivot.
+
+    A text's pivot is the most central one that it meets in a crowded bucket: that with the most
+    company in all of its own. Each text is compared with its pivot only.
+    """
+    crowded = colliding.where(F.col("size") > settings.crowd)
+    company = crowded.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    met = with_group_values(
+        crowded.join(company, "doc_id"),
+        ["bucket"],
+        spread_by="doc_id",
+        best=(F.max, F.struct("company", "doc_id")),
     )
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
-    shared_buckets = materialize(buckets.where("size > 1").drop("size"), scratch)
-    colliding = banded.drop("shingles").join(broadcast_if_small(shared_buckets), "bucket")
+    pivots = met.groupBy("doc_id").agg(F.max("best").doc_id.alias("core"))
+    hopefuls = materialize(pivots.join(distinct.drop("signature", "digest"), "doc_id"), scratch)
+    families = hopefuls.groupBy("core").agg(F.ceil(_load(settings)).alias("blocks"))
 
-    own, other = F.pmod(F.xxhash64("doc_id", "band"), "blocks"), F.col("other")
+    # Only a pivot has any weight here, so only the texts that are close to it come out as linked.
+    guests = hopefuls.join(skew_tolerant(families), "core").selectExpr(
+        *_IDENTITY, "core", "pmod(xxhash64(doc_id), blocks) AS block", "1 AS seat"
+    )
+    hosts = families.join(distinct, F.col("core") == F.col("doc_id")).selectExpr(
+        *_IDENTITY, "core", "explode(sequence(0, blocks - 1)) AS block", "0 AS seat"
+    )
+    tiles = guests.unionByName(hosts).withColumns(
+        {
+            "tile": F.xxhash64("core", "block"),
+            "copies": (1 - F.col("seat")).cast("long"),
+            "partner_seats": F.array_repeat(F.lit(0), "seat"),
+        }
+    )
+    halfway = replace(settings, threshold=math.nextafter((1 + settings.threshold) / 2, 1))
+    close = _verify(_with_texts(materialize(tiles, scratch), texts), halfway)
+    cores = hopefuls.join(close, "doc_id", "left_semi").select("doc_id", "core", "copies")
+    return materialize(cores, scratch)
+
+
+def _tiles(colliding: DataFrame, distinct: DataFrame, settings: Settings) -> DataFrame:
+    """Deal the texts of each bucket to its tiles, with their signatures.
+
+    The blocks of a bucket's largest core come after the mixed ones, and meet only those. ``side``
+    is 0 in a tile that compares a block with itself, and else 1 or 2.
+    """
+    load, main = F.col("load"), F.col("main")
+    parts = colliding.groupBy("bucket", "core").agg(_load(settings).alias("load"))
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.when(F.isnotnull("core"), F.struct(load, "core"))).alias("main"),
+        F.sum(load).alias("load"),
+    )
+    mixed, of_core = F.ceil(load - F.zeroifnull(main.load)), F.ceil(F.zeroifnull(main.load))
+    in_main, draw = F.col("core") == main.core, F.xxhash64("doc_id", "band")
+    own = F.when(in_main, mixed + F.pmod(draw, of_core)).otherwise(F.pmod(draw, mixed))
+    to_meet, other = F.when(in_main, mixed).otherwise(mixed + of_core), F.col("other")
     return (
-        colliding.join(distinct.select("doc_id", "text_hash", "copies", "signature"), "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-            *["doc_id", "text_hash", "copies", "band", "signature"],
-        )
+        colliding.join(skew_tolerant(buckets.where(mixed > 0)), "bucket")
+        .join(distinct.select(*_IDENTITY, "copies", "signature"), "doc_id")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
+        .withColumn("tile", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
+        .withColumn("side", F.when(own == other, 0).when(own < other, 1).otherwise(2))
+        .select("tile", "side", *_IDENTITY, "copies", "core", "band", "signature")
     )
 
 
@@ -276,11 +308,13 @@ def _prune(tiles: DataFrame, settings: Settings) -> DataFrame:
             first = np.where(side == 0, rows + 1, np.repeat(halves[1:], np.diff(halves)))
             counts = np.repeat(bounds[1:], np.diff(bounds)) - first
             band_keys = _band_keys(signatures, settings)
+            cores = batch["core"].dictionary_encode().indices.fill_null(-1).to_numpy()
 
             kept, is_partner, partners = np.zeros_like(rows), np.zeros(len(rows), bool), []
             for part in even_slices(offsets_of(counts), _PAIRS_AT_ONCE):
-                pairs = np.repeat(rows[part], counts[part]), ranges(first[part], counts[part])
-                pairs = _first_met_here(band_keys, band, *pairs)
+                left, right = np.repeat(rows[part], counts[part]), ranges(first[part], counts[part])
+                undecided = (cores[left] != cores[right]) | (cores[left] < 0)
+                pairs = _first_met_here(band_keys, band, left[undecided], right[undecided])
                 left, right = surviving_pairs(signatures, needed, *pairs)
                 kept += np.bincount(left, minlength=len(rows))
                 is_partner[right] = True
@@ -338,7 +372,7 @@ def _verify(candidates: DataFrame, settings: Settings, with_partners: bool = Fal
         lists = tile["partner_seats"]
         left = np.repeat(np.arange(len(seats)), np.diff(lists.offsets))
         right = np.searchsorted(seats, lists.flatten().to_numpy())
-        jaccard = _exact_jaccard(offsets, shingles, left, right)
+        jaccard = exact_jaccard(offsets, shingles, left, right)
         similar = jaccard >= settings.threshold
         left, right = left[similar], right[similar]
         linked = np.zeros_like(copies)
@@ -368,35 +402,6 @@ def _verify(candidates: DataFrame, settings: Settings, with_partners: bool = Fal
     return by_tile.mapInArrow(verify, schema).where("linked > 0")
 
 
-def _exact_jaccard(
-    offsets: np.ndarray, shingles: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """The similarities of pairs of sets, which are ordered by ``left``.
-
-    Each set is first replaced by its difference from the elements that most sets have. That keeps
-    all distances, and leaves little to compare where the sets are near copies.
-    """
-    sizes = np.diff(offsets)
-    _, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-    usual = np.flatnonzero(2 * counts > len(sizes))
-    owners = np.arange(len(sizes)) << 32
-    held, expected = np.repeat(owners, sizes) | codes, (owners[:, None] | usual).ravel()
-    differences = np.setxor1d(held, expected, assume_unique=True)
-    firsts, elements = np.searchsorted(differences, owners), differences & 0xFFFFFFFF
-    lengths = np.diff(firsts, append=len(elements))
-
-    common, marked = np.zeros(len(left), np.int64), np.zeros(len(counts), bool)
-    portion = offsets_of(lengths[right])[:-1] // _SHINGLES_AT_ONCE
-    for start, end in pairwise(run_offsets(left, portion).tolist()):
-        own, others = elements[firsts[left[start]] :][: lengths[left[start]]], right[start:end]
-        marked[own] = True
-        hits = offsets_of(marked[elements[ranges(firsts[others], lengths[others])]])
-        common[start:end] = np.diff(hits[offsets_of(lengths[others])])
-        marked[own] = False
-    distance, both = lengths[left] + lengths[right] - 2 * common, sizes[left] + sizes[right]
-    return (both - distance) / (both + distance)
-
-
 def _least_linked(doc_ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Pass the least id along the links until it has reached the ends of all of them."""
     least = doc_ids.copy()

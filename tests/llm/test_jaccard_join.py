@@ -57,12 +57,28 @@ def rows():
     return odd_rows() + list(zip(ids, texts))
 
 
-@pytest.mark.parametrize("settings", [Settings(), Settings(block_texts=7, block_shingles=900)])
+@pytest.mark.parametrize(
+    "settings", [Settings(), Settings(crowd=3, block_texts=7, block_shingles=900)]
+)
 def test_classes_and_links_are_exact_however_buckets_are_cut(spark, small_tasks, rows, settings):
     classes = jaccard_join.similarity_classes(documents(spark, rows), settings)
     assert_rows(classes, plain_classes(rows))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    base, tiles, prune = prose(50, 150, 10**6), [], jaccard_join._prune
+
+    def counting(rows, settings):
+        tiles.append(rows.count())
+        return prune(rows, settings)
+
+    monkeypatch.setattr(jaccard_join, "_prune", counting)
+    docs = documents(spark, [(seed, edited(base, 1, seed)) for seed in range(5000)])
+    classes = jaccard_join.similarity_classes(docs)
+    assert_rows(classes, [(seed, 0, 4999, seed) for seed in range(5000)])
+    assert tiles == [0]
+
+
 def test_every_link_between_different_texts_is_listed_once(spark, rows):
     firsts = {copy_of for *_, copy_of in plain_classes(rows)}
     links = all_links({doc_id: shingles(text) for doc_id, text in rows if doc_id in firsts})
