@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept and the folder of tables,
-and all but the last return the columns of those documents. A null text counts as empty, and an
-empty table stays empty. Each stage's result is stored, so none is computed twice.
+and all but the last return the columns of those documents. Further columns pass through, whatever
+their names. Texts of any length are processed whole, a null text counts as empty, and an empty
+table stays empty. Each stage's result is stored, so none is computed twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -138,7 +138,8 @@ def encode_documents(docs: DataFrame, codec: ByteBpe, decode: bool = False) -> D
     """Each row's ``doc_id``, ``n_tokens`` and ``ids``, as little-endian 32-bit integers.
 
     With ``decode``, the bytes that those ids stand for follow as ``decoded``. A null or empty text
-    has no ids. Every row is encoded, repeated rows and null ids too, and nothing is shuffled.
+    has no ids. Every row is encoded in full, repeated rows and null ids too, and nothing is
+    shuffled. Other columns are ignored, and an empty table gives no rows.
     """
     shared = Shared(docs.sparkSession, codec)
 

@@ -78,7 +78,8 @@ def capture_histories(
 
     Adds ``url_key``, ``position`` in the whole index (from 0) and ``capture_number`` in the key's
     history (from 1). Null times come first. Ties go by ``page_id``, with nulls first, and then by
-    place in the archives; a record that is listed twice is indexed twice.
+    place in the archives; a record that is listed twice is indexed twice. Other columns are kept,
+    unless they have one of the three new names, and no captures give an empty index.
     """
     spark = captures.sparkSession
     keyed = captures.withColumn("url_key", url_key(F.col("url"))).drop("position", "capture_number")

@@ -101,12 +101,16 @@ def similarity_classes(docs: DataFrame, settings: Settings = Settings()) -> Data
     included. ``class_id`` is the least id that a chain of links reaches, and ``copy_of`` the least
     id with the same shingles. Null, empty and blank texts are copies of each other. Rows with a
     null id take no part. Rows that share an id are one document, with the text of least hash.
+    Long texts are compared in full, other columns are ignored, and an empty table gives no rows.
     """
     return _classify(docs, settings).select("doc_id", "class_id", "n_links", "copy_of")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Keep one row of each class, that with the least ``doc_id``, and all rows with a null id."""
+    """Keep one row of each class, that with the least ``doc_id``, and all rows with a null id.
+
+    All columns stay as they are, whatever their names.
+    """
     classes = _classify(docs, settings)
     affected = classes.where("doc_id != class_id OR n_rows > 1")
     verdicts = affected.select("doc_id", F.expr("doc_id = class_id AS leads"), "text_hash")

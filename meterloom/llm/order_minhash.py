@@ -52,7 +52,8 @@ def with_fingerprint(
     """Add the fingerprint of ``text`` as hex digits; it replaces a column of the same name.
 
     It depends on the text alone, so equal texts and repeated rows get equal fingerprints. A text
-    of fewer than ``k`` symbols is one k-mer, and a null text is the empty one.
+    of fewer than ``k`` symbols is one k-mer, and a null text is the empty one. A long text counts
+    in full. All rows and all other columns stay, whatever their names and nulls.
     """
     rows = docs.select(F.struct(docs["*"]).alias("row"), whole_text(text).alias("text"))
     rows = with_computed(rows, "symbols", F.split("text", settings.separator))

@@ -72,7 +72,8 @@ def cut_pieces(docs: DataFrame, encoder: WordEncoder, end_id: int, capacity: int
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit
     integers). All pieces of a document but the first are full. A null or empty text is one piece
-    that holds the end id. Repeated rows and rows with a null id are cut like any other.
+    that holds the end id. Repeated rows and rows with a null id are cut like any other. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     shared = Shared(docs.sparkSession, encoder)
 

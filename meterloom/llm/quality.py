@@ -88,7 +88,10 @@ class Model:
     probabilities: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is good, from that text alone; null counts as empty."""
+        """The probability that a text is good, from the whole of that text and nothing else.
+
+        A null text scores as the empty one, and equal texts score equally.
+        """
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
@@ -138,7 +141,8 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
     """Learn ``quality`` (0 or 1) of ``labels`` from the ``text`` of ``docs``, joined by ``doc_id``.
 
     Rows with a null id or label are not learnt from. Several labels of one id are averaged, and a
-    repeated document counts each time. Without any labelled document, every text scores 1.
+    repeated document counts each time. Without any labelled document, every text scores 1. Other
+    columns of either table are ignored.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

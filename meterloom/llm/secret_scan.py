@@ -71,7 +71,8 @@ def find_secrets(
 
     Spans count code points from 0, exclude their end, and are ordered by start and then by rule.
     ``index`` is a stored ``build_index`` of the same documents, if there is one. A null or empty
-    text has no spans. Repeated rows are each scanned, and a row with a null id by every rule.
+    text has no spans. Repeated rows are each scanned, and a row with a null id by every rule. Long
+    texts are scanned in full, other columns are ignored, and an empty table gives no rows.
     """
     kinds = F.lit([rule.kind for rule in rules])
 

@@ -382,7 +382,8 @@ def score(model: Model, docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``n_tokens``, ``n_known`` (seen in training) and two scores.
 
     ``score`` is the log10 probability of the text under the tree, and ``base_score`` that under
-    its root alone. A null or empty text is one token. Repeated rows and null ids are all scored.
+    its root alone. A null or empty text is one token. Repeated rows and null ids are all scored,
+    and long texts in full. Other columns are ignored, and an empty table gives no rows.
     """
     shared, shards = Shared(docs.sparkSession, model.tree), model.shards
 

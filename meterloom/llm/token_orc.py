@@ -53,7 +53,8 @@ def write_tokens(
 
     Texts are shuffled once, into ranges of ``doc_id``, and each task encodes and writes one range.
     A null or empty text is stored as the end id. Rows with a null id come first, and rows that
-    share an id are all kept, in the order of their texts' hashes.
+    share an id are all kept, in the order of their texts' hashes. A text of any length is one row.
+    Other columns are ignored, and an empty table gives an empty store.
     """
     spark = docs.sparkSession
     shared = Shared(spark, encoder)

@@ -67,7 +67,8 @@ def top_k_products(
     Both tables have ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties
     go to the smaller id. A row takes no part if its id, its vector or a component is null, or if
     its squared length reaches 2**62, as its scores might not fit a long. A shorter vector ends in
-    zeros. Rows that share an id count once, with the least of their vectors.
+    zeros. Rows that share an id count once, with the least of their vectors. Other columns are
+    ignored, and if either table is empty, so is the result.
     """
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
     sizes = F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))

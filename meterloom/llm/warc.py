@@ -69,6 +69,7 @@ def write_archives(
     Of equal payloads, that with the largest id is a response and the others revisit it. A null html
     is an empty payload, a null or empty URL is ``NO_URL``, and a null time is the start of 1970.
     Repeated rows each get a record, of the same type, and a row with a null id is a response.
+    Pages of any size are stored whole, other columns are ignored, and no rows give no archives.
     """
     spark = pages.sparkSession
     folder = storage.qualify(spark, folder)
