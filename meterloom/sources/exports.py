@@ -39,6 +39,7 @@ class ExportTree:
             .withColumnRenamed("file_path", "folder")
             .withColumn("stem", stem_of_folder(F.col("folder")))
             .where(F.isnotnull("stem"))
+            .repartition(spark.sparkContext.defaultParallelism)
         )
 
     def lines(self) -> DataFrame:
