@@ -13,7 +13,6 @@ from meterloom.llm import (
     byte_bpe,
     capture_index,
     jaccard_join,
-    order_minhash,
     packing,
     quality,
     secret_scan,
