@@ -1,8 +1,8 @@
 """One small model per meter: its response to temperature, and its load during outages.
 
 Samples are first reduced to hours or quarter-hours. A window over one meter therefore holds no
-more rows than the calendar has, however densely the meter reports. Empty quarter-hours never enter a
-window, so a stray date decades away only adds rows to many tasks.
+more rows than the calendar has, however densely the meter reports. Empty quarter-hours never enter
+a window, so a stray date decades away only adds rows to many tasks.
 """
 
 from pyspark.sql import DataFrame, Window

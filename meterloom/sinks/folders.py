@@ -6,7 +6,6 @@ each folder a task leaves an empty file as a receipt, so a stopped run can tell
 """
 
 import json
-import uuid
 from collections.abc import Iterator
 from itertools import chain, groupby, islice, pairwise
 
