@@ -22,12 +22,18 @@ def empty_dir(sample_dir, tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
+@pytest.fixture(scope="module")
+def good_texts(spark, sample_dir):
+    """Three unrelated texts that are labelled as good and hold no secret."""
     sample = queries.read_corpus_table(spark, sample_dir, "documents")
     labels = queries.read_corpus_table(spark, sample_dir, "labels")
     good = sample.join(labels, "doc_id").where("quality = 1 AND n_chars BETWEEN 3000 AND 9000")
     plain = good.where(~F.col("text").rlike("[=:]")).groupBy("lang").agg(F.min("text"))
-    first, second, third = (text for _, text in sorted(rows_of(plain))[:3])
+    return [text for _, text in sorted(rows_of(plain))[:3]]
+
+
+def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, good_texts):
+    first, second, third = good_texts
     # The junk and the password are made up for the test.
     junk, leak = third.upper().replace(" ", "!! "), f"{third} password=not-a-real-one"
     rows = [*enumerate([junk, first, first, f"{first} and", second, leak], 1), (5, second)]
@@ -45,10 +51,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
-def test_each_stage_takes_odd_rows(spark, sample_dir, stage):
-    docs = documents(spark, odd_rows()).withColumn("n_chars", F.lit(None).cast("long"))
+def test_each_stage_keeps_good_texts_among_odd_rows(spark, sample_dir, good_texts, stage):
+    rows = [*odd_rows(), *zip([500, 501, None], good_texts)]
+    docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
     kept = {i for (i,) in rows_of(materialize(stage(spark, docs, sample_dir)).select("doc_id"))}
-    assert kept and kept <= {i for i, _ in odd_rows()}
+    assert {500, 501, None} <= kept <= {i for i, _ in rows}
 
 
 @pytest.mark.parametrize(
