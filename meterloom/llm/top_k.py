@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meterloom.llm.batches import ranges
 from meterloom.llm.sharing import shuffle_partitions
 from meterloom.operators.ordering import number_rows
-from meterloom.workspace import materialize
+from meterloom.workspace import materialize, scratch_folder
 
 _NO_SCORE = np.iinfo(np.int64).min
 _LARGEST_SQUARE = 2.0**62
@@ -70,16 +70,16 @@ def top_k_products(
     zeros. Rows that share an id count once, with the least of their vectors. Other columns are
     ignored, and if either table is empty, so is the result.
     """
-    queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
-    sizes = F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))
-    n_queries, query_width = queries.agg(*sizes).first()
-    n_vectors, width = vectors.agg(*sizes).first()
+    queries = materialize(_usable(queries))
+    n_queries, query_width = _measure(queries)
+    with scratch_folder(queries.sparkSession) as scratch:
+        vectors = materialize(_usable(vectors), scratch).withColumn("order", -F.col("norm"))
+        n_vectors, width = _measure(vectors)
+        ranked = number_rows(vectors, ["order", "vec_id"], "place").drop("order")
     task_rows = max(settings.task_components // max(query_width, width, 1), k + 1)
-    even_share = max(n_vectors // shuffle_partitions(vectors.sparkSession), settings.bucket_vectors)
+    even_share = max(n_vectors // shuffle_partitions(queries.sparkSession), settings.bucket_vectors)
     shard_rows, blocks = min(task_rows, even_share), max(-(-n_queries // task_rows), 1)
-
-    ranked = number_rows(vectors.withColumn("order", -F.col("norm")), ["order", "vec_id"], "place")
-    shards = ranked.withColumn("shard", F.expr(f"(place - 1) div {shard_rows}")).drop("order")
+    shards = ranked.withColumn("shard", F.expr(f"(place - 1) div {shard_rows}"))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
 
     def search(asking: DataFrame, among: DataFrame) -> DataFrame:
@@ -108,6 +108,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return distinct.withColumn("norm", F.sqrt(square))
 
 
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of vectors, and the components of the one with the most."""
+    return rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
+
+
 def _visits(queries: DataFrame, first_hits: DataFrame, shards: DataFrame, k: int) -> DataFrame:
     """Send each query, with the ``bar`` that it has reached, to the shards that could reach it."""
     bars = first_hits.groupBy(F.col("query_id").alias("vec_id")).agg(
