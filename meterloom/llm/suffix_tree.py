@@ -30,11 +30,12 @@ from meterloom.llm.batches import identified_texts, offsets_of, run_offsets, tex
 from meterloom.llm.cells import pack, unpack
 from meterloom.llm.sharing import Shared, shuffle_partitions
 from meterloom.llm.words import combine, split_words
-from meterloom.workspace import materialize
+from meterloom.workspace import materialize, scratch_folder
 
 BOUNDARY = np.uint64(1)
 ROOT = 0
 
+_RARE = np.uint64(1 << 63)
 _EVENTS_PER_MERGE = 1_000_000
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -43,10 +44,11 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 class Settings:
     """How contexts are chosen and distributions smoothed.
 
-    Every context before at least ``min_share`` of the tokens is a candidate, and none before less
-    than half of that, so there are at most ``2 * max_depth / min_share``. ``min_divergence`` is in
-    nats per token. A state takes ``discount`` off each count, and gives that mass and ``strength``
-    more to its parent's distribution. The root adds a half to every count and to an unknown word.
+    Every recurring context before at least ``min_share`` of the tokens is a candidate, and none
+    before less than half of that, so there are at most ``2 * max_depth / min_share``.
+    ``min_divergence`` is in nats per token. A state takes ``discount`` off each count, and gives
+    that mass and ``strength`` more to its parent's distribution. The root adds a half to every
+    count and to an unknown word.
     """
 
     max_depth: int = 4
@@ -54,7 +56,7 @@ class Settings:
     min_divergence: float = 0.01
     discount: float = 0.85
     strength: float = 50.0
-    tokens_per_shard: int = 20_000_000
+    tokens_per_shard: int = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -90,9 +92,10 @@ class Tree:
             places = places[(found != ROOT) & (oldest != BOUNDARY)]
         return self.longest_kept[states]
 
-    def own_states(self, words: np.ndarray) -> np.ndarray:
-        """The context that consists of each word alone; the root for a word that is too rare."""
-        return self.find(combine(np.zeros_like(words), words), 1)
+    def names(self, hashes: np.ndarray) -> np.ndarray:
+        """A word that is a context goes by the number of that state, and any other by its hash."""
+        own = self.find(combine(np.zeros_like(hashes), hashes), 1).astype(np.uint64)
+        return np.where(own == ROOT, hashes | _RARE, own)
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """The root's probability of words with these training counts."""
@@ -102,7 +105,8 @@ class Tree:
 class Events(NamedTuple):
     """Distinct pairs of a word and the state before it, in order.
 
-    A key holds the word's place in ``words`` in its upper half, and the state in its lower half.
+    ``words`` are sorted names. A key holds a place among them in its upper half, and the state in
+    its lower half.
     """
 
     words: np.ndarray
@@ -118,13 +122,15 @@ class Events(NamedTuple):
 
     def to_cell(self, *values: np.ndarray) -> bytes:
         runs = run_offsets(self.word_places)
-        words = self.words[self.word_places[runs[:-1]]]
-        return pack(words, np.diff(runs).astype(np.int32), self.states.astype(np.int32), *values)
+        words, states = self.words[self.word_places[runs[:-1]]], self.states.astype(np.int32)
+        frequent, rare = np.split(np.diff(words, prepend=np.uint64(0)), [words.searchsorted(_RARE)])
+        return pack(frequent, rare, np.diff(runs).astype(np.int32), states, *values)
 
     @staticmethod
     def from_cell(cell: pa.Scalar) -> tuple:
         """The events of a cell, followed by any values that were stored with them."""
-        words, sizes, states, *values = unpack(cell.as_py())
+        frequent, rare, sizes, states, *values = unpack(cell.as_py())
+        words = np.cumsum(np.append(frequent, rare))
         return Events(words, np.repeat(np.arange(len(words)) << 32, sizes) | states), *values
 
 
@@ -148,8 +154,8 @@ class Shard:
         places = np.searchsorted(self._words, asked.words)
         word_keys = np.where(self._words[places] == asked.words, places, -1) << 32
         # A frequent word is spread over shards, but it occurs as often as the context it forms.
-        own = tree.own_states(asked.words)
-        word_counts = np.where(own == ROOT, self._count(word_keys), tree.total[own])
+        word_counts, frequent = self._count(word_keys), asked.words < _RARE
+        word_counts[frequent] = tree.total[asked.words[frequent]]
 
         probability, weight = np.zeros(len(asked.keys)), np.ones(len(asked.keys))
         rows, states, keys = np.arange(len(weight)), asked.states, word_keys[asked.word_places]
@@ -228,10 +234,12 @@ def _candidate_tree(texts: DataFrame, settings: Settings) -> tuple[Tree, int]:
                 places, parents = places[extended], contexts[extended]
 
     reports = texts.mapInArrow(report, "depth long, context long, parent long, count long")
-    sums = materialize(reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("n")))
-    tokens = sums.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    frequent = sums.where((F.col("depth") > 0) & (F.col("n") >= max(half_share * tokens, 2)))
-    found = frequent.toArrow().sort_by([("depth", "ascending"), ("context", "ascending")])
+    sums = reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count"))
+    with scratch_folder(texts.sparkSession) as scratch:
+        sums = materialize(sums, scratch)
+        tokens = sums.where("depth = 0").agg(F.sum("count")).first()[0] or 0
+        frequent = sums.where("depth > 0").where(F.col("count") >= max(half_share * tokens, 2))
+        found = frequent.toArrow().sort_by([("depth", "ascending"), ("context", "ascending")])
 
     depth, hashes, parents = (np.append(0, found[name]).astype(np.int64) for name in range(3))
     parent = pc.index_in(parents, pa.array(hashes)).to_numpy().astype(np.int64)
@@ -253,17 +261,18 @@ def _context_rows(
 def _route(tree: Tree, tokens: np.ndarray, shards: int) -> tuple[dict[int, Events], np.ndarray]:
     """A block's distinct events by ascending shard, and each token's place in their sequence."""
     coded = pa.array(tokens).dictionary_encode()
-    keys = coded.indices.to_numpy().astype(np.int64) << 32 | tree.states(tokens)
+    words, codes = np.unique(tree.names(coded.dictionary.to_numpy()), return_inverse=True)
+    keys = codes[coded.indices.to_numpy()] << 32 | tree.states(tokens)
     keys, places = np.unique(keys, return_inverse=True)
-    events = Events(coded.dictionary.to_numpy(), keys)
-    frequent = (tree.own_states(events.words) != ROOT)[events.word_places]
-    salt = np.where(frequent, tree.branch[events.states], ROOT).view(np.uint64)
-    shard = (combine(events.words[events.word_places], salt) % shards).astype(np.int64)
+    events = Events(words, keys)
+    names = words[events.word_places]
+    salt = np.where(names < _RARE, tree.branch[events.states], ROOT).view(np.uint64)
+    shard = (combine(names, salt) % shards).astype(np.int64)
     order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     moved_to = np.empty_like(order)
     moved_to[order] = np.arange(len(order))
     parts = (order[start:end] for start, end in pairwise(run_offsets(shard[order])))
-    return {shard[part[0]]: Events(events.words, keys[part]) for part in parts}, moved_to[places]
+    return {shard[part[0]]: Events(words, keys[part]) for part in parts}, moved_to[places]
 
 
 def _count_events(texts: DataFrame, tree: Tree, shards: int) -> DataFrame:
@@ -346,7 +355,7 @@ def _sum_by_state(
 
 def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
     def measure(shard: Shard) -> list[np.ndarray]:
-        frequent = (shard.tree.own_states(shard.events.words) != ROOT)[shard.events.word_places]
+        frequent = shard.events.words[shard.events.word_places] < _RARE
         return [shard.counts, ~(frequent & (shard.events.states == ROOT))]
 
     total, distinct = _sum_by_state(tree, counts, measure, ["total", "distinct"])
