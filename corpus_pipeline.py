@@ -44,7 +44,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, whatever its id, and give each of its pieces a place in a sequence."""
-    return assign_slots(training_pieces(docs), SEQUENCE_TOKENS)
+    # The earlier stages have filled the executors' heaps, which leaves Python little room.
+    return assign_slots(training_pieces(docs, remembered_bytes=12 << 20), SEQUENCE_TOKENS)
 
 
 STAGES = [

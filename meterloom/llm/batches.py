@@ -5,12 +5,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 4 << 20
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one block at a time, unless the session names a size of its own.
+
+    A batch is held several times over outside the heap, and by default it is sixteen blocks.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        # A batch ends with the row that passes the size, so some room is left for that row.
+        spark.conf.set(setting, BLOCK_BYTES - (BLOCK_BYTES >> 5))
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """A text as the operators read it: null is empty, and an invalid byte is U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -68,7 +79,11 @@ def text_blocks(
     for batch in batches:
         if batch.num_rows:
             offsets, _ = raw_bytes(batch[column])
-            yield from (batch[rows] for rows in even_slices(offsets, limit))
+            for rows in even_slices(offsets, limit):
+                yield batch[rows]
+                # A worker outlives its task, and would otherwise hold on to its largest block.
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -144,7 +144,7 @@ def encode_documents(docs: DataFrame, codec: ByteBpe, decode: bool = False) -> D
     shared = Shared(docs.sparkSession, codec)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=shared.value.block_bytes):
             offsets, ids = shared.value.encode(block["text"])
             columns = {"n_tokens": np.diff(offsets), "ids": binary_array(offsets, ids)}
             if decode:

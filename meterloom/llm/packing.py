@@ -78,7 +78,7 @@ def cut_pieces(docs: DataFrame, encoder: WordEncoder, end_id: int, capacity: int
     shared = Shared(docs.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=shared.value.block_bytes):
             offsets, ids = shared.value.encode(block["text"], end_id)
             full_pieces, rest = np.divmod(np.diff(offsets) - 1, capacity)
             row = np.repeat(np.arange(block.num_rows), full_pieces + 1)

@@ -21,6 +21,7 @@ from meterloom.llm import (
     top_k,
     warc,
 )
+from meterloom.llm.batches import prefer_small_batches
 from meterloom.llm.tokenizing import JsonTokenizer, read_vocabulary
 from meterloom.storage import literal_path
 from meterloom.workspace import new_path
@@ -30,7 +31,8 @@ LEAST_QUALITY = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the folder, with whatever columns it has."""
+    """Read one table of the folder with whatever columns it has, for Python in small batches."""
+    prefer_small_batches(spark)
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
@@ -81,9 +83,10 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
+def training_pieces(docs: DataFrame, remembered_bytes: int | None = None) -> DataFrame:
     """The byte-level ids of ``docs`` and their checksums, in pieces that fit a sequence."""
-    tokenizer = JsonTokenizer(read_vocabulary("byte_bpe_50k.json"))
+    definition = read_vocabulary("byte_bpe_50k.json")
+    tokenizer = JsonTokenizer(definition, remembered_bytes=remembered_bytes)
     pieces = packing.cut_pieces(docs, tokenizer, end_id=2, capacity=SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

@@ -61,7 +61,7 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=shared.value.block_bytes):
             offsets, ids = shared.value.encode(block["text"], end_id)
             yield pa.record_batch(
                 {

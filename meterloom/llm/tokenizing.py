@@ -55,9 +55,14 @@ def word_cuts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder(ABC):
-    """Encodes texts word by word, and remembers the ids of as many words as fit a fixed size."""
+    """Encodes texts word by word, and remembers the ids of as many words as fit a fixed size.
 
-    def __init__(self) -> None:
+    A worker's memory is a few times ``remembered_bytes``, as the blocks are sized to match it.
+    """
+
+    def __init__(self, remembered_bytes: int | None = None):
+        self._remembered_bytes = remembered_bytes or _REMEMBERED_BYTES
+        self.block_bytes = self._remembered_bytes // 12
         self.cuts_words = True
         self._known = pa.record_batch([[], []], _VOCABULARY)
 
@@ -87,7 +92,7 @@ class WordEncoder(ABC):
         calls = np.split(missing, range(_WORDS_PER_CALL, len(missing), _WORDS_PER_CALL))
         known = pa.concat_batches([self._known, *(self._learn(words.take(call)) for call in calls)])
         # Frequent words are met early, so the older entries are the ones worth keeping.
-        self._known = known if known.nbytes <= _REMEMBERED_BYTES else known[: len(known) // 2]
+        self._known = known if known.nbytes <= self._remembered_bytes else known[: len(known) // 2]
         return known["ids"].take(places)
 
     def _learn(self, words: pa.StringArray) -> pa.RecordBatch:
@@ -105,8 +110,10 @@ class JsonTokenizer(WordEncoder):
     that is cut into words is given whole texts instead.
     """
 
-    def __init__(self, definition: bytes, match_special: bool = False):
-        super().__init__()
+    def __init__(
+        self, definition: bytes, match_special: bool = False, remembered_bytes: int | None = None
+    ):
+        super().__init__(remembered_bytes)
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
