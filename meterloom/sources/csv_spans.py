@@ -14,6 +14,7 @@ from meterloom import storage
 UNCLOSED_QUOTE = "A quote is never closed"
 
 _LOOKAHEAD = 64 << 10
+_LINES_AT_ONCE = 4096
 
 # Lines that end inside quotes, given that they start outside them or inside them. A quote opens
 # only at the start of a field.
@@ -46,13 +47,21 @@ def probe_block(uri: str, start: int, end: int, size: int) -> tuple[Outcome, Out
     except storage.UNAVAILABLE:
         # Claiming a record leaves it to ``read_span`` to report the problem.
         return Outcome(start, 1, False), Outcome(start, 1, False)
-    records, ends_quoted = _frame(data)
-    continued, still_quoted = _frame(b'"' + data)
-    after_carry_over = first + continued[0].as_buffer().size - 1
-    return (
-        Outcome(first, len(records), ends_quoted),
-        Outcome(after_carry_over, len(continued) - 1, still_quoted),
-    )
+    data += b"\n"
+    ends = _line_ends(data)
+    lines, starts = _cut(data, ends), first + np.append(0, ends[:-1])
+    filled = ~np.asarray(pc.is_in(lines, pa.array([b"\n", b"\r\n"], lines.type)))
+
+    def outcome(starts_quoted: bool, quoted: np.ndarray) -> Outcome:
+        begins = filled & ~np.append(starts_quoted, quoted[:-1])
+        return Outcome(int(starts[begins.argmax()]), int(begins.sum()), bool(quoted[-1]))
+
+    quoted, unsettled = np.zeros(len(lines), bool), len(lines)
+    if b'"' in data:
+        quoted, unsettled = _ends_quoted(lines), _unsettled_lines(lines)
+    opposite = quoted ^ (np.arange(len(lines)) < unsettled)
+    # A file's first span starts at its first byte, so that a byte-order mark is seen there.
+    return outcome(False, quoted)._replace(start=first), outcome(True, opposite)
 
 
 def read_span(uri: str, start: int, end: int, size: int) -> tuple[list[str] | None, pa.Array]:
@@ -123,7 +132,7 @@ def _parse(records: pa.StringArray, width: int) -> tuple[pa.ListArray, dict[int,
 def _frame(data: bytes) -> tuple[pa.LargeBinaryArray, bool]:
     """The non-empty records in data that starts outside quotes, and whether it ends inside them."""
     data += b"\n"
-    ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1
+    ends = _line_ends(data)
     quoted = _ends_quoted(_cut(data, ends)) if b'"' in data else np.zeros(len(ends), bool)
     records = pc.binary_slice(_cut(data, np.append(ends[:-1][~quoted[:-1]], len(data))), 0, -1)
     if b"\r" in data:
@@ -142,6 +151,21 @@ def _ends_quoted(lines: pa.LargeBinaryArray) -> np.ndarray:
     return (toggles - before_last_settled) % 2 == 1
 
 
+def _unsettled_lines(lines: pa.LargeBinaryArray) -> int:
+    """How many lines come before the first that ends the same way however it starts."""
+    for start in range(0, len(lines), _LINES_AT_ONCE):
+        some = lines[start : start + _LINES_AT_ONCE]
+        endings = (pc.match_substring_regex(some, pattern) for pattern in (_OPENS, _STAYS_OPEN))
+        settles = np.asarray(pc.equal(*endings))
+        if settles.any():
+            return start + int(settles.argmax())
+    return len(lines)
+
+
+def _line_ends(data: bytes) -> np.ndarray:
+    return np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n")) + 1
+
+
 def _cut(data: bytes, ends: np.ndarray) -> pa.LargeBinaryArray:
     offsets = pa.py_buffer(np.append(0, ends).astype(np.int64))
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, offsets, pa.py_buffer(data)])

@@ -12,7 +12,13 @@ from meterloom.model import InputError
 from meterloom.sinks.store import Store
 from meterloom.sources import scans
 from meterloom.sources.csv_files import read_records
-from meterloom.sources.csv_spans import UNCLOSED_QUOTE, Unreadable, read_span, split_fields
+from meterloom.sources.csv_spans import (
+    UNCLOSED_QUOTE,
+    Unreadable,
+    probe_block,
+    read_span,
+    split_fields,
+)
 from meterloom.sources.listing import list_directory, list_entries
 from tests.builders import csv_file, lay_out, text_cells, workbook
 from tests.comparison import assert_rows, rows_of
@@ -64,6 +70,25 @@ def test_any_text_is_cut_into_the_records_and_fields_it_has(tmp_path_factory, bo
     assert fields == csv_records(content)
 
 
+@settings(max_examples=1000, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(["a", ",", '"', ',"', "\r", "\n", '"\r\r\n']), max_size=25))
+def test_probed_blocks_divide_a_text_between_its_records(tmp_path_factory, pieces):
+    content = codecs.BOM_UTF8 + ("," * 30 + "\n" + "".join(pieces)).encode()
+    path = str(lay_out(tmp_path_factory.getbasetemp(), {"probed.csv": content}) / "probed.csv")
+    size, quoted, spans = len(content), False, []
+    for start in range(0, size, 7):
+        outcome = probe_block(path, start, min(start + 7, size), size)[quoted]
+        quoted = outcome.ends_quoted
+        spans += [outcome] if outcome.records else []
+    assert quoted == (csv_records(content) is None)
+    if not quoted:
+        ends = [span.start for span in spans[1:]] + [size]
+        read = [read_span(path, span.start, end, size)[1] for span, end in zip(spans, ends)]
+        assert list(map(len, read)) == [span.records for span in spans]
+        fields = [row for records in read for row in split_fields(records, 31).to_pylist()]
+        assert fields == csv_records(content)
+
+
 def test_a_record_may_span_any_number_of_blocks(spark, tmp_path):
     note = "a line of a long note, with \0 in it\n" * 20_000
     files = {"long.csv": f'a,b\n1,"{note}"\n2,x\n', "open.csv": f'a,b\n1,"{note}\n2,x\n'}
