@@ -20,7 +20,8 @@ from meterloom.llm.tokenizing import WordEncoder
 from meterloom.workspace import materialize
 
 _LEAST_SALTS = 64
-_PIECES_PER_SALT = 1_000_000
+# Pieces may carry their ids, so a part that one task must sort is sized in tokens: 32 MB of ids.
+_TOKENS_PER_SALT = 8_000_000
 
 
 class Slots(NamedTuple):
@@ -113,21 +114,28 @@ def assign_slots(pieces: DataFrame, capacity: int) -> DataFrame:
     columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Slots._fields, columns))))
 
-    salts = max(_LEAST_SALTS, max(histogram.values(), default=0) // _PIECES_PER_SALT)
     place = F.col("rank") - F.col("first_rank")
     sequence = F.col("first_sequence") + F.expr("(rank - first_rank) div per_sequence")
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
     return (
-        _rank_within_length(stored, salts)
+        _rank_within_length(stored, salts_by_length(histogram))
         .join(F.broadcast(slots) if len(plan) <= BROADCAST_ROWS else slots, "length")
         .where((place >= 0) & (place < F.col("pieces")))
         .select("row.*", sequence.alias("sequence_id"), offset.alias("offset"))
     )
 
 
-def _rank_within_length(pieces: DataFrame, salts: int) -> DataFrame:
+def salts_by_length(histogram: Mapping[int, int]) -> dict[int, int]:
+    """In how many parts to rank each length that holds too many tokens for the usual number."""
+    needed = {length: -(-length * count // _TOKENS_PER_SALT) for length, count in histogram.items()}
+    return {length: salts for length, salts in needed.items() if salts > _LEAST_SALTS}
+
+
+def _rank_within_length(pieces: DataFrame, salts: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A common length is ranked in salted parts."""
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("row.doc_id", "row.piece"), salts))
+    entries = (F.lit(list(part)).cast("array<long>") for part in (salts, salts.values()))
+    own = F.coalesce(F.try_element_at(F.map_from_arrays(*entries), "length"), F.lit(_LEAST_SALTS))
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("row.doc_id", "row.piece"), own))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     parts = salted.groupBy("length", "salt").count()
     within_part = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row"))

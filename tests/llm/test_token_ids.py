@@ -169,6 +169,17 @@ def test_packed_sequences_hold_every_id_once_and_have_no_gaps(spark, small_tasks
     assert dict(rows_of(packing.build_sequences(placed).select("sequence_id", "ids"))) == contents
 
 
+def test_only_a_length_with_many_tokens_is_ranked_in_more_parts(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(packing, "_TOKENS_PER_SALT", 40)
+    histogram = {8: 1000, 3: 500}
+    assert packing.salts_by_length(histogram) == {8: 200}
+    pieces = spark.range(1500).selectExpr("id AS doc_id", "0 AS piece", "IF(id < 500, 3, 8) length")
+    placed = rows_of(packing.assign_slots(pieces, 8).select("doc_id", "sequence_id", "offset"))
+    assert sorted(doc_id for doc_id, *_ in placed) == list(range(1500))
+    slots = [(number, 0) for number in range(1250)] + [(number, 3) for number in range(1000, 1250)]
+    assert sorted(row[1:] for row in placed) == sorted(slots)
+
+
 def test_the_orc_store_gives_back_all_ids_in_order(spark, small_tasks, tmp_path):
     rows, expected = odd_rows(), by_tokenizers("word_bpe_49k.json")
     tokenizer = JsonTokenizer(read_vocabulary("word_bpe_49k.json"))
