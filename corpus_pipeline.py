@@ -6,6 +6,8 @@ their names. Texts of any length are processed whole, a null text counts as empt
 table stays empty. Each stage's result is stored, so none is computed twice.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterloom.llm.jaccard_join import drop_near_duplicates
@@ -18,7 +20,7 @@ from meterloom.llm.queries import (
     training_pieces,
 )
 from meterloom.llm.secret_scan import redact_secrets
-from meterloom.workspace import materialize
+from meterloom.workspace import materialize, scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +61,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Filter, de-duplicate, redact and pack the folder's documents.
 
-    Returns each piece's token ids and its place; ``packing.build_sequences`` joins them up.
+    Returns each piece's token ids and its place; ``packing.build_sequences`` joins them up. A
+    stage's copy of the corpus is freed as soon as the next stage's result is stored.
     """
+    *filters, pack = (stage for _, stage in STAGES)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as being_read:
+        for stage in filters:
+            with ExitStack() as being_written:
+                folder = being_written.enter_context(scratch_folder(spark))
+                docs = materialize(stage(spark, docs, sf_dir), folder)
+                being_read.close()
+                being_read.enter_context(being_written.pop_all())
+        return materialize(pack(spark, docs, sf_dir))

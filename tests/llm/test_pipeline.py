@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from meterloom import storage
 from meterloom.llm import queries
 from meterloom.workspace import materialize
 from tests.comparison import rows_of
@@ -50,6 +51,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, good_te
     assert sorted(rows_of(results[3].select("doc_id", "text", "n_chars"))) == cleaned
 
 
+def test_a_stage_finds_only_its_own_input_still_stored(spark, sample_dir, monkeypatch):
+    inputs, still_stored = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(Path(storage.locate(docs.inputFiles()[0])[1]))
+        still_stored.append([path.exists() for path in inputs[1:]])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 4)
+    result = corpus_pipeline.run(spark, sample_dir)
+    assert still_stored == [[], [True], [False, True], [False, False, True]]
+    assert [path.exists() for path in inputs] == [True, False, False, False]
+    assert result.count() == queries.read_corpus_table(spark, sample_dir, "documents").count()
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_each_stage_keeps_good_texts_among_odd_rows(spark, sample_dir, good_texts, stage):
     rows = [*odd_rows(), *zip([500, 501, None], good_texts)]
