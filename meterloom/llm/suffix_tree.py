@@ -1,14 +1,17 @@
 """A language model in the form of a probabilistic suffix tree over words.
 
-It follows Ron, Singer and Tishby, "The Power of Amnesia" (1996). A context is a candidate if it
-precedes a certain share of all tokens, and is retained if its next-word distribution diverges from
-that of its parent, the context without its oldest word. A token is scored in the state of the
-longest retained context before it.
+It follows Ron, Singer and Tishby, "The Power of Amnesia" (1996). Every context that occurs at least
+twice is a candidate, and is retained if its next-word distribution diverges from that of its
+parent, the context without its oldest word. A token is scored in the state of the longest retained
+context before it.
 
-The share bounds the number of contexts, so every task can hold the tree. The counts of the words
-that follow them cover the whole vocabulary and grow with the corpus, so they stay in shards. A
-block of text asks the shards about each of its distinct events once. A frequent word is spread over
-the shards by the word before it, so no word, phrase or group of copies makes a shard hot.
+The tree grows with the corpus, so every task holds only its top: the most frequent contexts. All
+others are in ``subtrees``, sharded by the hash of a context. Where a context lies has no bearing on
+whether it is retained.
+
+The counts of the words that follow the frequent contexts cover the whole vocabulary, so they stay
+in shards too. A block of text asks these about each of its distinct events once. A frequent word is
+spread over them by the word before it, so no word, phrase or group of copies makes a shard hot.
 
 Texts are lower-cased (A to Z) and split at ASCII white space. Each ends in a boundary token, which
 also is the context of its first word.
@@ -16,6 +19,7 @@ also is the context of its first word.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -29,14 +33,28 @@ from pyspark.sql import functions as F
 from meterloom.llm.batches import identified_texts, offsets_of, run_offsets, text_blocks, whole_text
 from meterloom.llm.cells import pack, unpack
 from meterloom.llm.sharing import Shared, shuffle_partitions
+from meterloom.llm.subtrees import (
+    RARE,
+    Paths,
+    Subtrees,
+    distinct_words,
+    narrow,
+    prune,
+    recurring,
+    rows_by_shard,
+)
 from meterloom.llm.words import combine, split_words
-from meterloom.workspace import materialize, scratch_folder
+from meterloom.workspace import materialize, scratch_folder, short_lived_shuffles
 
 BOUNDARY = np.uint64(1)
 ROOT = 0
 
-_RARE = np.uint64(1 << 63)
 _EVENTS_PER_MERGE = 1_000_000
+# Texts are scored a slice at a time to save disk. Each slice reads the model, so there are few.
+_BYTES_PER_SLICE, _MOST_SLICES = 64 << 20, 8
+# Subtrees are fitted some shards at a time for the same reason. Each pass reads all texts.
+_PASSES = 2
+_CELLS = "block long, shard int, cell binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -44,8 +62,9 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 class Settings:
     """How contexts are chosen and distributions smoothed.
 
-    Every recurring context before at least ``min_share`` of the tokens is a candidate, and none
-    before less than half of that, so there are at most ``2 * max_depth / min_share``.
+    ``min_share`` only decides where a context is held. Every recurring one before at least that
+    share of the tokens is sent to all tasks, and none before less than half of it, so there are at
+    most ``2 * max_depth / min_share`` of those. The rest stay in shards.
     ``min_divergence`` is in nats per token. A state takes ``discount`` off each count, and gives
     that mass and ``strength`` more to its parent's distribution. The root adds a half to every
     count and to an unknown word.
@@ -61,7 +80,7 @@ class Settings:
 
 @dataclass(frozen=True)
 class Tree:
-    """Contexts as arrays, ordered by depth and hash. A state is a place in them; 0 is the root.
+    """The frequent contexts as arrays, by depth. A state is a place in them; 0 is the root.
 
     ``branch`` is the ancestor of depth one. ``total`` and ``distinct`` count the training tokens
     after a context, and ``longest_kept`` is its longest retained suffix.
@@ -83,19 +102,19 @@ class Tree:
         return places.fill_null(ROOT - int(first)).to_numpy() + first
 
     def states(self, tokens: np.ndarray) -> np.ndarray:
-        """The longest retained context before each token."""
+        """The longest frequent context before each token, whether or not it is retained."""
         states, places = np.zeros(len(tokens), np.int64), np.arange(len(tokens))
         for depth in range(1, self.settings.max_depth + 1):
             oldest = tokens[places - depth]
             found = self.find(combine(self.hashes[states[places]], oldest), depth)
             states[places[found != ROOT]] = found[found != ROOT]
             places = places[(found != ROOT) & (oldest != BOUNDARY)]
-        return self.longest_kept[states]
+        return states
 
     def names(self, hashes: np.ndarray) -> np.ndarray:
         """A word that is a context goes by the number of that state, and any other by its hash."""
         own = self.find(combine(np.zeros_like(hashes), hashes), 1).astype(np.uint64)
-        return np.where(own == ROOT, hashes | _RARE, own)
+        return np.where(own == ROOT, hashes | RARE, own)
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """The root's probability of words with these training counts."""
@@ -123,7 +142,7 @@ class Events(NamedTuple):
     def to_cell(self, *values: np.ndarray) -> bytes:
         runs = run_offsets(self.word_places)
         words, states = self.words[self.word_places[runs[:-1]]], self.states.astype(np.int32)
-        frequent, rare = np.split(np.diff(words, prepend=np.uint64(0)), [words.searchsorted(_RARE)])
+        frequent, rare = np.split(np.diff(words, prepend=np.uint64(0)), [words.searchsorted(RARE)])
         return pack(frequent, rare, np.diff(runs).astype(np.int32), states, *values)
 
     @staticmethod
@@ -154,7 +173,7 @@ class Shard:
         places = np.searchsorted(self._words, asked.words)
         word_keys = np.where(self._words[places] == asked.words, places, -1) << 32
         # A frequent word is spread over shards, but it occurs as often as the context it forms.
-        word_counts, frequent = self._count(word_keys), asked.words < _RARE
+        word_counts, frequent = self._count(word_keys), asked.words < RARE
         word_counts[frequent] = tree.total[asked.words[frequent]]
 
         probability, weight = np.zeros(len(asked.keys)), np.ones(len(asked.keys))
@@ -177,11 +196,17 @@ class Shard:
 
 @dataclass(frozen=True)
 class Model:
-    """A tree, and the stored table with a ``cell`` of next-word counts for each ``shard``."""
+    """The top of a tree, and two stored tables with a ``cell`` for each ``shard``.
+
+    The first ``shards`` numbers belong to the next-word ``counts`` of the top, and the following
+    ``subtree_shards`` to the ``subtrees`` below it.
+    """
 
     tree: Tree
     counts: DataFrame
     shards: int
+    subtrees: DataFrame
+    subtree_shards: int
 
     @property
     def train_tokens(self) -> int:
@@ -200,18 +225,25 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
     Repeated rows count each time. A model of no rows gives every token the probability 1.
     """
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-    tree, tokens = _candidate_tree(texts, settings)
-    shards = max(shuffle_partitions(spark), -(-tokens // settings.tokens_per_shard))
-    counts = materialize(_count_events(texts, tree, shards))
-    tree = _with_totals(tree, counts)
-    return Model(_pruned(tree, counts), counts, shards)
-
-
-def _candidate_tree(texts: DataFrame, settings: Settings) -> tuple[Tree, int]:
+    with short_lived_shuffles(spark):
+        tree, tokens = _frequent_tree(texts, settings)
+        shards = max(shuffle_partitions(spark), -(-tokens // settings.tokens_per_shard))
+        # A token takes its whole context to a subtree, so fewer of them fit a shard.
+        subtree_shards = max(shards, -(-tokens * settings.max_depth // settings.tokens_per_shard))
+        counts = materialize(_count_events(texts, tree, shards))
+        tree = _with_totals(tree, counts)
+        subtrees = _fit_subtrees(texts, tree, counts, shards, subtree_shards)
+        stems = subtrees.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()
+        tree = _pruned(tree, counts, stems)
+    return Model(tree, counts, shards, subtrees.drop("stems"), subtree_shards)
+
+
+def _frequent_tree(texts: DataFrame, settings: Settings) -> tuple[Tree, int]:
     """Find the frequent contexts of all depths in one pass, and count the tokens.
 
     A block reports only contexts above half the share, so it hides at most that half from a sum. A
-    context is never reported without its suffixes, which makes the candidates a tree.
+    context is never reported without its suffixes, which makes the result a tree. Any context that
+    is missed here is counted in full in a subtree.
     """
     half_share = settings.min_share / 2
 
@@ -239,7 +271,9 @@ def _candidate_tree(texts: DataFrame, settings: Settings) -> tuple[Tree, int]:
         sums = materialize(sums, scratch)
         tokens = sums.where("depth = 0").agg(F.sum("count")).first()[0] or 0
         frequent = sums.where("depth > 0").where(F.col("count") >= max(half_share * tokens, 2))
-        found = frequent.toArrow().sort_by([("depth", "ascending"), ("context", "ascending")])
+        # The commonest words get the smallest names, which compress best.
+        order = [("depth", "ascending"), ("count", "descending"), ("context", "ascending")]
+        found = frequent.toArrow().sort_by(order)
 
     depth, hashes, parents = (np.append(0, found[name]).astype(np.int64) for name in range(3))
     parent = pc.index_in(parents, pa.array(hashes)).to_numpy().astype(np.int64)
@@ -258,15 +292,33 @@ def _context_rows(
     return pa.record_batch(list(columns), ["depth", "context", "parent", "count"])
 
 
-def _route(tree: Tree, tokens: np.ndarray, shards: int) -> tuple[dict[int, Events], np.ndarray]:
-    """A block's distinct events by ascending shard, and each token's place in their sequence."""
+def _names(tree: Tree, tokens: np.ndarray) -> np.ndarray:
     coded = pa.array(tokens).dictionary_encode()
-    words, codes = np.unique(tree.names(coded.dictionary.to_numpy()), return_inverse=True)
-    keys = codes[coded.indices.to_numpy()] << 32 | tree.states(tokens)
-    keys, places = np.unique(keys, return_inverse=True)
+    return tree.names(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+
+
+def _paths(tree: Tree, tokens: np.ndarray, first: int, shards: int) -> tuple[Paths, np.ndarray]:
+    """Each token's path, and the shard of the subtree it leads into, or 0 if it ends before."""
+    states, names = tree.states(tokens), _names(tree, tokens)
+    depths, in_text = tree.depth[states], np.ones(len(tokens), bool)
+    older, entry = [], np.zeros_like(names)
+    for depth in range(1, tree.settings.max_depth + 1):
+        older.append(np.roll(names, depth) * (in_text & (depths < depth)))
+        entry += older[-1] * (depths == depth - 1)
+        in_text &= np.roll(tokens != BOUNDARY, depth)
+    homes = (first + combine(tree.hashes[states], entry) % shards) * (entry != 0)
+    return Paths(states, [names, *older]), narrow(homes)
+
+
+def _route(
+    tree: Tree, names: np.ndarray, states: np.ndarray, shards: int
+) -> tuple[dict[int, Events], np.ndarray]:
+    """The tokens' distinct events by ascending shard, and each token's place in their sequence."""
+    words, word_places = distinct_words(names)
+    keys, places = np.unique(word_places << 32 | states, return_inverse=True)
     events = Events(words, keys)
     names = words[events.word_places]
-    salt = np.where(names < _RARE, tree.branch[events.states], ROOT).view(np.uint64)
+    salt = np.where(names < RARE, tree.branch[events.states], ROOT).view(np.uint64)
     shard = (combine(names, salt) % shards).astype(np.int64)
     order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     moved_to = np.empty_like(order)
@@ -280,7 +332,8 @@ def _count_events(texts: DataFrame, tree: Tree, shards: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            routed, places = _route(shared.value, tokenize(block["text"])[1], shards)
+            top, (_, tokens) = shared.value, tokenize(block["text"])
+            routed, places = _route(top, _names(top, tokens), top.states(tokens), shards)
             ends = np.cumsum([len(events.keys) for events in routed.values()])
             cells = map(Events.to_cell, routed.values(), np.split(np.bincount(places), ends))
             yield pa.record_batch({"shard": np.int32(list(routed)), "cell": list(cells)})
@@ -355,7 +408,7 @@ def _sum_by_state(
 
 def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
     def measure(shard: Shard) -> list[np.ndarray]:
-        frequent = shard.events.words[shard.events.word_places] < _RARE
+        frequent = shard.events.words[shard.events.word_places] < RARE
         return [shard.counts, ~(frequent & (shard.events.states == ROOT))]
 
     total, distinct = _sum_by_state(tree, counts, measure, ["total", "distinct"])
@@ -364,8 +417,93 @@ def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
     return replace(tree, total=total.astype(np.int64), distinct=distinct.astype(np.int64))
 
 
-def _pruned(tree: Tree, counts: DataFrame) -> Tree:
-    """Retain the contexts that diverge from their parents, and the suffixes of those.
+def _cells(block: int, own: bytes, requests: dict[int, bytes]) -> pa.RecordBatch:
+    """A block's requests to shards, after the cell that waits for their answers."""
+    shards = pa.array([None, *map(int, requests)], pa.int32())
+    cells = [own, *requests.values()]
+    return pa.record_batch({"block": [block] * len(cells), "shard": shards, "cell": cells})
+
+
+def _answered(
+    cells: DataFrame,
+    stored: DataFrame,
+    tasks: int,
+    load: Callable[[int, list[pa.Scalar]], Callable[[pa.Scalar], bytes]],
+) -> DataFrame:
+    """Replace each request by the reply of the function that ``load`` makes of its stored shard."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded, reply = None, None
+        for batch in batches:
+            answers = []
+            for block, number, cell in zip(*batch.columns):
+                # A shard's counts, if it has any, have no block and so come before its requests.
+                if number != loaded:
+                    loaded, reply = number, load(number.as_py(), [] if block.is_valid else [cell])
+                if block.is_valid:
+                    answers.append(reply(cell))
+            asking = batch.select(["block", "shard"]).filter(batch["block"].is_valid())
+            yield asking.append_column("cell", pa.array(answers, pa.binary()))
+
+    requests = cells.where("shard IS NOT NULL").unionByName(stored, allowMissingColumns=True)
+    by_shard = requests.repartitionById(tasks, "shard")
+    answers = by_shard.sortWithinPartitions("shard", "block").mapInArrow(answer, _CELLS)
+    return answers.unionByName(cells.where("shard IS NULL"))
+
+
+def _fit_subtrees(
+    texts: DataFrame, tree: Tree, counts: DataFrame, shards: int, subtree_shards: int
+) -> DataFrame:
+    """Count and test all contexts below the frequent ones, and store those that are retained.
+
+    A shard's ``stems`` are the frequent states that its retained contexts hang from.
+    """
+    spark, max_depth = texts.sparkSession, tree.settings.max_depth
+    shared = Shared(spark, tree)
+
+    def send(wanted: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            paths, homes = _paths(shared.value, tokenize(block["text"])[1], shards, subtree_shards)
+            homes *= (homes >= wanted.start) & (homes < wanted.stop)
+            if cells := dict(paths.by_shard(homes)):
+                yield pa.record_batch({"shard": np.int32([*cells]), "cell": [*cells.values()]})
+
+    def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = (cell for batch in batches for cell in batch["cell"])
+        paths = recurring(shared.value, *Paths.from_cells(cells, max_depth))
+        routed, places = _route(shared.value, paths.names[0], paths.states, shards)
+        own = paths.take(np.argsort(places)).to_cell(narrow(np.bincount(places)))
+        requests = {shard: events.to_cell() for shard, events in routed.items()}
+        pa.default_memory_pool().release_unused()
+        yield _cells(key[0].as_py(), own, requests)
+
+    def load(_: int, stored: list[pa.Scalar]) -> Callable[[pa.Scalar], bytes]:
+        shard = Shard(shared.value, stored)
+        return lambda cell: pack(shard.predict(*Events.from_cell(cell), left_out=1)[1])
+
+    def retain(key: tuple, cells: pa.Table) -> pa.Table:
+        *answers, own = cells.sort_by("shard")["cell"]
+        paths, sizes = Paths.from_cells([own], max_depth)
+        chances = np.concatenate([[], *(unpack(answer.as_py())[0] for answer in answers)])
+        cell, stems = prune(shared.value, paths, np.repeat(chances, sizes))
+        pa.default_memory_pool().release_unused()
+        return pa.table({"shard": np.int32([key[0].as_py()]), "cell": [cell], "stems": [stems]})
+
+    schema, parts = "shard int, cell binary", []
+    for ends in pairwise(shards + subtree_shards * n // _PASSES for n in range(_PASSES + 1)):
+        if wanted := range(*ends):
+            sent = texts.mapInArrow(partial(send, wanted), schema)
+            by_shard = sent.repartitionById(len(wanted), "shard").groupBy("shard")
+            with scratch_folder(spark) as scratch:
+                cells = materialize(by_shard.applyInArrow(ask, _CELLS), scratch)
+                blocks = _answered(cells, counts, shards, load).groupBy("block")
+                retained = blocks.applyInArrow(retain, f"{schema}, stems array<long>")
+                parts.append(materialize(retained))
+    return reduce(DataFrame.union, parts)
+
+
+def _pruned(tree: Tree, counts: DataFrame, stems: np.ndarray) -> Tree:
+    """Retain ``stems``, the contexts that diverge from their parents, and the suffixes of those.
 
     The Kullback-Leibler divergence is estimated with each token left out of its own counts. The
     plain estimate would retain every context, as a sparse sample of words always looks peculiar.
@@ -379,6 +517,7 @@ def _pruned(tree: Tree, counts: DataFrame) -> Tree:
 
     (gain,) = _sum_by_state(tree, counts, measure, ["gain"])
     kept = gain >= tree.settings.min_divergence * tree.total
+    kept[stems] = True
     longest = np.arange(len(kept))
     for _ in range(tree.settings.max_depth):
         kept[tree.parent[kept]] = True
@@ -394,67 +533,77 @@ def score(model: Model, docs: DataFrame) -> DataFrame:
     its root alone. A null or empty text is one token. Repeated rows and null ids are all scored,
     and long texts in full. Other columns are ignored, and an empty table gives no rows.
     """
-    shared, shards = Shared(docs.sparkSession, model.tree), model.shards
+    spark, texts = docs.sparkSession, identified_texts(docs)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = min(1 + size // _BYTES_PER_SLICE, _MOST_SLICES)
+    slice_of_row = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(slices))
+    shared, scores = Shared(spark, model.tree), []
+    for number in range(slices):
+        with short_lived_shuffles(spark), scratch_folder(spark) as scratch:
+            part = texts.where(slice_of_row == number)
+            scores.append(materialize(_score_slice(model, shared, part, scratch)))
+    return reduce(DataFrame.union, scores)
+
+
+def _score_slice(model: Model, shared: Shared[Tree], texts: DataFrame, scratch: str) -> DataFrame:
+    shards, subtree_shards = model.shards, model.subtree_shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_block = TaskContext.get().partitionId() << 32
+        tree, first_block = shared.value, TaskContext.get().partitionId() << 32
         for number, block in enumerate(text_blocks(batches), first_block):
             offsets, tokens = tokenize(block["text"])
-            routed, places = _route(shared.value, tokens, shards)
-            layout = _layout(block["doc_id"], offsets, places)
-            yield pa.record_batch(
-                {
-                    "block": [number] * (1 + len(routed)),
-                    "shard": pa.array([None, *routed], pa.int32()),
-                    "cell": [layout, *map(Events.to_cell, routed.values())],
-                }
-            )
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded, shard = None, None
-        for batch in batches:
-            answers = []
-            for block, number, cell in zip(*batch.columns):
-                # A shard's counts, if it has any, have no block and so come before its requests.
-                if number != loaded:
-                    loaded, shard = number, Shard(shared.value, [] if block.is_valid else [cell])
-                if block.is_valid:
-                    (asked,) = Events.from_cell(cell)
-                    word_counts, probabilities = shard.predict(asked)
-                    sizes = np.bincount(asked.word_places).astype(np.int32)
-                    answers.append(pack(word_counts, sizes, np.float32(np.log10(probabilities))))
-            asking = batch.select(["block", "shard"]).filter(batch["block"].is_valid())
-            yield asking.append_column("cell", pa.array(answers, pa.binary()))
+            paths, homes = _paths(tree, tokens, shards, subtree_shards)
+            routed, places = _route(tree, paths.names[0], tree.longest_kept[paths.states], shards)
+            requests = {shard: events.to_cell() for shard, events in routed.items()}
+            layout = _layout(block["doc_id"], offsets, places, homes)
+            yield _cells(number, layout, requests | dict(paths.by_shard(homes)))
+
+    def load(number: int, stored: list[pa.Scalar]) -> Callable[[pa.Scalar], bytes]:
+        shard = (Shard if number < shards else Subtrees)(shared.value, stored)
+
+        def from_counts(cell: pa.Scalar) -> bytes:
+            (asked,) = Events.from_cell(cell)
+            word_counts, probabilities = shard.predict(asked)
+            sizes = np.bincount(asked.word_places).astype(np.int32)
+            return pack(word_counts, sizes, np.float32(np.log10(probabilities)))
+
+        def from_subtrees(cell: pa.Scalar) -> bytes:
+            (asked,) = Paths.from_cells([cell], shard.tree.settings.max_depth)
+            probability, weight = shard.predict(asked)
+            deep = (probability != 0) | (weight != 1)
+            # As a logarithm, a probability close to 1 keeps its precision.
+            with np.errstate(divide="ignore"):
+                return pack(deep, np.float32(np.log10(probability[deep])), np.float32(weight[deep]))
+
+        return from_counts if number < shards else from_subtrees
 
     def add_up(cells: pa.Table) -> pa.Table:
         *answers, layout = map(unpack, cells.sort_by("shard")["cell"].to_pylist())
-        doc_ids, has_id, n_tokens, steps = layout
-        word_counts, sizes, logs = map(np.concatenate, zip(*answers))
-        places, starts = np.cumsum(steps, dtype=np.int32), offsets_of(n_tokens)[:-1]
-        base_logs = np.log10(shared.value.base(word_counts))
+        doc_ids, has_id, n_tokens, places, homes = layout
+        of_counts = pc.sum(pc.less(cells["shard"], shards)).as_py()
+        word_counts, sizes, logs = map(np.concatenate, zip(*answers[:of_counts]))
+        logs = logs.astype(np.float64)[places]
+        if answers[of_counts:]:
+            deep, own_logs, weight = map(np.concatenate, zip(*answers[of_counts:]))
+            rows = rows_by_shard(homes)[deep]
+            logs[rows] = np.log10(10 ** own_logs.astype(np.float64) + weight * 10 ** logs[rows])
         sums = {
-            "n_known": np.repeat(word_counts > 0, sizes).astype(np.int64),
-            "base_score": np.repeat(base_logs, sizes),
-            "score": logs.astype(np.float64),
+            "n_known": np.repeat(word_counts > 0, sizes)[places].astype(np.int64),
+            "base_score": np.repeat(np.log10(shared.value.base(word_counts)), sizes)[places],
+            "score": logs,
         }
-        columns = {name: np.add.reduceat(values[places], starts) for name, values in sums.items()}
+        starts = offsets_of(n_tokens)[:-1]
+        columns = {name: np.add.reduceat(values, starts) for name, values in sums.items()}
         known_ids = pa.array(doc_ids, mask=~has_id)
         return pa.table({"doc_id": known_ids, "n_tokens": n_tokens, **columns})
 
     # Stored, so that the layouts and the answers always stem from the same cut into blocks.
-    schema = "block long, shard int, cell binary"
-    cells = materialize(identified_texts(docs).mapInArrow(ask, schema))
-    requests = cells.where("shard IS NOT NULL").unionByName(model.counts, allowMissingColumns=True)
-    by_shard = requests.repartitionById(shards, "shard")
-    answers = by_shard.sortWithinPartitions("shard", "block").mapInArrow(answer, schema)
-    blocks = answers.unionByName(cells.where("shard IS NULL"))
+    cells = materialize(texts.mapInArrow(ask, _CELLS), scratch)
+    blocks = _answered(cells, model.counts.union(model.subtrees), shards, load)
     return blocks.groupBy("block").applyInArrow(add_up, _SCORES)
 
 
-def _layout(doc_ids: pa.Array, offsets: np.ndarray, places: np.ndarray) -> bytes:
-    """Which events each document consists of. Sums ignore order, so they are sorted into steps."""
-    n_tokens = np.diff(offsets)
-    in_order = np.sort(np.repeat(np.arange(len(n_tokens)) << 32, n_tokens) | places)
-    steps = np.diff(in_order.astype(np.int32), prepend=np.int32(0))
+def _layout(doc_ids: pa.Array, offsets: np.ndarray, places: np.ndarray, homes: np.ndarray) -> bytes:
+    """The documents' lengths, and each token's event and the shard of its subtree."""
     has_id = doc_ids.is_valid().to_numpy(zero_copy_only=False)
-    return pack(doc_ids.fill_null(0).to_numpy(), has_id, n_tokens, steps)
+    return pack(doc_ids.fill_null(0).to_numpy(), has_id, np.diff(offsets), narrow(places), homes)

@@ -61,3 +61,15 @@ def scratch_folder(spark: SparkSession, within: str | None = None) -> Iterator[s
         # Tasks of a failed job may still be writing here; that must not mask the failure itself.
         with suppress(OSError):
             system.delete_dir(path)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a ``with`` block, have Spark free a query's shuffle files as soon as it has ended."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

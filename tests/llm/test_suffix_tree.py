@@ -30,7 +30,7 @@ def events_of(text, depth):
 
 
 class PlainTree:
-    """The model for a corpus so small that every context seen twice is a candidate."""
+    """The model in which every context seen twice is a candidate."""
 
     def __init__(self, texts, settings):
         self.settings, counts = settings, defaultdict(Counter)
@@ -104,6 +104,23 @@ def test_the_least_share_bounds_the_tree_and_keeps_all_frequent_contexts(spark,
     assert sum(shares >= 0.01) <= len(model.tree.depth) - 1 <= sum(shares >= 0.005)
 
 
+@pytest.mark.parametrize("min_share", [0.02, 2.0])
+def test_rare_contexts_are_retained_like_frequent_ones(spark, small_tasks, monkeypatch, min_share):
+    rows = odd_rows() + [(100 + seed, second_order_text(seed)) for seed in range(20)]
+    rows += [(200 + seed, prose(seed % 7, 200, 300)) for seed in range(12)]
+    unseen = [(500, prose(99, 300, 300)), (501, second_order_text(99)), (502, "IN1 Link never")]
+    size = sum(len((text or "").encode()) for _, text in rows + unseen)
+    monkeypatch.setattr(suffix_tree, "_BYTES_PER_SLICE", size * 2 // 3, raising=False)
+    model = suffix_tree.fit(documents(spark, rows), suffix_tree.Settings(min_share=min_share))
+    plain = PlainTree([text for _, text in rows], model.tree.settings)
+
+    found = rows_of(suffix_tree.score(model, documents(spark, rows + unseen)))
+    assert Counter(row[0] for row in found) == Counter(i for i, _ in rows + unseen)
+    for doc_id, *scores in found:
+        assert scores == pytest.approx(plain.scores(dict(rows + unseen)[doc_id]), rel=1e-6)
+    assert len(model.tree.depth) < len(plain.kept)
+
+
 def test_a_model_of_no_rows_is_certain_of_everything(spark):
     model = suffix_tree.fit(documents(spark, []))
     assert rows_of(suffix_tree.score(model, documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
