@@ -121,6 +121,17 @@ def test_rare_contexts_are_retained_like_frequent_ones(spark, small_tasks, monke
     assert len(model.tree.depth) < len(plain.kept)
 
 
+def test_scores_do_not_depend_on_how_rows_fall_into_blocks(spark):
+    # "left" has more than half the least share in all, but in only one row taken alone.
+    rows = [(n, "left right " * (1 if n else 4) + prose(n, 100, 10**6)) for n in range(6)]
+    docs, chosen = documents(spark, rows), suffix_tree.Settings(min_share=0.02)
+    together, apart = (
+        np.array(sorted(rows_of(suffix_tree.score(suffix_tree.fit(laid_out, chosen), docs))))
+        for laid_out in (docs.repartition(1), docs.repartitionById(6, F.col("doc_id").cast("int")))
+    )
+    assert apart == pytest.approx(together, rel=1e-6)
+
+
 def test_a_model_of_no_rows_is_certain_of_everything(spark):
     model = suffix_tree.fit(documents(spark, []))
     assert rows_of(suffix_tree.score(model, documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
