@@ -4,7 +4,8 @@ A cheap pass proposes the hours at which the daily mean steps abruptly. Each pro
 on the week before and after it, hour of the day by hour of the day and on days of the same kind. A
 real change moves all those hours alike, by one amount or by one factor, and by much more than the
 series' own hours differ from day to day. Weather, a weekend or a passing fault does not. Windows
-over a series see one row per hour, however densely it reports.
+over a series see one row per hour, however densely it reports. Those hours are shuffled once, and
+copied to the proposals around them only within the task that tests these.
 """
 
 from collections.abc import Callable
@@ -21,6 +22,8 @@ from meterloom.functions.clock import (
     is_weekend,
 )
 from meterloom.model import SERIES
+from meterloom.operators.bundles import bundle, tasks_for, unbundle
+from meterloom.operators.skew import broadcast_if_few
 from meterloom.workspace import materialize, scratch_folder
 
 _DAY_HOURS = 24
@@ -36,6 +39,8 @@ _WEEKEND_CONTRAST = 0.22
 _WEATHER_CONTRAST = 0.15
 # A step that weather could cause, or that few hours attest, needs so many times the deviations.
 _DOUBT = 4
+# An hour is tested with every proposal within a week, so it weighs as much as so many plain rows.
+_ROWS_PER_HOUR = 10
 
 
 def find_lasting_changes(
@@ -57,14 +62,17 @@ def find_lasting_changes(
     rows = timed_rows.select(*SERIES, "utc_time", hour, reading)
     without_extremes = (F.sum(reading) - F.min(reading) - F.max(reading)) / (F.count("*") - 2)
     typical = F.when(F.count("*") > 2, without_extremes).otherwise(F.avg(reading))
+    weekly = rows.drop("utc_time").withColumn("week", F.floor(_day(F.col("hour")) / _WEEK_DAYS))
     with scratch_folder(rows.sparkSession) as scratch:
-        hours = materialize(rows.groupBy(*SERIES, "hour").agg(typical.alias("level")), scratch)
-        jumps = materialize(_propose_jumps(hours, min_change), scratch)
-        tested = _compare_weeks(hours, jumps, clock)
-        confirmed = materialize(_confirm(tested, min_change, min_deviations))
-    spanned = F.array(jump.old_hour, jump.hour, jump.new_hour)
+        by_week = _gathered(weekly, [*SERIES, "week"], rows.count())
+        levels = by_week.groupBy(*SERIES, "week", "hour").agg(typical.alias("level"))
+        hours = materialize(levels.drop("week"), scratch)
+        by_series = _gathered(hours, SERIES, hours.count() * _ROWS_PER_HOUR)
+        tested = _compare_weeks(_propose_jumps(by_series, min_change), clock)
+        confirmed = materialize(_confirm(tested, min_change, min_deviations).hint("rebalance"))
+    spanned = F.explode(F.array(jump.old_hour, jump.hour, jump.new_hour))
     return (
-        rows.join(confirmed.withColumn("hour", F.explode(spanned)), [*SERIES, "hour"])
+        rows.join(broadcast_if_few(confirmed.withColumn("hour", spanned)), [*SERIES, "hour"])
         .where(F.abs(reading - jump.new_level) < F.abs(reading - jump.old_level))
         .groupBy(*confirmed.columns)
         .agg(F.min("utc_time").alias("change_time"))
@@ -81,13 +89,24 @@ def find_lasting_changes(
     )
 
 
+def _gathered(rows: DataFrame, keys: list[str], weight: int) -> DataFrame:
+    """The rows partitioned by ``keys``, in as many tasks as ``weight`` plain rows need."""
+    values = [name for name in rows.columns if name not in keys]
+    tasks = tasks_for(rows.sparkSession, weight)
+    return unbundle(bundle(rows, values).repartition(tasks, *keys), values)
+
+
+def _day(hour: Column) -> Column:
+    return F.floor(hour / _DAY_HOURS)
+
+
 def _contrast(old: Column, new: Column) -> Column:
     """A difference as a share of both magnitudes: alike for one factor, and defined across zero."""
     return F.zeroifnull(F.try_divide(new - old, F.abs(new) + F.abs(old)))
 
 
 def _propose_jumps(hours: DataFrame, min_change: float) -> DataFrame:
-    """The ``jump`` across each hour in which the daily mean steps with it, two per day at most."""
+    """Add the ``jump`` across each hour in which the daily mean steps too, two a day at most."""
     level, jump = F.col("level"), F.col("jump")
     in_order = Window.partitionBy(*SERIES).orderBy("hour")
     day_before = F.avg(level).over(in_order.rowsBetween(-_DAY_HOURS, -1))
@@ -101,25 +120,29 @@ def _propose_jumps(hours: DataFrame, min_change: float) -> DataFrame:
         _contrast(day_before, day_after).alias("daily_step"),
     )
     height, step = _contrast(jump.old_level, jump.new_level), jump.daily_step
-    strength = F.struct("strength", "hour")
+    is_step = (F.abs(step) >= min_change / 4) & (F.try_divide(height, step) > 0.4)
+    strength = F.struct(F.least(F.abs(height), F.abs(step)) * F.abs(step), "hour")
     nearby = in_order.rangeBetween(-_DAY_HOURS // 2, _DAY_HOURS // 2)
     return (
         hours.withColumn("jump", across_hour)
-        .where((F.abs(step) >= min_change / 4) & (F.try_divide(height, step) > 0.4))
-        .withColumn("strength", F.least(F.abs(height), F.abs(step)) * F.abs(step))
-        .withColumn("is_strongest", strength == F.max(strength).over(nearby))
-        .where("is_strongest")
-        .select(*SERIES, jump)
+        .withColumn("strength", F.when(is_step, strength))
+        .withColumn("jump", F.when(F.col("strength") == F.max("strength").over(nearby), jump))
+        .drop("strength")
     )
 
 
-def _compare_weeks(hours: DataFrame, jumps: DataFrame, clock: Clock) -> DataFrame:
-    """Sum up, for each jump, how the hours of the day that both sides have differ across it."""
-    level, offset, weekend = F.col("level"), F.col("hour") - F.col("jump.hour"), F.col("weekend")
-    day = F.floor(F.col("jump.hour") / _DAY_HOURS)
-    days = jumps.withColumn("day", F.explode(F.sequence(day - _WEEK_DAYS, day + _WEEK_DAYS)))
-    of_jump, of_hour = [*SERIES, "jump"], [*SERIES, "jump", "hour_of_day"]
+def _compare_weeks(hours: DataFrame, clock: Clock) -> DataFrame:
+    """Sum up, for each jump that lasts, how the hours of the day on both its sides differ."""
+    level, offset, weekend = F.col("level"), F.col("hour") - F.col("jump_hour"), F.col("weekend")
+    fortnight = Window.partitionBy(*SERIES).orderBy("day").rangeBetween(-_WEEK_DAYS, _WEEK_DAYS)
+    # One number for a series and a jump is far cheaper to sort by than their names.
+    of_jump = ["jump_id", *SERIES]
+    of_hour = ["hour_id", *SERIES]
     in_order = Window.partitionBy(*of_jump).orderBy("hour")
+    proposal = F.when(
+        F.isnotnull("jump"),
+        F.struct(F.col("row_id").alias("jump_id"), F.col("hour").alias("jump_hour")),
+    )
 
     def sides(*group: str | Column) -> Column:
         window = Window.partitionBy(*group)
@@ -133,7 +156,10 @@ def _compare_weeks(hours: DataFrame, jumps: DataFrame, clock: Clock) -> DataFram
     own = F.when(offset < 0, before).otherwise(after)
     other = F.when(offset < 0, after).otherwise(before)
     is_loyal = (F.abs(level - own) < F.abs(level - other)).cast("int")
-    like_days = F.count("alike").over(Window.partitionBy(*of_jump)) >= 3 * _LEAST_HOURS
+    both_weeks = Window.partitionBy(*of_jump)
+    like_days = F.count("alike").over(both_weeks) >= 3 * _LEAST_HOURS
+    loyalty = F.least(*[F.avg(F.when(side, is_loyal)).over(both_weeks) for side in _sides(offset)])
+    shorter_side = F.least(*[F.count_if(side).over(both_weeks) for side in _sides(offset)])
     old_movement, new_movement = (F.median(F.when(s, F.abs("movement"))) for s in _sides(offset))
 
     old_weekend, new_weekend = (F.avg(F.when(s, weekend.cast("int"))) for s in _sides(offset))
@@ -144,24 +170,28 @@ def _compare_weeks(hours: DataFrame, jumps: DataFrame, clock: Clock) -> DataFram
         return F.abs(steps[1]) / F.greatest(steps[2] - steps[0], noise, F.lit(1e-12))
 
     return (
-        hours.withColumn("day", F.floor(F.col("hour") / _DAY_HOURS))
+        hours.withColumns({"day": _day(F.col("hour")), "row_id": F.monotonically_increasing_id()})
         .withColumn("weekend", is_weekend(from_epoch_seconds(F.col("hour") * HOUR), clock.zone))
-        .join(days, [*SERIES, "day"])
+        .withColumn("proposals", F.collect_list(proposal).over(fortnight))
+        .select(*SERIES, "hour", level, weekend, "jump", F.inline("proposals"))
+        .withColumn("jump", F.lag(F.when(offset == 0, F.col("jump"))).over(in_order))
         .where(offset != 0)
-        .withColumn("hour_of_day", F.pmod("hour", _DAY_HOURS))
+        .withColumn("hour_id", F.col("jump_id") * _DAY_HOURS + F.pmod("hour", _DAY_HOURS))
         .withColumn("movement", level - F.lag(level).over(in_order))
         .withColumn("yesterday", F.lag(level).over(same_hour))
         .withColumns({"alike": sides(*of_hour, weekend), "any": sides(*of_hour)})
         .withColumn("like_days", like_days)
         .withColumn("usual", F.when(F.col("like_days"), F.col("alike")).otherwise(F.col("any")))
-        .groupBy(*of_jump, "like_days")
+        .withColumns({"loyalty": loyalty, "shorter_side": shorter_side})
+        .where((F.col("loyalty") >= _LOYAL_SHARE) & (F.col("shorter_side") >= _LEAST_HOURS))
+        .groupBy(*of_jump, "like_days", "loyalty", "shorter_side")
         .agg(
+            # Only the hour after a jump carries it.
+            F.max("jump").alias("jump"),
             F.median(before).alias("before"),
             F.median(after).alias("after"),
             F.median(F.try_divide(after, before)).alias("factor"),
             F.greatest(clarity(_contrast), clarity(lambda old, new: new - old)).alias("deviations"),
-            F.least(*[F.avg(F.when(side, is_loyal)) for side in _sides(offset)]).alias("loyalty"),
-            F.least(*map(F.count_if, _sides(offset))).alias("shorter_side"),
             (new_weekend - old_weekend).alias("more_weekend"),
             F.try_divide(new_movement, old_movement).alias("movement_factor"),
             (F.avg((F.col("movement") >= 0).cast("int")) >= _COUNTER_SHARE).alias("is_counter"),
@@ -181,7 +211,6 @@ def _confirm(tested: DataFrame, min_change: float, min_deviations: float) -> Dat
     least_step = F.when(suits_weekend, _WEEKEND_CONTRAST).otherwise(min_change / 2)
     doubt = F.when(F.col("provisional") | (F.abs(step) < _WEATHER_CONTRAST), _DOUBT).otherwise(1)
     is_clear = (F.abs(step) >= least_step) & (F.col("deviations") >= doubt * min_deviations)
-    lasts = (F.col("loyalty") >= _LOYAL_SHARE) & (F.col("shorter_side") >= _LEAST_HOURS)
     jumped = F.try_divide(jump.new_level - jump.old_level, after - before)
     is_abrupt = (F.try_divide(height, step) > 0.5) & (jumped > 0.2)
     # A counter goes on counting through an outage, so standing higher after one is no change.
@@ -200,7 +229,7 @@ def _confirm(tested: DataFrame, min_change: float, min_deviations: float) -> Dat
     merit = F.struct("loyalty", F.abs(height))
     return (
         tested.withColumns({"kind": kind, "provisional": F.col("shorter_side") < _DAY_HOURS})
-        .where(is_clear & lasts & is_abrupt & F.isnotnull("kind"))
+        .where(is_clear & is_abrupt & F.isnotnull("kind"))
         .withColumn("best", F.max(merit).over(alike.rangeBetween(-2 * _DAY_HOURS, 2 * _DAY_HOURS)))
         .where(merit == F.col("best"))
         .drop("best")
