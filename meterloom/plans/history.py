@@ -5,12 +5,14 @@ anew and reading stays a plain scan. Every value that a file delivered or overwr
 a *claim*, so that a withdrawal can tell what takes a file's place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterloom.model import SERIES, Delivery
+from meterloom.model import DEVICE, SERIES, Delivery
 from meterloom.operators.samples import file_samples
+from meterloom.operators.skew import broadcast_if_few
 from meterloom.operators.validation import validate
+from meterloom.operators.weeks import TASK, deal_by_week
 from meterloom.options import DEFAULTS, Options
 from meterloom.plans.gating import FILE_STATUS
 from meterloom.sinks.store import Store, Table
@@ -18,6 +20,7 @@ from meterloom.sinks.upsert import WEEK, with_week
 from meterloom.workspace import materialize, scratch_folder
 
 _SAMPLE = [*SERIES, "utc_time", WEEK]
+_VALUES = ["utc_time", "reading"]
 _SAMPLE_SCHEMA = "building string, device string, point_name string, utc_time timestamp_ntz"
 
 HISTORY = Table(
@@ -84,15 +87,15 @@ def withdraw_files(files: DataFrame, store: Store) -> None:
     with scratch_folder(store.spark) as scratch:
         earlier = store.read(WITHDRAWN_FILES)
         fresh = materialize(files.select("file_id").dropna().subtract(earlier), scratch)
-        lost = materialize(store.read(HISTORY).join(fresh, "file_id", "left_semi"), scratch)
-        weeks = HISTORY.partitions_of(lost)
-        successors = (
-            store.read(CLAIMS, partitions=weeks)
-            .join(earlier.union(fresh), "file_id", "left_anti")
-            .groupBy(*_SAMPLE)
-            .agg(F.max(F.struct("file_id", "reading")).alias("successor"))
+        leaving = broadcast_if_few(fresh)
+        held = store.read(HISTORY).join(leaving, "file_id", "left_semi")
+        lost = materialize(held, scratch).withColumnsRenamed(
+            {"file_id": "withdrawn_file_id", "reading": "withdrawn_reading"}
         )
-        replaced = materialize(lost.join(successors, _SAMPLE, "left"), scratch)
+        weeks = HISTORY.partitions_of(lost)
+        barred = broadcast_if_few(earlier.union(fresh))
+        claims = store.read(CLAIMS, partitions=weeks).join(barred, "file_id", "left_anti")
+        replaced = materialize(_with_successor(lost, claims), scratch)
 
         is_deleted, from_feed = F.isnull("successor"), F.isnull("successor.file_id")
         restored = replaced.where(~is_deleted).select(
@@ -100,10 +103,40 @@ def withdraw_files(files: DataFrame, store: Store) -> None:
             "successor.*",
             F.when(from_feed, "kept").otherwise(F.col("outcome")).alias("outcome"),
         )
-        untouched = store.read(HISTORY, partitions=weeks).join(lost, _SAMPLE, "left_anti")
+        untouched = store.read(HISTORY, partitions=weeks).join(leaving, "file_id", "left_anti")
         outcome = F.when(is_deleted, "deleted").when(from_feed, "feed").otherwise("earlier_file")
-        record = replaced.withColumn("outcome", outcome).withColumnsRenamed(
-            {"file_id": "withdrawn_file_id", "reading": "withdrawn_reading"}
-        )
-        changes = {HISTORY: untouched.unionByName(restored), WITHDRAWN_VALUES: record}
-        store.commit(changes | {WITHDRAWN_FILES: fresh}, replacing={HISTORY: weeks})
+        changes = {
+            HISTORY: deal_by_week([untouched, restored], SERIES, _VALUES),
+            WITHDRAWN_VALUES: replaced.withColumn("outcome", outcome),
+            WITHDRAWN_FILES: fresh,
+        }
+        store.commit(changes, replacing={HISTORY: weeks}, arranged=[HISTORY])
+
+
+def read_withdrawals(store: Store) -> DataFrame:
+    """Every withdrawn value, with the ``file_id`` and ``reading`` that the history has now."""
+    withdrawn = store.read(WITHDRAWN_VALUES)
+    lost = with_week(withdrawn, F.col("utc_time"))
+    current = store.read(HISTORY, partitions=HISTORY.partitions_of(lost)).drop("outcome")
+    columns = withdrawn.drop("outcome").columns
+    return _with_successor(lost, current).select(*columns, "successor.*", "outcome")
+
+
+def _same_sample() -> WindowSpec:
+    # A sort is fastest when its first column tells most rows apart.
+    return Window.partitionBy(F.xxhash64(*SERIES), "utc_time", TASK, *SERIES)
+
+
+def _with_successor(lost: DataFrame, values: DataFrame) -> DataFrame:
+    """Give each withdrawn value the one of the latest file among the ``values`` of its sample."""
+    is_lost = F.isnotnull("withdrawn_file_id")
+    latest = F.max(F.when(~is_lost, F.struct("file_id", "reading"))).over(_same_sample())
+    dealt = deal_by_week([lost, _near(values, lost)], SERIES, [*_VALUES, "withdrawn_reading"])
+    return dealt.withColumn("successor", latest).where(is_lost).drop(TASK)
+
+
+def _near(values: DataFrame, changes: DataFrame) -> DataFrame:
+    """Leave out the weeks of a device in which nothing changes; equal hashes only keep more."""
+    place = F.xxhash64(*DEVICE, WEEK)
+    touched = broadcast_if_few(changes.select(place.alias("touched")).distinct())
+    return values.join(touched, place == F.col("touched"), "left_semi")

@@ -6,7 +6,7 @@ Each writes into a new place in the shared folder and returns what it wrote, as
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.model import SERIES, Delivery
+from meterloom.model import Delivery
 from meterloom.operators.samples import feed_samples
 from meterloom.operators.validation import missing_columns
 from meterloom.plans import consolidation, export, gating, history, loading
@@ -141,7 +141,4 @@ def withdraw_delivery(
     """Undo the files received on some dates; each value they held, and what took its place."""
     store, files = _merged_history(spark, data_dir), read_table(spark, data_dir, "staged_files")
     history.withdraw_files(files.where(F.col("received_at").cast("date").between(*dates)), store)
-    sample = [*SERIES, "utc_time"]
-    current = store.read(history.HISTORY).select(*sample, "file_id", "reading")
-    withdrawn = store.read(history.WITHDRAWN_VALUES).join(current, sample, "left")
-    return withdrawn.select(*withdrawn.drop("outcome").columns, "outcome")
+    return history.read_withdrawals(store)

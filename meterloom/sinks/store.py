@@ -80,17 +80,19 @@ class Store:
         changes: Mapping[Table, DataFrame],
         label: str | None = None,
         replacing: Mapping[Table, Collection[str]] | None = None,
+        arranged: Collection[Table] = (),
     ) -> str:
         """Add rows to several tables at once, unless ``label`` is taken; returns the label.
 
-        The partitions in ``replacing`` lose their earlier rows in the same step.
+        The partitions in ``replacing`` lose their earlier rows in the same step. The rows of the
+        tables in ``arranged`` lie in tasks of a few partitions each, and are not shuffled again.
         """
         label = label or uuid.uuid4().hex
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label may hold only letters, digits, '.', '_' and '-': {label!r}")
         if not self.has(label):
             retired = {table: self._live(table, replacing[table]) for table in replacing or {}}
-            self._write(changes, label, retired)
+            self._write(changes, label, retired, arranged)
         return label
 
     def compact(self, table: Table, partitions: Column | None = None) -> None:
@@ -136,7 +138,11 @@ class Store:
         return self._scan(table, self._folders(table, self._live(table, partitions)))
 
     def _write(
-        self, changes: Mapping[Table, DataFrame], label: str, retired: Mapping[Table, dict]
+        self,
+        changes: Mapping[Table, DataFrame],
+        label: str,
+        retired: Mapping[Table, dict],
+        arranged: Collection[Table] = (),
     ) -> None:
         head = self._head()
         commit_id = f"{head.commits:08d}-{uuid.uuid4().hex[:12]}-{label}"
@@ -144,7 +150,7 @@ class Store:
         def write(table: Table) -> list[str]:
             rows = changes[table].to(StructType.fromDDL(table.schema))
             columns = [table.partition_by] if table.partition_by else []
-            if columns or table in retired:
+            if table not in arranged and (columns or table in retired):
                 rows = rows.hint("rebalance", *columns)
             folder = f"{self.path}/{table.name}/commit={commit_id}"
             numbered = rows.withColumn("commit_no", F.lit(head.commits))

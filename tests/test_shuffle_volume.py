@@ -1,12 +1,18 @@
 """The jobs over all readings shuffle them in bundles, and their results survive every task edge."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from meterloom.learning.changes import find_lasting_changes
+from meterloom.model import Delivery
 from meterloom.operators import bundles
+from meterloom.operators.samples import feed_samples
+from meterloom.plans import history
+from meterloom.sinks.store import Store
+from meterloom.sources.tables import SCHEMAS
 from tests.builders import MONDAY, SAMPLES, quarter_hourly, table
 from tests.comparison import assert_rows
 
@@ -53,3 +59,24 @@ def test_hours_are_not_shuffled_once_per_proposed_change(spark, shuffled):
     found = find_lasting_changes(table(spark, SAMPLES, quarter_hourly("m", "kW", values)))
     assert_rows(found.select("kind", "change_time"), [("scale", MONDAY + timedelta(hours=100))])
     assert ",level:double" not in str(shuffled)
+
+
+def merged_history(spark, folder) -> Store:
+    times = [datetime(2024, 1, day) for day in (10, 20)]
+    feed = [(n, "B", "m", time, "kW", float(n), time) for n, time in enumerate(times * 2)]
+    rows = [(7, day, "B", "m", f"2024-01-{day}", "kW", "7") for day in (20, 30)]
+    store = Store(spark, folder)
+    history.start_history(feed_samples(table(spark, SCHEMAS["meter_feed"], feed)), store)
+    history.merge_files(Delivery(table(spark, SCHEMAS["staged_rows"], rows)), store)
+    return store
+
+
+def test_withdrawing_shuffles_no_single_readings(spark, shuffled, tmp_path):
+    store = merged_history(spark, tmp_path)
+    shuffled.clear()
+    history.withdraw_files(table(spark, "file_id bigint", [(7,)]), store)
+    assert SINGLE_READING not in str(shuffled)
+    assert_rows(
+        history.read_withdrawals(store).select(F.day("utc_time"), "reading", "outcome"),
+        [(20, 2.0, "feed"), (30, None, "deleted")],
+    )
