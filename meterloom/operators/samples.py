@@ -10,7 +10,9 @@ from meterloom.functions.clock import PACIFIC, Clock
 from meterloom.model import FILE_SERIES, SERIES
 from meterloom.operators.cleaning import all_present, complete_rows, with_reading
 from meterloom.operators.timestamps import with_corrected_time, with_wall_time
+from meterloom.operators.weeks import TASK, deal_by_week
 from meterloom.options import DEFAULTS, Options
+from meterloom.sinks.upsert import WEEK, with_week
 
 
 def is_usable() -> Column:
@@ -38,12 +40,15 @@ def to_samples(usable: DataFrame, keys: Sequence[str], clock: Clock = PACIFIC) -
     """Average usable rows into ``keys``, ``reading``, ``source_rows`` and ``utc_time``.
 
     Different wall times never share a corrected time, so the rows are averaged first and the
-    clock is corrected once per sample.
+    clock is corrected once per sample. The rows of each week are counted right away, and each task
+    is left with a bounded number of samples from a short stretch of time.
     """
-    means = usable.groupBy(*keys, "wall_time").agg(
+    values = ["wall_time", "reading"]
+    weekly = with_week(usable.select(*keys, *values), F.col("wall_time"))
+    means = deal_by_week([weekly], keys, values).groupBy(TASK, *keys, "wall_time").agg(
         F.avg("reading").alias("reading"), F.count("*").alias("source_rows")
     )
-    return keep_timed(means, clock).drop("wall_time")
+    return keep_timed(means, clock).drop(TASK, "wall_time")
 
 
 def feed_samples(

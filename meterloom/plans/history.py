@@ -39,9 +39,13 @@ WITHDRAWN_VALUES = Table(
 
 
 def start_history(samples: DataFrame, store: Store) -> None:
-    """Fill the history with the feed's samples. A history that has been started is left alone."""
+    """Fill the history with the feed's samples. A history that has been started is left alone.
+
+    Each task writes a file per week that it holds, so the samples should lie as ``feed_samples``
+    leaves them.
+    """
     rows = samples.withColumns({"file_id": F.lit(None).cast("long"), "outcome": F.lit("kept")})
-    store.commit({HISTORY: with_week(rows, F.col("utc_time"))}, "start")
+    store.commit({HISTORY: with_week(rows, F.col("utc_time"))}, "start", arranged=[HISTORY])
 
 
 def merge_files(delivery: Delivery, store: Store, options: Options = DEFAULTS) -> None:
@@ -53,7 +57,8 @@ def merge_files(delivery: Delivery, store: Store, options: Options = DEFAULTS) -
     with scratch_folder(store.spark) as scratch:
         status = materialize(validate(delivery, options), scratch)
         admitted = status.where("ok").join(store.read(WITHDRAWN_FILES), "file_id", "left_anti")
-        samples = file_samples(delivery.rows, options).join(admitted, "file_id", "left_semi")
+        sound = broadcast_if_few(admitted.select("file_id"))
+        samples = file_samples(delivery.rows.join(sound, "file_id", "left_semi"), options)
         delivered = materialize(with_week(samples.drop("source_rows"), F.col("utc_time")), scratch)
         weeks = HISTORY.partitions_of(delivered)
         stored = store.read(HISTORY, partitions=weeks)
@@ -63,18 +68,22 @@ def merge_files(delivery: Delivery, store: Store, options: Options = DEFAULTS) -
             .otherwise("inserted")
         )
         merged = (
-            stored.unionByName(delivered, allowMissingColumns=True)
-            .groupBy(*_SAMPLE)
+            deal_by_week([stored, delivered], SERIES, _VALUES)
+            .groupBy(TASK, *_SAMPLE)
             .agg(
                 F.coalesce(F.max_by("reading", "file_id"), F.max("reading")).alias("reading"),
                 F.max("file_id").alias("file_id"),
                 outcome.alias("outcome"),
             )
         )
-        overwritten = stored.where(F.isnull("file_id")).join(delivered, _SAMPLE, "left_semi")
-        claims = delivered.unionByName(overwritten.drop("outcome"))
+        from_feed = _near(stored.where(F.isnull("file_id")).drop("outcome"), delivered)
+        claims = (
+            deal_by_week([from_feed, delivered], SERIES, _VALUES)
+            .withColumn("files", F.count("file_id").over(_same_sample()))
+            .where(F.col("files") > 0)
+        )
         changes = {HISTORY: merged, CLAIMS: claims, FILE_STATUS: status}
-        store.commit(changes, replacing={HISTORY: weeks})
+        store.commit(changes, replacing={HISTORY: weeks}, arranged=[HISTORY, CLAIMS])
 
 
 def withdraw_files(files: DataFrame, store: Store) -> None:

@@ -80,3 +80,12 @@ def test_withdrawing_shuffles_no_single_readings(spark, shuffled, tmp_path):
         history.read_withdrawals(store).select(F.day("utc_time"), "reading", "outcome"),
         [(20, 2.0, "feed"), (30, None, "deleted")],
     )
+
+
+def test_merging_shuffles_no_single_readings(spark, shuffled, tmp_path):
+    merged = merged_history(spark, tmp_path).read(history.HISTORY)
+    assert SINGLE_READING not in str(shuffled)
+    assert_rows(
+        merged.select(F.day("utc_time"), "reading", "outcome"),
+        [(10, 1.0, "kept"), (20, 7.0, "updated"), (30, 7.0, "inserted")],
+    )
