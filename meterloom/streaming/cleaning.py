@@ -1,12 +1,14 @@
 """Cleaning the live feed as it arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterloom.model import SERIES
 from meterloom.operators.timestamps import with_corrected_time
 from meterloom.operators.units import with_units
 from meterloom.operators.validation import feed_rejection_reason
+from meterloom.operators.weeks import TASK, deal_by_week, week_sizes
 from meterloom.options import DEFAULTS, Options
 from meterloom.sinks.store import Store, Table
 from meterloom.sinks.upsert import WEEK, with_week
@@ -29,23 +31,34 @@ def start_cleaning(
 ) -> StreamingQuery:
     """Append each ``reading_id`` once, to ``CLEAN`` or with its reason to ``QUARANTINE``.
 
-    A redelivery is a copy of its original and so belongs to the same week. Looking in that week's
-    stored ids therefore finds it however late it comes.
+    A redelivery is a copy of its original and so belongs to the same series and week. Looking in
+    that week's stored ids therefore finds it however late it comes.
     """
 
     def changes_of(batch: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
-        timed = with_corrected_time(batch.dropDuplicates(["reading_id"]), options.clock)
+        timed = with_corrected_time(batch, options.clock)
         filed = with_week(timed, F.coalesce("utc_time", "received_at"))
-        judged = keep(filed.withColumn("reason", feed_rejection_reason()).drop("clock_status"))
-        weeks = CLEAN.partitions_of(judged)
-
-        def unseen(rows: DataFrame, table: Table) -> DataFrame:
-            return rows.join(store.read(table, partitions=weeks), "reading_id", "left_anti")
-
-        clean = unseen(judged.where(F.isnull("reason")), CLEAN)
+        judged = filed.withColumn("reason", feed_rejection_reason()).drop("clock_status")
+        rejected = keep(judged.where(F.isnotnull("reason")).dropDuplicates(["reading_id"]))
+        quarantined = store.read(QUARANTINE, partitions=QUARANTINE.partitions_of(rejected))
+        clean = _unseen(judged.where(F.isnull("reason")), store)
         return {
             CLEAN: with_units(clean, options.unit_overrides),
-            QUARANTINE: unseen(judged.where(F.isnotnull("reason")), QUARANTINE),
+            QUARANTINE: rejected.join(quarantined, "reading_id", "left_anti"),
         }
 
-    return commit_each_batch(feed, store, changes_of, every)
+    return commit_each_batch(feed, store, changes_of, every, arranged=[CLEAN])
+
+
+def _unseen(rows: DataFrame, store: Store) -> DataFrame:
+    """One row for each id that ``CLEAN`` lacks, from a single shuffle that also suits writing."""
+    values, sizes = ["reading_id", "utc_time", "reading"], week_sizes(rows)
+    stored = store.read(CLEAN, partitions=sizes).select(*SERIES, WEEK, "reading_id")
+    tables = [rows.select(*SERIES, WEEK, *values), stored]
+    # A stored id comes without a time, and so before its repeats.
+    copies = Window.partitionBy("reading_id", TASK).orderBy(F.asc_nulls_first("utc_time"))
+    return (
+        deal_by_week(tables, SERIES, values, sizes + week_sizes(stored))
+        .withColumn("copy", F.row_number().over(copies))
+        .where((F.col("copy") == 1) & F.isnotnull("utc_time"))
+    )

@@ -1,6 +1,6 @@
 """Reading a folder as a stream, and committing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +43,12 @@ def commit_each_batch(
     store: Store,
     changes_of: Callable[[DataFrame, Keep], Mapping[Table, DataFrame]],
     every: str | None,
+    arranged: Collection[Table] = (),
 ) -> StreamingQuery:
     """Commit ``changes_of`` each micro-batch; the store belongs to this one stream.
 
     ``changes_of`` also gets a function that stores a result for the length of the batch.
+    ``arranged`` is as in ``Store.commit``.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +59,7 @@ def commit_each_batch(
             return
         with scratch_folder(store.spark) as scratch:
             changes = changes_of(batch, partial(materialize, within=scratch))
-            store.commit(changes, label)
+            store.commit(changes, label, arranged=arranged)
         store.tidy(changes)
 
     return for_each_batch(stream, process, f"{store.path}/{PROGRESS_FOLDER}", every)

@@ -13,6 +13,8 @@ from meterloom.operators.samples import feed_samples
 from meterloom.plans import history
 from meterloom.sinks.store import Store
 from meterloom.sources.tables import SCHEMAS
+from meterloom.streaming import cleaning
+from meterloom.streaming.runner import read_stream
 from tests.builders import MONDAY, SAMPLES, quarter_hourly, table
 from tests.comparison import assert_rows
 
@@ -89,3 +91,20 @@ def test_merging_shuffles_no_single_readings(spark, shuffled, tmp_path):
         merged.select(F.day("utc_time"), "reading", "outcome"),
         [(10, 1.0, "kept"), (20, 7.0, "updated"), (30, 7.0, "inserted")],
     )
+
+
+def streamed(spark, folder, start) -> Store:
+    """Two batches: readings in two weeks, and then the second one again."""
+    times = [MONDAY, MONDAY + timedelta(weeks=1)]
+    rows = [(n, "B", "m", time, "kW", float(n), time) for n, time in enumerate(times)]
+    store, landed = Store(spark, folder / "store"), str(folder / "landed")
+    for batch in (rows, rows[1:]):
+        table(spark, SCHEMAS["meter_feed"], batch).coalesce(1).write.mode("append").parquet(landed)
+    start(read_stream(spark, landed, SCHEMAS["meter_feed"], 1), store).awaitTermination()
+    return store
+
+
+def test_cleaning_shuffles_only_rejected_readings_singly(spark, shuffled, tmp_path):
+    store = streamed(spark, tmp_path, cleaning.start_cleaning)
+    assert all("reason:" in schema for schema in shuffled if SINGLE_READING in schema)
+    assert_rows(store.read(cleaning.CLEAN).select("reading_id", "reading"), [(0, 0.0), (1, 1.0)])
