@@ -124,14 +124,17 @@ class Store:
             folder = f"{self.path}/{table.name}/commit={self._commit_id(label)}"
             return self._scan(table, [folder] if storage.exists(folder) else []).drop("commit_no")
         live = {part: list(commits) for part, commits in self._live(table, partitions).items()}
-        base = self._folders(table, {part: commits[:1] for part, commits in live.items()})
-        additions = self._folders(table, {part: commits[1:] for part, commits in live.items()})
-        if not table.key or not additions:
-            return self._scan(table, base + additions).drop("commit_no")
-        # The base is usually the bulk of the table; small changes spare it any shuffle.
-        later = self._scan(table, additions)
-        unchanged = self._scan(table, base).join(later, table.full_key, "left_anti")
-        return newest_versions(later, table).unionByName(unchanged.drop("commit_no"))
+        revised = {part: live.pop(part) for part in list(live) if table.key and live[part][1:]}
+        settled = self._scan(table, self._folders(table, live)).drop("commit_no")
+        if not revised:
+            return settled
+        # A partition's first commit is usually its bulk; small changes spare it any shuffle.
+        base, later = (
+            self._scan(table, self._folders(table, {part: revised[part][age] for part in revised}))
+            for age in (slice(1), slice(1, None))
+        )
+        unchanged = base.join(later, table.full_key, "left_anti").drop("commit_no")
+        return newest_versions(later, table).unionByName(unchanged).unionByName(settled)
 
     def versions(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """Every row that has not been replaced, old versions included, with its ``commit_no``."""

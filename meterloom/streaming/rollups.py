@@ -1,7 +1,7 @@
 """Tables of aggregates that stay exact while rows, repeats and corrections trickle in.
 
-A batch is reduced to sums, counts and extremes, which are merged into the stored rows of the same
-keys; only the rows that changed are written.
+A batch meets the stored rows of its weeks in one shuffle. There it is reduced to sums, counts and
+extremes, which are merged into the rows of the same keys; only the rows that changed are written.
 """
 
 from collections.abc import Mapping
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterloom.functions.clock import HOUR, PACIFIC, Clock, add_seconds, floor_time
 from meterloom.model import DEVICE, MAIN_POINTS, SERIES
 from meterloom.operators.samples import keep_timed, usable_feed_rows
+from meterloom.operators.weeks import TASK, deal_by_week, week_sizes
 from meterloom.sinks.store import Store, Table
 from meterloom.sinks.upsert import WEEK, with_stored, with_week
 from meterloom.sources.tables import SCHEMAS
@@ -33,6 +34,28 @@ def _plus_stored(name: str) -> Column:
     return F.zeroifnull(name) + F.zeroifnull(F.col("stored")[name])
 
 
+def _totals_with_stored(
+    rows: DataFrame, totals: Mapping[str, Column], store: Store, table: Table
+) -> DataFrame:
+    """Aggregate readings by a table's key, which ends in a time, beside its ``stored`` row."""
+    *names, time = table.key
+    rows = with_week(rows, F.col(time))
+    sizes = week_sizes(rows)
+    versions = store.versions(table, sizes).select(*table.full_key, *totals, "commit_no")
+    values = [time, "reading", *totals]
+    stored = F.struct(*[F.max_by(name, "commit_no").alias(name) for name in totals])
+    return (
+        deal_by_week([rows, versions], names, values, sizes + week_sizes(versions))
+        .groupBy(TASK, *table.full_key)
+        .agg(
+            *[total.alias(name) for name, total in totals.items()],
+            stored.alias("stored"),
+            F.count("reading").alias("new_rows"),
+        )
+        .where(F.col("new_rows") > 0)
+    )
+
+
 def wide_table(points: Mapping[str, str] = MAIN_POINTS) -> Table:
     """The table that ``start_wide_rows`` keeps: each point's mean, and its sum and count."""
     values = [f"{name} double, {name}_sum double, {name}_rows bigint" for name in points.values()]
@@ -91,20 +114,22 @@ def start_hourly_statistics(
         "min_reading": F.least("min_reading", "stored.min_reading"),
         "max_reading": F.greatest("max_reading", "stored.max_reading"),
     }
+    totals = {
+        "on_time_rows": F.count(on_time),
+        "late_rows": F.count_if(late),
+        "sum_reading": F.sum(on_time),
+        "min_reading": F.min(on_time),
+        "max_reading": F.max(on_time),
+    }
 
     def changes_of(batch: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
-        hours = batch.groupBy(*SERIES, floor_time(time, HOUR).alias("hour_start")).agg(
-            F.count(on_time).alias("on_time_rows"),
-            F.count_if(late).alias("late_rows"),
-            F.sum(on_time).alias("sum_reading"),
-            F.min(on_time).alias("min_reading"),
-            F.max(on_time).alias("max_reading"),
-        )
+        hour_start = floor_time(time, HOUR).alias("hour_start")
+        readings = batch.select(*SERIES, hour_start, late, "reading")
         hourly = (
-            with_stored(keep(with_week(hours, F.col("hour_start"))), store, HOURLY)
+            _totals_with_stored(readings, totals, store, HOURLY)
             .withColumns(merged)
             .withColumn("mean_reading", F.try_divide("sum_reading", "on_time_rows"))
         )
         return {HOURLY: hourly, LATE_ROWS: batch.where(late)}
 
-    return commit_each_batch(rows, store, changes_of, every)
+    return commit_each_batch(rows, store, changes_of, every, arranged=[HOURLY])

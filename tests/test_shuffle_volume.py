@@ -13,7 +13,7 @@ from meterloom.operators.samples import feed_samples
 from meterloom.plans import history
 from meterloom.sinks.store import Store
 from meterloom.sources.tables import SCHEMAS
-from meterloom.streaming import cleaning
+from meterloom.streaming import cleaning, rollups
 from meterloom.streaming.runner import read_stream
 from tests.builders import MONDAY, SAMPLES, quarter_hourly, table
 from tests.comparison import assert_rows
@@ -108,3 +108,9 @@ def test_cleaning_shuffles_only_rejected_readings_singly(spark, shuffled, tmp_pa
     store = streamed(spark, tmp_path, cleaning.start_cleaning)
     assert all("reason:" in schema for schema in shuffled if SINGLE_READING in schema)
     assert_rows(store.read(cleaning.CLEAN).select("reading_id", "reading"), [(0, 0.0), (1, 1.0)])
+
+
+def test_hourly_statistics_shuffle_no_single_hours(spark, shuffled, tmp_path):
+    hourly = streamed(spark, tmp_path, rollups.start_hourly_statistics).read(rollups.HOURLY)
+    assert SINGLE_READING not in str(shuffled)
+    assert_rows(hourly.select("on_time_rows", "mean_reading"), [(1, 0.0), (2, 1.0)])
