@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import HOUR, add_seconds, epoch_seconds
 from meterloom.functions.naming import fold_name
 from meterloom.model import DEVICE
+from meterloom.operators.bundles import bundle, tasks_for, unbundle
 from meterloom.operators.graphs import connected_components
-from meterloom.operators.skew import skew_tolerant
+from meterloom.operators.skew import broadcast_if_few, skew_tolerant
 from meterloom.workspace import materialize, scratch_folder
 
 _LEADING_FOLDERS = r"\A.*[/\\]"
@@ -205,41 +206,64 @@ def _by_shared_readings(
     """
     moment, value = ["point_name", "wall_time"], F.col("reading")
     telling = readings.where(value != 0).drop("in_feed")
-    ranks = names.select("name", "seniority")
-    suspects = keep(
-        telling.join(ranks.where("seniority.unregistered"), "name")
+    spans = names.select(F.col("name").alias("alias"), "seen_from", "seen_until")
+    votes = _votes(telling, names, min_shared, keep)
+    favourites = keep(_best(votes, "alias", F.struct("shared", "earlier")).join(spans, "alias"))
+    suspects = (
+        telling.withColumnRenamed("name", "alias")
+        .join(broadcast_if_few(favourites.select("alias", "earlier")), "alias")
         .distinct()
-        .withColumnRenamed("name", "alias")
     )
-    owners = (
-        telling.join(suspects, [*moment, "reading"], "left_semi")
-        .join(ranks, "name")
-        .groupBy(*moment, value)
-        .agg(F.min("seniority").alias("owner"))
-    )
-    votes = (
-        suspects.join(skew_tolerant(owners), [*moment, "reading"])
-        .where(F.col("owner") < F.col("seniority"))
-        .groupBy("alias", F.col("owner.name").alias("earlier"))
-        .agg(F.count_distinct(value).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    is_compared = (F.col("name") == F.col("earlier")) & F.col("wall_time").between(
+        F.col("seen_from"), F.col("seen_until")
     )
-    favourites = keep(_best(votes, "alias", F.struct("shared", "earlier")))
     theirs = (
-        readings.withColumnRenamed("name", "earlier")
-        .join(favourites, "earlier", "left_semi")
-        .groupBy("earlier", *moment)
+        readings.join(broadcast_if_few(favourites), is_compared, "left_semi")
+        .groupBy(F.col("name").alias("earlier"), *moment)
         .agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
     )
     agrees = value.between(F.col("least"), F.col("greatest"))
     return (
-        suspects.join(favourites, "alias")
-        .join(theirs, ["earlier", *moment])
+        suspects.join(theirs, ["earlier", *moment])
         .groupBy("alias", "earlier")
         .agg(F.avg(agrees.cast("int")).alias("score"))
     )
 
 
+def _votes(readings: DataFrame, names: DataFrame, min_shared: int, keep: Keep) -> DataFrame:
+    """How many distinct values of an unregistered ``alias`` each more senior name owns.
+
+    The readings are shuffled once, with a name's rank in seniority standing in for the name.
+    """
+    in_order = names.orderBy("seniority").select("name", "seniority.unregistered")
+    ranks = broadcast_if_few(keep(in_order.withColumn("rank", F.monotonically_increasing_id())))
+    tasks = tasks_for(names.sparkSession, names.agg(F.sum("readings")).first()[0] or 0)
+    values, day = ["wall_time", "reading"], F.col("wall_time").cast("date").alias("day")
+    days = (
+        bundle(readings.select("name.*", "point_name", day, *values), values)
+        .select(_name(), "point_name", "day", *values)
+        .join(ranks, "name")
+        .drop("name")
+        .repartition(tasks, "point_name", "day")
+    )
+
+    def named(rank: str, name: str) -> DataFrame:
+        return ranks.select(F.col("rank").alias(rank), F.col("name").alias(name))
+
+    alike = Window.partitionBy("reading", "wall_time", "point_name", "day")
+    return (
+        unbundle(days, values)
+        .withColumn("owner", F.min("rank").over(alike))
+        .where(F.col("unregistered") & (F.col("owner") < F.col("rank")))
+        .groupBy("rank", "owner")
+        .agg(F.count_distinct("reading").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+        .join(named("rank", "alias"), "rank")
+        .join(named("owner", "earlier"), "owner")
+        .select("alias", "earlier", "shared")
+    )
+
+
 def _by_succession(series: DataFrame, names: DataFrame, max_pause: int) -> DataFrame:
     """Names that enter the feed just as another in the building leaves it, at the same values.
 

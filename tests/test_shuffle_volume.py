@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterloom.learning.changes import find_lasting_changes
+from meterloom.learning.identities import match_identities
 from meterloom.model import Delivery
 from meterloom.operators import bundles
 from meterloom.operators.samples import feed_samples
@@ -114,3 +115,13 @@ def test_hourly_statistics_shuffle_no_single_hours(spark, shuffled, tmp_path):
     hourly = streamed(spark, tmp_path, rollups.start_hourly_statistics).read(rollups.HOURLY)
     assert SINGLE_READING not in str(shuffled)
     assert_rows(hourly.select("on_time_rows", "mean_reading"), [(1, 0.0), (2, 1.0)])
+
+
+def test_readings_are_not_shuffled_with_the_seniority_of_their_names(spark, shuffled):
+    feed, files = (
+        table(spark, SAMPLES.replace("utc", "wall"), quarter_hourly(device, "kW", range(1, 13)))
+        for device in ("m", "other")
+    )
+    matches = match_identities(feed, files, table(spark, SCHEMAS["devices"], [(1, "B", "m")]))
+    assert not any("wall_time:" in schema and "seniority:" in schema for schema in shuffled)
+    assert_rows(matches.select("device", "earlier_device", "score"), [("other", "m", 1.0)])
