@@ -67,7 +67,7 @@ def match_identities(
 def apply_identities(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Rename devices by ``match_identities``, so that each meter's history stays together."""
     earlier = {name: F.coalesce(f"earlier_{name}", name) for name in DEVICE}
-    renames = matches.select(*DEVICE, "earlier_building", "earlier_device")
+    renames = broadcast_if_few(matches.select(*DEVICE, "earlier_building", "earlier_device"))
     return rows.join(renames, DEVICE, "left").withColumns(earlier).select(*rows.columns)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterloom.learning.identities import apply_identities, match_identities
 from meterloom.model import DEVICE, SERIES, Delivery
 from meterloom.operators.samples import usable_feed_rows, usable_text_rows
+from meterloom.operators.skew import broadcast_if_few
 from meterloom.operators.timestamps import with_corrected_time
 from meterloom.operators.validation import validate
 from meterloom.options import DEFAULTS, Options
@@ -16,6 +17,7 @@ from meterloom.plans.export import TableColumns, export_table
 from meterloom.plans.gating import FILE_STATUS
 from meterloom.plans.run import ExportRun
 from meterloom.sinks.store import Table
+from meterloom.workspace import materialize, scratch_folder
 
 LINKS = Table(
     "links",
@@ -47,22 +49,27 @@ def export_by_identity(
         return run.records.read(table, _label(run, table))
 
     status = recorded(FILE_STATUS, lambda: validate(delivery, options))
-    live, delivered = usable_feed_rows(feed), usable_text_rows(delivery.rows, options)
-    links = recorded(LINKS, lambda: match_identities(live, delivered, register))
-
     columns = [*SERIES, "wall_time", "reading"]
-    sound = delivered.join(status.where("ok"), "file_id", "left_semi")
-    timed = with_corrected_time(live.select(*columns).union(sound.select(*columns)), options.clock)
-    pooled = timed.where(F.col("clock_status") != "nonexistent").select(*columns)
-    recorded(POOLED, lambda: pooled.groupBy(*DEVICE).agg(F.count("*").alias("source_rows")))
-    return export_table(
-        apply_identities(pooled, links),
-        TableColumns(),
-        destination,
-        source_name="feed and delivered files",
-        options=options,
-        run_name=run.name,
-    )
+    live = usable_feed_rows(feed).select(*columns)
+    with scratch_folder(run.spark) as scratch:
+        # Linking, planning and rendering all read these rows, whose texts are costly to parse.
+        parsed = usable_text_rows(delivery.rows, options).select("file_id", *columns)
+        delivered = materialize(parsed, scratch)
+        links = recorded(LINKS, lambda: match_identities(live, delivered, register))
+
+        sound_files = broadcast_if_few(status.where("ok").select("file_id"))
+        sound = delivered.join(sound_files, "file_id", "left_semi")
+        timed = with_corrected_time(live.union(sound.select(*columns)), options.clock)
+        pooled = timed.where(F.col("clock_status") != "nonexistent").select(*columns)
+        recorded(POOLED, lambda: pooled.groupBy(*DEVICE).agg(F.count("*").alias("source_rows")))
+        return export_table(
+            apply_identities(pooled, links),
+            TableColumns(),
+            destination,
+            source_name="feed and delivered files",
+            options=options,
+            run_name=run.name,
+        )
 
 
 def placed_devices(run: ExportRun) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from meterloom.learning.changes import find_lasting_changes
-from meterloom.learning.identities import match_identities
+from meterloom.learning.identities import apply_identities, match_identities
 from meterloom.model import Delivery
 from meterloom.operators import bundles
 from meterloom.operators.samples import feed_samples
@@ -125,3 +125,11 @@ def test_readings_are_not_shuffled_with_the_seniority_of_their_names(spark, shuf
     matches = match_identities(feed, files, table(spark, SCHEMAS["devices"], [(1, "B", "m")]))
     assert not any("wall_time:" in schema and "seniority:" in schema for schema in shuffled)
     assert_rows(matches.select("device", "earlier_device", "score"), [("other", "m", 1.0)])
+
+
+def test_renaming_leaves_the_readings_where_they_are(spark, small_tasks):
+    schema = "building string, device string, earlier_building string, earlier_device string"
+    readings = table(spark, SAMPLES, quarter_hourly("new", "kW", [1]))
+    renamed = apply_identities(readings, table(spark, schema, [("B", "new", "B", "old")]))
+    assert not shuffled_by(renamed)
+    assert_rows(renamed.select("device"), [("old",)])
