@@ -1,17 +1,18 @@
 """What clock changes do to a delivery, and whether its clocks agree with the live feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.clock import DAY, MINUTE, add_seconds, epoch_seconds, utc_offset
 from meterloom.model import FILE_DEVICE, FILE_SERIES, SERIES
 from meterloom.operators.cleaning import complete_rows
-from meterloom.operators.columns import with_computed
 from meterloom.operators.ordering import with_previous
 from meterloom.operators.samples import usable_text_rows
 from meterloom.operators.skew import skew_tolerant
 from meterloom.operators.timestamps import with_corrected_time, with_wall_time
+from meterloom.operators.weeks import TASK, deal_by_week
 from meterloom.options import DEFAULTS, Options
+from meterloom.sinks.upsert import WEEK, week_of
 from meterloom.workspace import materialize
 
 _ROWS_PER_BUCKET = 1 << 20
@@ -76,9 +77,10 @@ def estimate_clock_shifts(
 ) -> DataFrame:
     """Find the shift at which each file's device agrees best with the feed.
 
-    Samples can pair only if they lie a whole number of steps apart. They are joined on a frame of
-    such times that is as wide as the search, so a file sample is copied twice, not once per shift,
-    and meets no more feed samples than a frame has steps.
+    Samples can pair only if they lie a whole number of steps apart. They meet in a frame of such
+    times that is as wide as the search, so a file sample is copied twice, not once per shift, and
+    meets no more feed samples than a frame has steps. The copies are made after the one shuffle,
+    unless their frames lie in different weeks.
     """
     step, frame_steps = step_minutes * MINUTE, 2 * steps_each_way
 
@@ -86,16 +88,28 @@ def estimate_clock_shifts(
         return add_seconds(time, -step * F.pmod(F.floor(epoch_seconds(time) / step), frame_steps))
 
     time, reach = F.col("utc_time"), steps_each_way * step
-    feed = with_computed(feed_samples, "frame", frame_of(time)).select(
-        *SERIES, "frame", time.alias("feed_time"), F.col("reading").alias("expected")
+    frames = [frame_of(add_seconds(time, -reach)), frame_of(add_seconds(time, reach))]
+    values, in_feed = ["utc_time", "reading"], F.col("in_feed")
+    feed = materialize(feed_samples.select(*SERIES, *values)).withColumns(
+        {WEEK: week_of(frame_of(time)), "in_feed": F.lit(True)}
     )
-    frames = F.array(frame_of(add_seconds(time, -reach)), frame_of(add_seconds(time, reach)))
+    files = materialize(file_samples.select(*FILE_SERIES, *values)).withColumns(
+        {WEEK: F.explode(F.array_distinct(F.array(*map(week_of, frames)))), "in_feed": F.lit(False)}
+    )
+    own_frames = F.when(in_feed, F.array(frame_of(time))).otherwise(F.array(*frames))
+    partner = F.when(in_feed, F.struct(time.alias("feed_time"), F.col("reading").alias("expected")))
+    # A sort is fastest when its first column tells most rows apart.
+    same_frame = Window.partitionBy(F.xxhash64(*SERIES, "frame"), "frame", TASK, *SERIES)
     shift = (F.col("feed_time") - time).cast("interval minute").cast("int")
     difference = F.abs(F.col("reading") - F.col("expected"))
     agrees = difference <= tolerance + tolerance * F.abs("expected")
     tallies = (
-        file_samples.withColumn("frame", F.explode(frames))
-        .join(feed, [*SERIES, "frame"])
+        deal_by_week([files, feed], SERIES, values)
+        .withColumn("frame", F.explode(own_frames))
+        .where(week_of(F.col("frame")) == F.col(WEEK))
+        .withColumn("partners", F.collect_list(partner).over(same_frame))
+        .where(~in_feed)
+        .select(*FILE_DEVICE, *values, F.inline("partners"))
         .where(F.abs(shift) <= steps_each_way * step_minutes)
         .groupBy(*FILE_DEVICE, shift.alias("shift_minutes"))
         .agg(F.count("*").alias("pairs"), F.count_if(agrees).alias("agreeing"))

@@ -9,9 +9,14 @@ from meterloom.sinks.store import Store, Table, newest_versions
 WEEK = "utc_week"
 
 
+def week_of(time: Column) -> Column:
+    """The Monday on or before ``time``."""
+    return F.trunc(time.cast("date"), "week")
+
+
 def with_week(rows: DataFrame, time: Column) -> DataFrame:
     """Add ``WEEK``: the Monday on or before ``time``."""
-    return rows.withColumn(WEEK, F.trunc(time.cast("date"), "week"))
+    return rows.withColumn(WEEK, week_of(time))
 
 
 def with_stored(changes: DataFrame, store: Store, table: Table) -> DataFrame:

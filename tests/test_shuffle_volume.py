@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from meterloom.audits.clocks import estimate_clock_shifts
 from meterloom.learning.changes import find_lasting_changes
 from meterloom.learning.identities import apply_identities, match_identities
 from meterloom.model import Delivery
@@ -133,3 +134,13 @@ def test_renaming_leaves_the_readings_where_they_are(spark, small_tasks):
     renamed = apply_identities(readings, table(spark, schema, [("B", "new", "B", "old")]))
     assert not shuffled_by(renamed)
     assert_rows(renamed.select("device"), [("old",)])
+
+
+def test_clock_shifts_pair_across_weeks_without_single_readings(spark, shuffled):
+    start = datetime(2024, 6, 2, 19)
+    feed = table(spark, SAMPLES, quarter_hourly("m", "kW", range(40), start))
+    early = quarter_hourly("m", "kW", range(40), start - timedelta(hours=1))
+    files = table(spark, SAMPLES, early).withColumn("file_id", F.lit(1))
+    found = estimate_clock_shifts(files, feed)
+    assert SINGLE_READING not in str(shuffled + shuffled_by(found))
+    assert_rows(found, [(1, "B", "m", 60, 40, 40)])
