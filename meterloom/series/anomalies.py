@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.clock import DAY, HOUR, add_seconds
 from meterloom.model import SERIES
+from meterloom.operators.weeks import TASK, deal_by_week
+from meterloom.sinks.upsert import WEEK, week_of
+from meterloom.workspace import materialize
 
 
 def _with_run_number(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -68,16 +71,24 @@ def with_daily_history(samples: DataFrame) -> DataFrame:
     Spark recomputes a sliding frame for every row, which is quadratic for a dense series. Those 24
     hours are the rest of yesterday plus today so far, so each sample is also placed in the next
     day, and two running frames give both halves. They merge without any subtraction of sums.
+    Only the last day of a week is copied before the shuffle, and all others after it.
     """
     is_today, reading = F.col("is_today"), F.col("reading")
     moment = F.when(is_today, F.col("utc_time")).otherwise(add_seconds(F.col("utc_time"), DAY))
-    day = Window.partitionBy(*SERIES, "day").rowsBetween(Window.unboundedPreceding, -1)
+    weeks = F.array(week_of(F.col("utc_time")), week_of(add_seconds(F.col("utc_time"), DAY)))
+    weekly = materialize(samples).withColumn(WEEK, F.explode(F.array_distinct(weeks)))
+    # A sort is fastest when its first column tells most rows apart.
+    same_day = Window.partitionBy("day_hash", TASK, *SERIES, "day")
+    day = same_day.rowsBetween(Window.unboundedPreceding, -1)
     # At equal moments yesterday's copy goes first: it is exactly 24 hours old, and counts.
     backwards = day.orderBy(F.desc("moment"), "is_today")
     halves = (
-        samples.withColumn("is_today", F.explode(F.lit([True, False])))
+        deal_by_week([weekly], SERIES, samples.drop(*SERIES).columns)
+        .withColumn("is_today", F.explode(F.lit([True, False])))
         .withColumn("moment", moment)
         .withColumn("day", F.col("moment").cast("date"))
+        .where(week_of(F.col("day")).eqNullSafe(F.col(WEEK)))
+        .withColumn("day_hash", F.xxhash64(*SERIES, "day"))
         .withColumn("early", _moments(F.when(~is_today, reading), backwards))
         .where(is_today)
         .withColumn("late", _moments(reading, day.orderBy("moment")))

@@ -1,6 +1,7 @@
 """The jobs over all readings shuffle them in bundles, and their results survive every task edge."""
 
 from datetime import datetime, timedelta
+from statistics import mean
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,6 +14,7 @@ from meterloom.model import Delivery
 from meterloom.operators import bundles
 from meterloom.operators.samples import feed_samples
 from meterloom.plans import history
+from meterloom.series.anomalies import with_daily_history
 from meterloom.sinks.store import Store
 from meterloom.sources.tables import SCHEMAS
 from meterloom.streaming import cleaning, rollups
@@ -144,3 +146,11 @@ def test_clock_shifts_pair_across_weeks_without_single_readings(spark, shuffled)
     found = estimate_clock_shifts(files, feed)
     assert SINGLE_READING not in str(shuffled + shuffled_by(found))
     assert_rows(found, [(1, "B", "m", 60, 40, 40)])
+
+
+def test_the_daily_history_spans_weeks_without_single_readings(spark, shuffled):
+    samples = table(spark, SAMPLES, quarter_hourly("m", "kW", range(300), datetime(2024, 6, 1, 9)))
+    found = with_daily_history(samples).select("reading", "history_samples", "history_mean")
+    assert SINGLE_READING not in str(shuffled + shuffled_by(found))
+    later = [(float(n), min(n, 96), float(mean(range(n)[-96:]))) for n in range(1, 300)]
+    assert_rows(found, [(0.0, 0, None), *later])
