@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meterloom.functions.clock import PACIFIC, Clock
 from meterloom.model import DEVICE
 from meterloom.operators.samples import keep_timed
+from meterloom.operators.weeks import TASK, deal_by_week
+from meterloom.sinks.upsert import with_week
 
 
 def average_cells(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,11 +59,18 @@ def gather_instants(usable: DataFrame, clock: Clock = PACIFIC) -> DataFrame:
 
     ``spellings`` and ``files`` count the time texts and the files that were merged into the row.
     """
-    instant = [*DEVICE, "wall_time"]
+    instant, time = [TASK, *DEVICE, "wall_time"], F.col("wall_time")
     facets = ["point_name", "time_text", "file_id"]
-    # Grouping sets reduce all three facets in one scan, and no set of files is ever collected.
-    distinct = usable.groupingSets([[*instant, facet] for facet in facets], *instant, *facets).agg(
-        F.avg("reading").alias("reading")
+    rows = usable.select(*DEVICE, time, *facets, "reading", time.cast("date").alias("day"))
+    values = ["wall_time", "time_text", "reading"]
+    # Each facet is reduced on its own, so no set of files is ever collected. Grouping sets would
+    # do that before the shuffle, in a hash table as large as three times a task's whole input.
+    alone = [F.when(F.col("facet") == n, F.col(name)).alias(name) for n, name in enumerate(facets)]
+    distinct = (
+        deal_by_week([with_week(rows, time)], [*DEVICE, "day"], values)
+        .withColumn("facet", F.explode(F.lit(list(range(len(facets))))))
+        .groupBy(*instant, *alone)
+        .agg(F.avg("reading").alias("reading"))
     )
     cell = F.when(F.isnotnull("point_name"), F.struct("point_name", "reading"))
     gathered = distinct.groupBy(*instant).agg(

@@ -12,7 +12,8 @@ from meterloom.learning.changes import find_lasting_changes
 from meterloom.learning.identities import apply_identities, match_identities
 from meterloom.model import Delivery
 from meterloom.operators import bundles
-from meterloom.operators.samples import feed_samples
+from meterloom.operators.reshape import gather_instants
+from meterloom.operators.samples import feed_samples, usable_text_rows
 from meterloom.plans import history
 from meterloom.series.anomalies import with_daily_history
 from meterloom.sinks.store import Store
@@ -154,3 +155,12 @@ def test_the_daily_history_spans_weeks_without_single_readings(spark, shuffled):
     assert SINGLE_READING not in str(shuffled + shuffled_by(found))
     later = [(float(n), min(n, 96), float(mean(range(n)[-96:]))) for n in range(1, 300)]
     assert_rows(found, [(0.0, 0, None), *later])
+
+
+def test_instants_are_gathered_in_tasks_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(bundles, "ROWS_PER_TASK", 20)
+    days = [(MONDAY + timedelta(days=n)).isoformat() for n in range(600)]
+    rows = [(1, n, "B", "m", day, "kW", "1") for n, day in enumerate(days)]
+    wide = gather_instants(usable_text_rows(table(spark, SCHEMAS["staged_rows"], rows)))
+    sizes = [size for _, size in wide.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 40
