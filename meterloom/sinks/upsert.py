@@ -1,10 +1,8 @@
-"""Finding the stored rows that a set of changes touches, without reading the whole table."""
+"""Splitting tables by week, so that a set of changes never has to read a whole table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.sinks.store import Store, Table, newest_versions
-
 # Tables that take upserts are split by week, so a late row costs a look at one week only.
 WEEK = "utc_week"
 
@@ -17,15 +15,3 @@ def week_of(time: Column) -> Column:
 def with_week(rows: DataFrame, time: Column) -> DataFrame:
     """Add ``WEEK``: the Monday on or before ``time``."""
     return rows.withColumn(WEEK, week_of(time))
-
-
-def with_stored(changes: DataFrame, store: Store, table: Table) -> DataFrame:
-    """Add ``stored``: the table's current row of the same key as a struct, or null.
-
-    ``changes`` is read twice, so it should be cached or stored.
-    """
-    nearby = store.versions(table, table.partitions_of(changes))
-    current = newest_versions(nearby.join(changes, table.full_key, "left_semi"), table)
-    values = [name for name in current.columns if name not in table.full_key]
-    stored = current.select(*table.full_key, F.struct(*values).alias("stored"))
-    return changes.join(stored, table.full_key, "left")

@@ -15,7 +15,7 @@ from meterloom.model import DEVICE, MAIN_POINTS, SERIES
 from meterloom.operators.samples import keep_timed, usable_feed_rows
 from meterloom.operators.weeks import TASK, deal_by_week, week_sizes
 from meterloom.sinks.store import Store, Table
-from meterloom.sinks.upsert import WEEK, with_stored, with_week
+from meterloom.sinks.upsert import WEEK, with_week
 from meterloom.sources.tables import SCHEMAS
 from meterloom.streaming.runner import Keep, commit_each_batch
 
@@ -77,20 +77,20 @@ def start_wide_rows(
 ) -> StreamingQuery:
     """Keep one row per device and corrected time, with the mean of each chosen point."""
     table = wide_table(points)
-    totals = {"source_rows": F.count("*")}
+    totals = {"source_rows": F.count("reading")}
     for point, name in points.items():
         reading = F.when(F.col("point_name") == point, F.col("reading"))
         totals |= {f"{name}_sum": F.sum(reading), f"{name}_rows": F.count(reading)}
     means = {name: F.try_divide(f"{name}_sum", f"{name}_rows") for name in points.values()}
 
     def changes_of(batch: DataFrame, keep: Keep) -> dict[Table, DataFrame]:
-        by_time = batch.groupBy(*DEVICE, "wall_time")
-        wide = by_time.agg(*[total.alias(name) for name, total in totals.items()])
-        additions = keep(with_week(keep_timed(wide, clock), F.col("utc_time")))
+        readings = keep_timed(batch, clock).select(*SERIES, "utc_time", "reading")
+        wide = _totals_with_stored(readings, totals, store, table)
         merged = {name: _plus_stored(name) for name in totals}
-        return {table: with_stored(additions, store, table).withColumns(merged).withColumns(means)}
+        return {table: wide.withColumns(merged).withColumns(means)}
 
-    return commit_each_batch(usable_feed_rows(feed, list(points)), store, changes_of, every)
+    rows = usable_feed_rows(feed, list(points))
+    return commit_each_batch(rows, store, changes_of, every, arranged=[table])
 
 
 def start_hourly_statistics(

@@ -164,3 +164,9 @@ def test_instants_are_gathered_in_tasks_sized_by_rows(spark, monkeypatch):
     wide = gather_instants(usable_text_rows(table(spark, SCHEMAS["staged_rows"], rows)))
     sizes = [size for _, size in wide.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 600 and max(sizes) <= 40
+
+
+def test_wide_rows_are_not_shuffled_singly(spark, shuffled, tmp_path):
+    wide = streamed(spark, tmp_path, rollups.start_wide_rows).read(rollups.wide_table())
+    assert "kw_sum:double" not in str(shuffled)
+    assert_rows(wide.select("source_rows", "kw"), [(1, 0.0), (2, 1.0)])
