@@ -6,9 +6,11 @@ and Arrow gathers their ids again. Ids travel as little-endian unsigned 32-bit i
 """
 
 import os
+import re
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Sequence
-from itertools import chain
+from itertools import accumulate, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ _VOCABULARY = pa.schema({"word": pa.string(), "ids": pa.binary()})
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PROBE = "It's  a\tprobe: 1 22,\n\n é  ΟΔΟΣ ́x.\r\nend   'll !\n"
+# Such words stay apart in any order, and no normalization moves a character out of one.
+_PLAIN_WORD = re.compile(" [!-~À-ÿ]+")
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -108,6 +112,9 @@ class JsonTokenizer(WordEncoder):
     The spelling of a special token in a text is ordinary text, so that no document can forge a
     separator, unless ``match_special`` is set. A tokenizer whose ids for a probe text change when
     that is cut into words is given whole texts instead.
+
+    The library spends nearly as long on starting a text as on a word, so plain words are encoded
+    as one text, whose ids are then divided by their offsets.
     """
 
     def __init__(
@@ -118,12 +125,25 @@ class JsonTokenizer(WordEncoder):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._match_special = match_special
+        self._joins_words = False
         _, by_words = self.encode(pa.array([_PROBE]))
         self.cuts_words = by_words.tolist() == self.encode_each([_PROBE])[0]
+        if self.cuts_words and not match_special:
+            plain = _PLAIN_WORD.findall(_PROBE)
+            self._joins_words = self._encode_joined(plain) == self.encode_each(plain)
 
     def encode_each(self, words: list[str]) -> list[list[int]]:
         # Spark gives a task one core, and a pickled tokenizer forgets the second setting.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer.encode_special_tokens = not self._match_special
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        is_plain = [self._joins_words and _PLAIN_WORD.fullmatch(word) for word in words]
+        joined = iter(self._encode_joined(list(compress(words, is_plain))))
+        others = [word for word, plain in zip(words, is_plain) if not plain]
+        alone = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [next(joined) if plain else next(alone).ids for plain in is_plain]
+
+    def _encode_joined(self, words: list[str]) -> list[list[int]]:
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        ids, starts = encoding.ids, [start for start, _ in encoding.offsets]
+        cuts = [bisect_left(starts, place) for place in accumulate(map(len, words), initial=0)]
+        return [ids[start:end] for start, end in pairwise(cuts)]

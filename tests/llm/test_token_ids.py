@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,17 @@ def test_cutting_into_words_never_changes_the_ids(name, ranks, codec):
     compare()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_are_encoded_as_one_text_and_keep_their_ids(name):
+    encoder, expected = JsonTokenizer(read_vocabulary(name)), by_tokenizers(name)
+    draw, letters = random.Random(0), [*map(chr, [*range(33, 127), *range(192, 256)]), "'s"]
+    words = [" " + "".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(5000)]
+    words[7:7] = others = [" ", "bare", "\nline", " e\u0301", " two words", ""]
+    encoder._tokenizer = library = Mock(wraps=encoder._tokenizer)
+    assert encoder.encode_each(words) == list(map(expected, words))
+    library.encode_batch_fast.assert_called_once_with(others, add_special_tokens=False)
+
+
 def test_forgetting_words_changes_no_ids(ranks, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
     encoder, expected = byte_bpe.ByteBpe(ranks), by_tiktoken(ranks)
