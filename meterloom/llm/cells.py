@@ -1,13 +1,23 @@
-"""Shuffling many small numbers as compressed columns in one binary cell.
+"""Shuffling many small numbers in one binary cell.
 
 A Spark row costs some tens of bytes and about a microsecond per shuffle. Where there is a record
 per token of the corpus, a task therefore sends each receiver one cell that holds all its records.
+Cells that are kept are packed. Those that are read once are plain slices of an array, so that
+neither their sender nor their receiver does any work per cell.
 """
 
 import struct
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+
+from meterloom import storage
+from meterloom.llm.batches import raw_bytes
+from meterloom.workspace import new_path
 
 # Each column starts with its type, its number of values and its compressed size.
 _HEADER = "<3sqq"
@@ -21,7 +31,7 @@ def pack(*columns: np.ndarray) -> bytes:
         stream = compressor.compressobj(size=column.nbytes)
         # Ending a block after each plane gives every plane an entropy code of its own.
         body = b"".join(
-            stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            stream.compress(plane.copy()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
             for plane in planes
         )
         body += stream.flush()
@@ -37,5 +47,38 @@ def unpack(cell: bytes) -> list[np.ndarray]:
         place += struct.calcsize(_HEADER) + size
         kind = np.dtype(type_name.decode())
         planes = np.frombuffer(decompressor.decompress(cell[place - size : place]), np.uint8)
-        columns.append(planes.reshape(kind.itemsize, count).T.flatten().view(kind))
+        columns.append(np.stack(planes.reshape(kind.itemsize, count), axis=1).ravel().view(kind))
     return columns
+
+
+def joined(cells: pa.Array | pa.ChunkedArray, kind: np.dtype | type) -> np.ndarray:
+    """The values of plain cells, end to end."""
+    chunks = cells.chunks if isinstance(cells, pa.ChunkedArray) else [cells]
+    return np.concatenate([raw_bytes(chunk)[1] for chunk in chunks]).view(kind)
+
+
+class StoredCells:
+    """A table in the shared folder with at most one ``cell`` for each ``shard``.
+
+    It is partitioned by shard, so a task can read the cells it needs without a shuffle of them all.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = new_path(spark, "cells")
+
+    def append(self, cells: DataFrame) -> DataFrame:
+        """Store the rows of some new shards, and return all rows stored so far."""
+        cells.write.parquet(self._folder, mode="append", partitionBy="shard", compression="none")
+        reader = cells.sparkSession.read.schema(cells.schema)
+        return reader.parquet(storage.literal_path(self._folder))
+
+    def read(self, shard: int) -> bytes | None:
+        """The cell of a shard, if it has one."""
+        system, folder = storage.locate(f"{self._folder}/shard={shard}")
+        for file in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            if file.extension == "parquet":
+                with pq.ParquetFile(file.path, filesystem=system) as table:
+                    return table.read(["cell"], use_threads=False)["cell"][0].as_py()
+        if not storage.exists(self._folder):
+            raise FileNotFoundError(self._folder)
+        return None

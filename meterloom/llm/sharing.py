@@ -1,5 +1,6 @@
 """Sending things of a known size to every executor."""
 
+import gc
 import pickle
 from collections.abc import Sequence
 from typing import Generic, TypeVar
@@ -29,6 +30,15 @@ class Shared(Generic[Value]):
         return box["unpacked"]
 
 
+def settle_worker() -> None:
+    """Exempt what a Python worker has loaded so far from the garbage collection after each task.
+
+    That collection otherwise walks every imported module, which can outlast a short task.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of a few numbers per row for broadcast, if its row count allows it."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

@@ -2,165 +2,192 @@
 
 A subtree starts at a context that is not frequent, though its parent is. All its occurrences go to
 one shard, which can therefore count and test every context in it exactly. No subtree is large, as
-its first context would otherwise be frequent.
+its first context would otherwise be frequent. Those first contexts form a shard's level 0, their
+children level 1, and so on.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from meterloom.llm.batches import offsets_of, run_offsets
-from meterloom.llm.cells import pack, unpack
-from meterloom.llm.words import combine
+from meterloom.llm.batches import binary_array
+from meterloom.llm.cells import joined, pack, unpack
+from meterloom.llm.counting import (
+    NextWords,
+    SortedHashes,
+    distinct_keys,
+    gather,
+    narrow,
+    representatives,
+    sort_keys,
+)
+from meterloom.llm.words import scramble
 
 if TYPE_CHECKING:
     from meterloom.llm.suffix_tree import Tree
 
-RARE = np.uint64(1 << 63)
+BOUNDARY = np.uint64(1)
+ROOT = 0
 
 
-class Paths(NamedTuple):
-    """Tokens, each with the longest frequent context before it and the words that lead on from it.
+def extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of contexts with one older word. The root's is 0, so a lone word keeps its own."""
+    return scramble(contexts) + words
 
-    ``names[0]`` names the tokens, and ``names[d]`` the words ``d`` places before them. A name is 0
-    where the word is part of the state, or lies beyond the end of the context.
-    """
 
-    states: np.ndarray
-    names: list[np.ndarray]
+class Paths:
+    """Tokens, each with the longest frequent context before it and the words that lead on from it.
 
-    def take(self, rows: np.ndarray) -> "Paths":
-        return Paths(self.states[rows], [names[rows] for names in self.names])
+    A token is a row of names: its own, its state, and those of the words two and more places before
+    it. The state implies the word in between, unless it is the root. Frequent words have small
+    numbers, so only those named ``ROOT`` are spelt out as hashes, in ``extra``.
+    """
 
-    def to_cell(self, *values: np.ndarray) -> bytes:
-        # Frequent words have small numbers, so only the others are spelt out as hashes.
-        codes = [narrow((names.astype(np.uint32) + 1) * (names < RARE)) for names in self.names]
-        rare = [names.compress(code == 0).view(np.uint8) for names, code in zip(self.names, codes)]
-        return pack(narrow(self.states), *codes, *rare, *values)
+    def __init__(self, tree: "Tree", cells: pa.RecordBatch | pa.Table):
+        self._tree, self._names = tree, joined(cells["cell"], tree.name_type)
+        self._rare = np.append(np.uint64(0), joined(cells["extra"], np.uint64))
+        self._rare_places = np.cumsum(self._names == ROOT, dtype=np.uint32)
+        self.names = self._names[:: tree.path_width]
+        self.states = self._names[1 :: tree.path_width]
 
     @staticmethod
-    def from_cells(cells: Iterable[pa.Scalar], max_depth: int) -> tuple:
-        """The paths of some cells end to end, followed by any values stored with them."""
-        states, *columns = map(np.concatenate, zip(*(unpack(cell.as_py()) for cell in cells)))
-        width, names = max_depth + 1, []
-        for codes, rare in zip(columns[:width], columns[width:]):
-            names.append((codes - 1).astype(np.uint64))
-            names[-1].put(np.flatnonzero(codes == 0), rare.view(np.uint64))
-        return Paths(states.astype(np.int64), names), *columns[2 * width :]
-
-    def by_shard(self, homes: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """A cell for each shard in ``homes``, with its paths in order; 0 stands for no shard."""
-        order = rows_by_shard(homes)
-        for start, end in pairwise(run_offsets(homes[order])):
-            yield int(homes[order[start]]), self.take(order[start:end]).to_cell()
-
-
-def narrow(values: np.ndarray) -> np.ndarray:
-    """Natural numbers in the smallest type that holds them."""
-    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
-
-
-def distinct_words(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct names in order, and the place of each given one among them."""
-    coded = pa.array(names).dictionary_encode()
-    words, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    return words, places[coded.indices.to_numpy()]
-
-
-def rows_by_shard(homes: np.ndarray) -> np.ndarray:
-    """The rows that have a shard, in the order in which ``Paths.by_shard`` sends them."""
-    return np.argsort(homes, kind="stable")[np.count_nonzero(homes == 0) :]
-
-
-def recurring(tree: "Tree", paths: Paths) -> Paths:
-    """Cut each of a shard's training paths to its longest context that occurs at least twice."""
-    hashes, going_on = tree.hashes[paths.states], np.ones(len(paths.states), bool)
-    cut, any_left = [paths.names[0]], ~going_on
-    for names in paths.names[1:]:
-        rows = np.flatnonzero(going_on & (names != 0))
-        hashes[rows] = combine(hashes[rows], names[rows])
-        contexts = pa.array(hashes[rows]).dictionary_encode().indices.to_numpy()
-        going_on[rows] = np.bincount(contexts)[contexts] >= 2
-        any_left[rows] |= going_on[rows]
-        cut.append(names * going_on)
-    return Paths(paths.states, cut).take(np.flatnonzero(any_left))
-
-
-def prune(tree: "Tree", paths: Paths, chances: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The cell of a shard's retained contexts, and the frequent states that they hang from.
-
-    ``chances`` has each token's probability in its state, with itself left out of the counts.
+    def to_cells(
+        tree: "Tree",
+        tokens: np.ndarray,
+        names: np.ndarray,
+        states: np.ndarray,
+        rows: np.ndarray,
+        offsets: np.ndarray,
+    ) -> dict[str, pa.Array]:
+        """The paths of some ``rows`` of a block, cut into cells at ``offsets``."""
+        width = tree.path_width
+        table = np.empty((len(tokens), width), tree.name_type)
+        for back in range(width):
+            table[:, back] = states if back == 1 else np.roll(names, back)
+        table = table.take(rows, axis=0).ravel()
+        rare = np.flatnonzero(table == ROOT)
+        # Within a row, each step to the right is one word back in the text.
+        places = gather(rows + np.arange(0, len(table), width), rare // width) - rare
+        extra = binary_array(rare.searchsorted(offsets * width), gather(tokens, places))
+        return {"cell": binary_array(offsets * width, table), "extra": extra}
+
+    def words(self, rows: np.ndarray, back: np.ndarray | int = 0) -> np.ndarray:
+        """The hashes of some tokens, or of the words so many places before them."""
+        places = rows * self._tree.path_width + back
+        names, spelt_at = gather(self._names, places), gather(self._rare_places, places)
+        frequent = gather(self._tree.hashes, names)
+        return np.where(names == ROOT, gather(self._rare, spelt_at), frequent)
+
+
+class Level(NamedTuple):
+    """The sorted ``hashes`` of contexts, and for each of their ``rows`` its place among them."""
+
+    hashes: np.ndarray
+    rows: np.ndarray
+    contexts: np.ndarray
+
+
+def recurring(tree: "Tree", paths: Paths) -> list[Level]:
+    """The contexts that occur at least twice in a shard's training paths."""
+    rows, levels = np.arange(len(paths.states)), []
+    seeds, depths = gather(tree.seeds, paths.states), gather(narrow(tree.depth + 1), paths.states)
+    for _ in range(tree.settings.max_depth):
+        oldest = paths.words(rows, depths)
+        hashes, repeated = seeds + oldest, np.zeros(len(rows), bool)
+        chosen = representatives(hashes)
+        repeated[chosen.compress(chosen != np.arange(len(rows)))] = True
+        examples, twice = np.flatnonzero(repeated), np.flatnonzero(gather(repeated, chosen))
+        (found, order), places = sort_keys(hashes[examples]), np.empty(len(rows), np.uint32)
+        places[gather(examples, order)] = np.arange(len(found), dtype=np.uint32)
+        levels.append(Level(found, rows[twice], gather(places, chosen[twice])))
+        on = twice.compress(((oldest != BOUNDARY) & (depths < tree.settings.max_depth))[twice])
+        rows, seeds, depths = rows[on], scramble(hashes[on]), depths[on].astype(np.int64) + 1
+    return levels
+
+
+def count_levels(levels: list[Level], top_events: np.ndarray) -> list[np.ndarray]:
+    """Four columns a level: hashes, their numbers of events, and each event's parent and count.
+
+    An event is a context with a word after it, and its parent is the same word after the context's
+    parent. ``top_events`` numbers those parents for the rows of level 0.
+    """
+    events, columns = np.empty(levels[0].rows.max(initial=0) + 1, np.int64), []
+    events[levels[0].rows] = top_events
+    for hashes, rows, contexts in levels:
+        parents = events[rows]
+        bits = int(parents.max(initial=0)).bit_length()
+        keys, places = distinct_keys(contexts.astype(np.int64) << bits | parents)
+        events[rows] = places
+        counted = np.bincount(keys >> bits), keys & (1 << bits) - 1, np.bincount(places)
+        columns += [hashes, *map(narrow, counted)]
+    return columns
+
+
+def prune(
+    tree: "Tree", columns: list[np.ndarray], words: np.ndarray, chances: np.ndarray
+) -> tuple[bytes, np.ndarray]:
+    """The cell of a shard's retained contexts, and the top events that they hang from.
+
+    ``words`` and ``chances`` have each top event's word, and its probability with one occurrence
+    left out of the counts.
     """
-    settings, hashes, chances = tree.settings, tree.hashes[paths.states], chances.copy()
-    words, word_places = distinct_words(paths.names[0])
-    levels, deepest = [], np.zeros(len(hashes), np.int64)
-    for depth, names in enumerate(paths.names[1:], 1):
-        rows = np.flatnonzero(names)
-        hashes[rows] = combine(hashes[rows], names[rows])
-        found, contexts, total = np.unique(hashes[rows], return_inverse=True, return_counts=True)
-        keys = contexts << 32 | word_places[rows]
-        keys, events, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        distinct, others, shorter = np.bincount(keys >> 32), counts[events] - 1, chances[rows]
+    settings, origins, levels = tree.settings, np.arange(len(words)), []
+    for first in range(0, len(columns), 4):
+        hashes, *counted = columns[first : first + 4]
+        distinct, parents, counts = (column.astype(np.int64) for column in counted)
+        contexts = np.repeat(np.arange(len(hashes)), distinct)
+        total, others, shorter = np.bincount(contexts, counts), counts - 1, chances[parents]
         passed_on = settings.strength + settings.discount * (distinct[contexts] - (others == 0))
         mass = np.maximum(others - settings.discount, 0) + passed_on * shorter
-        chances[rows] = longer = mass / (total[contexts] - 1 + settings.strength)
-        gain = np.bincount(contexts, np.log(longer / shorter))
-        deepest[rows[(gain >= settings.min_divergence * total)[contexts]]] = depth
-        levels.append((rows, contexts, found, distinct, keys, counts))
-
-    columns = []
-    for depth, (rows, contexts, found, distinct, keys, counts) in enumerate(levels, 1):
-        kept = np.zeros(len(found), bool)
-        kept[contexts[deepest[rows] >= depth]] = True
-        events = kept[keys >> 32]
-        columns += [found[kept], narrow(distinct[kept]), keys[events], narrow(counts[events])]
-    used = np.zeros(len(words), bool)
-    used[np.concatenate(columns[2::4]) & 0xFFFFFFFF] = True
-    columns[2::4] = [narrow(np.cumsum(used)[keys & 0xFFFFFFFF] - 1) for keys in columns[2::4]]
-    return pack(words[used], *columns), np.unique(paths.states[deepest > 0])
+        chances, origins = mass / (total[contexts] - 1 + settings.strength), origins[parents]
+        gain = np.bincount(contexts, counts * np.log(chances / shorter))
+        kept = gain >= settings.min_divergence * total
+        levels.append((kept, hashes, distinct, contexts, parents, origins, counts))
+
+    retained, needed = [], np.empty(0, np.int64)
+    while levels:
+        kept, hashes, distinct, contexts, parents, origins, counts = levels.pop()
+        kept[contexts[needed]] = True
+        kept, events = np.flatnonzero(kept), np.flatnonzero(kept[contexts])
+        needed = parents[events]
+        of_contexts = [len(kept)], hashes[kept], distinct[kept]
+        retained.append((*of_contexts, origins[events], counts[events]))
+    sizes, hashes, distinct, origins, counts = map(np.concatenate, zip(*reversed(retained)))
+    contexts = np.repeat(np.arange(len(hashes)), distinct)
+    next_words = NextWords.columns(len(hashes), contexts, gather(words, origins), counts)
+    return pack(hashes, sizes, *next_words), needed
 
 
 class Subtrees:
-    """The retained contexts of one shard by depth, with the counts of the words after them."""
-
-    def __init__(self, tree: "Tree", cells: Iterable[pa.Scalar]):
-        columns = [column for cell in cells for column in unpack(cell.as_py())]
-        self.tree, self.levels = tree, []
-        self.words = columns[0] if columns else np.empty(0, np.uint64)
-        for first in range(1, len(columns), 4):
-            hashes, distinct, word_places, counts = columns[first : first + 4]
-            keys = np.repeat(np.arange(len(hashes)) << 32, distinct) | word_places
-            total = np.diff(offsets_of(counts)[offsets_of(distinct)])
-            self.levels.append((hashes, total, distinct, keys, np.append(counts, 0)))
+    """The retained contexts of one shard by level, with the counts of the words after them."""
+
+    def __init__(self, tree: "Tree", cell: bytes | None):
+        self.tree, self.levels = tree, 0
+        if cell is not None:
+            hashes, sizes, *next_words = unpack(cell)
+            self.levels, self.contexts = len(sizes), SortedHashes(hashes, sizes, room=2)
+            self.next_words = NextWords(*next_words)
+            self.total = self.next_words.totals()
 
     def predict(self, asked: Paths) -> tuple[np.ndarray, np.ndarray]:
         """The probability that the subtrees give each token, and the weight left for its state."""
-        settings, hashes = self.tree.settings, self.tree.hashes[asked.states]
-        probability, weight = np.zeros(len(hashes)), np.ones(len(hashes))
-        going_on = np.ones(len(hashes), bool)
-        for names, (known, total, distinct, keys, counts) in zip(asked.names[1:], self.levels):
-            rows = np.flatnonzero(going_on & (names != 0))
-            hashes[rows] = combine(hashes[rows], names[rows])
-            contexts = _find(known, hashes[rows])
-            going_on[rows] = found = contexts >= 0
+        tree, settings, rows = self.tree, self.tree.settings, np.arange(len(asked.states))
+        seeds, depths = gather(tree.seeds, asked.states), gather(tree.depth + 1, asked.states)
+        probability, weight = np.zeros(len(rows)), np.ones(len(rows))
+        for level in range(self.levels):
+            oldest = asked.words(rows, depths)
+            hashes = seeds + oldest
+            contexts = self.contexts.find(level, hashes)
+            found = np.flatnonzero(contexts >= 0)
             rows, contexts = rows[found], contexts[found]
-            count = counts[_find(keys, contexts << 32 | _find(self.words, asked.names[0][rows]))]
-            share = 1 / (total[contexts] + settings.strength)
-            passed_on = share * (settings.strength + settings.discount * distinct[contexts])
+            count = self.next_words.count(contexts, asked.words(rows))
+            distinct = gather(self.next_words.distinct, contexts).astype(float)
+            share = 1 / (gather(self.total, contexts).astype(float) + settings.strength)
+            passed_on = share * (settings.strength + settings.discount * distinct)
             own = share * np.maximum(count - settings.discount, 0)
             probability[rows] = own + passed_on * probability[rows]
             weight[rows] *= passed_on
+            on = np.flatnonzero(((oldest != BOUNDARY) & (depths < settings.max_depth))[found])
+            rows, seeds, depths = rows[on], scramble(hashes[found[on]]), depths[found[on]] + 1
         return probability, weight
-
-
-def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The places of values in a sorted array; -1 stands for those that are absent."""
-    if not len(known):
-        return np.full(len(wanted), -1)
-    # Searching in order is faster by more than the sorting costs.
-    order, places = np.argsort(wanted), np.empty(len(wanted), np.int64)
-    places[order] = known.searchsorted(wanted[order])
-    return np.where(known.take(places, mode="clip") == wanted, places, -1)

@@ -17,9 +17,9 @@ Texts are lower-cased (A to Z) and split at ASCII white space. Each ends in a bo
 also is the context of its first word.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -30,31 +30,46 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.batches import identified_texts, offsets_of, run_offsets, text_blocks, whole_text
-from meterloom.llm.cells import pack, unpack
-from meterloom.llm.sharing import Shared, shuffle_partitions
+from meterloom.llm.batches import (
+    binary_array,
+    even_slices,
+    identified_texts,
+    offsets_of,
+    raw_bytes,
+    run_offsets,
+    text_blocks,
+    whole_text,
+)
+from meterloom.llm.cells import StoredCells, joined, pack, unpack
+from meterloom.llm.counting import NextWords, SortedHashes, gather, group, narrow, representatives
+from meterloom.llm.sharing import Shared, settle_worker, shuffle_partitions
 from meterloom.llm.subtrees import (
-    RARE,
+    BOUNDARY,
+    ROOT,
     Paths,
     Subtrees,
-    distinct_words,
-    narrow,
+    count_levels,
+    extend,
     prune,
     recurring,
-    rows_by_shard,
 )
-from meterloom.llm.words import combine, split_words
-from meterloom.workspace import materialize, scratch_folder, short_lived_shuffles
-
-BOUNDARY = np.uint64(1)
-ROOT = 0
+from meterloom.llm.words import scramble, split_words
+from meterloom.workspace import (
+    materialize,
+    scratch_folder,
+    short_lived_shuffles,
+    unmixed_retries,
+)
 
 _EVENTS_PER_MERGE = 1_000_000
 # Texts are scored a slice at a time to save disk. Each slice reads the model, so there are few.
-_BYTES_PER_SLICE, _MOST_SLICES = 64 << 20, 8
-# Subtrees are fitted some shards at a time for the same reason. Each pass reads all texts.
-_PASSES = 2
-_CELLS = "block long, shard int, cell binary"
+_BYTES_PER_SLICE, _MOST_SLICES = 64 << 20, 4
+# Shards are fitted in two passes over the texts for the same reason. The first also counts the
+# words after the frequent contexts, and so takes the smaller share of the subtrees.
+_FIRST_PASS_SHARE = 0.44
+# So much text is split and walked at a time, for its arrays to stay in the processor's cache.
+_BYTES_PER_PIECE = 256 << 10
+_CELLS = "block long, shard int, cell binary, extra binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -80,14 +95,18 @@ class Settings:
 
 @dataclass(frozen=True)
 class Tree:
-    """The frequent contexts as arrays, by depth. A state is a place in them; 0 is the root.
+    """The frequent contexts by depth and hash. A state is a place in these arrays; 0 is the root.
 
     ``branch`` is the ancestor of depth one. ``total`` and ``distinct`` count the training tokens
-    after a context, and ``longest_kept`` is its longest retained suffix.
+    after a context, and ``longest_kept`` is its longest retained suffix. Adding a word to one of
+    the ``seeds`` extends that context. A word's name is the state that it forms alone, which is the
+    root for a rare word.
     """
 
     settings: Settings
     hashes: np.ndarray
+    seeds: np.ndarray
+    by_depth: SortedHashes
     depth: np.ndarray
     parent: np.ndarray
     branch: np.ndarray
@@ -95,26 +114,40 @@ class Tree:
     distinct: np.ndarray
     longest_kept: np.ndarray
 
+    @property
+    def name_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.depth))
+
+    @property
+    def count_type(self) -> np.dtype:
+        return np.min_scalar_type(self.total[ROOT])
+
+    @property
+    def path_width(self) -> int:
+        return max(self.settings.max_depth, 1) + 1
+
     def find(self, hashes: np.ndarray, depth: int) -> np.ndarray:
         """The states of contexts of one depth; the root stands for those that are absent."""
-        first, end = np.searchsorted(self.depth, [depth, depth + 1])
-        places = pc.index_in(hashes, pa.array(self.hashes[first:end]))
-        return places.fill_null(ROOT - int(first)).to_numpy() + first
-
-    def states(self, tokens: np.ndarray) -> np.ndarray:
-        """The longest frequent context before each token, whether or not it is retained."""
-        states, places = np.zeros(len(tokens), np.int64), np.arange(len(tokens))
-        for depth in range(1, self.settings.max_depth + 1):
-            oldest = tokens[places - depth]
-            found = self.find(combine(self.hashes[states[places]], oldest), depth)
-            states[places[found != ROOT]] = found[found != ROOT]
-            places = places[(found != ROOT) & (oldest != BOUNDARY)]
-        return states
-
-    def names(self, hashes: np.ndarray) -> np.ndarray:
-        """A word that is a context goes by the number of that state, and any other by its hash."""
-        own = self.find(combine(np.zeros_like(hashes), hashes), 1).astype(np.uint64)
-        return np.where(own == ROOT, hashes | RARE, own)
+        return self.by_depth.find(depth, hashes, ROOT).astype(self.name_type)
+
+    def walk(self, tokens: np.ndarray) -> tuple["Events", np.ndarray]:
+        """Each token after its longest frequent context, whether or not that is retained.
+
+        With them come the hashes of the next longer contexts, or 0 where a context ends there.
+        """
+        names = self.find(tokens, 1)
+        states, entries = np.roll(names, 1), np.roll(tokens, 1) * (self.settings.max_depth > 0)
+        places = np.flatnonzero(states != ROOT)
+        for depth in range(2, self.settings.max_depth + 1):
+            entries[places] = 0
+            places = places[tokens[places - (depth - 1)] != BOUNDARY]
+            entries[places] = longer = gather(self.seeds, states[places]) + tokens[places - depth]
+            found = self.find(longer, depth)
+            frequent = np.flatnonzero(found != ROOT)
+            places = places[frequent]
+            states[places] = found[frequent]
+        entries[places] = 0
+        return Events(tokens, names, states), entries
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """The root's probability of words with these training counts."""
@@ -122,76 +155,71 @@ class Tree:
 
 
 class Events(NamedTuple):
-    """Distinct pairs of a word and the state before it, in order.
-
-    ``words`` are sorted names. A key holds a place among them in its upper half, and the state in
-    its lower half.
-    """
+    """Words, by hash and by name, each with the state before it."""
 
     words: np.ndarray
-    keys: np.ndarray
+    names: np.ndarray
+    states: np.ndarray
 
-    @property
-    def word_places(self) -> np.ndarray:
-        return self.keys >> 32
+    def take(self, rows: np.ndarray) -> "Events":
+        return Events(*(gather(column, rows) for column in self))
 
-    @property
-    def states(self) -> np.ndarray:
-        return self.keys & 0xFFFFFFFF
+    def hashes(self, tree: Tree) -> np.ndarray:
+        return gather(tree.seeds, self.states) + self.words
 
-    def to_cell(self, *values: np.ndarray) -> bytes:
-        runs = run_offsets(self.word_places)
-        words, states = self.words[self.word_places[runs[:-1]]], self.states.astype(np.int32)
-        frequent, rare = np.split(np.diff(words, prepend=np.uint64(0)), [words.searchsorted(RARE)])
-        return pack(frequent, rare, np.diff(runs).astype(np.int32), states, *values)
+    def to_cells(self, tree: Tree, offsets: np.ndarray) -> dict[str, pa.Array]:
+        """Cells cut at ``offsets``, in which only the rare words are spelt out as hashes."""
+        pairs = np.stack([self.names, self.states], axis=1, dtype=tree.name_type)
+        rare = np.flatnonzero(self.names == ROOT)
+        extra = binary_array(rare.searchsorted(offsets), self.words[rare])
+        return {"cell": binary_array(2 * offsets, pairs.ravel()), "extra": extra}
 
     @staticmethod
-    def from_cell(cell: pa.Scalar) -> tuple:
-        """The events of a cell, followed by any values that were stored with them."""
-        frequent, rare, sizes, states, *values = unpack(cell.as_py())
-        words = np.cumsum(np.append(frequent, rare))
-        return Events(words, np.repeat(np.arange(len(words)) << 32, sizes) | states), *values
+    def from_cells(tree: Tree, cells: pa.RecordBatch | pa.Table) -> "Events":
+        pairs = joined(cells["cell"], tree.name_type)
+        return Events.of_names(tree, pairs[::2], pairs[1::2], joined(cells["extra"], np.uint64))
+
+    @staticmethod
+    def of_names(tree: Tree, names: np.ndarray, states: np.ndarray, rare: np.ndarray) -> "Events":
+        words = gather(tree.hashes, names)
+        words[np.flatnonzero(names == ROOT)] = rare
+        return Events(words, names, states.astype(np.int64))
 
 
 class Shard:
     """How often each of a shard's words follows each context, or any longer form of it."""
 
-    def __init__(self, tree: Tree, cells: Iterable[pa.Scalar]):
-        nothing = Events(np.empty(0, np.uint64), np.empty(0, np.int64)), np.empty(0, np.int64)
-        self.tree = tree
-        self.events, self.counts = next(map(Events.from_cell, cells), nothing)
-        self._keys = np.append(self.events.keys, np.iinfo(np.int64).max)
-        self._words = np.append(self.events.words, np.iinfo(np.uint64).max)
-        self._counts = np.append(self.counts, 0)
+    def __init__(self, tree: Tree, cell: bytes | None):
+        nothing = np.empty(0, np.int64)
+        empty = nothing.view(np.uint64), np.zeros_like(tree.depth), nothing, nothing
+        self.tree, self._next_words = tree, NextWords(*(unpack(cell) if cell else empty))
+
+    def counted_events(self) -> tuple[Events, np.ndarray]:
+        words, counts = self._next_words.words, self._next_words.counts.astype(np.int64)
+        states = np.repeat(np.arange(len(self.tree.depth)), self._next_words.distinct)
+        return Events(words, self.tree.find(words, 1), states), counts
 
     def predict(self, asked: Events, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The training counts of the words, and the smoothed probability of each event.
+        """The training count of each event's word, and the event's smoothed probability.
 
         With ``left_out`` at 1, one occurrence of the event is first taken out of the counts.
         """
         tree, settings = self.tree, self.tree.settings
-        places = np.searchsorted(self._words, asked.words)
-        word_keys = np.where(self._words[places] == asked.words, places, -1) << 32
         # A frequent word is spread over shards, but it occurs as often as the context it forms.
-        word_counts, frequent = self._count(word_keys), asked.words < RARE
-        word_counts[frequent] = tree.total[asked.words[frequent]]
-
-        probability, weight = np.zeros(len(asked.keys)), np.ones(len(asked.keys))
-        rows, states, keys = np.arange(len(weight)), asked.states, word_keys[asked.word_places]
-        while len(rows := rows[states != ROOT]):
-            states = states[states != ROOT]
-            count = self._count(keys[rows] | states) - left_out
+        word_counts, rare = tree.total.take(asked.names), np.flatnonzero(asked.names == ROOT)
+        word_counts[rare] = self._next_words.count(ROOT, asked.words[rare])
+
+        probability, weight = np.zeros(len(asked.words)), np.ones(len(asked.words))
+        rows, states = np.arange(len(weight)), asked.states
+        while len(deep := np.flatnonzero(states != ROOT)):
+            rows, states = rows[deep], states[deep]
+            count = self._next_words.count(states, asked.words[rows]) - left_out
             distinct = tree.distinct[states] - left_out * (count == 0)
             share = weight[rows] / (tree.total[states] - left_out + settings.strength)
             probability[rows] += share * np.maximum(count - settings.discount, 0)
             weight[rows] = share * (settings.strength + settings.discount * distinct)
             states = tree.parent[states]
-        base = tree.base(word_counts - left_out)[asked.word_places]
-        return word_counts, probability + weight * base
-
-    def _count(self, keys: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._keys, keys)
-        return np.where(self._keys[places] == keys, self._counts[places], 0)
+        return word_counts, probability + weight * tree.base(word_counts - left_out)
 
 
 @dataclass(frozen=True)
@@ -203,9 +231,9 @@ class Model:
     """
 
     tree: Tree
-    counts: DataFrame
+    counts: StoredCells
     shards: int
-    subtrees: DataFrame
+    subtrees: StoredCells
     subtree_shards: int
 
     @property
@@ -219,6 +247,24 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets + np.arange(len(offsets)), np.insert(hashes, offsets[1:], BOUNDARY)
 
 
+def _tokenized_pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (tokenize(texts[rows]) for rows in even_slices(raw_bytes(texts)[0], _BYTES_PER_PIECE))
+
+
+def _walked(tree: Tree, texts: pa.Array, shards: int) -> tuple[np.ndarray, Events, np.ndarray]:
+    """The texts' lengths, their tokens, and the shard of each token's subtree.
+
+    ``shards`` itself stands for no subtree.
+    """
+    pieces = []
+    for offsets, words in _tokenized_pieces(texts):
+        tokens, entries = tree.walk(words)
+        homes = np.where(entries != 0, _shard_of(entries, shards), shards)
+        pieces.append((np.diff(offsets), *tokens, homes))
+    n_tokens, *tokens, homes = map(np.concatenate, zip(*pieces))
+    return n_tokens, Events(*tokens), homes
+
+
 def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
     """Learn from the ``text`` of every row; a null or empty one is just the boundary token.
 
@@ -230,12 +276,17 @@ def fit(docs: DataFrame, settings: Settings = Settings()) -> Model:
         shards = max(shuffle_partitions(spark), -(-tokens // settings.tokens_per_shard))
         # A token takes its whole context to a subtree, so fewer of them fit a shard.
         subtree_shards = max(shards, -(-tokens * settings.max_depth // settings.tokens_per_shard))
-        counts = materialize(_count_events(texts, tree, shards))
-        tree = _with_totals(tree, counts)
-        subtrees = _fit_subtrees(texts, tree, counts, shards, subtree_shards)
+        model = Model(tree, StoredCells(spark), shards, StoredCells(spark), subtree_shards)
+        split = shards + int(subtree_shards * _FIRST_PASS_SHARE)
+        for wanted in range(split), range(split, shards + subtree_shards):
+            with scratch_folder(spark) as scratch:
+                cells = materialize(_count(texts, model, wanted), scratch)
+                if wanted.start == 0:
+                    counts = model.counts.append(cells.where("block IS NULL")["shard", "cell"])
+                    model = replace(model, tree=_with_totals(tree, counts))
+                subtrees = model.subtrees.append(_retained(model, cells.where("block IS NOT NULL")))
         stems = subtrees.select(F.explode("stems")).distinct().toArrow()[0].to_numpy()
-        tree = _pruned(tree, counts, stems)
-    return Model(tree, counts, shards, subtrees.drop("stems"), subtree_shards)
+        return replace(model, tree=_pruned(model.tree, counts, stems))
 
 
 def _frequent_tree(texts: DataFrame, settings: Settings) -> tuple[Tree, int]:
@@ -248,21 +299,20 @@ def _frequent_tree(texts: DataFrame, settings: Settings) -> tuple[Tree, int]:
     half_share = settings.min_share / 2
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         for block in text_blocks(batches):
-            _, tokens = tokenize(block["text"])
+            tokens = np.concatenate([words for _, words in _tokenized_pieces(block["text"])])
             places, parents = np.arange(len(tokens)), np.zeros_like(tokens)
             yield _context_rows(0, parents[:1], parents[:1], np.array([len(tokens)]))
             for depth in range(1, settings.max_depth + 1):
                 oldest = tokens[places - depth]
-                contexts = combine(parents, oldest)
-                codes = pa.array(contexts).dictionary_encode().indices.to_numpy()
-                counts = np.bincount(codes)
-                example = np.empty_like(counts)
-                example[codes] = np.arange(len(codes))
+                contexts = extend(parents, oldest)
+                chosen = representatives(contexts)
+                counts = np.bincount(chosen)
                 frequent = counts > half_share * len(tokens)
-                shown = example[frequent]
-                yield _context_rows(depth, contexts[shown], parents[shown], counts[frequent])
-                extended = frequent[codes] & (oldest != BOUNDARY)
+                shown = np.flatnonzero(frequent)
+                yield _context_rows(depth, contexts[shown], parents[shown], counts[shown])
+                extended = np.flatnonzero(frequent[chosen] & (oldest != BOUNDARY))
                 places, parents = places[extended], contexts[extended]
 
     reports = texts.mapInArrow(report, "depth long, context long, parent long, count long")
@@ -271,18 +321,19 @@ def _frequent_tree(texts: DataFrame, settings: Settings) -> tuple[Tree, int]:
         sums = materialize(sums, scratch)
         tokens = sums.where("depth = 0").agg(F.sum("count")).first()[0] or 0
         frequent = sums.where("depth > 0").where(F.col("count") >= max(half_share * tokens, 2))
-        # The commonest words get the smallest names, which compress best.
-        order = [("depth", "ascending"), ("count", "descending"), ("context", "ascending")]
-        found = frequent.toArrow().sort_by(order)
+        found = frequent.toArrow()
 
     depth, hashes, parents = (np.append(0, found[name]).astype(np.int64) for name in range(3))
+    order = np.lexsort((hashes.view(np.uint64), depth))
+    depth, (hashes, parents) = depth[order], np.uint64([hashes[order], parents[order]])
     parent = pc.index_in(parents, pa.array(hashes)).to_numpy().astype(np.int64)
     states = branch = np.arange(len(depth))
     for _ in range(settings.max_depth):
         branch = np.where(depth[branch] > 1, parent[branch], branch)
     unknown = np.zeros_like(depth)
-    tree = Tree(settings, hashes.view(np.uint64), depth, parent, branch, unknown, unknown, states)
-    return tree, tokens
+    by_depth = SortedHashes(hashes, np.bincount(depth, minlength=settings.max_depth + 2), room=8)
+    contexts = hashes, scramble(hashes), by_depth, depth, parent, branch
+    return Tree(settings, *contexts, unknown, unknown, narrow(states)), tokens
 
 
 def _context_rows(
@@ -292,101 +343,121 @@ def _context_rows(
     return pa.record_batch(list(columns), ["depth", "context", "parent", "count"])
 
 
-def _names(tree: Tree, tokens: np.ndarray) -> np.ndarray:
-    coded = pa.array(tokens).dictionary_encode()
-    return tree.names(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-
-
-def _paths(tree: Tree, tokens: np.ndarray, first: int, shards: int) -> tuple[Paths, np.ndarray]:
-    """Each token's path, and the shard of the subtree it leads into, or 0 if it ends before."""
-    states, names = tree.states(tokens), _names(tree, tokens)
-    depths, in_text = tree.depth[states], np.ones(len(tokens), bool)
-    older, entry = [], np.zeros_like(names)
-    for depth in range(1, tree.settings.max_depth + 1):
-        older.append(np.roll(names, depth) * (in_text & (depths < depth)))
-        entry += older[-1] * (depths == depth - 1)
-        in_text &= np.roll(tokens != BOUNDARY, depth)
-    homes = (first + combine(tree.hashes[states], entry) % shards) * (entry != 0)
-    return Paths(states, [names, *older]), narrow(homes)
-
-
-def _route(
-    tree: Tree, names: np.ndarray, states: np.ndarray, shards: int
-) -> tuple[dict[int, Events], np.ndarray]:
-    """The tokens' distinct events by ascending shard, and each token's place in their sequence."""
-    words, word_places = distinct_words(names)
-    keys, places = np.unique(word_places << 32 | states, return_inverse=True)
-    events = Events(words, keys)
-    names = words[events.word_places]
-    salt = np.where(names < RARE, tree.branch[events.states], ROOT).view(np.uint64)
-    shard = (combine(names, salt) % shards).astype(np.int64)
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-    moved_to = np.empty_like(order)
-    moved_to[order] = np.arange(len(order))
-    parts = (order[start:end] for start, end in pairwise(run_offsets(shard[order])))
-    return {shard[part[0]]: Events(words, keys[part]) for part in parts}, moved_to[places]
-
-
-def _count_events(texts: DataFrame, tree: Tree, shards: int) -> DataFrame:
-    shared = Shared(texts.sparkSession, tree)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """A shard by the lower half of each hash, so that the upper half stays even within a shard."""
+    return ((hashes & 0xFFFFFFFF) * shards >> 32).astype(np.min_scalar_type(shards))
+
+
+def _rows_by_shard(homes: np.ndarray, shards: int) -> np.ndarray:
+    rows = np.flatnonzero(homes < shards)
+    return gather(rows, np.argsort(homes[rows], kind="stable"))
+
+
+def _path_cells(tree: Tree, tokens: Events, homes: np.ndarray, first: int, shards: int) -> dict:
+    rows = _rows_by_shard(homes, shards)
+    offsets = run_offsets(homes[rows])
+    numbers = first + homes[rows[offsets[:-1]]].astype(np.int32)
+    return {"shard": numbers, **Paths.to_cells(tree, *tokens, rows, offsets)}
+
+
+class Routed(NamedTuple):
+    """Distinct events by ascending shard, where each shard starts, and each token's event."""
+
+    events: Events
+    shards: np.ndarray
+    offsets: np.ndarray
+    places: np.ndarray
+
+    def to_cells(self, tree: Tree) -> dict:
+        return {"shard": self.shards, **self.events.to_cells(tree, self.offsets)}
+
+
+def _route(tree: Tree, tokens: Events, shards: int) -> Routed:
+    chosen = representatives(tokens.hashes(tree))
+    rows = np.flatnonzero(chosen == np.arange(len(chosen)))
+    salts = tree.seeds[tree.branch].take(tokens.states[rows]) * (tokens.names[rows] != ROOT)
+    homes = _shard_of(tokens.words[rows] + salts, shards)
+    order = np.argsort(homes, kind="stable")
+    rows, homes, places = gather(rows, order), homes[order], np.empty(len(chosen), np.uint32)
+    places[rows], offsets = np.arange(len(rows), dtype=np.uint32), run_offsets(homes)
+    return Routed(tokens.take(rows), np.int32(homes[offsets[:-1]]), offsets, gather(places, chosen))
+
+
+def _count(texts: DataFrame, model: Model, wanted: range) -> DataFrame:
+    """Count what belongs to some shards, which include all or none of those of the top.
+
+    A shard of the top gives its finished cell, without a block. One of subtrees becomes a block
+    that holds its recurring contexts, and asks the top about the words after them.
+    """
+    shared = Shared(texts.sparkSession, model.tree)
+    shards, subtree_shards = model.shards, model.subtree_shards
+    first, end = wanted.start - shards, wanted.stop - shards
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = shared.value
         for block in text_blocks(batches):
-            top, (_, tokens) = shared.value, tokenize(block["text"])
-            routed, places = _route(top, _names(top, tokens), top.states(tokens), shards)
-            ends = np.cumsum([len(events.keys) for events in routed.values()])
-            cells = map(Events.to_cell, routed.values(), np.split(np.bincount(places), ends))
-            yield pa.record_batch({"shard": np.int32(list(routed)), "cell": list(cells)})
-
-    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, waiting = [], 0
-        for cell in (cell for batch in batches for cell in batch["cell"]):
-            parts.append(Events.from_cell(cell))
+            _, tokens, homes = _walked(tree, block["text"], subtree_shards)
+            if wanted.start == 0:
+                routed = _route(tree, tokens, shards)
+                counts = binary_array(routed.offsets, np.bincount(routed.places).astype(np.uint32))
+                yield pa.record_batch({**routed.to_cells(tree), "counts": counts})
+            homes = np.where((homes >= first) & (homes < end), homes, subtree_shards)
+            cells = _path_cells(tree, tokens, homes, shards, subtree_shards)
+            yield pa.record_batch({**cells, "counts": pa.nulls(len(cells["shard"]), pa.binary())})
+
+    def merge(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, parts, waiting = shared.value, [], 0
+        for batch in batches:
+            if parts and waiting > max(_EVENTS_PER_MERGE, len(parts[0][1])):
+                parts, waiting = [_add_up(tree, parts)], 0
+            parts.append((Events.from_cells(tree, batch), joined(batch["counts"], np.uint32)))
             waiting += len(parts[-1][1])
-            if waiting > max(_EVENTS_PER_MERGE, len(parts[0][1])):
-                parts, waiting = [_add_up(parts)], 0
-        events, counts = _with_ancestors(shared.value, *_add_up(parts))
-        yield pa.record_batch({"shard": pa.array(key), "cell": [events.to_cell(counts)]})
-
-    schema = "shard int, cell binary"
-    cells = texts.mapInArrow(count, schema).repartitionById(shards, "shard")
-    return cells.groupBy("shard").applyInArrow(merge, schema)
-
-
-def _sum_by_key(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    all_keys = np.concatenate(keys)
-    order = np.argsort(all_keys)
-    starts = run_offsets(all_keys[order])[:-1]
-    return all_keys[order[starts]], np.add.reduceat(np.concatenate(counts)[order], starts)
-
-
-def _add_up(parts: list[tuple[Events, np.ndarray]]) -> tuple[Events, np.ndarray]:
-    """Merge counted events; the words of the result are sorted."""
-    all_words = np.concatenate([part.words for part, _ in parts])
-    words, places = np.unique(all_words, return_inverse=True)
-    firsts = offsets_of([len(part.words) for part, _ in parts])
-    keys = [
-        places[first + part.word_places] << 32 | part.states
-        for first, (part, _) in zip(firsts, parts)
-    ]
-    keys, counts = _sum_by_key(keys, [counts for _, counts in parts])
-    return Events(words, keys), counts
-
-
-def _with_ancestors(tree: Tree, events: Events, counts: np.ndarray) -> tuple[Events, np.ndarray]:
-    """Count each event under every suffix of its context too."""
-    all_keys, all_counts = [events.keys], [counts]
-    while (deep := events.states != ROOT).any():
-        lifted = events.word_places << 32 | tree.parent[events.states]
-        events, counts = Events(events.words, lifted[deep]), counts[deep]
-        all_keys.append(events.keys)
-        all_counts.append(counts)
-    keys, counts = _sum_by_key(all_keys, all_counts)
-    return Events(events.words, keys), counts
+        columns = NextWords.columns(len(tree.depth), *_with_ancestors(tree, *_add_up(tree, parts)))
+        yield _lone_cell(pack(*columns), shard=shard)
+
+    def ask(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = shared.value
+        paths = Paths(tree, pa.Table.from_batches(batches))
+        levels = recurring(tree, paths)
+        rows = levels[0].rows
+        tokens = Events(paths.words(rows), paths.names[rows], paths.states[rows])
+        routed = _route(tree, tokens, shards)
+        own = pack(routed.events.names, routed.events.states, *count_levels(levels, routed.places))
+        pa.default_memory_pool().release_unused()
+        yield _lone_cell(own, block=shard)
+        yield _requests(shard, routed.to_cells(tree))
+
+    def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = key[0].as_py()
+        yield from (merge if shard < shards else ask)(shard, batches)
+
+    cells = texts.mapInArrow(send, "shard int, cell binary, extra binary, counts binary")
+    return cells.repartitionById(len(wanted), "shard").groupBy("shard").applyInArrow(count, _CELLS)
+
+
+def _add_up(tree: Tree, parts: list[tuple[Events, np.ndarray]]) -> tuple[Events, np.ndarray]:
+    """Merge counted events."""
+    all_events, all_counts = zip(*parts)
+    events = Events(*map(np.concatenate, zip(*all_events)))
+    examples, places = group(events.hashes(tree))
+    return events.take(examples), np.bincount(places, np.concatenate(all_counts)).astype(np.int64)
+
+
+def _with_ancestors(tree: Tree, events: Events, counts: np.ndarray) -> list[np.ndarray]:
+    """The states, words and counts of events, repeated under every suffix of their contexts."""
+    states, words = events.states, events.words
+    parts = [(states, words, counts)]
+    while len(deep := np.flatnonzero(states != ROOT)):
+        states, words, counts = tree.parent[states[deep]], words[deep], counts[deep]
+        parts.append((states, words, counts))
+    return list(map(np.concatenate, zip(*parts)))
 
 
 def _sum_by_state(
-    tree: Tree, counts: DataFrame, measure: Callable[[Shard], list[np.ndarray]], names: list[str]
+    tree: Tree,
+    counts: DataFrame,
+    measure: Callable[[Shard, Events, np.ndarray], list[np.ndarray]],
+    names: list[str],
 ) -> list[np.ndarray]:
     """Sum over all shards, for each state, the values that ``measure`` gives a shard's events."""
     shared = Shared(counts.sparkSession, tree)
@@ -394,8 +465,10 @@ def _sum_by_state(
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(names), len(shared.value.depth)))
         for cell in (cell for batch in batches for cell in batch["cell"]):
-            shard = Shard(shared.value, [cell])
-            sums += [np.bincount(shard.events.states, v, sums.shape[1]) for v in measure(shard)]
+            shard = Shard(shared.value, cell.as_py())
+            events, times = shard.counted_events()
+            measured = measure(shard, events, times)
+            sums += [np.bincount(events.states, values, sums.shape[1]) for values in measured]
         states = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([states, *sums[:, states]], ["state", *names])
 
@@ -407,9 +480,8 @@ def _sum_by_state(
 
 
 def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
-    def measure(shard: Shard) -> list[np.ndarray]:
-        frequent = shard.events.words[shard.events.word_places] < RARE
-        return [shard.counts, ~(frequent & (shard.events.states == ROOT))]
+    def measure(_: Shard, events: Events, times: np.ndarray) -> list[np.ndarray]:
+        return [times, (events.names == ROOT) | (events.states != ROOT)]
 
     total, distinct = _sum_by_state(tree, counts, measure, ["total", "distinct"])
     # The root meets a frequent word in many shards, so those are counted here.
@@ -417,89 +489,76 @@ def _with_totals(tree: Tree, counts: DataFrame) -> Tree:
     return replace(tree, total=total.astype(np.int64), distinct=distinct.astype(np.int64))
 
 
-def _cells(block: int, own: bytes, requests: dict[int, bytes]) -> pa.RecordBatch:
-    """A block's requests to shards, after the cell that waits for their answers."""
-    shards = pa.array([None, *map(int, requests)], pa.int32())
-    cells = [own, *requests.values()]
-    return pa.record_batch({"block": [block] * len(cells), "shard": shards, "cell": cells})
+def _requests(block: int, cells: dict) -> pa.RecordBatch:
+    return pa.record_batch({"block": np.full(len(cells["shard"]), block), **cells})
+
+
+def _lone_cell(cell: bytes, block: int | None = None, shard: int | None = None) -> pa.RecordBatch:
+    """The finished cell of a shard, or that of a block which waits for answers to its requests."""
+    owner = {"block": pa.array([block], pa.int64()), "shard": pa.array([shard], pa.int32())}
+    return pa.record_batch({**owner, "cell": [cell], "extra": [b""]})
+
+
+def _offsets(cells: pa.Array, row_bytes: int) -> np.ndarray:
+    """Where each of some plain cells starts among all their rows, followed by their number."""
+    return offsets_of(pc.binary_length(cells).to_numpy() // row_bytes)
 
 
 def _answered(
-    cells: DataFrame,
-    stored: DataFrame,
-    tasks: int,
-    load: Callable[[int, list[pa.Scalar]], Callable[[pa.Scalar], bytes]],
+    cells: DataFrame, tasks: int, load: Callable[[int], Callable[[pa.RecordBatch], list[pa.Array]]]
 ) -> DataFrame:
-    """Replace each request by the reply of the function that ``load`` makes of its stored shard."""
+    """Replace requests by the replies of the function that ``load`` makes for their shard.
+
+    Cells without a shard pass through unchanged.
+    """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         loaded, reply = None, None
         for batch in batches:
-            answers = []
-            for block, number, cell in zip(*batch.columns):
-                # A shard's counts, if it has any, have no block and so come before its requests.
+            for start, end in pairwise(run_offsets(batch["shard"].fill_null(-1).to_numpy())):
+                asking, number = batch[start:end], batch["shard"][start].as_py()
+                if number is None:
+                    yield asking
+                    continue
                 if number != loaded:
-                    loaded, reply = number, load(number.as_py(), [] if block.is_valid else [cell])
-                if block.is_valid:
-                    answers.append(reply(cell))
-            asking = batch.select(["block", "shard"]).filter(batch["block"].is_valid())
-            yield asking.append_column("cell", pa.array(answers, pa.binary()))
+                    loaded, reply = number, load(number)
+                yield pa.record_batch([*asking.columns[:2], *reply(asking)], batch.schema.names)
 
-    requests = cells.where("shard IS NOT NULL").unionByName(stored, allowMissingColumns=True)
-    by_shard = requests.repartitionById(tasks, "shard")
-    answers = by_shard.sortWithinPartitions("shard", "block").mapInArrow(answer, _CELLS)
-    return answers.unionByName(cells.where("shard IS NULL"))
+    by_shard = cells.repartitionById(tasks, F.coalesce("shard", F.pmod(F.hash("block"), tasks)))
+    return by_shard.sortWithinPartitions("shard").mapInArrow(answer, _CELLS)
 
 
-def _fit_subtrees(
-    texts: DataFrame, tree: Tree, counts: DataFrame, shards: int, subtree_shards: int
-) -> DataFrame:
-    """Count and test all contexts below the frequent ones, and store those that are retained.
+def _retained(model: Model, cells: DataFrame) -> DataFrame:
+    """Test the counted contexts of some shards of subtrees, and give each shard's retained ones.
 
     A shard's ``stems`` are the frequent states that its retained contexts hang from.
     """
-    spark, max_depth = texts.sparkSession, tree.settings.max_depth
-    shared = Shared(spark, tree)
+    shared, counts = Shared(cells.sparkSession, model.tree), model.counts
 
-    def send(wanted: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            paths, homes = _paths(shared.value, tokenize(block["text"])[1], shards, subtree_shards)
-            homes *= (homes >= wanted.start) & (homes < wanted.stop)
-            if cells := dict(paths.by_shard(homes)):
-                yield pa.record_batch({"shard": np.int32([*cells]), "cell": [*cells.values()]})
-
-    def ask(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = (cell for batch in batches for cell in batch["cell"])
-        paths = recurring(shared.value, *Paths.from_cells(cells, max_depth))
-        routed, places = _route(shared.value, paths.names[0], paths.states, shards)
-        own = paths.take(np.argsort(places)).to_cell(narrow(np.bincount(places)))
-        requests = {shard: events.to_cell() for shard, events in routed.items()}
-        pa.default_memory_pool().release_unused()
-        yield _cells(key[0].as_py(), own, requests)
+    def load(number: int) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+        top, shard = shared.value, Shard(shared.value, counts.read(number))
+
+        def reply(cells: pa.RecordBatch) -> list[pa.Array]:
+            _, chances = shard.predict(Events.from_cells(top, cells), left_out=1)
+            offsets = _offsets(cells["cell"], 2 * top.name_type.itemsize)
+            return [binary_array(offsets, chances), cells["extra"]]
 
-    def load(_: int, stored: list[pa.Scalar]) -> Callable[[pa.Scalar], bytes]:
-        shard = Shard(shared.value, stored)
-        return lambda cell: pack(shard.predict(*Events.from_cell(cell), left_out=1)[1])
+        return reply
 
     def retain(key: tuple, cells: pa.Table) -> pa.Table:
-        *answers, own = cells.sort_by("shard")["cell"]
-        paths, sizes = Paths.from_cells([own], max_depth)
-        chances = np.concatenate([[], *(unpack(answer.as_py())[0] for answer in answers)])
-        cell, stems = prune(shared.value, paths, np.repeat(chances, sizes))
+        cells = cells.sort_by("shard")
+        names, states, *columns = unpack(cells["cell"][-1].as_py())
+        chances, rare = joined(cells["cell"][:-1], float), joined(cells["extra"], np.uint64)
+        events = Events.of_names(shared.value, names, states, rare)
+        cell, needed = prune(shared.value, columns, events.words, chances)
+        stems = np.flatnonzero(np.bincount(events.states[needed]))
         pa.default_memory_pool().release_unused()
         return pa.table({"shard": np.int32([key[0].as_py()]), "cell": [cell], "stems": [stems]})
 
-    schema, parts = "shard int, cell binary", []
-    for ends in pairwise(shards + subtree_shards * n // _PASSES for n in range(_PASSES + 1)):
-        if wanted := range(*ends):
-            sent = texts.mapInArrow(partial(send, wanted), schema)
-            by_shard = sent.repartitionById(len(wanted), "shard").groupBy("shard")
-            with scratch_folder(spark) as scratch:
-                cells = materialize(by_shard.applyInArrow(ask, _CELLS), scratch)
-                blocks = _answered(cells, counts, shards, load).groupBy("block")
-                retained = blocks.applyInArrow(retain, f"{schema}, stems array<long>")
-                parts.append(materialize(retained))
-    return reduce(DataFrame.union, parts)
+    answers = _answered(cells.where("shard IS NOT NULL"), model.shards, load)
+    blocks = answers.union(cells.where("shard IS NULL")).groupBy("block")
+    return blocks.applyInArrow(retain, "shard int, cell binary, stems array<long>")
 
 
 def _pruned(tree: Tree, counts: DataFrame, stems: np.ndarray) -> Tree:
@@ -509,11 +568,10 @@ def _pruned(tree: Tree, counts: DataFrame, stems: np.ndarray) -> Tree:
     plain estimate would retain every context, as a sparse sample of words always looks peculiar.
     """
 
-    def measure(shard: Shard) -> list[np.ndarray]:
-        events = shard.events
-        shorter = Events(events.words, events.word_places << 32 | shard.tree.parent[events.states])
+    def measure(shard: Shard, events: Events, times: np.ndarray) -> list[np.ndarray]:
+        shorter = events._replace(states=shard.tree.parent[events.states])
         ratio = shard.predict(events, left_out=1)[1] / shard.predict(shorter, left_out=1)[1]
-        return [shard.counts * np.log(ratio)]
+        return [times * np.log(ratio)]
 
     (gain,) = _sum_by_state(tree, counts, measure, ["gain"])
     kept = gain >= tree.settings.min_divergence * tree.total
@@ -523,7 +581,7 @@ def _pruned(tree: Tree, counts: DataFrame, stems: np.ndarray) -> Tree:
         kept[tree.parent[kept]] = True
     for _ in range(tree.settings.max_depth):
         longest = np.where(kept[longest], longest, tree.parent[longest])
-    return replace(tree, longest_kept=longest)
+    return replace(tree, longest_kept=narrow(longest))
 
 
 def score(model: Model, docs: DataFrame) -> DataFrame:
@@ -533,63 +591,72 @@ def score(model: Model, docs: DataFrame) -> DataFrame:
     its root alone. A null or empty text is one token. Repeated rows and null ids are all scored,
     and long texts in full. Other columns are ignored, and an empty table gives no rows.
     """
-    spark, texts = docs.sparkSession, identified_texts(docs)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    spark, length = docs.sparkSession, F.octet_length("text")
+    size = docs.agg(F.sum(length)).first()[0] or 0
     slices = min(1 + size // _BYTES_PER_SLICE, _MOST_SLICES)
-    slice_of_row = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(slices))
+    slice_of_row = F.pmod(F.xxhash64("doc_id", length), F.lit(slices))
     shared, scores = Shared(spark, model.tree), []
     for number in range(slices):
-        with short_lived_shuffles(spark), scratch_folder(spark) as scratch:
-            part = texts.where(slice_of_row == number)
-            scores.append(materialize(_score_slice(model, shared, part, scratch)))
+        # Layouts and answers must stem from the same cut into blocks, even if a task runs twice.
+        with short_lived_shuffles(spark), unmixed_retries(spark):
+            part = identified_texts(docs.where(slice_of_row == number))
+            scores.append(materialize(_score_slice(model, shared, part)))
     return reduce(DataFrame.union, scores)
 
 
-def _score_slice(model: Model, shared: Shared[Tree], texts: DataFrame, scratch: str) -> DataFrame:
+def _score_slice(model: Model, shared: Shared[Tree], texts: DataFrame) -> DataFrame:
     shards, subtree_shards = model.shards, model.subtree_shards
+    counts, subtrees = model.counts, model.subtrees
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, first_block = shared.value, TaskContext.get().partitionId() << 32
         for number, block in enumerate(text_blocks(batches), first_block):
-            offsets, tokens = tokenize(block["text"])
-            paths, homes = _paths(tree, tokens, shards, subtree_shards)
-            routed, places = _route(tree, paths.names[0], tree.longest_kept[paths.states], shards)
-            requests = {shard: events.to_cell() for shard, events in routed.items()}
-            layout = _layout(block["doc_id"], offsets, places, homes)
-            yield _cells(number, layout, requests | dict(paths.by_shard(homes)))
-
-    def load(number: int, stored: list[pa.Scalar]) -> Callable[[pa.Scalar], bytes]:
-        shard = (Shard if number < shards else Subtrees)(shared.value, stored)
-
-        def from_counts(cell: pa.Scalar) -> bytes:
-            (asked,) = Events.from_cell(cell)
-            word_counts, probabilities = shard.predict(asked)
-            sizes = np.bincount(asked.word_places).astype(np.int32)
-            return pack(word_counts, sizes, np.float32(np.log10(probabilities)))
-
-        def from_subtrees(cell: pa.Scalar) -> bytes:
-            (asked,) = Paths.from_cells([cell], shard.tree.settings.max_depth)
-            probability, weight = shard.predict(asked)
+            n_tokens, tokens, homes = _walked(tree, block["text"], subtree_shards)
+            kept = tokens._replace(states=tree.longest_kept.take(tokens.states))
+            routed = _route(tree, kept, shards)
+            yield _lone_cell(_layout(block["doc_id"], n_tokens, routed.places, homes), block=number)
+            yield _requests(number, routed.to_cells(tree))
+            yield _requests(number, _path_cells(tree, tokens, homes, shards, subtree_shards))
+
+    def load(number: int) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+        tree, stored = shared.value, (counts if number < shards else subtrees).read(number)
+        shard = (Shard if number < shards else Subtrees)(tree, stored)
+
+        def from_counts(cells: pa.RecordBatch) -> list[pa.Array]:
+            word_counts, probabilities = shard.predict(Events.from_cells(tree, cells))
+            offsets = _offsets(cells["cell"], 2 * tree.name_type.itemsize)
+            columns = np.float32(np.log10(probabilities)), word_counts.astype(tree.count_type)
+            return [binary_array(offsets, column) for column in columns]
+
+        def from_subtrees(cells: pa.RecordBatch) -> list[pa.Array]:
+            probability, weight = shard.predict(Paths(tree, cells))
+            offsets = _offsets(cells["cell"], tree.path_width * tree.name_type.itemsize)
             deep = (probability != 0) | (weight != 1)
+            rows = np.flatnonzero(deep)
             # As a logarithm, a probability close to 1 keeps its precision.
             with np.errstate(divide="ignore"):
-                return pack(deep, np.float32(np.log10(probability[deep])), np.float32(weight[deep]))
+                pairs = np.stack([np.log10(probability[rows]), weight[rows]], 1, dtype=np.float32)
+            extra = binary_array(2 * rows.searchsorted(offsets), pairs.ravel())
+            return [binary_array(offsets, deep), extra]
 
         return from_counts if number < shards else from_subtrees
 
     def add_up(cells: pa.Table) -> pa.Table:
-        *answers, layout = map(unpack, cells.sort_by("shard")["cell"].to_pylist())
-        doc_ids, has_id, n_tokens, places, homes = layout
-        of_counts = pc.sum(pc.less(cells["shard"], shards)).as_py()
-        word_counts, sizes, logs = map(np.concatenate, zip(*answers[:of_counts]))
-        logs = logs.astype(np.float64)[places]
-        if answers[of_counts:]:
-            deep, own_logs, weight = map(np.concatenate, zip(*answers[of_counts:]))
-            rows = rows_by_shard(homes)[deep]
-            logs[rows] = np.log10(10 ** own_logs.astype(np.float64) + weight * 10 ** logs[rows])
+        tree, cells = shared.value, cells.sort_by("shard")
+        doc_ids, has_id, n_tokens, places, homes = unpack(cells["cell"][-1].as_py())
+        split, places = pc.sum(pc.less(cells["shard"], shards)).as_py(), places.astype(np.int64)
+        of_counts, of_subtrees = cells[:split], cells[split:-1]
+        word_counts = joined(of_counts["extra"], tree.count_type)
+        logs = gather(joined(of_counts["cell"], np.float32), places).astype(np.float64)
+        if of_subtrees.num_rows:
+            deep = joined(of_subtrees["cell"], bool)
+            pairs = joined(of_subtrees["extra"], np.float32).astype(np.float64)
+            rows = _rows_by_shard(homes, subtree_shards).compress(deep)
+            own, shorter = np.exp(np.log(10) * pairs[::2]), np.exp(np.log(10) * gather(logs, rows))
+            logs[rows] = np.log10(own + pairs[1::2] * shorter)
         sums = {
-            "n_known": np.repeat(word_counts > 0, sizes)[places].astype(np.int64),
-            "base_score": np.repeat(np.log10(shared.value.base(word_counts)), sizes)[places],
+            "n_known": gather(word_counts > 0, places).astype(np.int64),
+            "base_score": gather(np.log10(tree.base(word_counts)), places),
             "score": logs,
         }
         starts = offsets_of(n_tokens)[:-1]
@@ -597,13 +664,11 @@ def _score_slice(model: Model, shared: Shared[Tree], texts: DataFrame, scratch:
         known_ids = pa.array(doc_ids, mask=~has_id)
         return pa.table({"doc_id": known_ids, "n_tokens": n_tokens, **columns})
 
-    # Stored, so that the layouts and the answers always stem from the same cut into blocks.
-    cells = materialize(texts.mapInArrow(ask, _CELLS), scratch)
-    blocks = _answered(cells, model.counts.union(model.subtrees), shards, load)
+    blocks = _answered(texts.mapInArrow(ask, _CELLS), shards, load)
     return blocks.groupBy("block").applyInArrow(add_up, _SCORES)
 
 
-def _layout(doc_ids: pa.Array, offsets: np.ndarray, places: np.ndarray, homes: np.ndarray) -> bytes:
+def _layout(doc_ids: pa.Array, lengths: np.ndarray, places: np.ndarray, homes: np.ndarray) -> bytes:
     """The documents' lengths, and each token's event and the shard of its subtree."""
     has_id = doc_ids.is_valid().to_numpy(zero_copy_only=False)
-    return pack(doc_ids.fill_null(0).to_numpy(), has_id, np.diff(offsets), narrow(places), homes)
+    return pack(doc_ids.fill_null(0).to_numpy(), has_id, lengths, narrow(places), homes)

@@ -132,6 +132,50 @@ def test_scores_do_not_depend_on_how_rows_fall_into_blocks(spark):
     assert apart == pytest.approx(together, rel=1e-6)
 
 
+@pytest.mark.parametrize(
+    "chosen",
+    [
+        suffix_tree.Settings(max_depth=1, min_share=0.02),
+        suffix_tree.Settings(max_depth=6, min_share=0.02, tokens_per_shard=100),
+    ],
+    ids=["one word of context", "more shards than a byte can number"],
+)
+def test_other_depths_and_shard_sizes_give_the_scores_of_a_plain_tree(spark, chosen):
+    rows = [(seed, prose(seed % 7, 200, 300) + " " + second_order_text(seed)) for seed in range(12)]
+    scored = [*rows, (500, prose(99, 300, 300)), (501, None)]
+    model = suffix_tree.fit(documents(spark, rows), chosen)
+    plain = PlainTree([text for _, text in rows], chosen)
+    found = sorted(rows_of(suffix_tree.score(model, documents(spark, scored))))
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text in scored]
+    assert np.array(found) == pytest.approx(np.array(expected), rel=1e-6)
+
+
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_scoring_a_short_text_does_not_shuffle_the_model(spark):
+    model = suffix_tree.fit(documents(spark, [(n, prose(n % 10, 5000)) for n in range(20)]))
+    before = shuffled_bytes(spark)
+    assert len(rows_of(suffix_tree.score(model, documents(spark, [(1, prose(1, 20))])))) == 1
+    assert 0 < shuffled_bytes(spark) - before < 20_000
+
+
+def test_fitting_reads_each_text_three_times(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def tallied(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, [(n, prose(n, 100)) for n in range(10)]).select("text")
+    suffix_tree.fit(docs.mapInArrow(tallied, docs.schema))
+    assert read.value == 3 * 10
+
+
 def test_a_model_of_no_rows_is_certain_of_everything(spark):
     model = suffix_tree.fit(documents(spark, []))
     assert rows_of(suffix_tree.score(model, documents(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
@@ -157,3 +201,12 @@ def test_cells_give_back_their_columns():
     columns = [np.arange(10**5) ** 2, np.empty(0, np.int32), np.float32([0.1]), np.array([True])]
     for packed, column in zip(cells.unpack(cells.pack(*columns)), columns, strict=True):
         assert packed.dtype == column.dtype and np.array_equal(packed, column)
+
+
+def test_stored_cells_tell_an_empty_shard_from_a_missing_table(spark):
+    stored = cells.StoredCells(spark)
+    with pytest.raises(FileNotFoundError):
+        stored.read(0)
+    for rows in [(0, b"first")], [], [(2, b"second")]:
+        stored.append(spark.createDataFrame(rows, "shard int, cell binary"))
+    assert [stored.read(shard) for shard in range(3)] == [b"first", None, b"second"]
